@@ -17,7 +17,9 @@ from plybank.sources.warehouse import Warehouse
 _LEVELS_PER_PASS = 5
 
 
-def landing_rejects(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def landing_rejects(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Quarantine every landed record without usable games, of listed players or not.
 
     `reason` is `empty`, `not_an_object` (cut-off text, HTML, an array) or `no_games` (an object
@@ -82,7 +84,7 @@ def _leaf_fields(objects: DataFrame) -> DataFrame:
     value = F.col("value")
     members = F.try_variant_get(value, "$", "map<string, variant>")
     descend = {
-        "path": F.when(F.isnull("key"), F.col("path")).otherwise(F.array_append("path", F.col("key"))),
+        "path": F.expr("if(key IS NULL, path, array_append(path, key))"),
         "value": F.when(landing.is_object(value), F.col("member")).otherwise(value),
     }
     leaves = []

@@ -25,14 +25,11 @@ def find_rating_gaps(raw_l: DataFrame) -> DataFrame:
             .alias(field)
         )
 
-    deliveries = (
-        raw_l.where("rated")
-        .select("player", "id", "fetched_at", "lastmoveat", "perf", own("rating"), own("ratingdiff"))
-        .dropna()
-    )
-    games = first_per_key(
-        deliveries, ["player", "id"], ["fetched_at", "lastmoveat", "perf", "rating", "ratingdiff"]
+    deliveries = raw_l.where("rated").select(
+        "player", "id", "fetched_at", "lastmoveat", "perf", own("rating"), own("ratingdiff")
     )
+    earliest = ["fetched_at", "lastmoveat", "perf", "rating", "ratingdiff"]
+    games = first_per_key(deliveries.dropna(), ["player", "id"], earliest)
     chained = with_previous(
         games.withColumn("rating_after", F.col("rating") + F.col("ratingdiff")),
         keys=["player", "perf"],

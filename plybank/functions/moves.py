@@ -6,8 +6,13 @@ Site C numbers its moves and adds comments; site L lists bare plies. Legality is
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_COMMENT = r"\{[^}]*+\}"
-_PLY = r"(?<![^\s.])[A-Za-z][^\s.]*+"
+_COMMENT = r"\{[^}]*\}"
+# A letter at the start of a token, then the rest. Leading with the letter makes the search fast.
+_PLY = r"[A-Za-z](?<![^\s.].)[^\s.]*"
+# The same rules on text that still has its comments. A brace that never closes is plain text.
+_REST_OF_TOKEN = r"[^\s.{]*(?:\{(?![^}]*\})[^\s.{]*)*+"
+_NO_PLY = rf"[\s.]+|{_COMMENT}|[^A-Za-z]{_REST_OF_TOKEN}"
+_THROUGH_NEXT_PLY = rf"(?:{_NO_PLY})*+[A-Za-z]{_REST_OF_TOKEN}"
 
 
 def plies(moves: Column) -> Column:
@@ -24,6 +29,11 @@ def bare_moves(moves: Column) -> Column:
     return F.array_join(plies(moves), " ")
 
 
+def opening_line(moves: Column, depth: int) -> Column:
+    """The first `depth` plies as bare moves, however much commentary lies between them."""
+    return bare_moves(F.regexp_extract(moves, rf"\A(?:{_THROUGH_NEXT_PLY}){{0,{depth}}}+", 0))
+
+
 def ply_count(bare: Column) -> Column:
     """The number of plies in bare moves."""
     spaces = F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(" ")))

@@ -2,6 +2,6 @@
 
 A player is an exact username across both sites. Games are summed per pair first, and every
 iteration is a join and an aggregation on those sums. Lineage is cut by writing to the shared
-scratch folder, so a lost executor costs the current step only. A hub's messages are summed before
-the shuffle, and adaptive execution splits its edges over several join tasks.
+scratch folder, so a lost executor costs the current step only. What is sent to a hub is summed
+before the shuffle, and the hub's own edges are spread over many join tasks.
 """

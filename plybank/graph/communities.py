@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plybank.graph.edges import as_opponent, meetings
+from plybank.graph.edges import EdgeJoin, as_opponent, meetings, pinned
 from plybank.operators.games import between_two_players, load_games
-from plybank.operators.ranking import first_per_key
+from plybank.operators.matching import lookup
 from plybank.sources.scratch import materialize
 
 
@@ -24,52 +24,54 @@ def find_communities(
     over all of the circle's players.
     """
     links = meetings(games).select("username", "opponent", "games")
-    players = materialize(
-        links.groupBy("username").agg(F.sum("games").alias("volume"), F.col("username").alias("circle"))
-    )
+    volumes = links.groupBy("username").agg(F.sum("games").alias("volume"))
+    players = materialize(volumes.withColumn("circle", F.col("username")))
     player_count, all_sides = players.agg(F.count("*"), F.sum("volume")).first()
-    for sweep in range(max_sweeps if player_count else 0):
-        players = materialize(_sweep(links, players, resolution / all_sides, seed=sweep))
-        if players.where("restless").count() < tolerance * player_count:
-            break
-    return _describe(links, players)
+    with pinned(links) as to_links:
+        for sweep in range(max_sweeps if player_count else 0):
+            players = materialize(_sweep(to_links, players, resolution / all_sides, seed=sweep))
+            if players.where("restless").count() < tolerance * player_count:
+                break
+        return _describe(to_links, players)
 
 
-def _sweep(links: DataFrame, players: DataFrame, chance: float, seed: int) -> DataFrame:
+def _sweep(to_links: EdgeJoin, players: DataFrame, chance: float, seed: int) -> DataFrame:
     """Let all players pick their best circle at once.
 
     Two players who picked each other's circle would swap forever. So a move to a busier circle
     is always made, and any other move only on a hashed one-in-three draw.
     """
-    own = players.selectExpr("username", "circle AS choice", "0L AS games")
     ties = (
-        links.join(as_opponent(players, "circle"), "opponent")
+        to_links(as_opponent(players, "circle"))
         .selectExpr("username", "opponent_circle AS choice", "games")
-        .unionByName(own)
+        .unionByName(players.selectExpr("username", "circle AS choice", "0L AS games"))
         .groupBy("username", "choice")
         .agg(F.sum("games").alias("games"))
     )
-    circles = players.groupBy("circle").agg(F.sum("volume").alias("circle_volume"))
-    options = ties.join(circles.toDF("choice", "choice_volume"), "choice").join(players, "username")
+    circles = players.groupBy("circle").sum("volume").toDF("choice", "choice_volume")
+    options = lookup(ties, circles, ["choice"]).join(players, "username")
 
     staying = F.col("choice") == F.col("circle")
     others_volume = F.col("choice_volume") - F.when(staying, F.col("volume")).otherwise(0)
     gain = F.col("games") - F.lit(chance) * F.col("volume") * others_volume
-    best = first_per_key(options, ["username"], [gain.desc(), staying.desc(), "choice"])
-    drawn = F.xxhash64("username", F.lit(seed)) % 3 == 0
-    moves = (F.col("choice_volume") > F.col("circle_volume")) | drawn
-    return best.join(circles, "circle").select(
+    picks = options.groupBy("username", "volume", "circle").agg(
+        F.min(F.struct(-gain, ~staying, "choice", "choice_volume")).alias("best"),
+        F.max(F.when(staying, F.col("choice_volume"))).alias("circle_volume"),
+    )
+    drawn = F.xxhash64("username", F.lit(str(seed))) % 3 == 0
+    moves = (F.col("best.choice_volume") > F.col("circle_volume")) | drawn
+    return picks.select(
         "username",
         "volume",
-        F.when(moves, F.col("choice")).otherwise(F.col("circle")).alias("circle"),
-        (~staying).alias("restless"),
+        F.when(moves, F.col("best.choice")).otherwise(F.col("circle")).alias("circle"),
+        (F.col("best.choice") != F.col("circle")).alias("restless"),
     )
 
 
-def _describe(links: DataFrame, players: DataFrame) -> DataFrame:
+def _describe(to_links: EdgeJoin, players: DataFrame) -> DataFrame:
     inside = F.when(F.col("circle") == F.col("opponent_circle"), F.col("games")).otherwise(0)
     members = materialize(
-        links.join(as_opponent(players, "circle"), "opponent")
+        to_links(as_opponent(players, "circle"))
         .join(players, "username")
         .groupBy("username", "circle")
         .agg(F.sum("games").alias("games"), F.sum(inside).alias("games_inside"))
@@ -79,7 +81,7 @@ def _describe(links: DataFrame, players: DataFrame) -> DataFrame:
         F.count("*").alias("community_size"),
         (F.sum("games_inside") / F.sum("games")).alias("cohesion"),
     )
-    return members.join(circles, "circle").select(
+    return lookup(members, circles, ["circle"]).select(
         "username", "community", "community_size", "games", "games_inside", "cohesion"
     )
 

@@ -5,21 +5,25 @@ from pyspark.sql import functions as F
 
 from plybank.graph.edges import as_opponent, meetings
 from plybank.operators.games import load_games
+from plybank.operators.matching import lookup
 from plybank.sources.scratch import materialize
 
+# Under an unchanged hash, a node that has absorbed others goes on attracting its new neighbours.
+_STEPS_PER_HASH = 4
+
 
 def find_components(games: DataFrame) -> DataFrame:
     """Each player's connected component, named by its least username, and that component's size.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
-    neighbour with the least hash, until no link is left. Every step removes a constant share of
-    the nodes, so even a long chain of players takes only logarithmically many steps.
+    neighbour with the least hash, until no link is left. Every new hash removes a constant share
+    of the nodes, so even a long chain of players takes only logarithmically many steps.
     """
     met = meetings(games)
     links = met.where(F.col("username") != F.col("opponent")).select("username", "opponent")
     mergers = []
     while not links.isEmpty():
-        mergers.append(_choose_leaders(links, seed=len(mergers)))
+        mergers.append(_choose_leaders(links, seed=len(mergers) // _STEPS_PER_HASH))
         links = _contract(links, mergers[-1])
 
     members = met.groupBy("username").agg(F.col("username").alias("leader"))
@@ -27,11 +31,11 @@ def find_components(games: DataFrame) -> DataFrame:
     components = members.groupBy("leader").agg(
         F.min("username").alias("component"), F.count("*").alias("component_size")
     )
-    return members.join(components, "leader").drop("leader")
+    return lookup(members, components, ["leader"]).drop("leader")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    candidates = links.select("username", F.explode(F.array("username", "opponent")).alias("candidate"))
+    candidates = links.withColumn("candidate", F.explode(F.array("username", "opponent")))
     leader = F.min_by("candidate", F.xxhash64("candidate", F.lit(seed)))
     return materialize(candidates.groupBy("username").agg(leader.alias("leader")))
 

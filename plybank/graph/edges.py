@@ -1,11 +1,20 @@
 """The edge lists that the graph algorithms start from."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plybank.operators.games import sides
+from plybank.session import shuffle_partitions
 from plybank.sources.scratch import materialize
 
+MIN_EDGES_PER_TASK = 50_000
+
+# Joins a table with one row per `opponent` to every edge that has this opponent.
+EdgeJoin = Callable[[DataFrame], DataFrame]
+
 
 def meetings(games: DataFrame) -> DataFrame:
     """Per `username` and `opponent`, in both directions: `games`, `wins` and `points`. Stored."""
@@ -23,3 +32,25 @@ def meetings(games: DataFrame) -> DataFrame:
 def as_opponent(players: DataFrame, value: str) -> DataFrame:
     """A per-player column, renamed to join on `opponent` and arrive as `opponent_<value>`."""
     return players.selectExpr("username AS opponent", f"{value} AS opponent_{value}")
+
+
+@contextmanager
+def pinned(edges: DataFrame) -> Iterator[EdgeJoin]:
+    """Partition written edges once, so that each iteration's join moves only per-player values.
+
+    A *hub*, an opponent with more than one task's share of the edges, is salted over all tasks.
+    There are fewer hubs than tasks. A cached partition that gets lost is read again.
+    """
+    edge_count = edges.count()
+    tasks = min(edge_count // MIN_EDGES_PER_TASK + 1, shuffle_partitions(edges.sparkSession))
+    hubs = edges.groupBy("opponent").count().where(F.col("count") > edge_count / tasks).collect()
+    salts = F.when(F.col("opponent").isin([hub.opponent for hub in hubs]), tasks).otherwise(1)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+
+    place = ["opponent", "salt"]
+    salted = edges.withColumn("salt", F.pmod(F.hash("username"), salts))
+    placed = salted.repartition(tasks, *place).sortWithinPartitions(place).persist()
+    try:
+        yield lambda values: placed.join(values.withColumn("salt", every_salt), place)
+    finally:
+        placed.unpersist()

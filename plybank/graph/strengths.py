@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plybank.functions.results import expected_score, white_score
-from plybank.graph.edges import as_opponent, meetings
+from plybank.graph.edges import EdgeJoin, as_opponent, meetings, pinned
 from plybank.operators.games import between_two_players, load_games
 from plybank.sources.scratch import materialize
 
 INITIAL_RATING = 1500.0
-# A player with n games in a period gains min(K_FACTOR, MAX_PERIOD_K / n) per point above expectation.
+# With n games in a period, each point above expectation gains min(K_FACTOR, MAX_PERIOD_K / n).
 K_FACTOR = 20
 MAX_PERIOD_K = 700
 
@@ -70,29 +70,36 @@ def estimate_strengths(games: DataFrame, iterations: int = 20) -> DataFrame:
     pairs = met.where("username < opponent").select("username", "opponent", "games")
     players = materialize(
         met.groupBy("username").agg(
-            F.lit(1.0).alias("strength"), F.sum("points").alias("points"), F.sum("games").alias("games")
+            F.lit(1.0).alias("strength"),
+            F.sum("points").alias("points"),
+            F.sum("games").alias("games"),
         )
     )
-    for _ in range(iterations):
-        against_others = (
-            pairs.join(players.select("username", "strength"), "username")
-            .join(as_opponent(players, "strength"), "opponent")
-            .selectExpr(
-                "explode(array(username, opponent)) AS username",
-                "games / (strength + opponent_strength) AS exposure",
-            )
+    with pinned(pairs) as to_pairs:
+        for _ in range(iterations):
+            players = materialize(_improve_strengths(players, to_pairs))
+    return players
+
+
+def _improve_strengths(players: DataFrame, to_pairs: EdgeJoin) -> DataFrame:
+    against_others = (
+        to_pairs(as_opponent(players, "strength"))
+        .join(players.select("username", "strength"), "username")
+        .selectExpr(
+            "explode(array(username, opponent)) AS username",
+            "games / (strength + opponent_strength) AS exposure",
         )
-        against_anchor = players.selectExpr("username", "2 / (strength + 1) AS exposure", "points", "games")
-        players = materialize(
-            against_others.unionByName(against_anchor, allowMissingColumns=True)
-            .groupBy("username")
-            .agg(
-                F.expr("(max(points) + 1) / sum(exposure) AS strength"),
-                F.expr("max(points) AS points"),
-                F.expr("max(games) AS games"),
-            )
+    )
+    against_anchor = players.selectExpr("*", "2 / (strength + 1) AS exposure")
+    return (
+        against_others.unionByName(against_anchor, allowMissingColumns=True)
+        .groupBy("username")
+        .agg(
+            F.expr("(max(points) + 1) / sum(exposure) AS strength"),
+            F.expr("max(points) AS points"),
+            F.expr("max(games) AS games"),
         )
-    return players
+    )
 
 
 def unified_elo(spark: SparkSession, data_dir: str) -> DataFrame:

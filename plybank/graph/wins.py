@@ -3,63 +3,62 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plybank.graph.edges import meetings
+from plybank.graph.edges import EdgeJoin, meetings, pinned
 from plybank.operators.columns import union_all
 from plybank.operators.games import between_two_players, load_games
+from plybank.session import run_together
 from plybank.sources.scratch import materialize
 
-_ITERATIONS_PER_WRITE = 5
+# How often the search drops the edges of players whom it has already reached.
+_STEPS_PER_PRUNING = 4
 
 
 def rank_by_wins(games: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
     """PageRank over decisive games: players pass their score on to those who beat them.
 
-    A player without losses spreads it over everyone. Scores sum to 1.
-
-    Each score is kept as a base that all players share plus the player's own surplus. With the
-    base as one more node, an iteration is a single join and sum, and needs no separate total of
-    what the unbeaten players spread.
+    A player without losses spreads it over everyone. Scores sum to 1. Each is kept as a base
+    that all players share plus what the player has `received` from beaten opponents.
     """
-    beaten = meetings(between_two_players(games)).where(F.col("wins") > 0)
-    results = F.expr("stack(2, username, wins, 0L, opponent, 0L, wins) AS (username, won, lost)")
+    met = meetings(between_two_players(games))
+    beaten = met.where("wins > 0").select("username", "opponent", "wins")
     players = materialize(
-        beaten.select(results)
-        .groupBy("username")
+        beaten.selectExpr("stack(2, username, wins, 0L, opponent, 0L, wins) AS (name, won, lost)")
+        .groupBy(F.col("name").alias("username"))
         .agg(F.sum("won").alias("wins"), F.sum("lost").alias("losses"))
-        .withColumn("node", F.concat(F.lit("player "), "username"))
+        .withColumn("received", F.lit(0.0))
     )
-    even_share = 1 / max(players.count(), 1)
-    flows = _score_flows(beaten, players, damping, even_share)
-
-    amounts = games.sparkSession.range(1).select(F.lit("base").alias("node"), F.lit(even_share).alias("amount"))
-    for iteration in range(1, iterations + 1):
-        amounts = (
-            flows.join(amounts, "node")
-            .groupBy(F.expr("target AS node"))
-            .agg(F.expr("sum(amount * weight) AS amount"))
+    base = even_share = 1 / max(players.count(), 1)
+    with pinned(beaten) as to_winners:
+        for _ in range(iterations):
+            players, unbeaten_score = _pass_scores_on(players, base, to_winners, damping)
+            base = (1 - damping + damping * unbeaten_score) * even_share
+    return players.select("username", (base + F.col("received")).alias("score"), "wins")
+
+
+def _pass_scores_on(
+    players: DataFrame, base: float, to_winners: EdgeJoin, damping: float
+) -> tuple[DataFrame, float]:
+    """The players with what they receive next, and the score of those who pass nothing on."""
+    score = f"({base}D + received)"
+    per_loss = players.where("losses > 0").selectExpr(
+        "username AS opponent", f"{damping}D * {score} / losses AS per_loss"
+    )
+    updated = (
+        to_winners(per_loss)
+        .selectExpr("username", "wins * per_loss AS passed")
+        .unionByName(players, allowMissingColumns=True)
+        .groupBy("username")
+        .agg(
+            F.expr("max(wins) AS wins"),
+            F.expr("max(losses) AS losses"),
+            F.expr("zeroifnull(sum(passed)) AS received"),
         )
-        if iteration % _ITERATIONS_PER_WRITE == 0 or iteration == iterations:
-            amounts = materialize(amounts)
-
-    base = amounts.where(F.col("node") == "base").select("amount").scalar()
-    score = (base + F.zeroifnull("amount")).alias("score")
-    return players.join(amounts, "node", "left").select("username", score, "wins")
-
-
-def _score_flows(beaten: DataFrame, players: DataFrame, damping: float, even_share: float) -> DataFrame:
-    """The `weight` with which each `node`'s amount reaches each `target` in one iteration."""
-    losers = players.selectExpr("username AS opponent", "node", "losses")
-    to_winners = beaten.join(losers, "opponent").select(
-        "node",
-        F.concat(F.lit("player "), "username").alias("target"),
-        (damping * F.col("wins") / F.col("losses")).alias("weight"),
     )
-    spread = F.when(F.col("losses") == 0, 1.0).otherwise(1 - damping)
-    to_base = players.select("node", F.lit("base").alias("target"), (spread * even_share).alias("weight"))
-    of_players = to_winners.unionByName(to_base)
-    # The base is part of every player's score, so it flows along all of their edges.
-    of_base = of_players.groupBy("target").agg(F.lit("base").alias("node"), F.sum("weight").alias("weight"))
-    return materialize(of_players.unionByName(of_base))
+    unbeaten = players.where("losses = 0").selectExpr(f"zeroifnull(sum({score}))")
+    written, (kept,) = run_together(
+        players.sparkSession, lambda: materialize(updated), unbeaten.first
+    )
+    return written, kept
 
 
 def trace_win_chains(games: DataFrame) -> DataFrame:
@@ -77,19 +76,21 @@ def trace_win_chains(games: DataFrame) -> DataFrame:
         .limit(1)
     )
     frontier = materialize(champion.selectExpr("username", "0 AS distance", "string(NULL) AS via"))
-    reached = [frontier]
+    pruned, recent = [], [frontier]
     while not frontier.isEmpty():
         nearer = frontier.selectExpr("username AS opponent", "distance + 1 AS distance")
         frontier = materialize(
             beaten.join(nearer, "opponent")
             .groupBy("username", "distance")
             .agg(F.min("opponent").alias("via"))
-            .join(union_all(reached), "username", "left_anti")
+            .join(union_all(recent), "username", "left_anti")
         )
-        reached.append(frontier)
-        if len(reached) > 2 * _ITERATIONS_PER_WRITE:
-            reached = [materialize(union_all(reached).hint("rebalance"))]
-    return met.select("username").distinct().join(union_all(reached), "username", "left")
+        if len(recent) == _STEPS_PER_PRUNING:
+            unreached = beaten.join(union_all(recent), "username", "left_anti")
+            beaten = materialize(unreached.select("username", "opponent"))
+            pruned, recent = pruned + recent, []
+        recent.append(frontier)
+    return met.select("username").distinct().join(union_all(pruned + recent), "username", "left")
 
 
 def win_graph_rank(spark: SparkSession, data_dir: str) -> DataFrame:

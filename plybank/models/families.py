@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plybank.functions import moves
 from plybank.functions.names import opening_family
+from plybank.operators.matching import lookup
 from plybank.operators.normalise import end_time
 from plybank.operators.ranking import first_per_key
 from plybank.sources.inputs import read_input
@@ -19,30 +20,31 @@ def predict_families(raw_l: DataFrame, train_before: int, depth: int = 8) -> Dat
     line of up to `depth` plies votes for its commonest family, and a game takes the vote of the
     longest line that it follows. A vote needs two games, except at the root.
     """
-    usable = raw_l.where((F.col("variant") == "standard") & (F.col("moves") != "") & F.isnotnull("lastmoveat"))
+    usable = raw_l.where("variant = 'standard' AND moves <> '' AND lastmoveat IS NOT NULL")
     earliest = ["fetched_at", "lastmoveat", "moves", F.asc_nulls_last("opening_name")]
     games = materialize(
         first_per_key(usable, ["id"], earliest).select(
             "id",
             opening_family(F.col("opening_name")).alias("family"),
-            moves.first_plies(moves.bare_moves(F.col("moves")), depth).alias("start"),
+            moves.opening_line(F.col("moves"), depth).alias("start"),
             (F.year(end_time(SITE_L)) < train_before).alias("is_training"),
         )
     )
-    training, later = games.where("is_training AND family IS NOT NULL"), games.where("NOT is_training")
+    start = F.col("start")
+    steps = games.withColumn("plies", F.explode(F.sequence(F.lit(0), moves.ply_count(start))))
+    lines = steps.withColumn("line", moves.first_plies(start, F.col("plies")))
 
-    def along_lines(starts: DataFrame) -> DataFrame:
-        steps = starts.withColumn("plies", F.explode(F.sequence(F.lit(0), moves.ply_count(F.col("start")))))
-        return steps.withColumn("line", moves.first_plies(F.col("start"), F.col("plies")))
-
-    tallies = along_lines(training).groupBy("line", F.col("family").alias("predicted_family")).count()
+    training = lines.where("is_training AND family IS NOT NULL")
+    tallies = training.groupBy("line", F.col("family").alias("predicted_family")).count()
     supported = tallies.where((F.col("count") > 1) | (F.col("line") == ""))
     votes = first_per_key(supported, ["line"], [F.desc("count"), "predicted_family"])
-    matches = along_lines(later).join(votes, "line", "left")
+    matches = lookup(lines.where("NOT is_training"), votes, ["line"], "left")
     longest = [F.isnull("predicted_family"), F.desc("plies")]
     return first_per_key(matches, ["id"], longest).select("id", "family", "predicted_family")
 
 
-def predict_opening_family(spark: SparkSession, data_dir: str, train_before: int = 2021) -> DataFrame:
+def predict_opening_family(
+    spark: SparkSession, data_dir: str, train_before: int = 2021
+) -> DataFrame:
     """The predicted family of site L's games from a given year on, beside the site's own."""
     return predict_families(read_input(spark, data_dir, "raw_l"), train_before)

@@ -1,18 +1,18 @@
 """Estimates for the ratings that the sites left out."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plybank.functions.keys import account_name, game_id
 from plybank.functions.times import month_start
 from plybank.operators.accounts import ACCOUNT
 from plybank.operators.games import SIDE_COLUMNS, load_games, sides
+from plybank.operators.matching import lookup
 from plybank.sources.scratch import materialize
 
 DEFAULT_RATING = 1500.0
 
-# Groups of known ratings whose mean is tried in turn, the most specific first.
-_OWN_HISTORY = ([*ACCOUNT, "pool", "month"], [*ACCOUNT, "pool"], ACCOUNT)
+_ACCOUNT_MONTH = [*ACCOUNT, "pool", "month"]
 
 
 def estimate_ratings(games: DataFrame, held_back: Column) -> DataFrame:
@@ -25,26 +25,46 @@ def estimate_ratings(games: DataFrame, held_back: Column) -> DataFrame:
     """
     columns = ("platform", "game_end_time", *SIDE_COLUMNS)
     pool = F.coalesce("time_class", F.lit("")).alias("pool")
-    played = sides(materialize(games.select(*columns, pool, held_back.alias("held_back")))).withColumns(
-        {"account": account_name("username"), "month": month_start(F.col("game_end_time"))}
+    stored = materialize(games.select(*columns, pool, held_back.alias("held_back")))
+    played = sides(stored).withColumns(
+        {
+            "account": account_name("username"),
+            "month": month_start(F.col("game_end_time")),
+            "known": F.when(~F.col("held_back"), F.col("rating")),
+        }
     )
-    is_known = F.isnotnull("rating") & ~F.col("held_back")
-    known = materialize(
-        played.where(is_known)
-        .groupBy(_OWN_HISTORY[0])
-        .agg(F.sum("rating").alias("rating_sum"), F.count("*").alias("ratings"))
+    site_means = played.groupBy("platform").agg(
+        F.coalesce(F.avg("known"), F.lit(DEFAULT_RATING)).alias("site_mean")
     )
+    wanted = lookup(played.where(F.isnull("known")), _own_means(played), _ACCOUNT_MONTH)
+    by_opponent = F.when(~F.col("held_back"), (F.col("opponent_rating") + F.col("site_mean")) / 2)
+    estimate = F.coalesce("own_mean", by_opponent, "site_mean")
+    return lookup(wanted, site_means, ["platform"]).select(
+        game_id().alias("game_id"), "colour", "rating", estimate.alias("estimate")
+    )
+
+
+def _own_means(played: DataFrame) -> DataFrame:
+    """For each account's month that lacks a rating, the nearest mean of the account's own."""
 
-    wanted, means = played.where(~is_known), []
-    for level, keys in enumerate([*_OWN_HISTORY, ["platform"]]):
-        mean = (F.sum("rating_sum") / F.sum("ratings")).alias(f"mean_{level}")
-        wanted = wanted.join(known.groupBy(keys).agg(mean), keys, "left")
-        means.append(F.col(f"mean_{level}"))
+    def mean_over(*keys: str) -> Column:
+        group = Window.partitionBy(*keys)
+        return F.try_divide(F.sum("rating_sum").over(group), F.sum("ratings").over(group))
 
-    site_mean = F.coalesce(means.pop(), F.lit(DEFAULT_RATING))
-    by_opponent = F.when(~F.col("held_back"), (F.col("opponent_rating") + site_mean) / 2)
-    estimate = F.coalesce(*means, by_opponent, site_mean)
-    return wanted.select(game_id().alias("game_id"), "colour", "rating", estimate.alias("estimate"))
+    months = played.groupBy(_ACCOUNT_MONTH).agg(
+        F.sum("known").alias("rating_sum"),
+        F.count("known").alias("ratings"),
+        F.bool_or(F.isnull("known")).alias("wanted"),
+    )
+    nearest = F.coalesce(
+        F.try_divide("rating_sum", "ratings"), mean_over(*ACCOUNT, "pool"), "account_mean"
+    )
+    return (
+        months.withColumn("account_mean", mean_over(*ACCOUNT))
+        .withColumn("own_mean", nearest)
+        .where("wanted")
+        .select(*_ACCOUNT_MONTH, "own_mean")
+    )
 
 
 def impute_missing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

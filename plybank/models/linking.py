@@ -89,8 +89,10 @@ def _describe_accounts(copies: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(accounts: DataFrame) -> DataFrame:
-    trigrams = F.regexp_extract_all(F.concat(F.lit(" "), "account", F.lit(" ")), F.lit("(?s)(?=(...))"))
-    by_share = F.sort_array(F.arrays_zip(F.map_values("openings"), F.map_keys("openings")), asc=False)
+    padded_name = F.concat(F.lit(" "), "account", F.lit(" "))
+    trigrams = F.regexp_extract_all(padded_name, F.lit("(?s)(?=(...))"))
+    shares_and_slots = F.arrays_zip(F.map_values("openings"), F.map_keys("openings"))
+    by_share = F.sort_array(shares_and_slots, asc=False)
     views = F.create_map(
         F.lit("name"),
         F.array_distinct(F.transform(trigrams, lambda trigram: F.xxhash64(trigram))),
@@ -116,8 +118,10 @@ def _on_site(rows: DataFrame, platform: str) -> DataFrame:
 
 def _with_evidence(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
     def overlap(habit: str) -> Column:
-        """The Bhattacharyya coefficient: 1 for equal habits, 0 for habits with nothing in common."""
-        common = F.map_zip_with(f"{habit}_c", f"{habit}_l", lambda _, c, l: F.zeroifnull(F.sqrt(c * l)))
+        """The Bhattacharyya coefficient: 1 for equal habits, 0 if they have nothing in common."""
+        common = F.map_zip_with(
+            f"{habit}_c", f"{habit}_l", lambda _, on_c, on_l: F.zeroifnull(F.sqrt(on_c * on_l))
+        )
         total = F.aggregate(F.map_values(common), F.lit(0.0), lambda so_far, part: so_far + part)
         return total.alias(f"shared_{habit}")
 

@@ -64,8 +64,12 @@ def _with_situation(games: DataFrame) -> DataFrame:
 
 def _model() -> Pipeline:
     pools = FeatureHasher(inputCols=["platform", "time_class"], outputCol="pool", numFeatures=64)
-    features = VectorAssembler(inputCols=["lead", "imbalance", "unrated", "pool"], outputCol="features")
-    regression = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, tol=1e-4)
+    features = VectorAssembler(
+        inputCols=["lead", "imbalance", "unrated", "pool"], outputCol="features"
+    )
+    regression = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=1e-3, tol=1e-4
+    )
     return Pipeline(stages=[pools, features, regression])
 
 

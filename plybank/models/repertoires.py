@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plybank.functions.names import opening_family
 from plybank.operators.games import load_games, sides
+from plybank.operators.matching import lookup
 from plybank.operators.neighbours import BLOCK_SIZE, nearest_sets
 from plybank.operators.ranking import top_per_key
 from plybank.sources.schemas import SITE_L
@@ -24,14 +25,14 @@ def find_similar_players(
     """
     repertoires = materialize(
         sides(games.dropna(subset="opening"))
-        .select(F.col("platform").alias("pool"), F.col("username").alias("item"), F.xxhash64("opening").alias("token"))
+        .selectExpr("platform AS pool", "username AS item", "xxhash64(opening) AS token")
         .distinct()
         .groupBy("pool", "item")
         .agg(F.collect_list("token").alias("tokens"))
         .where(F.size("tokens") >= min_openings)
     )
     found = nearest_sets(repertoires.withColumn("side", F.col("item")), count, block_size)
-    places = repertoires.select("pool", "item", F.explode(F.sequence(F.lit(1), F.lit(count))).alias("place"))
+    places = repertoires.selectExpr("pool", "item", f"explode(sequence(1, {count})) AS place")
     return places.join(found, places.columns, "left").select(
         F.col("pool").alias("platform"),
         F.col("item").alias("username"),
@@ -59,18 +60,19 @@ def suggest_openings(games: DataFrame, count: int = 5, min_games: int = 10) -> D
     reach = played.groupBy("opening", "family").agg(F.count("*").alias("reach"))
 
     positions = F.explode(F.sequence(F.lit(1), F.col("openings") + count)).alias("position")
-    lookups = players.select("username", "peers", positions)
-    by_peers = lookups.join(_peer_rankings(played, players, reach), ["peers", "position"])
-    by_everyone = lookups.join(_ranked(reach, F.col("reach")), "position")
+    wanted = players.select("username", "peers", positions)
+    by_peers = lookup(wanted, _peer_rankings(played, players, reach), ["peers", "position"])
+    by_everyone = lookup(wanted, _ranked(reach, F.col("reach")), ["position"])
     candidates = (
-        by_peers.select("username", "opening", F.col("position").alias("peer_position"))
-        .unionByName(by_everyone.select("username", "opening", "position"), allowMissingColumns=True)
+        by_peers.withColumnRenamed("position", "peer_position")
+        .unionByName(by_everyone, allowMissingColumns=True)
         .groupBy("username", "opening")
         .agg(F.min("peer_position").alias("peer_position"), F.min("position").alias("position"))
         .join(played, ["username", "opening"], "left_anti")
     )
     best_first = [F.asc_nulls_last("peer_position"), "position"]
-    return top_per_key(candidates, ["username"], best_first, count).select("username", "place", "opening")
+    chosen = top_per_key(candidates, ["username"], best_first, count)
+    return chosen.select("username", "place", "opening")
 
 
 def _peer_groups(played: DataFrame) -> DataFrame:
@@ -88,10 +90,11 @@ def _peer_rankings(played: DataFrame, players: DataFrame, reach: DataFrame) -> D
     all_entries = reach.agg(F.sum("reach")).scalar()
     average = reach.groupBy("family").agg(F.sum("reach").alias("entries"))
     average = average.select("family", (F.col("entries") / all_entries).alias("average_share"))
-    tastes = played.join(players.select("username", "peers"), "username").groupBy("peers", "family").count()
+    grouped = played.join(players.select("username", "peers"), "username")
+    tastes = grouped.groupBy("peers", "family").count().join(average, "family")
     # Proportional, within one peer group, to its smoothed share of the family over the average.
     lift = F.col("count") / F.col("average_share") + PRIOR_ENTRIES
-    return _ranked(tastes.join(average, "family").join(reach, "family"), lift * F.col("reach"), "peers")
+    return _ranked(tastes.join(reach, "family"), lift * F.col("reach"), "peers")
 
 
 def _ranked(openings: DataFrame, score: Column, *group: str) -> DataFrame:

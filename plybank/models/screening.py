@@ -12,6 +12,7 @@ from plybank.functions.keys import account_name
 from plybank.functions.results import expected_score
 from plybank.operators.accounts import ACCOUNT
 from plybank.operators.games import SIDE_COLUMNS, games_with_bare_moves, load_copies, sides
+from plybank.operators.matching import lookup
 from plybank.sources.scratch import materialize
 
 QUICK_LOSS_PLIES = 10
@@ -40,9 +41,11 @@ def score_accounts(copies: DataFrame, flag_at: float = 4.0) -> DataFrame:
     rates = accounts.groupBy("platform").agg(
         *((F.sum(name) / F.sum("games")).alias(f"{name}_rate") for name in _COUNTED_SIGNALS)
     )
-    scored = accounts.join(rates, "platform").withColumns(
-        {name: _poisson_excess(F.col(name), F.col(f"{name}_rate") * F.col("games")) for name in _COUNTED_SIGNALS}
-    )
+    excesses = {
+        name: _poisson_excess(F.col(name), F.col(f"{name}_rate") * F.col("games"))
+        for name in _COUNTED_SIGNALS
+    }
+    scored = lookup(accounts, rates, ["platform"]).withColumns(excesses)
     suspicion = F.greatest(*SIGNALS)
     reasons = F.concat_ws(",", *(F.when(F.col(name) >= flag_at, name) for name in SIGNALS))
     return scored.select(
@@ -70,7 +73,7 @@ def _account_tallies(copies: DataFrame) -> DataFrame:
     scripts = repeats.agg((F.count("*") > 1).alias("scripted")).where("scripted")
     expected = expected_score(F.col("rating").cast("double") - F.col("opponent_rating"))
     rivalries = (
-        sides(games.join(scripts, "move_list", "left"))
+        sides(lookup(games, scripts, ["move_list"], "left"))
         .groupBy("platform", account_name("username").alias("account"), account_name("opponent"))
         .agg(
             F.count("*").alias("games"),

@@ -27,9 +27,11 @@ def cluster_styles(copies: DataFrame, styles: int = 8, min_games: int = 20) -> D
     measure the exact distances, and move players for as long as too many are misplaced.
     """
     games = games_with_bare_moves(copies, depth=2).where(moves.ply_count(F.col("bare_moves")) == 2)
-    counts = materialize(sides(games).groupBy("username", F.col("bare_moves").alias("start")).count())
-    regulars = counts.groupBy("username").agg(F.sum("count").alias("games")).where(F.col("games") >= min_games)
-    shares = materialize(counts.join(regulars, "username").withColumn("share", F.col("count") / F.col("games")))
+    start = F.col("bare_moves").alias("start")
+    counts = materialize(sides(games).groupBy("username", start).count())
+    totals = counts.groupBy("username").agg(F.sum("count").alias("games"))
+    regulars = counts.join(totals.where(F.col("games") >= min_games), "username")
+    shares = materialize(regulars.withColumn("share", F.col("count") / F.col("games")))
     if shares.isEmpty():
         return shares.selectExpr("username", "games", "0 AS cluster", "0D AS distance")
 
@@ -63,11 +65,8 @@ def _measure(shares: DataFrame, clusters: DataFrame) -> DataFrame:
     sizes = dict(clusters.groupBy("cluster").count().collect())
     share = F.col("share")
     placed = shares.join(clusters, "username")
-    means = materialize(
-        placed.groupBy("start").agg(
-            *(F.expr(f"sum(if(cluster = {k}, share, 0)) / {size} AS mean_{k}") for k, size in sizes.items())
-        )
-    )
+    mean_shares = [f"sum(if(cluster = {k}, share, 0)) / {n} AS mean_{k}" for k, n in sizes.items()]
+    means = materialize(placed.groupBy("start").agg(*map(F.expr, mean_shares)))
     squared_lengths = means.selectExpr(*(f"sum(mean_{k} * mean_{k})" for k in sizes)).first()
     # |x - m|^2 = x.(x - 2m) + |m|^2 needs only the starts that the player has played.
     distances = [
@@ -80,12 +79,13 @@ def _measure(shares: DataFrame, clusters: DataFrame) -> DataFrame:
     players = placed.join(means, "start").groupBy("username", "games", "cluster")
     own = F.filter("to_means", lambda mean: mean["cluster"] == F.col("cluster"))[0]["distance"]
     best = F.array_min("to_means")
+    nearest = F.when(best["distance"] < own - 1e-12, best["cluster"]).otherwise(F.col("cluster"))
     return players.agg(F.array(distances).alias("to_means")).select(
         "username",
         "games",
         "cluster",
         F.greatest(own, F.lit(0.0)).alias("distance"),
-        F.when(best["distance"] < own - 1e-12, best["cluster"]).otherwise(F.col("cluster")).alias("nearest"),
+        nearest.alias("nearest"),
     )
 
 

@@ -30,7 +30,9 @@ def measure_clock_usage(raw_c: DataFrame) -> DataFrame:
         F.transform(pgn.clock_readings(F.col("pgn")), pgn.clock_tenths).alias("clocks"),
     )
     # The games are already partitioned by url, so grouping their moves needs no further shuffle.
-    moves = games.select("*", F.posexplode_outer("clocks").alias("ply", "clock")).dropna(subset="ply")
+    # A plain explode would make the optimiser copy the clock search into a filter.
+    readings = F.posexplode_outer("clocks").alias("ply", "clock")
+    moves = games.select("*", readings).dropna(subset="ply")
     clock_before = F.coalesce(F.get("clocks", F.col("ply") - 2), "base")
     thinking = F.greatest(clock_before + F.col("increment") - F.col("clock"), F.lit(0))
     colour = F.when(F.col("ply") % 2 == 0, "white").otherwise("black")

@@ -6,10 +6,12 @@ WITH boards AS (
         PARTITION BY url ORDER BY fetched_at, fen, white_result, black_result) = 1
 )
 SELECT array_to_string([
-           regexp_replace(board, '[^' || piece || ']', '', 'g') FOR piece IN ['K', 'Q', 'R', 'B', 'N']
+           regexp_replace(board, '[^' || piece || ']', '', 'g')
+           FOR piece IN ['K', 'Q', 'R', 'B', 'N']
        ], '') AS white_pieces,
        upper(array_to_string([
-           regexp_replace(board, '[^' || piece || ']', '', 'g') FOR piece IN ['k', 'q', 'r', 'b', 'n']
+           regexp_replace(board, '[^' || piece || ']', '', 'g')
+           FOR piece IN ['k', 'q', 'r', 'b', 'n']
        ], '')) AS black_pieces,
        count(*) AS games,
        count(*) FILTER (white_result = 'win') AS white_wins,

@@ -17,7 +17,7 @@ def classify_endgames(raw_c: DataFrame) -> DataFrame:
     earliest fetched copy counts.
     """
     positions = raw_c.where((F.col("rules") == "chess") & F.isnotnull("fen"))
-    earliest = [F.asc_nulls_last(name) for name in ("fetched_at", "fen", "white_result", "black_result")]
+    earliest = ["fetched_at", "fen", *map(F.asc_nulls_last, ("white_result", "black_result"))]
     on_board = F.regexp_replace(F.substring_index("fen", " ", 1), "[^KQRBNkqrbn]+", "")
     games = with_computed_once(first_per_key(positions, ["url"], earliest), "pieces", on_board)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from plybank.functions import moves
 from plybank.functions.keys import game_id
 from plybank.operators.games import games_with_bare_moves, load_copies, platform_count
+from plybank.operators.matching import lookup
 from plybank.sources.scratch import materialize
 
 # Hash buckets per run that could be frequent. A bucket's share of the other runs is then so
@@ -36,7 +37,7 @@ def find_repeated_games(copies: DataFrame, min_plies: int = 20) -> DataFrame:
     details = ["platform", "game_end_time", "white_username", "black_username", bare]
     long_games = materialize(games.select(*details, F.xxhash64(bare).alias("fingerprint")))
     shared = long_games.groupBy("fingerprint").count().where(F.col("count") > 1)
-    candidates = long_games.join(shared, "fingerprint", "left_semi").select(
+    candidates = lookup(long_games, shared, ["fingerprint"], "left_semi").select(
         "*", F.posexplode(F.array("white_username", "black_username")).alias("side", "username")
     )
     repeats = candidates.groupBy(bare).agg(

@@ -34,7 +34,11 @@ def extract_tags(rows: DataFrame, text_column: str, tags: Mapping[str, str]) ->
 
 def list_tag_pairs(raw_c: DataFrame) -> DataFrame:
     """The distinct `(url, tag_name, tag_value)`; a revised copy can give a tag several values."""
-    return raw_c.select("url", F.inline(pgn.tag_pairs(F.col("pgn")))).distinct()
+    line = F.col("line")
+    lines = raw_c.select("url", F.explode(pgn.tag_lines(F.col("pgn"))).alias("line")).distinct()
+    return lines.select(
+        "url", pgn.tag_name(line).alias("tag_name"), pgn.tag_value(line).alias("tag_value")
+    )
 
 
 def find_tag_mismatches(raw_c: DataFrame) -> DataFrame:
@@ -51,7 +55,9 @@ def find_tag_mismatches(raw_c: DataFrame) -> DataFrame:
     }
     tagged = raw_c.withColumns({tag: pgn.tag_verbatim(F.col("pgn"), tag) for tag in fields})
     comparisons = [
-        F.struct(F.lit(tag).alias("tag_name"), F.col(tag).alias("tag_value"), field.alias("field_value"))
+        F.struct(
+            F.lit(tag).alias("tag_name"), F.col(tag).alias("tag_value"), field.alias("field_value")
+        )
         for tag, field in fields.items()
     ]
     compared = tagged.select("url", F.inline(F.array(comparisons)))

@@ -31,14 +31,17 @@ def match_moves_to_book(copies: DataFrame, book: DataFrame) -> DataFrame:
     Every start of a game up to the book's depth is looked up in an equi-join. The one shuffle
     that merges the copies also picks the longest hit, and carries no move text.
     """
-    lines = book.withColumn("line", moves.bare_moves(F.col("moves"))).where(F.col("line") != "")
-    book_plies = moves.ply_count(F.col("line"))
-    depth = lines.agg(F.max(book_plies)).first()[0] or 1
+    lines = (
+        book.withColumn("line", moves.bare_moves(F.col("moves")))
+        .withColumn("book_plies", moves.ply_count(F.col("line")))
+        .where(F.col("book_plies") > 0)
+    )
+    depth = lines.agg(F.max("book_plies")).first()[0] or 1
     entries = first_per_key(lines, ["line"], ["book_id"]).select(
-        "line", "book_id", "eco", F.col("opening").alias("book_opening"), book_plies.alias("book_plies")
+        "line", "book_id", "eco", F.col("opening").alias("book_opening"), "book_plies"
     )
     starts = (
-        copies.withColumn("line", moves.first_plies(moves.bare_moves(F.col("moves")), depth))
+        copies.withColumn("line", moves.opening_line(F.col("moves"), depth))
         .withColumn("ply", F.explode(F.sequence(F.lit(1), F.lit(depth))))
         .withColumn("line", moves.first_plies(F.col("line"), F.col("ply")))
     )

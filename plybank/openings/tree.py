@@ -5,7 +5,7 @@ A *line* is a game's first plies; other move orders are other lines.
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plybank.functions import moves
@@ -13,12 +13,13 @@ from plybank.functions.keys import game_id
 from plybank.functions.results import wins_of
 from plybank.operators.columns import union_all
 from plybank.operators.games import games_with_bare_moves, load_copies
+from plybank.operators.matching import lookup
 from plybank.operators.ranking import first_per_key
 from plybank.sources.scratch import materialize
 
 # Plies examined by the first pass of the novelty search, and by how much each pass goes deeper.
-_FIRST_DEPTH = 16
-_DEEPENING = 8
+_FIRST_DEPTH = 12
+_DEEPENING = 3
 
 
 def grow_move_tree(copies: DataFrame, depth: int = 10, min_games: int = 5) -> DataFrame:
@@ -40,34 +41,29 @@ def grow_move_tree(copies: DataFrame, depth: int = 10, min_games: int = 5) -> Da
         "white_wins",
         "black_wins",
     )
-    continuing = F.sum("games").over(Window.partitionBy("prior_moves"))
-    return branches.withColumn("share", F.col("games") / continuing).where(F.col("games") >= min_games)
+    share = F.col("games") / F.sum("games").over(Window.partitionBy("prior_moves"))
+    return branches.withColumn("share", share).where(F.col("games") >= min_games)
 
 
 def find_novelties(copies: DataFrame) -> DataFrame:
     """Each game's first ply that no strictly earlier game had played after the same plies.
 
     The columns are null for a game without plies, or one that an earlier game contains whole.
-    Of games with equal moves only the earliest can be new, so each move list is examined once.
     """
     games = materialize(
         games_with_bare_moves(copies).select(
+            F.unhex(game_id()).alias("game"),
             "game_end_time",
             "white_username",
             "black_username",
             "bare_moves",
-            _digest(F.col("bare_moves")).alias("move_list"),
+            moves.ply_count(F.col("bare_moves")).alias("plies"),
         )
     )
-    move_lists = (
-        games.where(F.col("bare_moves") != "")
-        .groupBy("move_list", "bare_moves")
-        .agg(F.min("game_end_time").alias("game_end_time"))
-        .withColumn("plies", moves.ply_count(F.col("bare_moves")))
-    )
-    novelties = first_per_key(union_all(_new_plies(move_lists)), ["move_list"], ["ply"])
+    played = games.where(F.col("plies") > 0).drop("white_username", "black_username")
+    novelties = first_per_key(union_all(_new_plies(played)), ["game"], ["ply"])
     ply = F.col("ply")
-    return games.join(novelties, ["move_list", "game_end_time"], "left").select(
+    return games.join(novelties, "game", "left").select(
         game_id().alias("game_id"),
         ply.alias("novelty_ply"),
         F.col("move").alias("novelty_move"),
@@ -75,37 +71,46 @@ def find_novelties(copies: DataFrame) -> DataFrame:
     )
 
 
-def _new_plies(move_lists: DataFrame) -> Iterator[DataFrame]:
-    """Plies with which a move list was the first to reach a line; each list's first is among them.
+def _new_plies(games: DataFrame) -> Iterator[DataFrame]:
+    """Plies with which a game was the first to reach a line; each game's first is among them.
 
     Almost every game is on its own after a few plies. Each pass therefore goes deeper only with
-    the lists that still share their line with a list of another time, until none is left.
+    the games that are still undecided, until none is left.
     """
     bare = F.col("bare_moves")
     done, depth = 0, _FIRST_DEPTH
     while True:
-        plies = F.explode(F.sequence(F.lit(done + 1), F.least("plies", F.lit(depth))))
-        line = moves.first_plies(bare, F.col("ply"))
-        steps = move_lists.withColumn("ply", plies).select(
-            "move_list", "game_end_time", "ply", moves.last_ply(line).alias("move"), _digest(line).alias("line")
+        steps = (
+            games.withColumn("bare_moves", moves.first_plies(bare, depth))
+            .withColumn("ply", F.expr(f"explode(sequence({done + 1}, least(plies, {depth})))"))
+            .withColumn("line", moves.first_plies(bare, F.col("ply")))
         )
-        # Spark applies this rank limit before the shuffle, which thins out the popular lines.
-        arrival = F.rank().over(Window.partitionBy("line").orderBy("game_end_time"))
-        yield steps.withColumn("arrival", arrival).where(F.col("arrival") == 1)
+        move = moves.last_ply(F.col("line")).alias("move")
+        yield _earliest_per_text(steps, "line").select("game", "ply", move)
 
-        longer = move_lists.where(F.col("plies") >= depth).withColumn(
-            "line", _digest(moves.first_plies(bare, depth))
-        )
-        spans = longer.groupBy("line").agg((F.min("game_end_time") < F.max("game_end_time")).alias("shared"))
-        unsettled = longer.where(F.col("plies") > depth).join(spans.where("shared"), "line", "left_semi")
-        move_lists = materialize(unsettled.drop("line"))
-        if move_lists.isEmpty():
+        games = materialize(_undecided(games, depth))
+        if games.isEmpty():
             return
         done, depth = depth, depth * _DEEPENING
 
 
-def _digest(line: Column) -> Column:
-    return F.unhex(F.sha1(line))
+def _undecided(games: DataFrame, depth: int) -> DataFrame:
+    """The longer games that share their line at `depth` with a game of another time.
+
+    Of games with equal moves only the earliest can be new, so the others are left out.
+    """
+    line_hash = F.xxhash64(moves.first_plies(F.col("bare_moves"), depth))
+    reaching = games.where(F.col("plies") >= depth).withColumn("line_hash", line_hash)
+    several_times = (F.min("game_end_time") < F.max("game_end_time")).alias("shared")
+    shared = reaching.groupBy("line_hash").agg(several_times).where("shared")
+    longer = lookup(reaching.where(F.col("plies") > depth), shared, ["line_hash"], "left_semi")
+    return _earliest_per_text(longer.drop("line_hash"), "bare_moves")
+
+
+def _earliest_per_text(rows: DataFrame, text: str) -> DataFrame:
+    """Spark applies this rank limit before the shuffle, which thins out the popular texts."""
+    same_text = Window.partitionBy(F.xxhash64(text), text).orderBy("game_end_time")
+    return rows.withColumn("arrival", F.rank().over(same_text)).where("arrival = 1").drop("arrival")
 
 
 def opening_explorer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plybank.functions.keys import account_name
+from plybank.functions.results import COLOURS
+from plybank.operators.matching import lookup
 
 ACCOUNT = ["platform", "account"]
 
@@ -19,23 +21,22 @@ def listed_accounts(tracked: DataFrame) -> DataFrame:
 
 def account_owners(tracked: DataFrame) -> DataFrame:
     """The distinct `(platform, account, person_id)` entries whose person is known."""
-    known = tracked.where(F.isnotnull("person_id"))
-    return known.select("platform", account_name("username").alias("account"), "person_id").distinct()
+    entries = tracked.select("platform", account_name("username").alias("account"), "person_id")
+    return entries.dropna(subset="person_id").distinct()
 
 
 def only_listed(rows: DataFrame, tracked: DataFrame, platform: str, account: Column) -> DataFrame:
     """The rows whose `account` is on the list of one platform."""
-    listed = listed_accounts(tracked).where(F.col("platform") == platform)
-    names = listed.select(F.col("account").alias("_listed"))
+    entries = tracked.where(F.col("platform") == platform)
+    names = entries.select(account_name("username").alias("_listed"))
     return rows.join(names, account == F.col("_listed"), "left_semi")
 
 
-def flag_listed(rows: DataFrame, tracked: DataFrame, username: str, flag: str) -> DataFrame:
-    """Add the column `flag`: whether the row's `username` is listed for the row's platform."""
-    listed = listed_accounts(tracked).toDF("_platform", "_account")
-    same_account = [
-        F.col("platform") == F.col("_platform"),
-        account_name(username) == F.col("_account"),
-    ]
-    joined = rows.join(listed, same_account, "left")
-    return joined.withColumn(flag, F.isnotnull("_account")).drop("_platform", "_account")
+def flag_listed_sides(games: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Add `white_listed` and `black_listed`: whether that side is listed for the game's site."""
+    for colour in COLOURS:
+        flag = f"{colour}_listed"
+        listed = listed_accounts(tracked).withColumn(flag, F.lit(True))
+        side = games.withColumn("account", account_name(f"{colour}_username"))
+        games = lookup(side, listed, ACCOUNT, "left").fillna({flag: False}).drop("account")
+    return games

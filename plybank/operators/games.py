@@ -12,7 +12,7 @@ from plybank.functions.keys import game_key_parts, has_game_key
 from plybank.operators.columns import union_all
 from plybank.operators.ranking import Columns, first_per_key
 from plybank.sources import schemas
-from plybank.sources.inputs import read_input
+from plybank.sources.inputs import STAGING_TABLES, read_input
 
 FIRST_STAGED = ("platform", "row_id")
 # The columns that `sides` needs.
@@ -21,7 +21,7 @@ SIDE_COLUMNS = ("white_username", "white_rating", "black_username", "black_ratin
 
 def staging_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Both sites' staging tables of a data folder."""
-    return [read_input(spark, data_dir, name) for name in ("staged_c", "staged_l")]
+    return [read_input(spark, data_dir, name) for name in STAGING_TABLES.values()]
 
 
 def as_copies(*staged: DataFrame) -> DataFrame:
@@ -45,14 +45,25 @@ def one_per_game(copies: DataFrame, precedence: Columns = FIRST_STAGED) -> DataF
     return first_per_key(copies.where(has_game_key()), game_key_parts(), precedence)
 
 
+def games_and_keyless_copies(copies: DataFrame, precedence: Columns = FIRST_STAGED) -> DataFrame:
+    """Like `one_per_game`, but every copy without a full key stays, so one scan yields both.
+
+    Those copies lead each partition. Once written, they can be read without the games' pages.
+    """
+    keyed = has_game_key()
+    time, pairing = (F.when(keyed, part) for part in game_key_parts())
+    own_identity = F.concat_ws(" ", "platform", "row_id")
+    return first_per_key(copies, [time, pairing.otherwise(own_identity)], precedence)
+
+
 def games_with_bare_moves(copies: DataFrame, depth: int | None = None) -> DataFrame:
     """The games with `bare_moves`: all their plies, or their opening line of `depth` plies.
 
     The moves are cleaned before the copies are merged, so numbers and comments are not shuffled.
     """
-    bare = moves.bare_moves(F.col("moves"))
-    line = bare if depth is None else moves.first_plies(bare, depth)
-    return one_per_game(copies.withColumn("bare_moves", line))
+    text = F.col("moves")
+    bare = moves.bare_moves(text) if depth is None else moves.opening_line(text, depth)
+    return one_per_game(copies.withColumn("bare_moves", bare))
 
 
 def load_copies(spark: SparkSession, data_dir: str) -> DataFrame:

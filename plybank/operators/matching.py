@@ -1,18 +1,34 @@
-"""Semi and anti joins on named key columns, in which null equals null."""
+"""Joins on named key columns: a lookup that survives hot keys, and null-safe filters."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plybank.session import set_unless_chosen
+from plybank.sources.scratch import materialize
+
+
+def lookup(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, however many of them share a key, to a `summary` computed per key.
+
+    Adaptive execution splits a hot key over many join tasks, but not if one side of the join
+    comes straight from an aggregation on that key. Writing the summary first lifts that limit.
+    It also gives the planner its true size, so a small one is broadcast and `rows` stay put.
+    """
+    set_unless_chosen(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", True)
+    return rows.join(materialize(summary), list(keys), how)
+
 
 def with_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in `others`."""
+    """The rows whose keys occur in `others`; null equals null."""
     return _filter_by(rows, others, keys, "left_semi")
 
 
 def without_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in `others`."""
+    """The rows whose keys do not occur in `others`; null equals null."""
     return _filter_by(rows, others, keys, "left_anti")
 
 

@@ -47,7 +47,8 @@ def nearest_sets(sets: DataFrame, count: int, block_size: int = BLOCK_SIZE) -> D
             "pool string, item string, neighbour string, similarity double",
         )
     )
-    return top_per_key(candidates.distinct(), ["pool", "item"], [F.desc("similarity"), "neighbour"], count)
+    nearest_first = [F.desc("similarity"), "neighbour"]
+    return top_per_key(candidates.distinct(), ["pool", "item"], nearest_first, count)
 
 
 def _block_search(count: int, block_size: int) -> Callable:

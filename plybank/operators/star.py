@@ -31,7 +31,8 @@ def fact_rows(games: DataFrame) -> DataFrame:
     """Games that have a `game_id`, with every further column of the fact added."""
     keys = {key: F.sha1(source) for key, (_, source) in FOREIGN_KEYS.items()}
     day = F.col("game_end_date")
-    return games.withColumns(keys | {"year": F.year(day), "game_end_date": day.cast("timestamp_ntz")})
+    dates = {"year": F.year(day), "game_end_date": day.cast("timestamp_ntz")}
+    return games.withColumns(keys | dates)
 
 
 def dimension_rows(games: DataFrame, name: str) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plybank.functions.keys import account_name
-from plybank.functions.results import COLOURS
-from plybank.operators.accounts import ACCOUNT, account_owners, flag_listed
+from plybank.operators.accounts import ACCOUNT, account_owners, flag_listed_sides
 from plybank.operators.games import load_copies, load_games, one_per_game, sides
 from plybank.operators.star import with_game_id
-from plybank.plans.star import named_games, star_of, write_star
+from plybank.plans.star import named_games, open_star, write_star
 from plybank.sources.inputs import read_input
 from plybank.sources.schemas import INT, LONG, TEXT, TIME, struct
+from plybank.sources.scratch import materialized
 from plybank.sources.table import Table
 from plybank.sources.warehouse import Warehouse
 
@@ -60,7 +60,8 @@ def personal_game_bank(
 
 def games_of_person(warehouse: Warehouse, person_id: int) -> DataFrame:
     """One person's written bank, read from one folder and only the row groups that hold it."""
-    bucket = _personal_banks(warehouse).read().where(F.col("person_bucket") == person_id % PERSON_BUCKETS)
+    banks = _personal_banks(warehouse).read()
+    bucket = banks.where(F.col("person_bucket") == person_id % PERSON_BUCKETS)
     return bucket.where(F.col("person_id") == person_id).drop("person_bucket")
 
 
@@ -72,20 +73,16 @@ def year_game_bank(
     The star lies under `years/<year>` and its dimensions hold only what its games use.
     """
     tracked = read_input(spark, data_dir, "tracked_players")
-
-    def with_listed_flags(games: DataFrame) -> DataFrame:
-        for colour in COLOURS:
-            games = flag_listed(games, tracked, f"{colour}_username", f"{colour}_listed")
-        return games
-
     # Copies of other years must still compete for their game, but need not carry their moves.
     in_year = F.year("game_end_date") == year
     copies = load_copies(spark, data_dir).withColumn("moves", F.when(in_year, F.col("moves")))
-    games = with_listed_flags(one_per_game(copies).where(in_year))
+    games = flag_listed_sides(one_per_game(copies).where(in_year), tracked)
+    wanted = games.where(F.col("white_listed") | F.col("black_listed"))
 
     bank = Warehouse(spark, f"{Warehouse.at(spark, output_root).root}/years/{year}")
-    write_star(games.where(F.col("white_listed") | F.col("black_listed")), bank)
-    return with_listed_flags(named_games(bank, "platform", "time_class", "player")).select(
+    with materialized(with_game_id(wanted)) as year_games:
+        write_star(year_games, bank)
+    return flag_listed_sides(named_games(bank, "platform", "time_class", "player"), tracked).select(
         "game_id",
         "platform",
         "game_end_time",
@@ -123,5 +120,5 @@ def export_wide(warehouse: Warehouse) -> DataFrame:
 def wide_game_export(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Build the star, export it as one wide table and return the export."""
-    return export_wide(star_of(spark, data_dir, output_root))
+    """Export the star as one wide table and return the export."""
+    return export_wide(open_star(spark, data_dir, output_root))

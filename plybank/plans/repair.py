@@ -1,5 +1,6 @@
-"""Repair a star that append-only runs have filled with repeated games and dimension rows."""
+"""Upkeep of a stored star: remove repeated rows, and merge the small files that appends leave."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,21 +10,24 @@ from plybank.operators.matching import with_match
 from plybank.operators.quality import require_valid_key
 from plybank.operators.ranking import first_per_key
 from plybank.operators.star import used_keys
-from plybank.plans.refresh import dated_fact
 from plybank.session import run_together
+from plybank.sources import journal
 from plybank.sources.schemas import DIMENSION_LABELS
 from plybank.sources.table import Table
 from plybank.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def repair_star(warehouse: Warehouse) -> DataFrame:
     """Keep each game's earliest loaded row, and one dimension row per label that is still used.
 
-    Returns `rows_before` and `rows_after` per `table_name`. Each table is checked and then
-    replaced through a journal, so a stop loses no game and the repair can be run again.
+    This cleans up after runs that appended without looking at what was stored. It returns
+    `rows_before` and `rows_after` per `table_name`. Each table is checked and then replaced
+    through a journal, so a stop loses no game and the repair can be run again.
     """
     warehouse.recover_star()
-    fact = dated_fact(warehouse)
+    fact = warehouse.traced_fact
     stored = fact.read()
     earliest = ["load_date", F.xxhash64(*stored.columns)]
     counts = {"games": _replace_checked(fact, first_per_key(stored, fact.key, earliest))}
@@ -33,7 +37,7 @@ def repair_star(warehouse: Warehouse) -> DataFrame:
     def repair_dimension(name: str) -> tuple[int, int]:
         table = warehouse.dimension(name)
         still_used = with_match(table.read().distinct(), used_keys(games, name), table.key)
-        return _replace_checked(table, still_used, null_key_allowed=True)
+        return _replace_checked(table, still_used, allow_null_key=True)
 
     repairs = (partial(repair_dimension, name) for name in DIMENSION_LABELS)
     counts.update(zip(DIMENSION_LABELS, run_together(warehouse.spark, *repairs)))
@@ -41,12 +45,31 @@ def repair_star(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.sql(f"VALUES {rows} AS repair(table_name, rows_before, rows_after)")
 
 
-def _replace_checked(table: Table, rows: DataFrame, null_key_allowed: bool = False) -> tuple[int, int]:
+def _replace_checked(
+    table: Table, rows: DataFrame, allow_null_key: bool = False
+) -> tuple[int, int]:
     (key,) = table.key
 
     def check(written: DataFrame) -> None:
-        require_valid_key(written.where(F.isnotnull(key)) if null_key_allowed else written, key)
+        require_valid_key(written.where(F.isnotnull(key)) if allow_null_key else written, key)
 
     before = table.read().count()
-    table.rewrite(rows, check)
+    journal.rewrite(table, rows, check)
     return before, table.read().count()
+
+
+def compact_fact(warehouse: Warehouse, min_files: int = 8, small_megabytes: int = 16) -> None:
+    """Merge the files of those fact partitions that frequent appends have fragmented.
+
+    A partition is rewritten if it has at least `min_files` files and their mean size is small.
+    """
+    warehouse.recover_star()
+    fact = warehouse.traced_fact
+    files = fact.read().select(*fact.partition_by, "_metadata.file_name", "_metadata.file_size")
+    small = F.avg("file_size") < small_megabytes * 2**20
+    layout = files.distinct().groupBy(*fact.partition_by)
+    verdicts = layout.agg((small & (F.count("*") >= min_files)).alias("fragmented"))
+    partitions = fact.partitions_of(verdicts.where("fragmented"))
+    if partitions:
+        journal.rewrite_partitions(fact, partitions, fact.read_partitions(partitions))
+    log.info("compacted %d partitions of %s", len(partitions), fact.path)

@@ -13,21 +13,12 @@ from plybank.operators.games import load_copies
 from plybank.operators.star import fact_rows, with_game_id, with_names
 from plybank.plans.star import extend_dimensions
 from plybank.session import run_together
-from plybank.sources.schemas import INT, LONG, TEXT, TIME, struct
+from plybank.sources import journal
+from plybank.sources.schemas import COPY_ORIGIN, CORRECTABLE
 from plybank.sources.scratch import materialized
-from plybank.sources.table import Table
 from plybank.sources.warehouse import Warehouse
 
-_ORIGIN = struct(loaded_at=TIME, platform=TEXT, row_id=LONG)
-_CORRECTABLE = struct(
-    winner=TEXT, termination=TEXT, opening=TEXT, white_rating=INT, black_rating=INT
-)
-
-
-def revisable_fact(warehouse: Warehouse) -> Table:
-    """The fact with each game's `first_copy` and the origin of its `current_copy`."""
-    first_copy = struct(origin=_ORIGIN, said=_CORRECTABLE)
-    return warehouse.fact.with_columns(first_copy=first_copy, current_copy=_ORIGIN)
+_FROM_FIRST_COPY = ("load_date", "first_copy")
 
 
 def merge_games(copies: DataFrame, warehouse: Warehouse) -> None:
@@ -36,15 +27,19 @@ def merge_games(copies: DataFrame, warehouse: Warehouse) -> None:
     Games stored by a plain build or refresh count as older than any merged copy.
     """
     warehouse.recover_star()
-    origin = F.struct(*_ORIGIN.names)
+    origin = F.struct(*COPY_ORIGIN.names)
     traced = with_game_id(copies.where(has_game_key())).withColumns(
-        {"first_copy": F.struct(origin.alias("origin"), _said().alias("said")), "current_copy": origin}
+        {
+            "load_date": F.to_date("loaded_at"),
+            "first_copy": F.struct(origin.alias("origin"), _said().alias("said")),
+            "current_copy": origin,
+        }
     )
 
     def merge() -> None:
         with materialized(_latest_with_first(traced)) as games:
             extend_dimensions(games, warehouse)
-            revisable_fact(warehouse).upsert(fact_rows(games), _latest_with_first)
+            journal.upsert(warehouse.traced_fact, fact_rows(games), _latest_with_first)
 
     def set_keyless_aside() -> None:
         warehouse.keyless.append_missing(copies.where(~has_game_key()))
@@ -53,29 +48,30 @@ def merge_games(copies: DataFrame, warehouse: Warehouse) -> None:
 
 
 def _said() -> Column:
-    return F.struct(*_CORRECTABLE.names)
+    return F.struct(*CORRECTABLE.names)
 
 
 def _latest_with_first(rows: DataFrame) -> DataFrame:
-    """One row per game: the columns of its latest copy, and its earliest `first_copy`."""
-    current = [name for name in rows.columns if name not in ("game_id", "first_copy")]
+    """One row per game: the columns of its latest copy, and what is kept of its first."""
+    current = [name for name in rows.columns if name not in ("game_id", *_FROM_FIRST_COPY)]
     merged = rows.groupBy("game_id").agg(
         F.max_by(F.struct(*current), "current_copy").alias("current"),
-        F.min("first_copy").alias("first_copy"),
+        *(F.min(name).alias(name) for name in _FROM_FIRST_COPY),
     )
-    return merged.select("game_id", "current.*", "first_copy")
+    return merged.select("game_id", "current.*", *_FROM_FIRST_COPY)
 
 
 def revised_games(warehouse: Warehouse) -> DataFrame:
     """Each game's current values, when it was first and last loaded, and whether it changed."""
     labels = {name: warehouse.dimension(name).read() for name in ("platform", "opening")}
-    return with_names(revisable_fact(warehouse).read(), labels).select(
+    changed = F.isnotnull("first_copy") & ~_said().eqNullSafe(F.col("first_copy.said"))
+    return with_names(warehouse.traced_fact.read(), labels).select(
         "game_id",
         "platform",
-        *_CORRECTABLE.names,
+        *CORRECTABLE.names,
         F.col("first_copy.origin.loaded_at").alias("first_loaded_at"),
         F.col("current_copy.loaded_at").alias("last_loaded_at"),
-        (F.isnotnull("first_copy") & ~_said().eqNullSafe(F.col("first_copy.said"))).alias("revised"),
+        changed.alias("revised"),
     )
 
 

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plybank.functions.keys import has_game_key
-from plybank.operators.games import FIRST_STAGED, load_copies, load_games, one_per_game
+from plybank.operators.games import FIRST_STAGED, games_and_keyless_copies, load_copies, load_games
 from plybank.operators.quality import require_valid_key
 from plybank.operators.ranking import Columns
 from plybank.operators.star import dimension_rows, fact_rows, with_game_id, with_names
 from plybank.session import run_together
+from plybank.sources import journal
 from plybank.sources.schemas import DIMENSION_LABELS
 from plybank.sources.scratch import materialized
 from plybank.sources.warehouse import Warehouse
@@ -41,17 +42,16 @@ def build_star(
     check instead. The check runs before any table of the star is touched, and on the very rows
     from which all five are then written.
     """
-
-    def set_keyless_aside() -> int:
-        warehouse.keyless.overwrite(copies.where(~has_game_key()))
-        return warehouse.keyless.read().count()
-
-    games = one_per_game(copies, precedence)
-    if not quarantine:
-        games = games.unionByName(copies.where(~has_game_key()))
-    game_count, keyless_rows, staged_rows = run_together(
-        warehouse.spark, partial(write_star, games, warehouse), set_keyless_aside, copies.count
-    )
+    with materialized(with_game_id(games_and_keyless_copies(copies, precedence))) as merged:
+        keyless = merged.where(F.isnull("game_id"))
+        games = merged.where(F.isnotnull("game_id")) if quarantine else merged
+        game_count, staged_rows, keyless_rows, _ = run_together(
+            warehouse.spark,
+            partial(write_star, games, warehouse),
+            copies.count,
+            keyless.count,
+            partial(warehouse.keyless.overwrite, keyless),
+        )
     duplicate_rows = staged_rows - keyless_rows - game_count
     report = BuildReport(staged_rows, keyless_rows, duplicate_rows, game_count)
     log.info("built the star under %s: %s", warehouse.root, report)
@@ -59,15 +59,17 @@ def build_star(
 
 
 def write_star(games: DataFrame, warehouse: Warehouse) -> int:
-    """Check the games' keys, replace the fact and the dimensions, and return the game count."""
-    with materialized(with_game_id(games)) as checked:
-        game_count = require_valid_key(checked, "game_id")
-        warehouse.recover_star()
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.fact.overwrite(fact_rows(checked)),
-            *(partial(write_dimension, checked, warehouse, name) for name in DIMENSION_LABELS),
-        )
+    """Check `game_id`, replace the fact and the dimensions, and return the number of games.
+
+    `games` is read several times, so it should be a written table.
+    """
+    game_count = require_valid_key(games, "game_id")
+    warehouse.recover_star()
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.fact.overwrite(fact_rows(games)),
+        *(partial(write_dimension, games, warehouse, name) for name in DIMENSION_LABELS),
+    )
     return game_count
 
 
@@ -91,10 +93,12 @@ def named_games(warehouse: Warehouse, *dimensions: str) -> DataFrame:
     return with_names(warehouse.fact.read(), tables)
 
 
-def star_of(spark: SparkSession, data_dir: str, output_root: str | None = None) -> Warehouse:
-    """Build the star from a data folder's staging tables and return where it is stored."""
+def open_star(spark: SparkSession, data_dir: str, output_root: str | None = None) -> Warehouse:
+    """Make the star under `output_root` queryable by name, building it first if there is none."""
     warehouse = Warehouse.at(spark, output_root)
-    build_star(load_copies(spark, data_dir), warehouse)
+    if not all(table.exists() for table in warehouse.star.values()):
+        build_star(load_copies(spark, data_dir), warehouse)
+    warehouse.register_star()
     return warehouse
 
 
@@ -102,7 +106,9 @@ def build_star_schema(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Build the star from both staging tables and return the written fact."""
-    return star_of(spark, data_dir, output_root).fact.read()
+    warehouse = Warehouse.at(spark, output_root)
+    build_star(load_copies(spark, data_dir), warehouse)
+    return warehouse.fact.read()
 
 
 def dim_player(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
@@ -127,6 +133,6 @@ def dim_platform(spark: SparkSession, data_dir: str, output_root: str | None = N
 
 def _dimension(spark: SparkSession, data_dir: str, output_root: str | None, name: str) -> DataFrame:
     warehouse = Warehouse.at(spark, output_root)
-    warehouse.dimension(name).recover()
+    journal.recover(warehouse.dimension(name))
     write_dimension(load_games(spark, data_dir), warehouse, name)
     return warehouse.dimension(name).read()

@@ -5,7 +5,9 @@ WITH active AS (
     FROM sides
 ),
 cohorts AS (
-    SELECT platform, cohort_month, count(DISTINCT username) AS cohort_players FROM active GROUP BY ALL
+    SELECT platform, cohort_month, count(DISTINCT username) AS cohort_players
+    FROM active
+    GROUP BY ALL
 )
 SELECT platform, cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_later,
        count(DISTINCT username) AS active_players, cohort_players,

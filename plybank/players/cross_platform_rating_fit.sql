@@ -7,7 +7,8 @@ WITH persons AS (
     HAVING x IS NOT NULL AND y IS NOT NULL
 ),
 fits AS (
-    SELECT time_class, count(*) AS persons, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
+    SELECT time_class, count(*) AS persons,
+           regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept
     FROM persons
     GROUP BY time_class
     HAVING count(*) >= 3 AND count(DISTINCT x) > 1

@@ -6,7 +6,8 @@ SELECT player_a, player_b, count(*) AS games,
 FROM (
     SELECT *, least(white_username, black_username) AS player_a,
            greatest(white_username, black_username) AS player_b,
-           CASE winner WHEN 'white' THEN white_username WHEN 'black' THEN black_username END AS victor
+           CASE winner WHEN 'white' THEN white_username
+                       WHEN 'black' THEN black_username END AS victor
     FROM games
 )
 WHERE player_a <> player_b

@@ -6,7 +6,8 @@ WITH candidates AS (
 )
 SELECT platform,
        row_number() OVER (
-           PARTITION BY platform ORDER BY listed_opponents DESC, games DESC, account)::INTEGER AS place,
+           PARTITION BY platform ORDER BY listed_opponents DESC, games DESC, account
+       )::INTEGER AS place,
        account, listed_opponents, games
 FROM candidates
 QUALIFY place <= 100

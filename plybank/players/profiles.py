@@ -12,9 +12,10 @@ from plybank.operators.arrivals import load_conditions
 from plybank.operators.games import load_games
 from plybank.operators.ranking import first_per_key
 from plybank.operators.sequences import join_as_of, with_position, with_previous
+from plybank.sources import journal
 from plybank.sources.inputs import read_input
 from plybank.sources.schemas import LONG, TEXT, TIME, struct
-from plybank.sources.scratch import materialize
+from plybank.sources.scratch import materialize, materialized
 from plybank.sources.table import Table
 from plybank.sources.warehouse import Warehouse
 
@@ -46,8 +47,9 @@ def merge_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> None:
         {"account": account_name("username"), "first_observed_at": F.col("observed_at")}
     )
     table = current_profiles(warehouse)
-    table.recover()
-    table.upsert(_latest_per_account(rows), _latest_per_account)
+    journal.recover(table)
+    with materialized(_latest_per_account(rows)) as accounts:
+        journal.upsert(table, accounts, _latest_per_account)
 
 
 def _latest_per_account(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plybank.functions.keys import account_name
 from plybank.operators.accounts import ACCOUNT, listed_accounts
 from plybank.operators.games import load_games, platform_count, sides
+from plybank.operators.matching import lookup
 from plybank.operators.ranking import top_per_key
 from plybank.sources.inputs import read_input
 from plybank.sources.warehouse import Warehouse
@@ -62,7 +63,8 @@ def rank_by_year(games: DataFrame, count: int = 10) -> DataFrame:
         .agg(F.count_if(F.col("score") == 1).alias("wins"), F.count("*").alias("games"))
         .where(F.col("wins") > 0)
     )
-    leaders = top_per_key(seasons, ["year", "time_class"], [F.desc("wins"), "games", "username"], count)
+    best_first = [F.desc("wins"), "games", "username"]
+    leaders = top_per_key(seasons, ["year", "time_class"], best_first, count)
     win_rate = (F.col("wins") / F.col("games")).alias("win_rate")
     return leaders.select("year", "time_class", "place", "username", "wins", "games", win_rate)
 
@@ -72,11 +74,12 @@ def suggest_accounts(games: DataFrame, tracked: DataFrame, count: int = 100) ->
     listed = listed_accounts(tracked)
     meetings = (
         sides(games)
-        .groupBy("platform", account_name("username").alias("account"), account_name("opponent").alias("met"))
+        .withColumns({"account": account_name("username"), "met": account_name("opponent")})
+        .groupBy(*ACCOUNT, "met")
         .count()
     )
     candidates = (
-        meetings.join(listed.toDF("platform", "met"), ["platform", "met"], "left_semi")
+        lookup(meetings, listed.toDF("platform", "met"), ["platform", "met"], "left_semi")
         .groupBy(ACCOUNT)
         .agg(F.count("*").alias("listed_opponents"), F.sum("count").alias("games"))
         .join(listed, ACCOUNT, "left_anti")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plybank.functions.results import winner_from_results
 from plybank.operators.games import between_two_players, sides
+from plybank.operators.matching import lookup
 from plybank.operators.ranking import first_per_key, with_shared_place
 from plybank.sources.inputs import read_input
 from plybank.sources.scratch import materialize
@@ -37,7 +38,7 @@ def rank_tournaments(raw_c: DataFrame) -> DataFrame:
         F.sum("points").alias("opponent_total")
     )
     players = materialize(
-        pairings.join(totals, ["tournament", "opponent"])
+        lookup(pairings, totals, ["tournament", "opponent"])
         .groupBy("tournament", "username")
         .agg(
             F.sum("games").alias("games"),

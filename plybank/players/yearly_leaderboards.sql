@@ -1,6 +1,7 @@
 SELECT year, time_class,
-       row_number() OVER (PARTITION BY year, time_class ORDER BY wins DESC, games, username)::INTEGER
-           AS place,
+       row_number() OVER (
+           PARTITION BY year, time_class ORDER BY wins DESC, games, username
+       )::INTEGER AS place,
        username, wins, games, wins / games AS win_rate
 FROM (
     SELECT year(game_end_time)::INTEGER AS year, time_class, username,

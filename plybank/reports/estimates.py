@@ -25,8 +25,9 @@ def sketch_players(copies: DataFrame) -> DataFrame:
 
 def estimate_players(sketches: DataFrame) -> DataFrame:
     """Distinct players per site (or `all`) and month, year or `all`, from the sketches alone."""
-    month = F.col("month").cast("string")
-    periods = F.array(F.left(month, F.lit(len("yyyy-MM"))), F.left(month, F.lit(len("yyyy"))), F.lit("all"))
+    first_day = F.col("month").cast("string")
+    month, year = F.substring_index(first_day, "-", 2), F.substring_index(first_day, "-", 1)
+    periods = F.array(month, year, F.lit("all"))
     return (
         sketches.withColumn("period", F.explode(periods))
         .withColumn("platform", F.explode(F.array("platform", F.lit("all"))))

@@ -9,8 +9,9 @@ from plybank.operators.columns import union_all
 from plybank.operators.matching import with_match
 from plybank.operators.ranking import top
 from plybank.operators.star import used_keys, with_names
-from plybank.plans.star import star_of
+from plybank.plans.star import open_star
 from plybank.sources.schemas import DIMENSION_LABELS
+from plybank.sources.warehouse import Warehouse
 
 
 def most_played_openings(games: DataFrame, opening: DataFrame, count: int = 10) -> DataFrame:
@@ -79,16 +80,20 @@ def preview_star(spark: SparkSession, count: int = 10) -> DataFrame:
     return union_all([preview("games", labelled_games), *dimensions])
 
 
-def popular_openings(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Build and open the star; return its ten most played openings."""
-    star_of(spark, data_dir, output_root).register_star()
-    return most_played_openings(spark.table("games"), spark.table("opening"))
+def popular_openings(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, count: int = 10
+) -> DataFrame:
+    """The star's most played openings."""
+    open_star(spark, data_dir, output_root)
+    return most_played_openings(spark.table("games"), spark.table("opening"), count)
 
 
-def most_wins(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Build and open the star; return its ten players with most wins as white."""
-    star_of(spark, data_dir, output_root).register_star()
-    return most_white_wins(spark.table("games"), spark.table("player"))
+def most_wins(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, count: int = 10
+) -> DataFrame:
+    """The star's players with most wins as white, with their wins and games in each colour."""
+    open_star(spark, data_dir, output_root)
+    return most_white_wins(spark.table("games"), spark.table("player"), count)
 
 
 def time_class_comparison(
@@ -98,12 +103,20 @@ def time_class_comparison(
     year: int = 2020,
     time_class: str = "blitz",
 ) -> DataFrame:
-    """Build and open the star; compare the sites within one year and time class."""
-    star_of(spark, data_dir, output_root).register_star()
+    """The two sites compared month by month within one year and time class of the star."""
+    open_star(spark, data_dir, output_root)
     return compare_sites(spark.table("games"), spark.table("platform"), year, time_class)
 
 
-def star_preview(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Build and open the star; show ten rows of each of its five tables."""
-    star_of(spark, data_dir, output_root).register_star()
-    return preview_star(spark)
+def star_preview(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, count: int = 10
+) -> DataFrame:
+    """A few rows of each of the star's five tables, and the tables' sizes."""
+    open_star(spark, data_dir, output_root)
+    return preview_star(spark, count)
+
+
+def query_star(warehouse: Warehouse, sql: str) -> DataFrame:
+    """Run SQL on a stored star's `games`, `player`, `opening`, `time_class` and `platform`."""
+    warehouse.register_star()
+    return warehouse.spark.sql(sql)

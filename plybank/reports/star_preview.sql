@@ -6,7 +6,8 @@ WITH star(table_name, label) AS (
     UNION SELECT 'platform', platform FROM games
 )
 SELECT table_name,
-       row_number() OVER (PARTITION BY table_name ORDER BY sha1(label) NULLS FIRST)::INTEGER AS place,
+       row_number() OVER (PARTITION BY table_name ORDER BY sha1(label) NULLS FIRST)::INTEGER
+           AS place,
        sha1(label) AS row_key, label, count(*) OVER (PARTITION BY table_name) AS table_rows
 FROM star
 QUALIFY place <= 10

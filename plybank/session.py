@@ -28,6 +28,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def set_unless_chosen(spark: SparkSession, name: str, value: Any) -> None:
+    """Give a setting the value that a job wants, unless the session has chosen one itself."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
     """Apply session settings inside a block and put the caller's values back afterwards."""

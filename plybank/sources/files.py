@@ -35,7 +35,8 @@ class OwnFolder:
     """A folder under a fresh random name, and the only kind of path that the library deletes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._spark = spark
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)

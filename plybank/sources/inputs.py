@@ -16,8 +16,9 @@ INPUT_SCHEMAS = {
     "opening_book": schemas.OPENING_BOOK,
 }
 
-# A long backlog is worked off in batches of this size, so that a stop loses little work.
-MAX_BATCH_BYTES = 256 * 2**30
+LANDING_TABLES = {schemas.SITE_C: "landing_c", schemas.SITE_L: "landing_l"}
+RAW_TABLES = {schemas.SITE_C: "raw_c", schemas.SITE_L: "raw_l"}
+STAGING_TABLES = {schemas.SITE_C: "staged_c", schemas.SITE_L: "staged_l"}
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -28,9 +29,3 @@ def input_path(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table under its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
-
-
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table that is a growing folder, as a stream of the files that appear in it."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(input_path(data_dir, name))

@@ -145,6 +145,10 @@ INGESTED_C = struct(
     RAW_C, fetch_id=LONG, game_index=INT, account=TEXT, archive_year=INT, archive_month=INT
 )
 
+# A pull: the raw folder that it fills, then what tells a later pull from an earlier one.
+PULL_C = struct(account=TEXT, archive_year=INT, archive_month=INT, fetched_at=TIME, fetch_id=LONG)
+PULL_L = struct(account=TEXT, fetched_at=TIME)
+
 # Staging: common columns, one table per site, copies not yet merged.
 
 LINEAGE = struct(row_id=LONG, loaded_at=TIME)
@@ -193,6 +197,17 @@ FACT = struct(
     moves=TEXT,
     platform_id=TEXT,
 )
+
+# Incremental loads store more columns. Files that were written without them read as null.
+COPY_ORIGIN = struct(loaded_at=TIME, platform=TEXT, row_id=LONG)
+CORRECTABLE = struct(
+    winner=TEXT, termination=TEXT, opening=TEXT, white_rating=INT, black_rating=INT
+)
+DATED_FACT = struct(FACT, load_date=DATE)
+TRACED_FACT = struct(
+    DATED_FACT, first_copy=struct(origin=COPY_ORIGIN, said=CORRECTABLE), current_copy=COPY_ORIGIN
+)
+
 DIMENSION_LABELS = {
     "player": "username",
     "opening": "opening",

@@ -19,7 +19,7 @@ def scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="plybank-"))
     return context.getCheckpointDir()
@@ -45,8 +45,13 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the space is given back at the end of the block."""
-    folder = OwnFolder(rows.sparkSession, scratch_root(rows.sparkSession), "step")
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, scratch_root(spark), "step")
+    spark.sparkContext.addJobTag(folder.name)
     try:
         yield _written(rows, folder.path)
     finally:
+        # A stage that adaptive execution has found unnecessary may still be reading the folder.
+        spark.sparkContext.removeJobTag(folder.name)
+        spark.sparkContext.cancelJobsWithTag(folder.name)
         folder.remove()

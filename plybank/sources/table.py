@@ -1,34 +1,26 @@
 """A Parquet folder with a declared schema, and ways of writing it that are safe to repeat.
 
-The folder stays plain Parquet that any tool can read. One job writes a table at a time.
+The folder stays plain Parquet that any tool can read. One job writes a table at a time. To
+change a table by rows computed from it, see `plybank.sources.journal`.
 """
 
 import secrets
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from urllib.parse import unquote
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from plybank.operators.matching import with_match, without_match
 from plybank.sources import files
-from plybank.sources.schemas import FLAG, struct
-from plybank.sources.scratch import materialized
-
-# Marker files of a journal: its rows are complete, and which write they belong to; or it is done.
-_READY_TO_REWRITE = "_READY_TO_REWRITE"
-_READY_TO_UPSERT = "_READY_TO_UPSERT"
-_PUBLISHED = "_PUBLISHED"
 
 
 @dataclass(frozen=True)
 class Table:
     """A stored table.
 
-    `key` identifies a row for `missing`, `append_missing` and `upsert`. `sort_by` orders the rows
-    inside each file of a partitioned table.
+    `key` identifies a row. `sort_by` orders the rows inside each file of a partitioned table.
     """
 
     spark: SparkSession
@@ -38,10 +30,6 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
 
-    def with_columns(self, **extra: DataType) -> "Table":
-        """The same folder with more columns; files written without them read as null."""
-        return replace(self, schema=struct(self.schema, **extra))
-
     def exists(self) -> bool:
         """Whether anything has been written yet."""
         return files.exists(self.spark, self.path)
@@ -52,20 +40,14 @@ class Table:
         rows = self.spark.read.schema(self.schema).parquet(*paths)
         return rows.selectExpr(self.schema.names) if self.partition_by else rows
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table by rows that do not depend on it."""
-        self._replace(self._clustered(rows), "static")
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """Labels for the partitions that `rows` belong to: one each, as in a folder listing."""
+        occurring = rows.select(*self.partition_by).distinct().select(self._partition_label())
+        return {label for (label,) in occurring.collect()}
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in `rows`, which the caller has spread over tasks."""
-        self._replace(rows, "dynamic" if self.exists() else "static")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to the table."""
-        # An attempt id of its own keeps this write from committing the task files that a killed
-        # write has left in the table's temporary folder.
-        attempt = ("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        self._writer(self._clustered(rows)).option(*attempt).mode("append").parquet(self.path)
+    def read_partitions(self, labels: Collection[str]) -> DataFrame:
+        """The stored rows of the labelled partitions; no other partition is scanned."""
+        return self.read().where(self._partition_label().isin(list(labels)))
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """The rows whose keys are not stored yet; null equals null.
@@ -77,92 +59,38 @@ class Table:
             return rows
         return without_match(rows, with_match(self.read(), rows, self.key), self.key)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to the table."""
+        # An attempt id of its own keeps this write from committing the task files that a killed
+        # write has left in the table's temporary folder.
+        attempt = ("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        self._writer(rows, rebalance=True).option(*attempt).mode("append").parquet(self.path)
+
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows whose keys are not stored yet, so that repeating it adds nothing."""
         self.append(self.missing(rows))
 
-    def rewrite(self, rows: DataFrame, check: Callable[[DataFrame], object] | None = None) -> None:
-        """Replace the table by rows computed from it, without a moment at which any are lost.
+    def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Replace the table by rows that do not depend on it.
 
-        The rows go to a journal beside the table first, where `check` may reject them by
-        raising. If the job stops while the table is being replaced, `recover` finishes the work.
+        Rebalancing gives each partition few, well-sized files and splits one that is hot.
         """
-        self._write_through_journal(rows, _READY_TO_REWRITE, check)
+        writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self.path)
 
-    def upsert(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Insert new keys and update stored ones, rewriting only the partitions concerned.
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in `rows`, which the caller has spread over tasks."""
+        scope = "dynamic" if self.exists() else "static"
+        writer = self._writer(rows, rebalance=False).option("partitionOverwriteMode", scope)
+        writer.mode("overwrite").parquet(self.path)
 
-        `rows` holds one row per key and is read twice. `combine` reduces a key's stored and
-        offered rows to one, which may belong to another partition. Like `rewrite`, this goes
-        through a journal.
-        """
-        if not self.exists():
-            self.append(rows)
-            return
-        stored = self.read()
-        offered = rows.selectExpr(self.schema.names)
-        with materialized(with_match(stored, offered, self.key).unionByName(offered)) as versions:
-            concerned = stored.where(self._shares_partition(versions))
-            bystanders = without_match(concerned, versions, self.key)
-            changed = combine(versions).withColumn("_changed", F.lit(True))
-            self._write_through_journal(
-                changed.unionByName(bystanders, allowMissingColumns=True), _READY_TO_UPSERT
-            )
-
-    def recover(self) -> None:
-        """Finish a rewrite or upsert that was stopped. Jobs call this before changing a table."""
-        for name in files.children(self.spark, f"{self.path}.journal"):
-            journal = f"{self.path}.journal/{name}"
-            markers = files.children(self.spark, journal)
-            for ready in (_READY_TO_REWRITE, _READY_TO_UPSERT):
-                if ready in markers and _PUBLISHED not in markers:
-                    self._publish(journal, ready)
-                    files.touch(self.spark, f"{journal}/{_PUBLISHED}")
-
-    def _write_through_journal(
-        self, rows: DataFrame, ready: str, check: Callable[[DataFrame], object] | None = None
-    ) -> None:
-        journal = files.OwnFolder(self.spark, f"{self.path}.journal", "write")
-        rows.write.parquet(f"{journal.path}/rows")
-        if check:
-            check(self.spark.read.schema(self.schema).parquet(f"{journal.path}/rows"))
-        files.touch(self.spark, f"{journal.path}/{ready}")
-        self._publish(journal.path, ready)
-        journal.remove_marker(ready)
-        journal.remove()
-
-    def _publish(self, journal: str, ready: str) -> None:
-        rows = self.spark.read.schema(struct(self.schema, _changed=FLAG)).parquet(f"{journal}/rows")
-        if ready == _READY_TO_REWRITE:
-            self.overwrite(rows)
-            return
-        self.replace_partitions(self._clustered(rows))
-        self._clear_vacated_partitions(rows)
-
-    def _clear_vacated_partitions(self, published: DataFrame) -> None:
-        """Empty the partitions all of whose rows have moved, as no published row replaced them."""
-        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("_folder")
-        untouched = self.read().select("*", folder).where(~self._shares_partition(published))
-        outdated = with_match(untouched, published.where("_changed"), self.key)
-        for (vacated,) in outdated.select("_folder").distinct().collect():
-            nothing = published.drop("_changed", *self.partition_by).limit(0)
-            nothing.write.mode("overwrite").parquet(unquote(vacated))
-
-    def _shares_partition(self, rows: DataFrame) -> Column:
-        """A filter that prunes a scan of this table to the partitions that occur in `rows`."""
-        partition = F.to_json(F.struct(*self.partition_by))
-        return partition.isin([name for (name,) in rows.select(partition).distinct().collect()])
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Few, well-sized files per partition: rebalancing also splits a partition that is hot."""
+    def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
+        rows = rows.selectExpr(self.schema.names)
         if not self.partition_by:
-            return rows
-        rebalanced = rows.hint("rebalance", *self.partition_by)
-        return rebalanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.selectExpr(self.schema.names).write.partitionBy(*self.partition_by)
+            return rows.write
+        spread = rows.hint("rebalance", *self.partition_by) if rebalance else rows
+        ordered = spread.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return ordered.write.partitionBy(*self.partition_by)
 
-    def _replace(self, rows: DataFrame, scope: str) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", scope)
-        writer.mode("overwrite").parquet(self.path)
+    def _partition_label(self) -> Column:
+        return F.to_json(F.struct(*self.partition_by))

@@ -1,11 +1,12 @@
 """The layout of an output root: the one place that knows where each table lives."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from plybank.sources import schemas
+from plybank.sources import journal, schemas
+from plybank.sources.inputs import INPUT_SCHEMAS, STAGING_TABLES, input_path
 from plybank.sources.scratch import scratch_folder
 from plybank.sources.table import Table
 
@@ -33,10 +34,19 @@ class Warehouse:
             return self.table(f"raw/{platform}", schemas.INGESTED_C, partition_by=folders)
         return self.table(f"raw/{platform}", schemas.INGESTED_L, partition_by=("account",))
 
-    def staging(self, platform: str) -> Table:
-        """A site's games in the common columns, copies not yet merged."""
+    def pulls(self, platform: str) -> Table:
+        """The pulls that have been written to a site's raw folders, which spares listing those."""
         is_c = schemas.require_platform(platform) == schemas.SITE_C
-        return self.table(f"staging/{platform}", schemas.STAGED_C if is_c else schemas.STAGED_L)
+        schema = schemas.PULL_C if is_c else schemas.PULL_L
+        return self.table(f"progress/pulls/{platform}", schema, key=tuple(schema.names))
+
+    def staging(self, platform: str) -> Table:
+        """A site's games in the common columns, copies not yet merged.
+
+        They are named as in a data folder, so the reports can read them from this root.
+        """
+        name = STAGING_TABLES[schemas.require_platform(platform)]
+        return Table(self.spark, input_path(self.root, name), INPUT_SCHEMAS[name])
 
     @property
     def fact(self) -> Table:
@@ -49,6 +59,16 @@ class Warehouse:
             sort_by=("game_end_time",),
         )
 
+    @property
+    def dated_fact(self) -> Table:
+        """The fact with `load_date`, the day whose load added each game."""
+        return replace(self.fact, schema=schemas.DATED_FACT)
+
+    @property
+    def traced_fact(self) -> Table:
+        """The fact with every column that any load stores; a rewrite through it loses none."""
+        return replace(self.fact, schema=schemas.TRACED_FACT)
+
     def dimension(self, name: str) -> Table:
         """The `player`, `opening`, `time_class` or `platform` dimension."""
         columns = {f"{name}_id": schemas.TEXT, schemas.DIMENSION_LABELS[name]: schemas.TEXT}
@@ -57,7 +77,8 @@ class Warehouse:
     @property
     def star(self) -> dict[str, Table]:
         """The fact and the four dimensions by name."""
-        return {"games": self.fact} | {name: self.dimension(name) for name in schemas.DIMENSION_LABELS}
+        dimensions = {name: self.dimension(name) for name in schemas.DIMENSION_LABELS}
+        return {"games": self.fact} | dimensions
 
     def rejects(self, platform: str) -> Table:
         """The quarantine for a site's landed records that hold no usable game."""
@@ -77,8 +98,8 @@ class Warehouse:
 
     def recover_star(self) -> None:
         """Finish any stopped write to the star, so that a job starts from whole tables."""
-        for table in self.star.values():
-            table.recover()
+        for table in (self.traced_fact, *map(self.dimension, schemas.DIMENSION_LABELS)):
+            journal.recover(table)
 
     def register_star(self) -> None:
         """Make the star queryable as `games`, `player`, `opening`, `time_class` and `platform`."""

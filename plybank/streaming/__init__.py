@@ -1,6 +1,6 @@
 """Streaming jobs that keep tables current as new files appear in a data folder.
 
-Each job takes `(data_dir, warehouse)`, works off the files it has not seen, and returns. Its
+Each job takes `(inbox, warehouse)`, works off the files it has not seen, and returns. Its
 progress is saved under the warehouse, so the next call, or one after a crash, carries on without
 losing or doubling rows. No job closes a day of play: a first pull brings games that are years old.
 """

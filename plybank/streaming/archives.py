@@ -7,12 +7,11 @@ from plybank.operators.normalise import end_time
 from plybank.operators.ranking import first_per_key
 from plybank.session import run_together
 from plybank.sources import landing
-from plybank.sources.inputs import stream_input
 from plybank.sources.schemas import FLAG, INT, LONG, SITE_C, TEXT, TIME, struct
 from plybank.sources.scratch import materialized
 from plybank.sources.warehouse import Warehouse
 from plybank.streaming.live_table import LiveTable
-from plybank.streaming.runner import catch_up, replay
+from plybank.streaming.runner import Inbox, catch_up, replay
 
 _ARCHIVED_GAME = struct(
     url=TEXT,
@@ -41,7 +40,7 @@ def archived_games(warehouse: Warehouse) -> LiveTable:
     return LiveTable(warehouse.table("live/archived_games", _ARCHIVED_GAME), latest)
 
 
-def keep_archived_games(data_dir: str, warehouse: Warehouse) -> None:
+def keep_archived_games(inbox: Inbox, warehouse: Warehouse) -> None:
     """Upsert the games of newly landed archives and quarantine what cannot be read.
 
     An older fetch that arrives late changes nothing, and a game that a later fetch lacks stays.
@@ -49,13 +48,14 @@ def keep_archived_games(data_dir: str, warehouse: Warehouse) -> None:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with materialized(batch) as records:
+            games, rejects = records.dropna(subset="url"), landing.rejects_of(records, SITE_C)
             run_together(
                 warehouse.spark,
-                lambda: archived_games(warehouse).merge(records.dropna(subset="url"), batch_id),
-                lambda: warehouse.rejects(SITE_C).append_missing(landing.rejects_of(records, SITE_C)),
+                lambda: archived_games(warehouse).merge(games, batch_id),
+                lambda: warehouse.rejects(SITE_C).append_missing(rejects),
             )
 
-    elements = landing.flatten_archives(stream_input(warehouse.spark, data_dir, "landing_c"))
+    elements = landing.flatten_archives(inbox.stream("landing_c"))
     records = elements.withColumn("game_end_time", end_time(SITE_C)).select(
         *_ARCHIVED_GAME.names, "reason", "body"
     )
@@ -64,5 +64,5 @@ def keep_archived_games(data_dir: str, warehouse: Warehouse) -> None:
 
 def stream_c_archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay site C's landed archives; return the current version of every game."""
-    warehouse = replay(spark, data_dir, keep_archived_games, ["landing_c"], "fetched_at")
+    warehouse = replay(spark, data_dir, keep_archived_games, ["landing_c"])
     return archived_games(warehouse).read().drop("fetched_at", "game_index")

@@ -13,23 +13,21 @@ from plybank.plans.refresh import append_new_games
 from plybank.plans.star import extend_dimensions
 from plybank.session import run_together
 from plybank.sources import landing
-from plybank.sources.inputs import stream_input
+from plybank.sources.inputs import RAW_TABLES
 from plybank.sources.schemas import DIMENSION_LABELS, PLATFORMS, SITE_C, SITE_L
 from plybank.sources.scratch import materialized
 from plybank.sources.warehouse import Warehouse
-from plybank.streaming.runner import STAGING_TABLES, catch_up, replay, stream_copies
+from plybank.streaming.runner import Inbox, catch_up, replay, replay_staging
 
-_RAW_TABLES = {SITE_C: "raw_c", SITE_L: "raw_l"}
 
-
-def stage_new_files(data_dir: str, warehouse: Warehouse) -> None:
+def stage_new_files(inbox: Inbox, warehouse: Warehouse) -> None:
     """Append both sites' new raw rows to their staging tables.
 
     Spark's file sink logs the files of each batch, which makes every row count exactly once.
     """
 
     def stage_site(platform: str) -> None:
-        raw = stream_input(warehouse.spark, data_dir, _RAW_TABLES[platform])
+        raw = inbox.stream(RAW_TABLES[platform])
         row_id = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         staged = normalise(raw.withColumn("row_id", row_id), platform)
         sink = staged.writeStream.format("parquet").option("path", warehouse.staging(platform).path)
@@ -38,20 +36,20 @@ def stage_new_files(data_dir: str, warehouse: Warehouse) -> None:
     run_together(warehouse.spark, *(partial(stage_site, platform) for platform in PLATFORMS))
 
 
-def keep_dimensions(data_dir: str, warehouse: Warehouse) -> None:
+def keep_dimensions(inbox: Inbox, warehouse: Warehouse) -> None:
     """Add to the four dimensions every label that a staged row with a full key brings."""
 
     def extend(batch: DataFrame, _batch_id: int) -> None:
-        extend_dimensions(batch, warehouse)
+        with materialized(batch) as rows:
+            extend_dimensions(rows, warehouse)
 
-    labels = stream_copies(warehouse.spark, data_dir).where(has_game_key()).select(
-        "white_username", "black_username", "opening", "time_class", "platform"
-    )
+    keyed = inbox.copies().where(has_game_key())
+    labels = keyed.select("white_username", "black_username", "opening", "time_class", "platform")
     warehouse.recover_star()
     catch_up(labels.writeStream.foreachBatch(extend), warehouse, "dimensions")
 
 
-def load_feed_into_star(data_dir: str, warehouse: Warehouse) -> None:
+def load_feed_into_star(inbox: Inbox, warehouse: Warehouse) -> None:
     """Append each game of site L's landed lines to the star, from the first line that brings it.
 
     The stored fact, not streaming state, tells which games are known, so no game is too late
@@ -61,20 +59,20 @@ def load_feed_into_star(data_dir: str, warehouse: Warehouse) -> None:
     def load(batch: DataFrame, _batch_id: int) -> None:
         with materialized(batch) as lines:
             raw = lines.where(F.isnull("reason")).withColumnRenamed("line_id", "row_id")
-            copies = as_copies(normalise(raw, SITE_L))
+            copies, rejects = as_copies(normalise(raw, SITE_L)), landing.rejects_of(lines, SITE_L)
             run_together(
                 warehouse.spark,
                 lambda: append_new_games(copies, warehouse, precedence=("loaded_at", "row_id")),
-                lambda: warehouse.rejects(SITE_L).append_missing(landing.rejects_of(lines, SITE_L)),
+                lambda: warehouse.rejects(SITE_L).append_missing(rejects),
             )
 
-    lines = landing.flatten_feed(stream_input(warehouse.spark, data_dir, "landing_l"))
+    lines = landing.flatten_feed(inbox.stream("landing_l"))
     catch_up(lines.writeStream.foreachBatch(load), warehouse, "feed_to_star")
 
 
 def stream_raw_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both raw tables through the staging stream; return both staging tables together."""
-    warehouse = replay(spark, data_dir, stage_new_files, list(_RAW_TABLES.values()), "fetched_at")
+    warehouse = replay(spark, data_dir, stage_new_files, RAW_TABLES.values())
     columns = (
         "platform",
         "game_end_time",
@@ -89,16 +87,14 @@ def stream_raw_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dimension_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both staging tables; return the four dimensions together."""
-    warehouse = replay(spark, data_dir, keep_dimensions, STAGING_TABLES, "loaded_at")
-    return union_all(
-        warehouse.dimension(name).read().select(F.lit(name), "*").toDF("table_name", "row_key", "label")
-        for name in DIMENSION_LABELS
-    )
+    warehouse = replay_staging(spark, data_dir, keep_dimensions)
+    named = (warehouse.dimension(name).read().select(F.lit(name), "*") for name in DIMENSION_LABELS)
+    return union_all(rows.toDF("table_name", "row_key", "label") for rows in named)
 
 
 def stream_l_feed_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay site L's landed lines into a star; return the main columns of its fact."""
-    warehouse = replay(spark, data_dir, load_feed_into_star, ["landing_l"], "fetched_at")
+    warehouse = replay(spark, data_dir, load_feed_into_star, ["landing_l"])
     return warehouse.fact.read().select(
         "game_id",
         "game_end_time",

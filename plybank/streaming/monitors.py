@@ -8,12 +8,11 @@ from plybank.functions.times import epoch_micros, epoch_seconds, from_epoch_micr
 from plybank.operators.ranking import first_per_key
 from plybank.session import overridden
 from plybank.sources import landing
-from plybank.sources.inputs import stream_input
 from plybank.sources.schemas import FLAG, LONG, TEXT, TIME, struct
 from plybank.sources.scratch import materialized
 from plybank.sources.warehouse import Warehouse
 from plybank.streaming.live_table import LiveTable
-from plybank.streaming.runner import catch_up, replay
+from plybank.streaming.runner import Inbox, catch_up, replay
 
 LATE_AFTER_HOURS = 48
 ALERT_ABOVE_PERCENT = 5
@@ -36,13 +35,13 @@ def hourly_feed_health(warehouse: Warehouse) -> LiveTable:
     return LiveTable(warehouse.table("live/feed_health", schema), fullest, max_changes=0)
 
 
-def watch_feed_health(data_dir: str, warehouse: Warehouse) -> None:
+def watch_feed_health(inbox: Inbox, warehouse: Warehouse) -> None:
     """Count newly landed lines into hourly windows, and store each hour that has changed.
 
     The watermark is on the time of the fetch, not of the game, and only lets Spark drop the
     state of long finished hours. Update mode also stores the hour that is still open.
     """
-    lines = landing.flatten_feed(stream_input(warehouse.spark, data_dir, "landing_l"))
+    lines = landing.flatten_feed(inbox.stream("landing_l"))
     fetched = epoch_micros(F.col("fetched_at"))
     is_game = F.isnull("reason")
     is_late = F.col("lastmoveat") * 1000 < fetched - LATE_AFTER_HOURS * 3_600_000_000
@@ -82,7 +81,7 @@ def mirror_pairs(warehouse: Warehouse) -> LiveTable:
     return LiveTable(warehouse.table("live/mirror_pairs", schema), all_agree)
 
 
-def match_mirror_copies(data_dir: str, warehouse: Warehouse) -> None:
+def match_mirror_copies(inbox: Inbox, warehouse: Warehouse) -> None:
     """Pair the copies of a game pulled for white and for black at most a week apart.
 
     A stream-to-stream join would pair every repeat of one side with every repeat of the other.
@@ -112,7 +111,7 @@ def match_mirror_copies(data_dir: str, warehouse: Warehouse) -> None:
     pulled_for = [
         F.when(F.col("player") == F.col(f"players_{colour}_user_id"), colour) for colour in COLOURS
     ]
-    copies = stream_input(warehouse.spark, data_dir, "raw_l").select(
+    copies = inbox.stream("raw_l").select(
         "id",
         "fetched_at",
         F.struct(*_VERDICT.names).alias("verdict"),
@@ -137,11 +136,11 @@ def _pairs(arrived: DataFrame, stored: DataFrame) -> DataFrame:
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay site L's landed lines; return the feed's figures hour by hour."""
-    warehouse = replay(spark, data_dir, watch_feed_health, ["landing_l"], "fetched_at")
+    warehouse = replay(spark, data_dir, watch_feed_health, ["landing_l"])
     return hourly_feed_health(warehouse).read()
 
 
 def stream_mirror_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay site L's raw games; return the pairs of copies and whether they agree."""
-    warehouse = replay(spark, data_dir, match_mirror_copies, ["raw_l"], "fetched_at")
+    warehouse = replay(spark, data_dir, match_mirror_copies, ["raw_l"])
     return mirror_pairs(warehouse).read()

@@ -1,6 +1,7 @@
-"""Run a stream up to the present, and rehearse a streaming job on stored history."""
+"""Run a stream up to the present, and replay stored history through a streaming job."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +13,36 @@ from plybank.operators.arrivals import load_conditions
 from plybank.operators.columns import union_all
 from plybank.operators.games import as_copies
 from plybank.session import run_together
-from plybank.sources.inputs import input_path, read_input, stream_input
+from plybank.sources.inputs import INPUT_SCHEMAS, STAGING_TABLES, input_path, read_input
 from plybank.sources.scratch import scratch_folder
 from plybank.sources.warehouse import Warehouse
 
-StreamingJob = Callable[[str, Warehouse], None]
 
-STAGING_TABLES = ("staged_c", "staged_l")
+@dataclass(frozen=True)
+class Inbox:
+    """A data folder whose tables are folders that keep growing.
 
+    A backlog is worked off oldest file first in batches of `max_batch_bytes`, so that a stop
+    loses little work. With `None`, all waiting files form one batch.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    max_batch_bytes: int | None = 256 * 2**30
+
+    def stream(self, name: str) -> DataFrame:
+        """The rows of the files that appear in one table, under its declared schema."""
+        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        if self.max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
+        return reader.parquet(input_path(self.data_dir, name))
+
+    def copies(self) -> DataFrame:
+        """Both staging tables as one stream of game copies."""
+        return as_copies(*map(self.stream, STAGING_TABLES.values()))
 
-def stream_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both staging tables of a data folder as one stream of game copies."""
-    return as_copies(*(stream_input(spark, data_dir, name) for name in STAGING_TABLES))
+
+StreamingJob = Callable[[Inbox, Warehouse], None]
 
 
 def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
@@ -37,24 +56,31 @@ def replay(
     spark: SparkSession,
     data_dir: str,
     job: StreamingJob,
-    tables: Sequence[str],
-    arrival: str,
+    tables: Collection[str],
+    arrival: str = "fetched_at",
+    unused: Sequence[str] = (),
     deliveries: int = 3,
 ) -> Warehouse:
     """Feed stored tables to a job in the order of their `arrival` time; return its warehouse.
 
-    The rows are handed over unchanged in several deliveries. The job is started anew for each,
-    as a scheduler would do every morning, and has to resume from its saved progress.
+    All rows are handed over unchanged, in several deliveries of one batch each; only columns
+    `unused` by the job stay behind. The job is started anew for each delivery, as a scheduler
+    would do every morning, and has to resume from its saved progress.
     """
     warehouse = Warehouse.at(spark)
-    inbox = scratch_folder(spark, "inbox")
-    history = {name: read_input(spark, data_dir, name) for name in tables}
+    inbox = Inbox(spark, scratch_folder(spark, "inbox"), max_batch_bytes=None)
+    history = {name: read_input(spark, data_dir, name).drop(*unused) for name in tables}
     arrivals = union_all(rows.select(arrival) for rows in history.values())
     for due in load_conditions(arrivals, epoch_seconds(F.col(arrival)), deliveries):
         writes = (
-            partial(rows.where(due).write.parquet, input_path(inbox, name), mode="append")
+            partial(rows.where(due).write.parquet, input_path(inbox.data_dir, name), mode="append")
             for name, rows in history.items()
         )
         run_together(spark, *writes)
         job(inbox, warehouse)
     return warehouse
+
+
+def replay_staging(spark: SparkSession, data_dir: str, job: StreamingJob) -> Warehouse:
+    """Replay both staging tables in load order through a job that does not look at the moves."""
+    return replay(spark, data_dir, job, STAGING_TABLES.values(), "loaded_at", unused=["moves"])

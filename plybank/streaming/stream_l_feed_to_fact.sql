@@ -1,6 +1,7 @@
 WITH lines AS (
     SELECT *, make_timestamp(lastmoveat // 1000 * 1000000) AS game_end_time,
-           doc ->> '$.players.white.user.name' AS white, doc ->> '$.players.black.user.name' AS black,
+           doc ->> '$.players.white.user.name' AS white,
+           doc ->> '$.players.black.user.name' AS black,
            doc ->> '$.winner' AS declared, doc ->> '$.status' AS status
     FROM feed_lines
     WHERE is_game

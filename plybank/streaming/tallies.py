@@ -17,16 +17,16 @@ from plybank.sources.scratch import materialized
 from plybank.sources.table import Table
 from plybank.sources.warehouse import Warehouse
 from plybank.streaming.live_table import LiveTable
-from plybank.streaming.runner import STAGING_TABLES, catch_up, replay, stream_copies
+from plybank.streaming.runner import Inbox, catch_up, replay_staging
 
 
 def _ledger(warehouse: Warehouse, name: str, **columns: DataType) -> Table:
     return warehouse.table(f"live/ledgers/{name}", struct(**columns), key=tuple(columns))
 
 
-def _keyed_copies(warehouse: Warehouse, data_dir: str) -> DataFrame:
+def _keyed_copies(inbox: Inbox) -> DataFrame:
     """The staged rows with a full key, which is `game_end_time` together with `pairing`."""
-    copies = stream_copies(warehouse.spark, data_dir).where(has_game_key())
+    copies = inbox.copies().where(has_game_key())
     return copies.withColumn("pairing", F.concat("white_username", "black_username"))
 
 
@@ -42,7 +42,7 @@ def opening_counts(warehouse: Warehouse) -> LiveTable:
     return LiveTable(warehouse.table("live/opening_counts", schema), add_up, max_changes=0)
 
 
-def keep_opening_counts(data_dir: str, warehouse: Warehouse) -> None:
+def keep_opening_counts(inbox: Inbox, warehouse: Warehouse) -> None:
     """Count each game once under every opening that one of its copies names."""
     ledger = _ledger(warehouse, "openings", game_end_time=TIME, pairing=TEXT, opening=TEXT)
 
@@ -53,7 +53,7 @@ def keep_opening_counts(data_dir: str, warehouse: Warehouse) -> None:
             opening_counts(warehouse).merge(ones, batch_id)
             ledger.append(unseen)
 
-    sightings = _keyed_copies(warehouse, data_dir).select(*ledger.key)
+    sightings = _keyed_copies(inbox).select(*ledger.key)
     catch_up(sightings.writeStream.foreachBatch(count), warehouse, "opening_counts")
 
 
@@ -71,7 +71,7 @@ def daily_activity(warehouse: Warehouse) -> LiveTable:
     return LiveTable(warehouse.table("live/daily_activity", schema), add_up, max_changes=0)
 
 
-def keep_daily_activity(data_dir: str, warehouse: Warehouse) -> None:
+def keep_daily_activity(inbox: Inbox, warehouse: Warehouse) -> None:
     """Add newly seen games and players to their day of play, however long ago that was."""
     day = ("platform", "game_date")
     ledger = _ledger(warehouse, "activity", platform=TEXT, game_date=DATE, kind=TEXT, member=TEXT)
@@ -81,7 +81,9 @@ def keep_daily_activity(data_dir: str, warehouse: Warehouse) -> None:
             "stack(3, 'game', concat(string(game_end_time), pairing),"
             " 'player', white_username, 'player', black_username) AS (kind, member)"
         )
-        loads = batch.selectExpr(*day, "0L AS games", "0L AS players", "loaded_at AS last_loaded_at")
+        loads = batch.selectExpr(
+            *day, "0L AS games", "0L AS players", "loaded_at AS last_loaded_at"
+        )
         with materialized(ledger.missing(batch.select(*day, members).distinct())) as unseen:
             ones = unseen.selectExpr(
                 *day,
@@ -93,7 +95,7 @@ def keep_daily_activity(data_dir: str, warehouse: Warehouse) -> None:
             daily_activity(warehouse).merge(union_all([loads, ones]), batch_id)
             ledger.append(unseen)
 
-    copies = _keyed_copies(warehouse, data_dir).select(
+    copies = _keyed_copies(inbox).select(
         "platform",
         F.to_date("game_end_time").alias("game_date"),
         "game_end_time",
@@ -129,11 +131,9 @@ def player_ratings(warehouse: Warehouse) -> LiveTable:
     return LiveTable(warehouse.table("live/player_ratings", schema), fold)
 
 
-def keep_player_ratings(data_dir: str, warehouse: Warehouse) -> None:
+def keep_player_ratings(inbox: Inbox, warehouse: Warehouse) -> None:
     """Fold every rated side in. An old game can move the extremes but not the current rating."""
-    rated = sides(stream_copies(warehouse.spark, data_dir)).dropna(
-        subset=["username", "rating", "game_end_time"]
-    )
+    rated = sides(inbox.copies()).dropna(subset=["username", "rating", "game_end_time"])
     ratings = rated.selectExpr(
         "platform",
         "username",
@@ -143,22 +143,23 @@ def keep_player_ratings(data_dir: str, warehouse: Warehouse) -> None:
         "rating AS peak_rating",
         "rating AS lowest_rating",
     )
-    catch_up(ratings.writeStream.foreachBatch(player_ratings(warehouse).merge), warehouse, "player_ratings")
+    sink = ratings.writeStream.foreachBatch(player_ratings(warehouse).merge)
+    catch_up(sink, warehouse, "player_ratings")
 
 
 def stream_opening_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both staging tables; return the popularity of every opening."""
-    warehouse = replay(spark, data_dir, keep_opening_counts, STAGING_TABLES, "loaded_at")
+    warehouse = replay_staging(spark, data_dir, keep_opening_counts)
     return opening_counts(warehouse).read()
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both staging tables; return games and active players per site and day of play."""
-    warehouse = replay(spark, data_dir, keep_daily_activity, STAGING_TABLES, "loaded_at")
+    warehouse = replay_staging(spark, data_dir, keep_daily_activity)
     return daily_activity(warehouse).read()
 
 
 def stream_player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both staging tables; return every player's current, peak and lowest ratings."""
-    warehouse = replay(spark, data_dir, keep_player_ratings, STAGING_TABLES, "loaded_at")
+    warehouse = replay_staging(spark, data_dir, keep_player_ratings)
     return player_ratings(warehouse).read()
