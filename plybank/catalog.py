@@ -11,7 +11,7 @@ from plybank.players import activity, profiles, ratings, records, tournaments
 from plybank.reports import estimates, summaries
 from plybank.reports import star as star_reports
 from plybank.sources import downloads
-from plybank.streaming import archives, loading, monitors, tallies
+from plybank.streaming import archives, loading, monitors, results, tallies
 
 TOPICS = {
     "Collecting": (
@@ -133,6 +133,7 @@ TOPICS = {
         tallies.keep_player_ratings,
         monitors.watch_feed_health,
         monitors.match_mirror_copies,
+        results.read_live_table,
     ),
     "Streams replayed over stored history": (
         loading.stream_l_feed_to_fact,

@@ -51,6 +51,8 @@ def pinned(edges: DataFrame) -> Iterator[EdgeJoin]:
     salted = edges.withColumn("salt", F.pmod(F.hash("username"), salts))
     placed = salted.repartition(tasks, *place).sortWithinPartitions(place).persist()
     try:
+        # The planner learns how a cached table is partitioned only once it has been filled.
+        placed.write.format("noop").mode("overwrite").save()
         yield lambda values: placed.join(values.withColumn("salt", every_salt), place)
     finally:
         placed.unpersist()

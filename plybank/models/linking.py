@@ -22,6 +22,8 @@ from plybank.sources.schemas import SITE_C, SITE_L
 from plybank.sources.scratch import materialize
 
 CANDIDATES_PER_VIEW = 10
+# One person's accounts are much alike, so they sort close together and small blocks find them.
+BLOCK_SIZE = 256
 # Openings are compared by the moves an account starts with as white, which both sites spell
 # alike. Hashing them into slots bounds the size of an account's description.
 OPENING_PLIES = 4
@@ -106,7 +108,7 @@ def _candidate_pairs(accounts: DataFrame) -> DataFrame:
     )
     # Items start with their platform, and site C's sort first.
     ends = (F.least("item", "neighbour"), F.greatest("item", "neighbour"))
-    found = nearest_sets(sets, CANDIDATES_PER_VIEW)
+    found = nearest_sets(sets, CANDIDATES_PER_VIEW, BLOCK_SIZE)
     return found.select(*(F.split(end, ":", 2)[1] for end in ends)).toDF(*_PAIR).distinct()
 
 

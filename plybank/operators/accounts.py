@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plybank.functions.keys import account_name
 from plybank.functions.results import COLOURS
-from plybank.operators.matching import lookup
+from plybank.operators.matching import always_split_hot_keys, lookup
 
 ACCOUNT = ["platform", "account"]
 
@@ -27,6 +27,7 @@ def account_owners(tracked: DataFrame) -> DataFrame:
 
 def only_listed(rows: DataFrame, tracked: DataFrame, platform: str, account: Column) -> DataFrame:
     """The rows whose `account` is on the list of one platform."""
+    always_split_hot_keys(rows.sparkSession)
     entries = tracked.where(F.col("platform") == platform)
     names = entries.select(account_name("username").alias("_listed"))
     return rows.join(names, account == F.col("_listed"), "left_semi")

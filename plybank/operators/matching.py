@@ -2,13 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plybank.session import set_unless_chosen
 from plybank.sources.scratch import materialize
 
 
+def always_split_hot_keys(spark: SparkSession) -> None:
+    """Let adaptive execution split a join's hot keys even if the next step must shuffle again."""
+    set_unless_chosen(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", True)
+
+
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -18,7 +23,7 @@ def lookup(
     comes straight from an aggregation on that key. Writing the summary first lifts that limit.
     It also gives the planner its true size, so a small one is broadcast and `rows` stay put.
     """
-    set_unless_chosen(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", True)
+    always_split_hot_keys(rows.sparkSession)
     return rows.join(materialize(summary), list(keys), how)
 
 

@@ -103,11 +103,14 @@ def open_star(spark: SparkSession, data_dir: str, output_root: str | None = None
 
 
 def build_star_schema(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: str | None = None, quarantine: bool = True
 ) -> DataFrame:
-    """Build the star from both staging tables and return the written fact."""
+    """Build the star from both staging tables and return the written fact.
+
+    Rows without a game key are set aside; without `quarantine` they fail the build.
+    """
     warehouse = Warehouse.at(spark, output_root)
-    build_star(load_copies(spark, data_dir), warehouse)
+    build_star(load_copies(spark, data_dir), warehouse, quarantine=quarantine)
     return warehouse.fact.read()
 
 
