@@ -5,7 +5,7 @@ from plybank.audits import star as star_audits
 from plybank.graph import communities, components, strengths, wins
 from plybank.models import families, imputation, linking, outcomes, repertoires, screening, styles
 from plybank.notation import clocks, endgames, move_lists, pgn_files, tags
-from plybank.openings import book, statistics, tree
+from plybank.openings import book, novelties, statistics, tree
 from plybank.plans import exports, ingest, pulls, rebuild, refresh, repair, revisions, staging, star
 from plybank.players import activity, profiles, ratings, records, tournaments
 from plybank.reports import estimates, summaries
@@ -88,7 +88,7 @@ TOPICS = {
         statistics.opening_trends,
         statistics.player_repertoires,
         tree.opening_explorer,
-        tree.opening_novelties,
+        novelties.opening_novelties,
     ),
     "Players": (
         records.player_lifetime_stats,

@@ -6,6 +6,9 @@ Site C numbers its moves and adds comments; site L lists bare plies. Legality is
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PLAIN_PLY = "[A-Za-z][-A-Za-z0-9+#=]*"
+_ALREADY_BARE = rf"\A{_PLAIN_PLY}(?: {_PLAIN_PLY})*+\z"
+
 _COMMENT = r"\{[^}]*\}"
 # A letter at the start of a token, then the rest. Leading with the letter makes the search fast.
 _PLY = r"[A-Za-z](?<![^\s.].)[^\s.]*"
@@ -26,7 +29,7 @@ def plies(moves: Column) -> Column:
 
 def bare_moves(moves: Column) -> Column:
     """The plies joined by single spaces; '' if there are none and null for null."""
-    return F.array_join(plies(moves), " ")
+    return F.when(moves.rlike(_ALREADY_BARE), moves).otherwise(F.array_join(plies(moves), " "))
 
 
 def opening_line(moves: Column, depth: int) -> Column:

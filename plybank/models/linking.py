@@ -1,115 +1,106 @@
 """Find accounts on the two sites that belong to one person.
 
-Each account's nearest accounts on the other site, by name and by openings, are the candidates.
-The persons already known on both sites teach a logistic regression how name, strength, openings
-and active times tell true pairs from false ones.
+The persons known on both sites show how the rating scales differ and how telling each trait is.
+Every account is then matched with the one on the other site that it resembles most. Where that
+match is known to be right or wrong, it trains a logistic regression that rates the others.
 """
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plybank.functions.keys import account_name
+from plybank.models.traits import TRAITS, as_vector, describe_accounts, overlap, with_strength
 from plybank.operators.accounts import ACCOUNT, account_owners
-from plybank.operators.games import games_with_bare_moves, load_copies, sides
-from plybank.operators.neighbours import nearest_sets
-from plybank.operators.ranking import first_per_key
+from plybank.operators.games import load_games
+from plybank.operators.neighbours import nearest_in_blocks
 from plybank.sources.inputs import read_input
 from plybank.sources.schemas import SITE_C, SITE_L
 from plybank.sources.scratch import materialize
 
-CANDIDATES_PER_VIEW = 10
-# One person's accounts are much alike, so they sort close together and small blocks find them.
-BLOCK_SIZE = 256
-# Openings are compared by the moves an account starts with as white, which both sites spell
-# alike. Hashing them into slots bounds the size of an account's description.
-OPENING_PLIES = 4
-OPENING_SLOTS = 1024
-TYPICAL_OPENINGS = 8
-
-HABITS = ("openings", "hours", "months")
-EVIDENCE = ("same_name", "name_similarity", "rating_gap", *(f"shared_{habit}" for habit in HABITS))
+BLOCK_SIZE = 512
+EVIDENCE = tuple(f"shared_{trait}" for trait in TRAITS)
+# Keeps a trait that never varies among few known persons from outweighing all others.
+MIN_VARIANCE = 0.02
 
 _PAIR = ["account_c", "account_l"]
 _SUFFIXES = {SITE_C: "c", SITE_L: "l"}
 
 
-def propose_links(copies: DataFrame, tracked: DataFrame, min_probability: float = 0.5) -> DataFrame:
-    """Pairs of accounts that are each other's likeliest match and are not linked yet.
+def propose_links(games: DataFrame, tracked: DataFrame, min_probability: float = 0.5) -> DataFrame:
+    """Pairs of accounts that are each other's best match, where neither has a known partner.
 
-    Pairs whose accounts both have a known person are the training set and are not proposed.
-    Without both true and false pairs among them there is nothing to learn from, and only equal
-    names are proposed, at even odds.
+    `probability` is the chance that the match is right, given that the person plays on both sites.
+    Without known persons to learn from, only equal names are proposed, at even odds.
     """
-    accounts = materialize(_describe_accounts(copies))
-    candidates = _with_evidence(_candidate_pairs(accounts), accounts)
-    pairs = materialize(_with_labels(candidates, account_owners(tracked)))
-    possible = materialize(_with_probability(pairs).where("label IS NULL OR label = 1"))
-
-    def favourites(account: str, other: str) -> DataFrame:
-        # A known pair outranks any guess, so neither of its accounts is proposed elsewhere.
-        return first_per_key(possible, [account], [F.isnull("label"), F.desc("probability"), other])
-
-    mutual = favourites(*_PAIR).join(favourites(*reversed(_PAIR)), _PAIR, "left_semi")
-    proposed = mutual.where(F.isnull("label") & (F.col("probability") >= min_probability))
-    return proposed.select(*_PAIR, "probability", *EVIDENCE)
-
-
-def _describe_accounts(copies: DataFrame) -> DataFrame:
-    """Per account: its mean `rating`, and for each habit a map from slot to share of games."""
-    opening = F.pmod(F.hash("bare_moves"), F.lit(OPENING_SLOTS))
-    slots = F.array(
-        F.when((F.col("colour") == "white") & (F.col("bare_moves") != ""), opening),
-        F.hour("game_end_time"),
-        F.year("game_end_time") * 12 + F.month("game_end_time"),
+    described, owners = materialize(describe_accounts(games)), account_owners(tracked)
+    known = materialize(_known_pairs(described, owners))
+    persons, offset = known.agg(F.count("*"), F.zeroifnull(F.avg("rating_gap"))).first()
+    to_common_scale = F.when(F.col("platform") == SITE_C, offset).otherwise(0)
+    accounts = with_strength(described, F.col("rating") + to_common_scale)
+
+    importance = _weigh_traits(known, persons, accounts) if persons > 1 else {"name": 1.0}
+    matches = _with_evidence(_mutual_best_matches(accounts, importance), accounts)
+    pairs = materialize(_with_labels(matches, owners.join(known, "person_id", "left_semi")))
+    likely = F.isnull("label") & (F.col("probability") >= min_probability)
+    return _with_probability(pairs).where(likely).select(*_PAIR, "probability", *EVIDENCE)
+
+
+def _known_pairs(accounts: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per person who has played on both sites, the busiest account on each."""
+    account = F.struct("games", "account", "rating")
+    busiest = (
+        F.max(F.when(F.col("platform") == site, account)).alias(suffix)
+        for site, suffix in _SUFFIXES.items()
     )
-    counts = (
-        sides(games_with_bare_moves(copies, OPENING_PLIES))
-        .select("*", F.posexplode(slots).alias("habit", "slot"))
-        .groupBy("platform", account_name("username").alias("account"), "habit", "slot")
-        .agg(
-            F.count("*").alias("games"),
-            F.sum("rating").alias("rating_sum"),
-            F.count("rating").alias("ratings"),
-        )
+    persons = accounts.join(owners, ACCOUNT).groupBy("person_id").agg(*busiest).dropna()
+    return persons.selectExpr(
+        "person_id",
+        "c.account AS account_c",
+        "l.account AS account_l",
+        "l.rating - c.rating AS rating_gap",
     )
-    histograms, shares = [], {}
-    for position, habit in enumerate(HABITS):
-        counted = (F.col("habit") == position) & F.isnotnull("slot")
-        entries = F.collect_list(F.when(counted, F.struct("slot", "games")))
-        histograms += [
-            F.map_from_entries(entries).alias(habit),
-            F.sum(F.when(counted, F.col("games"))).alias(f"all_{habit}"),
-        ]
-        shares[habit] = F.expr(f"transform_values({habit}, (slot, games) -> games / all_{habit})")
-    rating = F.try_divide(F.sum("rating_sum"), F.sum("ratings")).alias("rating")
-    described = counts.groupBy(ACCOUNT).agg(rating, *histograms)
-    return described.withColumns(shares).select(*ACCOUNT, "rating", *HABITS)
-
-
-def _candidate_pairs(accounts: DataFrame) -> DataFrame:
-    padded_name = F.concat(F.lit(" "), "account", F.lit(" "))
-    trigrams = F.regexp_extract_all(padded_name, F.lit("(?s)(?=(...))"))
-    shares_and_slots = F.arrays_zip(F.map_values("openings"), F.map_keys("openings"))
-    by_share = F.sort_array(shares_and_slots, asc=False)
-    views = F.create_map(
-        F.lit("name"),
-        F.array_distinct(F.transform(trigrams, lambda trigram: F.xxhash64(trigram))),
-        F.lit("openings"),
-        F.slice(by_share["1"], 1, TYPICAL_OPENINGS).cast("array<bigint>"),
+
+
+def _weigh_traits(known: DataFrame, persons: int, accounts: DataFrame) -> dict[str, float]:
+    """How much more one person's accounts overlap than two persons', relative to the scatter."""
+    draw = F.xxhash64("person_id")
+    shuffled = Window.partitionBy(F.pmod(draw, F.lit(persons // BLOCK_SIZE + 1))).orderBy(draw)
+    pairs = known.withColumn("stranger", F.lag("account_l").over(shuffled)).selectExpr(
+        "account_c", "stack(2, true, account_l, false, stranger) AS (same, account_l)"
     )
-    sets = accounts.select(
-        F.explode(views).alias("pool", "tokens"),
+
+    def separation(name: str) -> str:
+        same, different = (f"if({case}, {name}, NULL)" for case in ("same", "NOT same"))
+        scatter = f"var_pop({same}) + var_pop({different}) + {MIN_VARIANCE}"
+        return f"greatest(avg({same}) - avg({different}), 0) / ({scatter})"
+
+    factors = _with_evidence(pairs, accounts).selectExpr(*map(separation, EVIDENCE)).first()
+    return dict(zip(TRAITS, factors))
+
+
+def _mutual_best_matches(accounts: DataFrame, importance: dict[str, float]) -> DataFrame:
+    """Accounts meet if they sort near by name, by initials and rating, or by opening and rating."""
+    favourite = "array_max(arrays_zip(map_values(openings), map_keys(openings)))['1']"
+    orderings = f"""stack(3,
+        1, main_word, hash(account),
+        2, left(main_word, 2), rating_step,
+        3, string({favourite}), rating_step
+    ) AS (ordering, first_key, second_key)"""
+    items = accounts.select(
+        F.lit("accounts").alias("pool"),
         F.concat_ws(":", *ACCOUNT).alias("item"),
         F.col("platform").alias("side"),
+        F.expr(orderings),
+        *as_vector(importance),
     )
+    best = nearest_in_blocks(items, ["first_key", "second_key"], 1, BLOCK_SIZE)
     # Items start with their platform, and site C's sort first.
     ends = (F.least("item", "neighbour"), F.greatest("item", "neighbour"))
-    found = nearest_sets(sets, CANDIDATES_PER_VIEW, BLOCK_SIZE)
-    return found.select(*(F.split(end, ":", 2)[1] for end in ends)).toDF(*_PAIR).distinct()
+    choices = best.select(*(F.split(end, ":", 2)[1] for end in ends)).toDF(*_PAIR)
+    return choices.groupBy(_PAIR).count().where(F.col("count") == 2).drop("count")
 
 
 def _on_site(rows: DataFrame, platform: str) -> DataFrame:
@@ -119,54 +110,41 @@ def _on_site(rows: DataFrame, platform: str) -> DataFrame:
 
 
 def _with_evidence(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
-    def overlap(habit: str) -> Column:
-        """The Bhattacharyya coefficient: 1 for equal habits, 0 if they have nothing in common."""
-        common = F.map_zip_with(
-            f"{habit}_c", f"{habit}_l", lambda _, on_c, on_l: F.zeroifnull(F.sqrt(on_c * on_l))
-        )
-        total = F.aggregate(F.map_values(common), F.lit(0.0), lambda so_far, part: so_far + part)
-        return total.alias(f"shared_{habit}")
-
-    longer_name = F.greatest(F.length("account_c"), F.length("account_l"), F.lit(1))
-    return (
-        pairs.join(_on_site(accounts, SITE_C), "account_c")
-        .join(_on_site(accounts, SITE_L), "account_l")
-        .select(
-            *_PAIR,
-            (F.col("account_c") == F.col("account_l")).alias("same_name"),
-            (1 - F.levenshtein(*_PAIR) / longer_name).alias("name_similarity"),
-            (F.col("rating_l") - F.col("rating_c")).alias("rating_gap"),
-            *map(overlap, HABITS),
-        )
+    on_c, on_l = _on_site(accounts, SITE_C), _on_site(accounts, SITE_L)
+    overlaps = (
+        overlap(F.col(f"{trait}_c"), F.col(f"{trait}_l")).alias(name)
+        for trait, name in zip(TRAITS, EVIDENCE)
     )
+    return pairs.join(on_c, "account_c").join(on_l, "account_l").select(*pairs.columns, *overlaps)
 
 
-def _with_labels(pairs: DataFrame, owners: DataFrame) -> DataFrame:
-    """Add `label`: 1 if a person has both accounts, 0 if others have them, null if unknown."""
-    owners_c, owners_l = _on_site(owners, SITE_C), _on_site(owners, SITE_L)
-    owned = pairs.join(owners_c, "account_c", "left").join(owners_l, "account_l", "left")
-    same_person = (F.col("person_id_c") == F.col("person_id_l")).cast("int")
-    return owned.groupBy(pairs.columns).agg(F.max(same_person).alias("label"))
+def _with_labels(pairs: DataFrame, partnered: DataFrame) -> DataFrame:
+    """Add `label`: 1 for one person's accounts, 0 if either has another partner, else null."""
+    on_c, on_l = _on_site(partnered, SITE_C), _on_site(partnered, SITE_L)
+    owned = pairs.join(on_c, "account_c", "left").join(on_l, "account_l", "left")
+    same_person = F.col("person_id_c").eqNullSafe(F.col("person_id_l")).cast("int")
+    label = F.when(F.coalesce("person_id_c", "person_id_l").isNotNull(), same_person)
+    return owned.groupBy(pairs.columns).agg(F.max(label).alias("label"))
 
 
 def _with_probability(pairs: DataFrame) -> DataFrame:
-    if pairs.agg(F.count_distinct("label")).first()[0] < 2:
-        return pairs.withColumn("probability", F.col("same_name").cast("double") / 2)
-    # With the gap and its square the model finds the usual offset between the sites' scales.
-    gap = F.zeroifnull("rating_gap") / 400
-    inputs = pairs.withColumns({"gap": gap, "gap_squared": gap * gap})
-    columns = [name for name in EVIDENCE if name != "rating_gap"] + ["gap", "gap_squared"]
+    checked, right = pairs.agg(F.count("label"), F.zeroifnull(F.sum("label"))).first()
+    if right in (0, checked):
+        # With one kind of example there is nothing to fit; use Laplace's rule of succession.
+        return pairs.withColumn("probability", F.lit((right + 1) / (checked + 2)))
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=columns, outputCol="features"),
-            LogisticRegression(regParam=1e-4, tol=1e-4, probabilityCol="chances"),
+            VectorAssembler(inputCols=list(EVIDENCE), outputCol="features"),
+            LogisticRegression(regParam=0.01, tol=1e-4, probabilityCol="chances"),
         ]
     )
-    scored = pipeline.fit(inputs.dropna(subset="label")).transform(inputs)
+    scored = pipeline.fit(pairs.dropna(subset="label")).transform(pairs)
     return scored.select(*pairs.columns, vector_to_array("chances")[1].alias("probability"))
 
 
-def link_accounts_across_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_accounts_across_sites(
+    spark: SparkSession, data_dir: str, min_probability: float = 0.5
+) -> DataFrame:
     """Accounts on site C and site L that probably belong together, with the evidence."""
     tracked = read_input(spark, data_dir, "tracked_players")
-    return propose_links(load_copies(spark, data_dir), tracked)
+    return propose_links(load_games(spark, data_dir), tracked, min_probability)

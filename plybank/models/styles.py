@@ -55,7 +55,7 @@ def _propose_clusters(shares: DataFrame, styles: int) -> DataFrame:
     )
     places = F.sequence(F.lit(1), F.lit(COMMON_STARTS))
     dense = F.transform(places, lambda place: F.zeroifnull(F.col("by_place")[place]))
-    vectors = materialize(sparse).select("username", array_to_vector(dense).alias("features"))
+    vectors = materialize(sparse.select("username", array_to_vector(dense).alias("features")))
     if vectors.select("features").distinct().limit(2).count() < 2:
         return vectors.select("username", F.lit(0).alias("cluster"))
     model = KMeans(k=styles, seed=SEED, tol=1e-2, predictionCol="cluster").fit(vectors)

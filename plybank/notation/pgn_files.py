@@ -7,16 +7,25 @@ from plybank.functions import moves, pgn
 from plybank.functions.keys import game_id
 from plybank.functions.results import white_score
 from plybank.functions.times import date_text, time_text
+from plybank.operators.columns import with_computed_once
 from plybank.operators.games import games_with_bare_moves, load_copies
 from plybank.sources.warehouse import Warehouse
 
 # Every game of a PGN file opens with this tag, so tasks can split a large file in front of it.
 _FIRST_TAG = '[Event "'
 _UNKNOWN = "?"
+_ESCAPES = {"\\": "\\\\", '"': '\\"', "\r": " ", "\n": " "}
+_READ_BACK = {
+    "game_id": "GameId",
+    "white_username": "White",
+    "black_username": "Black",
+    "result": "Result",
+    "opening": "Opening",
+}
 
 
-def write_pgn_files(games: DataFrame, folder: str) -> None:
-    """Replace the text files in `folder` by games that have `bare_moves`, one game after another.
+def write_pgn_files(games: DataFrame, warehouse: Warehouse) -> str:
+    """Replace the export `marts/pgn` by games that have `bare_moves`, and return its folder.
 
     A missing value is written as `?`, and a game without a decisive winner as a draw.
     """
@@ -41,7 +50,9 @@ def write_pgn_files(games: DataFrame, folder: str) -> None:
     lines = [_tag_line(name, value) for name, value in tags.items()]
     move_text = F.concat_ws(" ", _numbered_moves(F.col("bare_moves")), result)
     texts = games.select(F.concat_ws("\n", *lines, F.lit(""), move_text, F.lit("")))
+    folder = f"{warehouse.root}/marts/pgn"
     texts.write.mode("overwrite").text(folder)
+    return folder
 
 
 def read_pgn_files(spark: SparkSession, path: str) -> DataFrame:
@@ -53,13 +64,12 @@ def read_pgn_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _tag_line(name: str, value: Column) -> Column:
-    one_line = F.translate(F.coalesce(value, F.lit(_UNKNOWN)), "\r\n", "  ")
-    escaped = F.regexp_replace(one_line, r'["\\]', r"\\$0")
-    return F.concat(F.lit(f'[{name} "'), escaped, F.lit('"]'))
+    for character, written in _ESCAPES.items():
+        value = F.replace(value, F.lit(character), F.lit(written))
+    return F.concat(F.lit(f'[{name} "'), F.coalesce(value, F.lit(_UNKNOWN)), F.lit('"]'))
 
 
-def _tag_content(name: str) -> Column:
-    written = pgn.tag_verbatim(F.col("pgn"), name)
+def _unescaped(written: Column) -> Column:
     return F.nullif(F.regexp_replace(written, r'\\(["\\])', "$1"), F.lit(_UNKNOWN))
 
 
@@ -72,13 +82,11 @@ def pgn_game_export(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Export every game to PGN files under `marts/pgn`, and return what a reader finds in them."""
-    folder = f"{Warehouse.at(spark, output_root).root}/marts/pgn"
-    write_pgn_files(games_with_bare_moves(load_copies(spark, data_dir)), folder)
-    return read_pgn_files(spark, folder).select(
-        _tag_content("GameId").alias("game_id"),
-        _tag_content("White").alias("white_username"),
-        _tag_content("Black").alias("black_username"),
-        _tag_content("Result").alias("result"),
-        _tag_content("Opening").alias("opening"),
-        moves.bare_moves(pgn.move_text(F.col("pgn"))).alias("bare_moves"),
+    games = games_with_bare_moves(load_copies(spark, data_dir))
+    folder = write_pgn_files(games, Warehouse.at(spark, output_root))
+    text = F.col("pgn")
+    tags = F.struct(*(pgn.tag_verbatim(text, tag).alias(name) for name, tag in _READ_BACK.items()))
+    return with_computed_once(read_pgn_files(spark, folder), "tags", tags).select(
+        *(_unescaped(F.col("tags")[name]).alias(name) for name in _READ_BACK),
+        moves.bare_moves(pgn.move_text(text)).alias("bare_moves"),
     )

@@ -1,25 +1,14 @@
-"""The bank's move tree: what is played after each line, and where each game left it.
+"""The bank's move tree: what is played after each line, and how it scores.
 
 A *line* is a game's first plies; other move orders are other lines.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plybank.functions import moves
-from plybank.functions.keys import game_id
 from plybank.functions.results import wins_of
-from plybank.operators.columns import union_all
 from plybank.operators.games import games_with_bare_moves, load_copies
-from plybank.operators.matching import lookup
-from plybank.operators.ranking import first_per_key
-from plybank.sources.scratch import materialize
-
-# Plies examined by the first pass of the novelty search, and by how much each pass goes deeper.
-_FIRST_DEPTH = 12
-_DEEPENING = 3
 
 
 def grow_move_tree(copies: DataFrame, depth: int = 10, min_games: int = 5) -> DataFrame:
@@ -45,79 +34,8 @@ def grow_move_tree(copies: DataFrame, depth: int = 10, min_games: int = 5) -> Da
     return branches.withColumn("share", share).where(F.col("games") >= min_games)
 
 
-def find_novelties(copies: DataFrame) -> DataFrame:
-    """Each game's first ply that no strictly earlier game had played after the same plies.
-
-    The columns are null for a game without plies, or one that an earlier game contains whole.
-    """
-    games = materialize(
-        games_with_bare_moves(copies).select(
-            F.unhex(game_id()).alias("game"),
-            "game_end_time",
-            "white_username",
-            "black_username",
-            "bare_moves",
-            moves.ply_count(F.col("bare_moves")).alias("plies"),
-        )
-    )
-    played = games.where(F.col("plies") > 0).drop("white_username", "black_username")
-    novelties = first_per_key(union_all(_new_plies(played)), ["game"], ["ply"])
-    ply = F.col("ply")
-    return games.join(novelties, "game", "left").select(
-        game_id().alias("game_id"),
-        ply.alias("novelty_ply"),
-        F.col("move").alias("novelty_move"),
-        F.get(F.array("black_username", "white_username"), ply % 2).alias("played_by"),
-    )
-
-
-def _new_plies(games: DataFrame) -> Iterator[DataFrame]:
-    """Plies with which a game was the first to reach a line; each game's first is among them.
-
-    Almost every game is on its own after a few plies. Each pass therefore goes deeper only with
-    the games that are still undecided, until none is left.
-    """
-    bare = F.col("bare_moves")
-    done, depth = 0, _FIRST_DEPTH
-    while True:
-        steps = (
-            games.withColumn("bare_moves", moves.first_plies(bare, depth))
-            .withColumn("ply", F.expr(f"explode(sequence({done + 1}, least(plies, {depth})))"))
-            .withColumn("line", moves.first_plies(bare, F.col("ply")))
-        )
-        move = moves.last_ply(F.col("line")).alias("move")
-        yield _earliest_per_text(steps, "line").select("game", "ply", move)
-
-        games = materialize(_undecided(games, depth))
-        if games.isEmpty():
-            return
-        done, depth = depth, depth * _DEEPENING
-
-
-def _undecided(games: DataFrame, depth: int) -> DataFrame:
-    """The longer games that share their line at `depth` with a game of another time.
-
-    Of games with equal moves only the earliest can be new, so the others are left out.
-    """
-    line_hash = F.xxhash64(moves.first_plies(F.col("bare_moves"), depth))
-    reaching = games.where(F.col("plies") >= depth).withColumn("line_hash", line_hash)
-    several_times = (F.min("game_end_time") < F.max("game_end_time")).alias("shared")
-    shared = reaching.groupBy("line_hash").agg(several_times).where("shared")
-    longer = lookup(reaching.where(F.col("plies") > depth), shared, ["line_hash"], "left_semi")
-    return _earliest_per_text(longer.drop("line_hash"), "bare_moves")
-
-
-def _earliest_per_text(rows: DataFrame, text: str) -> DataFrame:
-    """Spark applies this rank limit before the shuffle, which thins out the popular texts."""
-    same_text = Window.partitionBy(F.xxhash64(text), text).orderBy("game_end_time")
-    return rows.withColumn("arrival", F.rank().over(same_text)).where("arrival = 1").drop("arrival")
-
-
-def opening_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first ten plies of the bank's move tree, with the results of each branch."""
-    return grow_move_tree(load_copies(spark, data_dir))
-
-
-def opening_novelties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each game left all earlier games of the bank, and who played that move."""
-    return find_novelties(load_copies(spark, data_dir))
+def opening_explorer(
+    spark: SparkSession, data_dir: str, depth: int = 10, min_games: int = 5
+) -> DataFrame:
+    """The first plies of the bank's move tree, with the results of each branch."""
+    return grow_move_tree(load_copies(spark, data_dir), depth, min_games)

@@ -1,18 +1,19 @@
-"""Nearest neighbours among sets, by Jaccard similarity, without forming all pairs.
+"""Nearest neighbours without forming all pairs.
 
-Sorting sets by a sequence of min-hashes brings similar ones close together, as in an LSH forest
-(Bawa, Condie and Ganesan, 2005). Spark sorts all sets in several such orderings, and each task
+Spark sorts the items in several *orderings* that bring similar ones close together, and each task
 compares consecutive blocks of fixed size by one matrix product. A popular token or a crowd of
-equal sets only fills more blocks; it cannot make a block, or a task's memory, larger.
+equal items only fills more blocks; it cannot make a block, or a task's memory, larger.
 """
 
 import math
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plybank.operators.ranking import top_per_key
+from plybank.operators.ranking import Columns, top_per_key
 from plybank.session import shuffle_partitions
 
 BLOCK_SIZE = 2048
@@ -20,12 +21,11 @@ _HASHES_PER_ORDERING = 5
 
 
 def nearest_sets(sets: DataFrame, count: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Up to `count` neighbours per item: `pool`, `item`, `neighbour`, `similarity` and `place`.
+    """`nearest_in_blocks` for plain sets of `tokens`, whose similarity is then Jaccard's.
 
-    `sets` is read several times and has the text columns `pool`, `item` (unique in its pool) and
-    `side`, and `tokens`, an array of distinct longs. Neighbours come from the same pool and
-    another side, and share a token. Similarities are exact. The choice of neighbours is exact if
-    all sets fit one block; beyond that, more orderings are used as the sets grow in number.
+    The orderings are sequences of min-hashes, as in an LSH forest (Bawa, Condie and Ganesan,
+    2005). The choice of neighbours is exact if all sets fit one block; beyond that, more
+    orderings are used as the sets grow in number.
     """
     blocks = max(math.ceil(sets.count() / block_size), 1)
     orderings = 1 + math.ceil(2 * math.log2(blocks))
@@ -35,58 +35,71 @@ def nearest_sets(sets: DataFrame, count: int, block_size: int = BLOCK_SIZE) -> D
         return F.array_min(hashes)
 
     signature = {f"hash_{position}": min_hash(position) for position in range(_HASHES_PER_ORDERING)}
-    order = ["pool", "ordering", *signature, F.xxhash64("item", "ordering")]
-    candidates = (
-        sets.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
+    items = (
+        sets.withColumn("weights", F.array_repeat(F.lit(1.0), F.size("tokens")))
+        .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
         .withColumns(signature)
-        .repartitionByRange(min(blocks * orderings, shuffle_partitions(sets.sparkSession)), *order)
+    )
+    return nearest_in_blocks(items, list(signature), count, block_size)
+
+
+def nearest_in_blocks(items: DataFrame, sort_by: Columns, count: int, block_size: int) -> DataFrame:
+    """Up to `count` neighbours per item: `pool`, `item`, `neighbour`, `similarity` and `place`.
+
+    `items` is read several times. It has a row per item and `ordering`, with the text columns
+    `pool`, `item` (unique in its pool) and `side`, and a sparse vector: `tokens`, an array of
+    distinct longs, and their `weights`. Neighbours come from the same pool and another side, and
+    share a token. The similarity is the vectors' exact Tanimoto coefficient.
+    """
+    order = ["pool", "ordering", *sort_by, F.xxhash64("item", "ordering")]
+    blocks = max(math.ceil(items.count() / block_size), 1)
+    found = (
+        items.repartitionByRange(min(blocks, shuffle_partitions(items.sparkSession)), *order)
         .sortWithinPartitions(*order)
-        .select("pool", "ordering", "item", "side", "tokens")
+        .select("pool", "ordering", "item", "side", "tokens", "weights")
         .mapInPandas(
             _block_search(count, block_size),
             "pool string, item string, neighbour string, similarity double",
         )
     )
     nearest_first = [F.desc("similarity"), "neighbour"]
-    return top_per_key(candidates.distinct(), ["pool", "item"], nearest_first, count)
+    return top_per_key(found.distinct(), ["pool", "item"], nearest_first, count)
 
 
 def _block_search(count: int, block_size: int) -> Callable:
     """The task function. It is nested so that executors need not have this package installed."""
 
-    def search(batches):
-        import numpy as np
-        import pandas as pd
-
-        def jaccard(token_sets: pd.Series) -> np.ndarray:
-            sizes = token_sets.map(len).to_numpy()
-            rows = np.repeat(np.arange(len(sizes)), sizes)
-            tokens, columns = np.unique(np.concatenate(token_sets.tolist()), return_inverse=True)
-            shared = np.zeros((len(sizes), len(sizes)), dtype=np.float32)
-            for start in range(0, len(tokens), block_size):
-                here = (columns >= start) & (columns < start + block_size)
-                has = np.zeros((len(sizes), min(block_size, len(tokens) - start)), dtype=np.float32)
-                has[rows[here], columns[here] - start] = 1
-                shared += has @ has.T
-            return shared / np.maximum(sizes[:, None] + sizes - shared, 1)
-
-        def best_within(block: pd.DataFrame) -> pd.DataFrame:
-            block = block.sort_values("item")
-            similarity = jaccard(block["tokens"])
-            side = pd.factorize(block["side"])[0]
-            similarity[side[:, None] == side] = 0
-            items, everyone, found = block["item"].to_numpy(), np.arange(len(block)), []
-            for _ in range(count):
-                best = similarity.argmax(axis=1)
-                found.append(
-                    block[["pool", "item"]].assign(
-                        neighbour=items[best], similarity=similarity[everyone, best]
-                    )
+    def tanimoto(block: pd.DataFrame) -> np.ndarray:
+        rows = np.repeat(np.arange(len(block)), block["tokens"].map(len))
+        tokens, columns = np.unique(np.concatenate(block["tokens"].tolist()), return_inverse=True)
+        weights = np.concatenate(block["weights"].tolist())
+        shared = np.zeros((len(block), len(block)), dtype=np.float32)
+        for start in range(0, len(tokens), block_size):
+            here = (columns >= start) & (columns < start + block_size)
+            dense = np.zeros((len(block), min(block_size, len(tokens) - start)), dtype=np.float32)
+            dense[rows[here], columns[here] - start] = weights[here]
+            shared += dense @ dense.T
+        sizes = shared.diagonal().astype(np.float64)
+        return shared / np.maximum(sizes[:, None] + sizes - shared, 1e-12)
+
+    def best_within(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("item")
+        similarity = tanimoto(block)
+        side = pd.factorize(block["side"])[0]
+        similarity[side[:, None] == side] = 0
+        items, everyone, found = block["item"].to_numpy(), np.arange(len(block)), []
+        for _ in range(count):
+            best = similarity.argmax(axis=1)
+            found.append(
+                block[["pool", "item"]].assign(
+                    neighbour=items[best], similarity=similarity[everyone, best]
                 )
-                similarity[everyone, best] = 0
-            pairs = pd.concat(found)
-            return pairs[pairs["similarity"] > 0]
+            )
+            similarity[everyone, best] = 0
+        pairs = pd.concat(found)
+        return pairs[pairs["similarity"] > 0]
 
+    def search(batches):
         unfinished = None
         for batch in batches:
             rows = pd.concat([unfinished, batch], ignore_index=True)

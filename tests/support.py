@@ -4,7 +4,7 @@ import json
 import math
 from collections import Counter
 from contextlib import contextmanager
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
@@ -30,7 +30,7 @@ def june(day, hour=6):
 
 
 def epoch(text):
-    return int(datetime.fromisoformat(text).replace(tzinfo=UTC).timestamp())
+    return int(datetime.fromisoformat(text).replace(tzinfo=timezone.utc).timestamp())
 
 
 def staged(white="ann", black="bob", winner="white", end=None, **columns):

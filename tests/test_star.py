@@ -230,10 +230,10 @@ def test_a_personal_bank_is_read_by_person(spark, warehouse, tmp_path):
     assert values(games, "username", "opponent", "outcome") == [("cyd", "ann", "win")]
 
 
-def test_exported_pgn_is_standard_and_splits_back_into_games(spark, tmp_path):
+def test_exported_pgn_is_standard_and_splits_back_into_games(spark, warehouse):
     rows = [staged('a "b"', end=NOON, moves="1. e4 {fine} e5 Nf3"), staged(winner=None, moves=None)]
-    write_pgn_files(games_with_bare_moves(copies_of(spark, rows)), str(tmp_path / "pgn"))
-    first, second = values(read_pgn_files(spark, str(tmp_path / "pgn")), "pgn")
+    folder = write_pgn_files(games_with_bare_moves(copies_of(spark, rows)), warehouse)
+    first, second = values(read_pgn_files(spark, folder), "pgn")
     assert first.startswith('[Event "blitz game"]\n[Site "site_l"]\n[Date "2020.05.05"]\n')
     assert '\n[White "a \\"b\\""]\n' in first
     assert first.rstrip().endswith('"]\n\n1. e4 e5 2. Nf3 1-0')

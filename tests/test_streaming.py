@@ -118,7 +118,7 @@ def test_raw_files_are_staged_once_even_if_a_batch_is_replayed(spark, warehouse,
     loading.stage_new_files(deliver(raw_l=[row | {"speed": "rapid"}]), warehouse)
 
     assert values(warehouse.staging("site_l").read(), "time_class") == ["blitz", "blitz", "rapid"]
-    with pytest.raises(RuntimeError, match="a stream maintains"):
+    with pytest.raises(FileExistsError, match="a stream maintains"):
         stage(frame(spark, "raw_l", [row]), "site_l", warehouse)
 
 
