@@ -14,7 +14,7 @@ from plybank.plans.star import extend_dimensions
 from plybank.session import run_together
 from plybank.sources import landing
 from plybank.sources.inputs import RAW_TABLES
-from plybank.sources.schemas import DIMENSION_LABELS, PLATFORMS, SITE_C, SITE_L
+from plybank.sources.schemas import DIMENSION_LABELS, PLATFORMS, SITE_L
 from plybank.sources.scratch import materialized
 from plybank.sources.warehouse import Warehouse
 from plybank.streaming.runner import Inbox, catch_up, replay, replay_staging

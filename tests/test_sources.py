@@ -20,7 +20,6 @@ from tests.support import (
     archived_game,
     data_files,
     epoch,
-    feed_game,
     fetch,
     frame,
     is_table,

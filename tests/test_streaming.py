@@ -39,6 +39,12 @@ def deliver(spark, tmp_path):
     return add_rows
 
 
+def forget_first_commit(warehouse, stream):
+    """Spark then takes the first batch for one that was stopped at its very end, and repeats it."""
+    for record in Path(warehouse.root, "progress/streams", stream, "commits").glob("*0*"):
+        record.unlink()
+
+
 def test_a_live_table_takes_each_batch_once_across_snapshots_and_stops(spark, warehouse):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
@@ -112,9 +118,7 @@ def test_dimensions_get_each_label_once(warehouse, deliver):
 def test_raw_files_are_staged_once_even_if_a_batch_is_replayed(spark, warehouse, deliver):
     row = {"id": "g", "player": "ann", "fetched_at": june(1), "speed": "blitz"}
     loading.stage_new_files(deliver(raw_l=[row, row]), warehouse)
-    # Without its commit record, Spark takes the batch for one that was stopped at the very end.
-    for commit in Path(warehouse.root, "progress/streams/staging_site_l/commits").iterdir():
-        commit.unlink()
+    forget_first_commit(warehouse, "staging_site_l")
     loading.stage_new_files(deliver(raw_l=[row | {"speed": "rapid"}]), warehouse)
 
     assert values(warehouse.staging("site_l").read(), "time_class") == ["blitz", "blitz", "rapid"]
@@ -151,6 +155,7 @@ def test_an_older_archive_arriving_late_only_adds_games(warehouse, deliver):
 def test_feed_health_adds_up_an_hour_that_spans_batches(warehouse, deliver):
     on_time, late = (feed_game("g", end=f"2021-05-30 {at}") for at in ("06:00:00", "05:59:59"))
     monitors.watch_feed_health(deliver(landing_l=[line(on_time), line(late)]), warehouse)
+    forget_first_commit(warehouse, "feed_health")
     inbox = deliver(landing_l=[line(None), line(late, at=june(1, 7))])
     with stopping_at(Table, "overwrite"):
         monitors.watch_feed_health(inbox, warehouse)
