@@ -42,7 +42,7 @@ def test_from_downloaded_files_to_answers(run, tmp_path):
     assert "2 games" in run("query_star", "--output-root", bank, "--sql", sql)
     assert "Cyd" in run("head_to_head", "--data-dir", bank)
     assert run("keep_player_ratings", "--data-dir", bank, "--output-root", bank) == ""
-    assert (bank / "live/player_ratings").is_dir()
+    assert "1400" in run("read_live_table", "--output-root", bank, "--table", "player_ratings")
 
 
 def test_options_reach_the_job(run, sample_data, tmp_path):
