@@ -46,13 +46,15 @@ def suggest_openings(games: DataFrame, count: int = 5, min_games: int = 10) -> D
     """For each player with enough games, the unplayed openings that their peers make likeliest.
 
     Peers are players with the same most played family of openings. Their ranking weighs an
-    opening's number of players by how much more than average they play its family.
+    opening's number of players by how much more than average they play its family. A game with
+    one name on both sides counts once.
 
     A player who has played n openings finds `count` new ones among a ranking's first n + `count`,
     so only those are looked up. The ranking of all players fills up where the peers' runs out.
     """
     played = materialize(
         sides(games.dropna(subset="opening"))
+        .where("colour = 'white' OR username <> opponent")
         .groupBy("username", "opening")
         .agg(F.count("*").alias("games"), opening_family(F.col("opening")).alias("family"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plybank.functions.keys import account_name
+from plybank.functions.keys import account_name, folder_name
 from plybank.functions.results import COLOURS, wins_of
 from plybank.operators.accounts import ACCOUNT
 from plybank.operators.arrivals import load_conditions
@@ -31,13 +31,14 @@ _CURRENT_PROFILE = struct(
     country=TEXT,
     account_status=TEXT,
     bio=TEXT,
+    site=TEXT,
 )
 
 
 def current_profiles(warehouse: Warehouse) -> Table:
-    """The stored table with each account's latest snapshot."""
+    """The stored table with each account's latest snapshot, in one folder per `site`."""
     return warehouse.table(
-        "marts/current_profiles", _CURRENT_PROFILE, key=tuple(ACCOUNT), partition_by=("platform",)
+        "marts/current_profiles", _CURRENT_PROFILE, key=tuple(ACCOUNT), partition_by=("site",)
     )
 
 
@@ -57,7 +58,8 @@ def _latest_per_account(rows: DataFrame) -> DataFrame:
     accounts = rows.groupBy(ACCOUNT).agg(
         F.max(snapshot).alias("latest"), F.min("first_observed_at").alias("first_observed_at")
     )
-    return accounts.select(*ACCOUNT, "latest.*", "first_observed_at")
+    site = folder_name(F.col("platform")).alias("site")
+    return accounts.select(*ACCOUNT, "latest.*", "first_observed_at", site)
 
 
 def find_versions(snapshots: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -113,7 +115,7 @@ def player_profile_upsert(
     snapshots = read_input(spark, data_dir, "player_profiles")
     for batch in load_conditions(snapshots, F.col("snapshot_id"), batches):
         merge_snapshots(snapshots.where(batch), warehouse)
-    return current_profiles(warehouse).read()
+    return current_profiles(warehouse).read().drop("site")
 
 
 def player_profile_history(

@@ -161,7 +161,10 @@ AWKWARD_ROWS = {
         *listed("ann", *ODD_NAMES, person_id=2**40),
         {"username": "ann", "platform": "elsewhere", "person_id": None},
     ],
-    "player_profiles": _profiles(),
+    "player_profiles": [
+        *_profiles(),
+        {"snapshot_id": -1, "platform": "", "username": "", "observed_at": june(1)},
+    ],
     "opening_book": [
         {"book_id": -1, "eco": "A00", "opening": "1 Nameless", "moves": ""},
         {"book_id": -2, "eco": "A01", "opening": "angstrom defense", "moves": "Nf3 Nf6 Ng1"},

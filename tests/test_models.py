@@ -196,7 +196,10 @@ def test_similar_repertoires_stay_good_when_a_block_holds_few_of_the_players(spa
 
 
 def test_recommendations_hit_more_often_than_the_most_popular_openings(spark, large_sample):
-    played = "SELECT username, opening FROM sides WHERE platform = 'site_l' AND opening IS NOT NULL"
+    played = (
+        "SELECT DISTINCT ON (game_id, username) username, opening"
+        " FROM sides WHERE platform = 'site_l' AND opening IS NOT NULL"
+    )
     before = grouped(sql_rows(large_sample, f"{played} AND year(game_end_time) < 2021"))
     after = set(sql_rows(large_sample, f"{played} AND year(game_end_time) >= 2021"))
     regulars = {player: set(openings) for player, openings in before.items() if len(openings) >= 10}
@@ -216,6 +219,7 @@ def test_recommendations_hit_more_often_than_the_most_popular_openings(spark, la
 
 def test_a_player_is_offered_what_is_left_if_fewer_than_five_openings_are(spark):
     rows = [staged(opening=f"Line {n}") for n in range(10)] + [staged("cyd", "dee", opening="")]
+    rows += [staged("solo", "solo", opening="Line 0") for _ in range(9)]
     found = repertoires.suggest_openings(games_of(spark, rows))
     assert values(found) == [("ann", 1, ""), ("bob", 1, "")]
 
