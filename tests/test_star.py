@@ -205,6 +205,15 @@ def test_a_run_starts_afresh_after_a_finished_one_or_on_request(warehouse):
     assert stages_done("stage", "build_star") == ["stage", "build_star"]
 
 
+@pytest.mark.parametrize(("job", "resume"), [("job", False), ("another job", True)])
+def test_a_run_is_not_resumed_once_a_later_one_has_begun(warehouse, job, resume):
+    done = []
+    rebuild.Run.start(warehouse, "job", True).once("stage", partial(done.append, "first"))
+    rebuild.Run.start(warehouse, job, resume)
+    rebuild.Run.start(warehouse, "job", True).once("stage", partial(done.append, "again"))
+    assert done == ["first", "again"]
+
+
 def test_a_new_export_replaces_the_last_and_each_file_has_every_column(warehouse, monday):
     build_star(monday, warehouse)
     exports.export_wide(warehouse)
