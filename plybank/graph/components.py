@@ -3,51 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plybank.graph.edges import as_opponent, meetings
+from plybank.graph.edges import meetings
 from plybank.operators.games import load_games
 from plybank.operators.matching import lookup
-from plybank.sources.scratch import materialize
+from plybank.sources.scratch import Rounds, materialize
 
 # Under an unchanged hash, a node that has absorbed others goes on attracting its new neighbours.
 _STEPS_PER_HASH = 4
 
 
-def find_components(games: DataFrame) -> DataFrame:
-    """Each player's connected component, named by its least username, and that component's size.
+def component_leaders(links: DataFrame) -> DataFrame:
+    """For every `node` that is linked to a `neighbour`, the `leader` that its component shares.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the
-    neighbour with the least hash, until no link is left. Every new hash removes a constant share
-    of the nodes, so even a long chain of players takes only logarithmically many steps.
+    `links` must hold both directions, and is read several times. This is randomised contraction
+    (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour with the least hash,
+    until no link is left. Every new hash removes a constant share of the nodes, so even a long
+    chain takes only logarithmically many steps.
     """
-    met = meetings(games)
-    links = met.where(F.col("username") != F.col("opponent")).select("username", "opponent")
     mergers = []
-    while not links.isEmpty():
-        mergers.append(_choose_leaders(links, seed=len(mergers) // _STEPS_PER_HASH))
-        links = _contract(links, mergers[-1])
-
-    members = met.groupBy("username").agg(F.col("username").alias("leader"))
-    members = materialize(_follow([members, *mergers]))
-    components = members.groupBy("leader").agg(
-        F.min("username").alias("component"), F.count("*").alias("component_size")
-    )
-    return lookup(members, components, ["leader"]).drop("leader")
+    with Rounds() as remaining:
+        while not mergers or not links.isEmpty():
+            mergers.append(_choose_leaders(links, seed=len(mergers) // _STEPS_PER_HASH))
+            links = remaining.advance(_contract(links, mergers[-1]))
+    return _follow(mergers)
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    candidates = links.withColumn("candidate", F.explode(F.array("username", "opponent")))
+    candidates = links.withColumn("candidate", F.explode(F.array("node", "neighbour")))
     leader = F.min_by("candidate", F.xxhash64("candidate", F.lit(seed)))
-    return materialize(candidates.groupBy("username").agg(leader.alias("leader")))
+    return materialize(candidates.groupBy("node").agg(leader.alias("leader")))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    between_leaders = (
-        links.join(leaders, "username")
-        .join(as_opponent(leaders, "leader"), "opponent")
-        .where("leader <> opponent_leader")
-        .selectExpr("leader AS username", "opponent_leader AS opponent")
+    return (
+        links.join(leaders, "node")
+        .join(leaders.toDF("neighbour", "neighbour_leader"), "neighbour")
+        .where("leader <> neighbour_leader")
+        .selectExpr("leader AS node", "neighbour_leader AS neighbour")
+        .distinct()
     )
-    return materialize(between_leaders.distinct())
 
 
 def _follow(mergers: list[DataFrame]) -> DataFrame:
@@ -55,10 +49,22 @@ def _follow(mergers: list[DataFrame]) -> DataFrame:
     final = mergers[-1]
     for earlier in reversed(mergers[:-1]):
         onward = earlier.join(final.toDF("leader", "final_leader"), "leader", "left")
-        final = onward.selectExpr("username", "coalesce(final_leader, leader) AS leader")
+        final = onward.selectExpr("node", "coalesce(final_leader, leader) AS leader")
     return final
 
 
+def find_components(games: DataFrame) -> DataFrame:
+    """Each player's connected component, named by its least username, and that component's size."""
+    met = meetings(games).selectExpr("username AS node", "opponent AS neighbour")
+    players = met.groupBy("node").agg(F.col("node").alias("leader"))
+    leaders = component_leaders(met.where("node <> neighbour"))
+    members = materialize(_follow([players, leaders]).toDF("username", "leader"))
+    components = members.groupBy("leader").agg(
+        F.min("username").alias("component"), F.count("*").alias("component_size")
+    )
+    return lookup(members, components, ["leader"]).drop("leader")
+
+
 def opponent_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's group of directly or indirectly connected opponents."""
     return find_components(load_games(spark, data_dir))

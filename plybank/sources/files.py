@@ -1,5 +1,6 @@
 """Marker files and folders on whichever file system a path names (HDFS, object store, local)."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,10 +26,11 @@ def children(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location, wanted))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, and its folders."""
+def touch(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, by default an empty marker, and its folders."""
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
 
 
 class OwnFolder:

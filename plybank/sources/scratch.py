@@ -6,7 +6,7 @@ need, and tells the planner its true size, so that a join broadcasts it only if
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,3 +55,15 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         spark.sparkContext.removeJobTag(folder.name)
         spark.sparkContext.cancelJobsWithTag(folder.name)
         folder.remove()
+
+
+class Rounds(ExitStack):
+    """The successive states of an iteration, of which only the newest takes up space.
+
+    Leaving the block gives back the space of the last state too.
+    """
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Write the next state, which may be computed from the current one, and free that one."""
+        with self.pop_all():
+            return self.enter_context(materialized(rows))
