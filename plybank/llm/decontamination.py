@@ -148,7 +148,7 @@ def _windows(texts: DataFrame, widths: Iterable[int], select: _Selection) -> Dat
                     "width": np.full(len(starts), width, np.int32),
                     "verbatim": np.full(len(starts), verbatim),
                     "n_tokens": np.diff(templates.bounds)[rows].astype(np.int32),
-                    "slots": templates.slots(starts, width),
+                    "slots": templates.slots(starts, 0 if verbatim else width),
                 }
                 yield pa.record_batch({k: chunk[k].take(rows) for k in keys.names} | described)
 
