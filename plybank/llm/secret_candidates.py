@@ -31,7 +31,7 @@ _CANDIDATE = re.compile(
     rf"(?:\s+{_BASE64}{{40,}})*(?:\s+{_BASE64}*\s?-----END [A-Z ]{{0,20}}PRIVATE KEY-----)?)"
     r"|://[^\s/:@]+:(?P<url_password>[^\s/@]+)(?=@)"
     rf"""|[=:][ \t]{{0,8}}["'`]?(?P<assignment>(?![/=]){_VALUE}{{6,}}(?<!\.))"""
-    r"|(?<![\w+/-])(?P<token>(?![A-Z]?[a-z]+(?![0-9A-Z+/_-]))[A-Za-z0-9+/_-]{16,}"
+    r"|(?<![\w+/-])(?P<token>(?![A-Z]?[a-z]+(?![A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]{16,}"
     r"(?:\.[A-Za-z0-9_-]{10,})*(?:={1,2}(?![\w\"'`]))?)"
 )
 # Every candidate's line matches this cheaper pattern, which runs in linear time.
