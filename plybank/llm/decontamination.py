@@ -152,8 +152,8 @@ def _windows(texts: DataFrame, widths: Iterable[int], select: _Selection) -> Dat
                 }
                 yield pa.record_batch({k: chunk[k].take(rows) for k in keys.names} | described)
 
-    windows = "hash long, position int, width int, verbatim boolean, n_tokens int, slots array<long>"
-    return map_batches(texts, emit, f"{keys.toDDL()}, {windows}")
+    added = "hash long, position int, width int, verbatim boolean, n_tokens int, slots array<long>"
+    return map_batches(texts, emit, f"{keys.toDDL()}, {added}")
 
 
 def _telling_windows(full_width: int) -> _Selection:

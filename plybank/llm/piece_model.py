@@ -58,7 +58,7 @@ class PieceModel:
         )
 
     def without_normalisation(self) -> bytes:
-        """The same model for text that is normalised already; later fields override earlier ones."""
+        """The same model for text that is normalised already. A field's last value counts."""
         switches = (_DUMMY_PREFIX, _SQUEEZE_SPACES, _MARK_SPACES)
         off = bytes([_CHARACTER_MAP << 3 | 2, 0, *(b for f in switches for b in (f << 3, 0))])
         return self.serialised + bytes([_NORMALISER << 3 | 2, len(off)]) + off

@@ -115,7 +115,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def starter_classifier(spark: SparkSession, tokenizer_dir: str | None = None) -> SecretClassifier:
-    """A secret classifier trained on the starter findings, with a tokenizer's words as dictionary."""
+    """A secret classifier trained on the starter findings; a tokenizer supplies its dictionary."""
     dictionary = dictionary_words(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
     return train_secret_classifier(starter_findings(spark, dictionary), dictionary)
 

@@ -17,7 +17,9 @@ KEY_PREFIXES = tuple(
     "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- xoxb- xoxp- sk_live_ sk- npm_ eyJ".split()
 )
 # Words that announce a credential, a harmless identifier, and a mere illustration.
-SECRET_WORDS = tuple("password passwd pwd passphrase secret token key auth credential bearer".split())
+SECRET_WORDS = tuple(
+    "password passwd pwd passphrase secret token key apikey auth credential bearer".split()
+)
 HARMLESS_WORDS = tuple("commit sha md5 checksum digest hash uuid id etag version public".split())
 SAMPLE_WORDS = tuple("example sample test dummy fake your placeholder changeme xxxx".split())
 # Parts of paths under which credentials are usually real, and usually not.

@@ -1,4 +1,4 @@
-"""Scan documents for credentials. Patterns propose generously; a random forest drops false alarms."""
+"""Scan texts for credentials. Patterns propose generously; a random forest drops false alarms."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass

@@ -24,7 +24,7 @@ def digest(data: bytes) -> str:
 
 @dataclass(frozen=True)
 class WarcRecord:
-    """Named fields, and a block that consists of an HTTP head, which may be empty, and a payload."""
+    """Named fields and a block: an HTTP head, which may be empty, and then the payload."""
 
     fields: dict[str, str]
     http_head: bytes

@@ -42,14 +42,15 @@ def compare_all_pairs(rows, width, threshold):
 
 
 def edited_copies():
-    """Families of texts that drift apart edit by edit, so that many pairs lie near the threshold."""
+    """Texts that drift apart edit by edit, so that many pairs lie near the threshold."""
     chance, texts = random.Random(1), []
     for family in range(4):
         versions = [prose(family, 40 + 20 * family).split()]
         for _ in range(35):
             words = list(chance.choice(versions))
             place = chance.randrange(len(words))
-            words[place : place + chance.randrange(3)] = chance.choices("xyz", k=chance.randrange(3))
+            inserted = chance.choices("xyz", k=chance.randrange(3))
+            words[place : place + chance.randrange(3)] = inserted
             versions.append(words)
         texts += ["all rights reserved here today " + " ".join(words) for words in versions]
     chance.shuffle(texts)

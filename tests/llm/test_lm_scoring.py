@@ -40,7 +40,8 @@ def plain_score(model):
         forward = [0.0]
         for end in range(1, len(word) + 1):
             starts = [at for at in range(max(end - longest, 0), end) if word[at:end] in weights]
-            forward.append(np.logaddexp.reduce([forward[at] + weights[word[at:end]] for at in starts]))
+            paths = [forward[at] + weights[word[at:end]] for at in starts]
+            forward.append(np.logaddexp.reduce(paths))
         return forward[-1] / math.log(10)
 
     def of_text(text):

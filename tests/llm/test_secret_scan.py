@@ -3,7 +3,6 @@
 import random
 import re
 import string
-from statistics import mean
 
 import numpy as np
 import pytest
@@ -63,7 +62,7 @@ def test_findings_that_the_forest_has_not_seen_are_mostly_right(spark, classifie
     dictionary = dictionary_words(tokenizer_file(WORD_TOKENIZER))
     unseen = starter_findings(spark, dictionary, count=1_000, seed=99).collect()
     scores = classifier.probabilities([Finding(*row[:-1]) for row in unseen])
-    assert mean(row.is_secret == (score >= 0.5) for row, score in zip(unseen, scores.tolist())) > 0.97
+    assert ((scores >= 0.5) == [row.is_secret for row in unseen]).mean() > 0.97
 
 
 def test_ones_own_labels_can_teach_it_to_trust_a_path(spark):
