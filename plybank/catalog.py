@@ -6,7 +6,21 @@ from plybank.graph import communities, components, strengths, wins
 from plybank.models import families, imputation, linking, outcomes, repertoires, screening, styles
 from plybank.notation import clocks, endgames, move_lists, pgn_files, tags
 from plybank.openings import book, novelties, statistics, tree
-from plybank.plans import exports, ingest, pulls, rebuild, refresh, repair, revisions, staging, star
+from plybank.plans import (
+    changes,
+    daily,
+    exports,
+    ingest,
+    other_banks,
+    pruning,
+    pulls,
+    rebuild,
+    refresh,
+    repair,
+    revisions,
+    staging,
+    star,
+)
 from plybank.players import activity, profiles, ratings, records, tournaments
 from plybank.reports import estimates, summaries
 from plybank.reports import star as star_reports
@@ -32,13 +46,18 @@ TOPICS = {
         star.dim_opening,
         star.dim_time_class,
         star.dim_platform,
+        rebuild.stage_ingested_raw,
         rebuild.raw_to_star,
         rebuild.landing_to_star,
     ),
     "Keeping it current": (
+        daily.daily_landing_to_star,
         refresh.daily_refresh,
         revisions.merge_revised_games,
+        other_banks.merge_banks,
+        pruning.prune_unlisted_games,
         repair.repair_star,
+        repair.recover_star,
         repair.compact_fact,
     ),
     "Exports": (
@@ -46,6 +65,7 @@ TOPICS = {
         exports.games_of_person,
         exports.year_game_bank,
         exports.wide_game_export,
+        changes.daily_change_export,
         pgn_files.pgn_game_export,
     ),
     "Reports": (

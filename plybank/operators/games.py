@@ -4,6 +4,8 @@ Games are collected per player and pulled again later, so the staging tables hol
 *copies* of many games. A *game* is the one copy that counts, and has a white and a black *side*.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ def staging_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_input(spark, data_dir, name) for name in STAGING_TABLES.values()]
 
 
-def as_copies(*staged: DataFrame) -> DataFrame:
-    """The rows of staging tables together, in their shared columns and with proper types.
+def as_copies(*staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The rows of staging tables together: their shared columns, properly typed, and `keep`.
 
     Ratings are truncated to whole numbers; NaN and values out of range become null.
     """
@@ -33,7 +35,7 @@ def as_copies(*staged: DataFrame) -> DataFrame:
         f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
         for field in schemas.GAME_COPY
     ]
-    return union_all(table.selectExpr(typed) for table in staged)
+    return union_all(table.selectExpr(*typed, *keep) for table in staged)
 
 
 def one_per_game(copies: DataFrame, precedence: Columns = FIRST_STAGED) -> DataFrame:

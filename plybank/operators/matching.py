@@ -37,6 +37,21 @@ def without_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return _filter_by(rows, others, keys, "left_anti")
 
 
+def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose keys occur in `others`, and few more, found without shuffling `rows`.
+
+    The others' hashes are broadcast as a bitmap of at most a million 64-bit words. A million keys
+    let 1.5% of the unrelated rows through; more keys only make the filter less sharp.
+    """
+    types = [rows.schema[key].dataType for key in keys]
+    hashed = F.xxhash64(*(F.col(key).cast(kind) for key, kind in zip(keys, types)))
+    word, bit = F.shiftrightunsigned(hashed, 44), F.pmod(hashed, F.lit(64)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = others.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def _filter_by(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     other_keys = others.selectExpr([f"`{key}` AS `_other_{key}`" for key in keys])
     equal = F.expr(" AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys))

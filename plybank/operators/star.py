@@ -43,6 +43,12 @@ def dimension_rows(games: DataFrame, name: str) -> DataFrame:
     return labels.select(F.sha1(label).alias(f"{name}_id"), label)
 
 
+def sound_rows(dimension: DataFrame, name: str) -> DataFrame:
+    """A dimension's distinct pairs of key and label in which the key is the label's hash."""
+    key, label = f"{name}_id", DIMENSION_LABELS[name]
+    return dimension.where(F.col(key) == F.sha1(label)).select(key, label).distinct()
+
+
 def used_keys(fact: DataFrame, name: str) -> DataFrame:
     """The keys of one dimension that the fact uses, with the number of `uses` of each."""
     keys = [key for key, (dimension, _) in FOREIGN_KEYS.items() if dimension == name]

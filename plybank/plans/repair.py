@@ -1,6 +1,5 @@
 """Upkeep of a stored star: remove repeated rows, and merge the small files that appends leave."""
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,63 +12,46 @@ from plybank.operators.star import used_keys
 from plybank.session import run_together
 from plybank.sources import journal
 from plybank.sources.schemas import DIMENSION_LABELS
-from plybank.sources.table import Table
+from plybank.sources.upkeep import ROWS_PER_FILE, compact
 from plybank.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def repair_star(warehouse: Warehouse) -> DataFrame:
     """Keep each game's earliest loaded row, and one dimension row per label that is still used.
 
     This cleans up after runs that appended without looking at what was stored. It returns
-    `rows_before` and `rows_after` per `table_name`. Each table is checked and then replaced
-    through a journal, so a stop loses no game and the repair can be run again.
+    `rows_before` and `rows_after` per `table_name`. All tables are checked and then replaced
+    through one journal, so a stop loses no game and the repair can be run again.
     """
-    warehouse.recover_star()
-    fact = warehouse.traced_fact
-    stored = fact.read()
-    earliest = ["load_date", F.xxhash64(*stored.columns)]
-    counts = {"games": _replace_checked(fact, first_per_key(stored, fact.key, earliest))}
-
-    games = fact.read()
-
-    def repair_dimension(name: str) -> tuple[int, int]:
-        table = warehouse.dimension(name)
-        still_used = with_match(table.read().distinct(), used_keys(games, name), table.key)
-        return _replace_checked(table, still_used, allow_null_key=True)
-
-    repairs = (partial(repair_dimension, name) for name in DIMENSION_LABELS)
-    counts.update(zip(DIMENSION_LABELS, run_together(warehouse.spark, *repairs)))
-    rows = ", ".join(f"('{name}', {before}L, {after}L)" for name, (before, after) in counts.items())
+    warehouse.require_star_for_writing()
+    star = warehouse.traced_star
+    stored = star["games"].read()
+    earliest = first_per_key(stored, ["game_id"], ["load_date", F.xxhash64(*stored.columns)])
+    with journal.changing(*star.values()) as drafts:
+        games = drafts.replace(star["games"], earliest)
+
+        def repair(name: str) -> tuple[int, int]:
+            table, key, written = star[name], star[name].key[0], games
+            if name in DIMENSION_LABELS:
+                still_used = with_match(table.read().distinct(), used_keys(games, name), [key])
+                written = drafts.replace(table, still_used)
+            require_valid_key(written if name == "games" else written.dropna(subset=key), key)
+            return table.read().count(), written.count()
+
+        counts = run_together(warehouse.spark, *(partial(repair, name) for name in star))
+    rows = ", ".join(f"('{name}', {old}L, {new}L)" for name, (old, new) in zip(star, counts))
     return warehouse.spark.sql(f"VALUES {rows} AS repair(table_name, rows_before, rows_after)")
 
 
-def _replace_checked(
-    table: Table, rows: DataFrame, allow_null_key: bool = False
-) -> tuple[int, int]:
-    (key,) = table.key
-
-    def check(written: DataFrame) -> None:
-        require_valid_key(written.where(F.isnotnull(key)) if allow_null_key else written, key)
-
-    before = table.read().count()
-    journal.rewrite(table, rows, check)
-    return before, table.read().count()
+def recover_star(warehouse: Warehouse) -> None:
+    """Finish the rewrite of a job that has stopped, so that reports can read the star again."""
+    warehouse.recover_star()
 
 
-def compact_fact(warehouse: Warehouse, min_files: int = 8, small_megabytes: int = 16) -> None:
-    """Merge the files of those fact partitions that frequent appends have fragmented.
+def compact_fact(warehouse: Warehouse, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Merge the small files that appends leave in the fact, and write waiting corrections into it.
 
-    A partition is rewritten if it has at least `min_files` files and their mean size is small.
+    Partitions that are compact already stay untouched.
     """
-    warehouse.recover_star()
-    fact = warehouse.traced_fact
-    files = fact.read().select(*fact.partition_by, "_metadata.file_name", "_metadata.file_size")
-    small = F.avg("file_size") < small_megabytes * 2**20
-    layout = files.distinct().groupBy(*fact.partition_by)
-    verdicts = layout.agg((small & (F.count("*") >= min_files)).alias("fragmented"))
-    partitions = fact.partitions_of(verdicts.where("fragmented"))
-    if partitions:
-        journal.rewrite_partitions(fact, partitions, fact.read_partitions(partitions))
-    log.info("compacted %d partitions of %s", len(partitions), fact.path)
+    warehouse.require_star_for_writing()
+    compact(warehouse.traced_fact, rows_per_file)

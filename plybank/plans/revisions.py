@@ -13,9 +13,9 @@ from plybank.operators.games import load_copies
 from plybank.operators.star import fact_rows, with_game_id, with_names
 from plybank.plans.star import extend_dimensions
 from plybank.session import run_together
-from plybank.sources import journal
 from plybank.sources.schemas import COPY_ORIGIN, CORRECTABLE
 from plybank.sources.scratch import materialized
+from plybank.sources.upkeep import upsert
 from plybank.sources.warehouse import Warehouse
 
 _FROM_FIRST_COPY = ("load_date", "first_copy")
@@ -24,9 +24,10 @@ _FROM_FIRST_COPY = ("load_date", "first_copy")
 def merge_games(copies: DataFrame, warehouse: Warehouse) -> None:
     """Insert the new games among `copies`, and update those for which a later copy has come.
 
-    Games stored by a plain build or refresh count as older than any merged copy.
+    Games stored by a plain build or refresh count as older than any merged copy. Updates wait
+    beside the fact until it is compacted, so a merge writes only the rows that it changes.
     """
-    warehouse.recover_star()
+    warehouse.require_star_for_writing()
     origin = F.struct(*COPY_ORIGIN.names)
     traced = with_game_id(copies.where(has_game_key())).withColumns(
         {
@@ -39,7 +40,7 @@ def merge_games(copies: DataFrame, warehouse: Warehouse) -> None:
     def merge() -> None:
         with materialized(_latest_with_first(traced)) as games:
             extend_dimensions(games, warehouse)
-            journal.upsert(warehouse.traced_fact, fact_rows(games), _latest_with_first)
+            upsert(warehouse.traced_fact, fact_rows(games), _latest_with_first)
 
     def set_keyless_aside() -> None:
         warehouse.keyless.append_missing(copies.where(~has_game_key()))

@@ -1,6 +1,7 @@
 """Staging to star: one checked games fact and four dimensions, rebuilt from all staged rows."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +16,7 @@ from plybank.session import run_together
 from plybank.sources import journal
 from plybank.sources.schemas import DIMENSION_LABELS
 from plybank.sources.scratch import materialized
+from plybank.sources.table import Table
 from plybank.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,23 +63,26 @@ def build_star(
 def write_star(games: DataFrame, warehouse: Warehouse) -> int:
     """Check `game_id`, replace the fact and the dimensions, and return the number of games.
 
-    `games` is read several times, so it should be a written table.
+    `games` is read several times, so it should be a written table. A stored star stays as it is
+    until all five new tables are complete in its journal.
     """
     game_count = require_valid_key(games, "game_id")
     warehouse.recover_star()
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.fact.overwrite(fact_rows(games)),
-        *(partial(write_dimension, games, warehouse, name) for name in DIMENSION_LABELS),
-    )
+    tables = warehouse.star.values()
+    contents = [fact_rows(games), *(dimension_rows(games, name) for name in DIMENSION_LABELS)]
+
+    def write_all(write: Callable[[Table, DataFrame], object]) -> None:
+        run_together(warehouse.spark, *(partial(write, *job) for job in zip(tables, contents)))
+
+    if warehouse.has_star():
+        with journal.changing(*tables) as drafts:
+            write_all(drafts.replace)
+    else:
+        with warehouse.first_build():
+            write_all(Table.overwrite)
     return game_count
 
 
-def write_dimension(games: DataFrame, warehouse: Warehouse, name: str) -> None:
-    """Replace one dimension by the labels that the games use."""
-    warehouse.dimension(name).overwrite(dimension_rows(games, name))
-
-
 def extend_dimensions(games: DataFrame, warehouse: Warehouse) -> None:
     """Append to each dimension the labels of these games that it lacks."""
 
@@ -96,7 +101,7 @@ def named_games(warehouse: Warehouse, *dimensions: str) -> DataFrame:
 def open_star(spark: SparkSession, data_dir: str, output_root: str | None = None) -> Warehouse:
     """Make the star under `output_root` queryable by name, building it first if there is none."""
     warehouse = Warehouse.at(spark, output_root)
-    if not all(table.exists() for table in warehouse.star.values()):
+    if not warehouse.has_star() and not journal.unfinished(warehouse.fact):
         build_star(load_copies(spark, data_dir), warehouse)
     warehouse.register_star()
     return warehouse
@@ -135,7 +140,13 @@ def dim_platform(spark: SparkSession, data_dir: str, output_root: str | None = N
 
 
 def _dimension(spark: SparkSession, data_dir: str, output_root: str | None, name: str) -> DataFrame:
+    """A dimension that a stored fact refers to only ever gains rows here."""
     warehouse = Warehouse.at(spark, output_root)
-    journal.recover(warehouse.dimension(name))
-    write_dimension(load_games(spark, data_dir), warehouse, name)
-    return warehouse.dimension(name).read()
+    warehouse.recover_star()
+    table, rows = warehouse.dimension(name), dimension_rows(load_games(spark, data_dir), name)
+    if warehouse.fact.exists():
+        with materialized(rows) as labels:
+            table.append_missing(labels)
+    else:
+        table.overwrite(rows)
+    return table.read()

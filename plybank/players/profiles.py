@@ -17,6 +17,7 @@ from plybank.sources.inputs import read_input
 from plybank.sources.schemas import LONG, TEXT, TIME, struct
 from plybank.sources.scratch import materialize, materialized
 from plybank.sources.table import Table
+from plybank.sources.upkeep import upsert
 from plybank.sources.warehouse import Warehouse
 
 VERSIONED_FIELDS = ("title", "country", "account_status")
@@ -50,7 +51,7 @@ def merge_snapshots(snapshots: DataFrame, warehouse: Warehouse) -> None:
     table = current_profiles(warehouse)
     journal.recover(table)
     with materialized(_latest_per_account(rows)) as accounts:
-        journal.upsert(table, accounts, _latest_per_account)
+        upsert(table, accounts, _latest_per_account)
 
 
 def _latest_per_account(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lazy results rely on these two, so jobs also set them in a session that has not chosen.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording a Python call site for every column expression slows plan building several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,7 +24,7 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the library's preferred settings. Results do not depend on any of them."""
+    """A session with the library's preferred settings."""
     builder = SparkSession.builder.appName("plybank")
     if master:
         builder = builder.master(master)

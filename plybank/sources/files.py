@@ -33,6 +33,15 @@ def touch(spark: SparkSession, path: str, content: bytes = b"") -> None:
         stream.write(content)
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that Spark has just written to a folder another ending."""
+    file_system, _ = _locate(spark, folder)
+    for name in children(spark, folder, prefix="part-"):
+        paths = (f"{folder}/{name}", f"{folder}/{name.removesuffix(old)}{new}")
+        if not file_system.rename(*(_locate(spark, path)[1] for path in paths)):
+            raise OSError("could not rename {} to {}".format(*paths))
+
+
 class OwnFolder:
     """A folder under a fresh random name, and the only kind of path that the library deletes."""
 

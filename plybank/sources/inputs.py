@@ -1,8 +1,14 @@
-"""The input tables of a data folder, each stored as `<name>.parquet` (a file or a folder)."""
+"""The input tables of a data folder, each stored as `<name>.parquet` (a file or a folder).
 
-from pyspark.sql import DataFrame, SparkSession
+In place of a delivered raw table, a folder may hold the raw layer that ingest has written there.
+"""
 
-from plybank.sources import schemas
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from plybank.session import overridden, shuffle_partitions
+from plybank.sources import files, schemas
 
 INPUT_SCHEMAS = {
     "landing_c": schemas.LANDING_C,
@@ -14,6 +20,7 @@ INPUT_SCHEMAS = {
     "tracked_players": schemas.TRACKED_PLAYERS,
     "player_profiles": schemas.PLAYER_PROFILES,
     "opening_book": schemas.OPENING_BOOK,
+    **{f"stored_{name}": schema for name, schema in schemas.STORED_STAR.items()},
 }
 
 LANDING_TABLES = {schemas.SITE_C: "landing_c", schemas.SITE_L: "landing_l"}
@@ -26,6 +33,41 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table under its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+def ingested_path(root: str, platform: str) -> str:
+    """Where ingest keeps a site's raw layer."""
+    return f"{root}/raw/{schemas.require_platform(platform)}"
+
+
+def read_input(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    reader: DataFrameReader | DataStreamReader | None = None,
+) -> DataFrame:
+    """One input table under its declared schema, in batch unless a stream's `reader` is given."""
+    path, schema = input_path(data_dir, name), INPUT_SCHEMAS[name]
+    platform = next((site for site, raw in RAW_TABLES.items() if raw == name), None)
+    if platform and not files.exists(spark, path):
+        ingested = read_ingested(spark, data_dir, platform, reader)
+        return ingested.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return (reader or spark.read).schema(schema).parquet(path)
+
+
+def read_ingested(
+    spark: SparkSession,
+    root: str,
+    platform: str,
+    reader: DataFrameReader | DataStreamReader | None = None,
+) -> DataFrame:
+    """The games in a site's raw layer, with the columns that tell where each came from."""
+    reader = (reader or spark.read).schema(schemas.INGESTED[platform])
+    # By default Spark starts a task for every player's folder, only to list it.
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with overridden(spark, {listing_tasks: shuffle_partitions(spark)}):
+        rows = reader.parquet(ingested_path(root, platform))
+    return rows.where(F.isnotnull("game_index")) if platform == schemas.SITE_C else rows
+
+
+def read_stored_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Another bank's fact and dimensions by name, delivered as the `stored_*` tables."""
+    return {name: read_input(spark, data_dir, f"stored_{name}") for name in schemas.STORED_STAR}

@@ -1,117 +1,119 @@
-"""Change a table by rows computed from it, without a moment at which any could be lost.
+"""Change tables by rows computed from them, without a moment at which any could be lost.
 
-Spark empties a folder before it moves the new files in. So the new rows are first written to a
-*journal* beside the table, and copied over only once they are complete. If a job stops while
-they are being copied, `recover` finishes the work.
+Spark empties a folder before it moves the new files in. So the new rows of all tables are first
+drafted in a *journal* beside the first table, and copied over only once all drafts are complete.
+If a job stops while they are being copied, `recover` finishes the work.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plybank.operators.matching import with_match, without_match
+from plybank.session import run_together, shuffle_partitions
 from plybank.sources import files
-from plybank.sources.scratch import materialized
 from plybank.sources.table import Table
 
-# Marker files of a journal. Either of the first two says that its rows are complete.
-_REPLACES_TABLE = "_REPLACES_TABLE"
-_REPLACES_PARTITIONS = "_REPLACES_PARTITIONS"
+# Marker files of a journal, and of each draft in it.
+_COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
+_REPLACES_PARTITIONS = "_REPLACES_PARTITIONS"
 _VACATED = "_VACATED"
 
 
-def rewrite(table: Table, rows: DataFrame, check: Callable[[DataFrame], object]) -> None:
-    """Replace the whole table by `rows`, unless `check` raises on them as they were written."""
-    with _journal(table, _REPLACES_TABLE) as draft:
-        draft.overwrite(rows)
-        check(draft.read())
+@dataclass(frozen=True)
+class Journal:
+    """Drafts of the tables that are about to change. Drafting returns the rows as written."""
 
+    path: str
 
-def rewrite_partitions(table: Table, partitions: set[str], rows: DataFrame) -> None:
-    """Replace some partitions, labelled by `Table.partitions_of`, by rows that lie within them."""
-    with _journal(table, _REPLACES_PARTITIONS) as draft:
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Draft `rows` as the whole of a table."""
+        draft = self._draft(table)
         draft.overwrite(rows)
+        return draft.read()
+
+    def replace_partitions(
+        self, table: Table, partitions: set[str], change: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Draft what `change` makes of the rows of some partitions, spread over tasks as it likes.
+
+        Partitions with waiting updates are added to those given, so that none is left waiting.
+        """
+        partitions, draft = partitions | table.changed_partitions(), self._draft(table)
+        draft.overwrite(change(table.read_partitions(partitions)), rebalance=False)
+        files.touch(table.spark, f"{draft.path}/{_REPLACES_PARTITIONS}")
         # Spark only replaces partitions that get rows, so note those whose rows have all left.
         if vacated := partitions - draft.partitions_of(draft.read()):
             for folder in _encoded_folders(table, vacated):
                 files.touch(table.spark, f"{draft.path}/{_VACATED}/{folder}")
-
-
-def upsert(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Update the stored keys of a partitioned table and append the new ones.
-
-    Only partitions with an update are rewritten. `rows` holds one row per key and is read several
-    times. `combine` reduces a key's stored and offered row to one, in either one's partition.
-    """
-    if not table.exists():
-        table.append(rows)
-        return
-    key, offered = table.key, rows.selectExpr(table.schema.names)
-    whereabouts = sorted({*key, *table.partition_by})
-    with materialized(with_match(table.read().select(whereabouts), offered, key)) as known:
-        updates = with_match(offered, known, key)
-        if partitions := table.partitions_of(known.unionByName(updates.select(whereabouts))):
-            stored = table.read_partitions(partitions)
-            updated = combine(with_match(stored, known, key).unionByName(updates))
-            unchanged = without_match(stored, known, key)
-            rewrite_partitions(table, partitions, unchanged.unionByName(updated))
-        table.append(without_match(offered, known, key))
-
-
-def recover(table: Table) -> None:
-    """Finish a change that was stopped. Jobs call this before they write a table."""
-    for name in files.children(table.spark, _journals_of(table)):
-        journal = f"{_journals_of(table)}/{name}"
-        markers = files.children(table.spark, journal)
-        for scope in (_REPLACES_TABLE, _REPLACES_PARTITIONS):
-            if scope in markers and _PUBLISHED not in markers:
-                _publish(table, journal, scope)
-                files.touch(table.spark, f"{journal}/{_PUBLISHED}")
+        return draft.read()
+
+    def publish(self, tables: Sequence[Table]) -> None:
+        """Copy the drafts over their tables. This can be repeated any number of times."""
+        run_together(tables[0].spark, *(partial(self._publish, table) for table in tables))
+
+    def _publish(self, table: Table) -> None:
+        spark, draft = table.spark, self._draft(table)
+        if not draft.exists():
+            return
+        rows = draft.read()
+        if not files.exists(spark, f"{draft.path}/{_REPLACES_PARTITIONS}"):
+            table.overwrite(rows, rebalance=False)
+            return
+        # One task copies each drafted file, so that no partition gets more files than drafted.
+        by_file = rows.withColumn("_file", F.col("_metadata.file_path"))
+        table.replace_partitions(by_file.repartition(shuffle_partitions(spark), "_file"))
+        nothing = rows.drop(*table.partition_by).limit(0)
+        for folder in files.children(spark, f"{draft.path}/{_VACATED}"):
+            nothing.write.mode("overwrite").parquet(f"{table.path}/{unquote(folder)}")
+        table.forget_changes()
+
+    def _draft(self, table: Table) -> Table:
+        return replace(table, path=f"{self.path}/{table.path.rpartition('/')[2]}")
 
 
 @contextmanager
-def _journal(table: Table, scope: str) -> Iterator[Table]:
-    """A draft in the table's layout, which is published if the block ends without an error."""
-    folder = files.OwnFolder(table.spark, _journals_of(table), "write")
+def changing(*tables: Table) -> Iterator[Journal]:
+    """A journal whose drafts all take effect if the block ends without an error, else none."""
+    folder = files.OwnFolder(tables[0].spark, _journals_of(tables[0]), "write")
+    journal = Journal(folder.path)
     try:
-        yield _draft(table, folder.path)
+        yield journal
     except Exception:
         folder.remove()
         raise
-    files.touch(table.spark, f"{folder.path}/{scope}")
-    _publish(table, folder.path, scope)
-    folder.remove_marker(scope)
+    files.touch(tables[0].spark, f"{folder.path}/{_COMPLETE}")
+    journal.publish(tables)
+    folder.remove_marker(_COMPLETE)
     folder.remove()
 
 
-def _publish(table: Table, journal: str, scope: str) -> None:
-    draft = _draft(table, journal)
-    rows = draft.read()
-    if scope == _REPLACES_TABLE:
-        table.overwrite(rows, rebalance=False)
-        return
-    table.replace_partitions(rows)
-    nothing = rows.drop(*table.partition_by).limit(0)
-    for folder in files.children(table.spark, f"{draft.path}/{_VACATED}"):
-        nothing.write.mode("overwrite").parquet(f"{table.path}/{unquote(folder)}")
+def unfinished(table: Table) -> list[Journal]:
+    """The complete journals beside a table that have not been published in full."""
+    spark, parent = table.spark, _journals_of(table)
+    journals = (Journal(f"{parent}/{name}") for name in files.children(spark, parent))
+    return [j for j in journals if files.children(spark, j.path, prefix="_") == [_COMPLETE]]
 
 
-def _journals_of(table: Table) -> str:
-    return f"{table.path}.journal"
+def recover(*tables: Table) -> None:
+    """Finish a stopped change of these tables. Jobs call this before they write any of them."""
+    for journal in unfinished(tables[0]):
+        journal.publish(tables)
+        files.touch(tables[0].spark, f"{journal.path}/{_PUBLISHED}")
 
 
-def _draft(table: Table, journal: str) -> Table:
-    return replace(table, path=f"{journal}/rows")
+def _journals_of(table: Table) -> str:
+    return f"{table.path}.journal"
 
 
 def _encoded_folders(table: Table, partitions: set[str]) -> list[str]:
     """The partitions' paths inside the table, URL-encoded so that each is a single file name."""
     parent = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
     inside = F.substring_index(parent, "/", -len(table.partition_by))
-    folders = table.read_partitions(partitions).select(inside).distinct()
-    return [folder.replace("/", "%2F") for (folder,) in folders.collect()]
+    stored = table.read_files().where(table.partition_label().isin(list(partitions)))
+    return [folder.replace("/", "%2F") for (folder,) in stored.select(inside).distinct().collect()]

@@ -140,14 +140,22 @@ def _raw_l(number: T.DataType) -> T.StructType:
 
 # Delivered files store optional whole numbers as doubles; this library's ingest keeps them whole.
 RAW_L = _raw_l(DOUBLE)
-INGESTED_L = struct(_raw_l(LONG), line_id=LONG, account=TEXT)
-INGESTED_C = struct(
-    RAW_C, fetch_id=LONG, game_index=INT, account=TEXT, archive_year=INT, archive_month=INT
-)
+INGESTED = {
+    SITE_C: struct(
+        RAW_C, fetch_id=LONG, game_index=INT, account=TEXT, archive_year=INT, archive_month=INT
+    ),
+    SITE_L: struct(_raw_l(LONG), line_id=LONG, account=TEXT),
+}
 
 # A pull: the raw folder that it fills, then what tells a later pull from an earlier one.
-PULL_C = struct(account=TEXT, archive_year=INT, archive_month=INT, fetched_at=TIME, fetch_id=LONG)
-PULL_L = struct(account=TEXT, fetched_at=TIME)
+PULL = {
+    SITE_C: struct(
+        account=TEXT, archive_year=INT, archive_month=INT, fetched_at=TIME, fetch_id=LONG
+    ),
+    SITE_L: struct(account=TEXT, fetched_at=TIME),
+}
+# What a ledger notes about a pull that has been handled.
+PULL_NOTE = struct(readable=FLAG, max_games=INT, noted_at=T.TimestampType())
 
 # Staging: common columns, one table per site, copies not yet merged.
 
@@ -215,6 +223,12 @@ DIMENSION_LABELS = {
     "platform": "platform",
 }
 
+# Another bank's star as it is delivered, with an id for every row.
+STORED_STAR = {"games": struct(LINEAGE, FACT)} | {
+    name: struct(row_id=LONG, **{f"{name}_id": TEXT, label: TEXT})
+    for name, label in DIMENSION_LABELS.items()
+}
+
 # Lists kept beside the games.
 
 TRACKED_PLAYERS = struct(username=TEXT, platform=TEXT, person_id=LONG)

@@ -1,7 +1,8 @@
 """A Parquet folder with a declared schema, and ways of writing it that are safe to repeat.
 
-The folder stays plain Parquet that any tool can read. One job writes a table at a time. To
-change a table by rows computed from it, see `plybank.sources.journal`.
+The folder stays plain Parquet that any tool can read. Updated rows wait beside it, in
+`<folder>.changes`, until the next compaction; `read` applies them. One job writes a table at a
+time. To change a table by rows computed from it, see `plybank.sources.journal`.
 """
 
 import secrets
@@ -12,8 +13,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plybank.operators.matching import with_match, without_match
+from plybank.operators.matching import possible_matches, with_match, without_match
+from plybank.operators.ranking import first_per_key
 from plybank.sources import files
+from plybank.sources.schemas import INT, struct
 
 
 @dataclass(frozen=True)
@@ -35,29 +38,49 @@ class Table:
         return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        """The stored rows; none if the table has not been written yet."""
+        """The current rows; none if the table has not been written yet."""
+        if not self.waiting_changes():
+            return self.read_files()
+        changes = self._changes.read()
+        latest = first_per_key(changes, self.key, [F.desc("change")]).drop("change")
+        return without_match(self.read_files(), changes, self.key).unionByName(latest)
+
+    def read_files(self) -> DataFrame:
+        """The rows of the table's own folder, without the updates that wait."""
         paths = [self.path] if self.exists() else []
         rows = self.spark.read.schema(self.schema).parquet(*paths)
         return rows.selectExpr(self.schema.names) if self.partition_by else rows
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """Labels for the partitions that `rows` belong to: one each, as in a folder listing."""
-        occurring = rows.select(*self.partition_by).distinct().select(self._partition_label())
+        occurring = rows.select(*self.partition_by).distinct().select(self.partition_label())
         return {label for (label,) in occurring.collect()}
 
-    def read_partitions(self, labels: Collection[str]) -> DataFrame:
-        """The stored rows of the labelled partitions; no other partition is scanned."""
-        return self.read().where(self._partition_label().isin(list(labels)))
+    def partition_label(self) -> Column:
+        """The label of a row's partition; null values have one too."""
+        return F.to_json(F.struct(*self.partition_by))
 
-    def missing(self, rows: DataFrame) -> DataFrame:
+    def read_partitions(self, labels: Collection[str]) -> DataFrame:
+        """The current rows of the labelled partitions; no other partition is scanned."""
+        return self.read().where(self.partition_label().isin(list(labels)))
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in `rows`, which is read twice; null equals null."""
+        stored = self.read_files().withColumn("change", F.lit(0)).unionByName(self._changes.read())
+        found = with_match(self._narrowed(stored, rows), rows, self.key)
+        if self.waiting_changes():
+            found = first_per_key(found, self.key, [F.desc("change")])
+        return found.drop("change")
+
+    def missing(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """The rows whose keys are not stored yet; null equals null.
 
-        The stored keys are first narrowed to those offered. Spark can broadcast a small offer
-        for that, whereas a direct anti join would shuffle every stored key.
+        `rows` is read twice, unless `keys` gives a cheaper way to the same keys.
         """
         if not self.exists():
             return rows
-        return without_match(rows, with_match(self.read(), rows, self.key), self.key)
+        stored = self._narrowed(self.read_files(), rows if keys is None else keys)
+        return without_match(rows, stored, self.key)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
@@ -70,11 +93,34 @@ class Table:
         """Add the rows whose keys are not stored yet, so that repeating it adds nothing."""
         self.append(self.missing(rows))
 
+    def update(self, rows: DataFrame) -> None:
+        """Put rows in place of the stored ones with their keys, without rewriting any file."""
+        self._changes.append(rows.withColumn("change", F.lit(self.waiting_changes() + 1)))
+
+    def waiting_changes(self) -> int:
+        """How many updates the table's own folder does not show yet."""
+        return len(files.children(self.spark, self._changes.path, prefix="change="))
+
+    def changed_partitions(self) -> set[str]:
+        """The partitions that the waiting updates take rows from or bring rows to."""
+        if not self.waiting_changes():
+            return set()
+        changes = self._changes.read().drop("change")
+        replaced = with_match(self._narrowed(self.read_files(), changes), changes, self.key)
+        return self.partitions_of(replaced.unionByName(changes))
+
+    def forget_changes(self) -> None:
+        """Empty the waiting updates, once the table's own folder shows them."""
+        if self.waiting_changes():
+            nothing = self.spark.read.schema(self._changes.schema).parquet()
+            self._changes.overwrite(nothing, rebalance=False)
+
     def overwrite(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Replace the table by rows that do not depend on it.
 
         Rebalancing gives each partition few, well-sized files and splits one that is hot.
         """
+        self.forget_changes()
         writer = self._writer(rows, rebalance).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
 
@@ -84,6 +130,17 @@ class Table:
         writer = self._writer(rows, rebalance=False).option("partitionOverwriteMode", scope)
         writer.mode("overwrite").parquet(self.path)
 
+    @property
+    def _changes(self) -> "Table":
+        schema = struct(self.schema, change=INT)
+        return Table(self.spark, f"{self.path}.changes", schema, partition_by=("change",))
+
+    def _narrowed(self, stored: DataFrame, offered: DataFrame) -> DataFrame:
+        """Leave out, before any shuffle, nearly all stored rows whose keys are not offered."""
+        if self.partition_by and set(self.partition_by) <= set(self.key):
+            stored = stored.where(self.partition_label().isin(list(self.partitions_of(offered))))
+        return possible_matches(stored, offered, self.key)
+
     def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
         rows = rows.selectExpr(self.schema.names)
         if not self.partition_by:
@@ -91,6 +148,3 @@ class Table:
         spread = rows.hint("rebalance", *self.partition_by) if rebalance else rows
         ordered = spread.sortWithinPartitions(*self.partition_by, *self.sort_by)
         return ordered.write.partitionBy(*self.partition_by)
-
-    def _partition_label(self) -> Column:
-        return F.to_json(F.struct(*self.partition_by))

@@ -1,16 +1,22 @@
 """The layout of an output root: the one place that knows where each table lives."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from plybank.sources import journal, schemas
-from plybank.sources.inputs import INPUT_SCHEMAS, STAGING_TABLES, input_path
+from plybank.sources import files, journal, schemas
+from plybank.sources.inputs import INPUT_SCHEMAS, STAGING_TABLES, ingested_path, input_path
 from plybank.sources.scratch import scratch_folder
 from plybank.sources.table import Table
 
 
+class IncompleteStar(RuntimeError):
+    """A job that was writing the star has stopped, or is still running."""
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """All stored tables under one root folder."""
@@ -29,16 +35,16 @@ class Warehouse:
 
     def raw(self, platform: str) -> Table:
         """A site's flattened games: one folder per player, and for site C per archive month."""
-        if schemas.require_platform(platform) == schemas.SITE_C:
-            folders = ("account", "archive_year", "archive_month")
-            return self.table(f"raw/{platform}", schemas.INGESTED_C, partition_by=folders)
-        return self.table(f"raw/{platform}", schemas.INGESTED_L, partition_by=("account",))
+        path = ingested_path(self.root, platform)
+        months = ("archive_year", "archive_month") if platform == schemas.SITE_C else ()
+        schema = schemas.INGESTED[platform]
+        return Table(self.spark, path, schema, partition_by=("account", *months))
 
-    def pulls(self, platform: str) -> Table:
-        """The pulls that have been written to a site's raw folders, which spares listing those."""
-        is_c = schemas.require_platform(platform) == schemas.SITE_C
-        schema = schemas.PULL_C if is_c else schemas.PULL_L
-        return self.table(f"progress/pulls/{platform}", schema, key=tuple(schema.names))
+    def pulls(self, platform: str, step: str = "ingested") -> Table:
+        """The ledger of a site's pulls that a step has handled, and so need not parse again."""
+        pull = schemas.PULL[schemas.require_platform(platform)]
+        schema = schemas.struct(pull, schemas.PULL_NOTE)
+        return self.table(f"progress/{step}_pulls/{platform}", schema, key=tuple(pull.names))
 
     def staging(self, platform: str) -> Table:
         """A site's games in the common columns, copies not yet merged.
@@ -80,6 +86,11 @@ class Warehouse:
         dimensions = {name: self.dimension(name) for name in schemas.DIMENSION_LABELS}
         return {"games": self.fact} | dimensions
 
+    @property
+    def traced_star(self) -> dict[str, Table]:
+        """The star with the traced fact, for jobs that rewrite stored rows."""
+        return self.star | {"games": self.traced_fact}
+
     def rejects(self, platform: str) -> Table:
         """The quarantine for a site's landed records that hold no usable game."""
         name = f"quarantine/landing_{schemas.require_platform(platform)}"
@@ -87,8 +98,12 @@ class Warehouse:
 
     @property
     def keyless(self) -> Table:
-        """The quarantine for staged rows that lack a part of the game key."""
-        return self.table("quarantine/keyless_games", schemas.GAME_COPY, key=("platform", "row_id"))
+        """The quarantine for staged rows that lack a part of the game key.
+
+        A row is known by its content and load time, since each staging run numbers rows anew.
+        """
+        key = tuple(name for name in schemas.GAME_COPY.names if name != "row_id")
+        return self.table("quarantine/keyless_games", schemas.GAME_COPY, key=key)
 
     def publish(self, name: str, rows: DataFrame, **layout: tuple[str, ...]) -> DataFrame:
         """Replace the derived table `marts/<name>` by `rows` and return what was written."""
@@ -96,14 +111,42 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
+    def has_star(self) -> bool:
+        """Whether a star is stored, other than the remains of a first build that never ended."""
+        return self.fact.exists() and not self._first_build_is_open()
+
+    @contextmanager
+    def first_build(self) -> Iterator[None]:
+        """Mark the time in which a new star's tables are written in place, and are not whole."""
+        files.touch(self.spark, f"{self.root}/star/_BUILD_STARTED")
+        yield
+        files.touch(self.spark, f"{self.root}/star/_BUILD_FINISHED")
+
     def recover_star(self) -> None:
-        """Finish any stopped write to the star, so that a job starts from whole tables."""
-        for table in (self.traced_fact, *map(self.dimension, schemas.DIMENSION_LABELS)):
-            journal.recover(table)
+        """Finish any stopped rewrite of the star."""
+        journal.recover(*self.traced_star.values())
+
+    def require_star_for_writing(self) -> None:
+        """Make sure that a job which adds to the star starts from whole tables, or from none."""
+        self.recover_star()
+        self._refuse_half_built_star()
 
     def register_star(self) -> None:
-        """Make the star queryable as `games`, `player`, `opening`, `time_class` and `platform`."""
+        """Make the star queryable as `games`, `player`, `opening`, `time_class` and `platform`.
+
+        Raises `IncompleteStar` rather than let a query see half-written tables.
+        """
+        self._refuse_half_built_star()
+        if journal.unfinished(self.fact):
+            raise IncompleteStar(f"{self.root} is half rewritten; wait, or run recover_star")
         if not self.fact.exists():
             raise FileNotFoundError(f"no star schema has been built under {self.root}")
         for name, table in self.star.items():
             table.read().createOrReplaceTempView(name)
+
+    def _first_build_is_open(self) -> bool:
+        return files.children(self.spark, f"{self.root}/star", "_BUILD_") == ["_BUILD_STARTED"]
+
+    def _refuse_half_built_star(self) -> None:
+        if self._first_build_is_open():
+            raise IncompleteStar(f"the first build under {self.root} has not ended; build again")

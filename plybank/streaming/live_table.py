@@ -39,8 +39,6 @@ class LiveTable:
         """Upsert a batch's rows, unless that batch has been merged before."""
         parts = self._current_parts()
         if batch_id <= max(parts.values(), default=-1):
-            # Spark fails a stateful stream whose sink leaves a batch uncomputed.
-            rows.write.format("noop").mode("overwrite").save()
             return
         rows = rows.selectExpr(self.table.schema.names)
         waiting = len(parts.keys() - _SNAPSHOTS)

@@ -45,7 +45,7 @@ def keep_dimensions(inbox: Inbox, warehouse: Warehouse) -> None:
 
     keyed = inbox.copies().where(has_game_key())
     labels = keyed.select("white_username", "black_username", "opening", "time_class", "platform")
-    warehouse.recover_star()
+    warehouse.require_star_for_writing()
     catch_up(labels.writeStream.foreachBatch(extend), warehouse, "dimensions")
 
 

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from plybank.functions.results import COLOURS
 from plybank.functions.times import epoch_micros, epoch_seconds, from_epoch_micros
-from plybank.operators.ranking import first_per_key
-from plybank.session import overridden
 from plybank.sources import landing
 from plybank.sources.schemas import FLAG, LONG, TEXT, TIME, struct
 from plybank.sources.scratch import materialized
@@ -16,58 +14,39 @@ from plybank.streaming.runner import Inbox, catch_up, replay
 
 LATE_AFTER_HOURS = 48
 ALERT_ABOVE_PERCENT = 5
-# Lines land in the order of their fetch. An hour stays open this long for stragglers.
-STRAGGLER_ALLOWANCE = "7 days"
 MIRROR_WINDOW_DAYS = 7
 
+_MICROS_PER_HOUR = 3_600_000_000
 _VERDICT = struct(winner=TEXT, status=TEXT, opening_name=TEXT)
 
 
 def hourly_feed_health(warehouse: Warehouse) -> LiveTable:
     """Per clock hour of fetching, the lines received, how many were bad or late, and an alert."""
 
-    def fullest(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, ["hour_start"], [F.desc("received")])
+    def add_up(rows: DataFrame) -> DataFrame:
+        hours = rows.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counts.names))
+        alert = F.col("bad_lines") * 100 > F.col("received") * ALERT_ABOVE_PERCENT
+        return hours.withColumn("alert", alert)
 
-    schema = struct(
-        hour_start=TIME, received=LONG, game_lines=LONG, bad_lines=LONG, late_games=LONG, alert=FLAG
-    )
-    return LiveTable(warehouse.table("live/feed_health", schema), fullest, max_changes=0)
+    counts = struct(received=LONG, game_lines=LONG, bad_lines=LONG, late_games=LONG)
+    schema = struct(struct(hour_start=TIME), counts, alert=FLAG)
+    return LiveTable(warehouse.table("live/feed_health", schema), add_up, max_changes=0)
 
 
 def watch_feed_health(inbox: Inbox, warehouse: Warehouse) -> None:
-    """Count newly landed lines into hourly windows, and store each hour that has changed.
-
-    The watermark is on the time of the fetch, not of the game, and only lets Spark drop the
-    state of long finished hours. Update mode also stores the hour that is still open.
-    """
-    lines = landing.flatten_feed(inbox.stream("landing_l"))
-    fetched = epoch_micros(F.col("fetched_at"))
-    is_game = F.isnull("reason")
-    is_late = F.col("lastmoveat") * 1000 < fetched - LATE_AFTER_HOURS * 3_600_000_000
-    received, bad_lines = F.count("*"), F.count_if(~is_game)
-    hours = (
-        lines.withColumn("instant", F.timestamp_micros(fetched))
-        .withWatermark("instant", STRAGGLER_ALLOWANCE)
-        .groupBy(F.window("instant", "1 hour"))
-        .agg(
-            received.alias("received"),
-            F.count_if(is_game).alias("game_lines"),
-            bad_lines.alias("bad_lines"),
-            F.count_if(is_game & is_late).alias("late_games"),
-            (bad_lines * 100 > received * ALERT_ABOVE_PERCENT).alias("alert"),
-        )
-        .withColumn("hour_start", from_epoch_micros(F.unix_micros("window.start")))
+    """Count newly landed lines into the hour of their fetch, however long ago that was."""
+    fetched, is_game = epoch_micros(F.col("fetched_at")), F.isnull("reason")
+    is_late = F.col("lastmoveat") * 1000 < fetched - LATE_AFTER_HOURS * _MICROS_PER_HOUR
+    ones = landing.flatten_feed(inbox.stream("landing_l")).select(
+        from_epoch_micros(fetched - F.pmod(fetched, F.lit(_MICROS_PER_HOUR))).alias("hour_start"),
+        F.lit(1).cast("long").alias("received"),
+        is_game.cast("long").alias("game_lines"),
+        (~is_game).cast("long").alias("bad_lines"),
+        (is_game & is_late).eqNullSafe(True).cast("long").alias("late_games"),
+        (~is_game).alias("alert"),
     )
-    sink = hours.writeStream.outputMode("update").foreachBatch(hourly_feed_health(warehouse).merge)
-    # Lines are counted where they are read. The state is one row per open hour, too little to
-    # spread over the cluster's shuffle partitions or to run an extra batch for cleaning it.
-    small_state = {
-        "spark.sql.shuffle.partitions": 2,
-        "spark.sql.streaming.noDataMicroBatches.enabled": False,
-    }
-    with overridden(warehouse.spark, small_state):
-        catch_up(sink, warehouse, "feed_health")
+    sink = ones.writeStream.foreachBatch(hourly_feed_health(warehouse).merge)
+    catch_up(sink, warehouse, "feed_health")
 
 
 def mirror_pairs(warehouse: Warehouse) -> LiveTable:

@@ -13,7 +13,7 @@ from plybank.operators.arrivals import load_conditions
 from plybank.operators.columns import union_all
 from plybank.operators.games import as_copies
 from plybank.session import run_together
-from plybank.sources.inputs import INPUT_SCHEMAS, STAGING_TABLES, input_path, read_input
+from plybank.sources.inputs import STAGING_TABLES, input_path, read_input
 from plybank.sources.scratch import scratch_folder
 from plybank.sources.warehouse import Warehouse
 
@@ -32,10 +32,10 @@ class Inbox:
 
     def stream(self, name: str) -> DataFrame:
         """The rows of the files that appear in one table, under its declared schema."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
+        reader = self.spark.readStream
         if self.max_batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
-        return reader.parquet(input_path(self.data_dir, name))
+        return read_input(self.spark, self.data_dir, name, reader)
 
     def copies(self) -> DataFrame:
         """Both staging tables as one stream of game copies."""

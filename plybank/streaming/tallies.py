@@ -1,10 +1,13 @@
 """Figures kept current from the staging streams: opening counts, daily activity and ratings.
 
 A copy of a game can come at any later time, so exact distinct counts must remember every key for
-good. That memory is a *ledger*: a narrow Parquet table that a batch scans, rather than streaming
-state that the executors would have to hold.
+good. That memory is a *ledger*: a narrow Parquet table, rather than streaming state that the
+executors would have to hold. A batch scans only the months in which its games were played.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -12,22 +15,45 @@ from pyspark.sql.types import DataType
 from plybank.functions.keys import has_game_key
 from plybank.operators.columns import union_all
 from plybank.operators.games import sides
+from plybank.sources import journal
 from plybank.sources.schemas import DATE, INT, LONG, TEXT, TIME, struct
 from plybank.sources.scratch import materialized
 from plybank.sources.table import Table
+from plybank.sources.upkeep import BATCHES_PER_COMPACTION, compact
 from plybank.sources.warehouse import Warehouse
 from plybank.streaming.live_table import LiveTable
 from plybank.streaming.runner import Inbox, catch_up, replay_staging
 
+_KEYS_PER_FILE = 5_000_000
+
 
 def _ledger(warehouse: Warehouse, name: str, **columns: DataType) -> Table:
-    return warehouse.table(f"live/ledgers/{name}", struct(**columns), key=tuple(columns))
+    schema = struct(month=DATE, **columns)
+    layout = {"key": tuple(schema.names), "partition_by": ("month",)}
+    return warehouse.table(f"live/ledgers/{name}", schema, **layout)
+
+
+@contextmanager
+def _unseen(sightings: DataFrame, ledger: Table, batch_id: int) -> Iterator[DataFrame]:
+    """The keys that a ledger lacks.
+
+    They are entered only after the block, so a batch replayed after a stop still finds them unseen.
+    """
+    journal.recover(ledger)
+    with materialized(sightings.select(*ledger.key).distinct()) as offered:
+        with materialized(ledger.missing(offered)) as unseen:
+            yield unseen
+            ledger.append(unseen)
+    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        compact(ledger, _KEYS_PER_FILE)
 
 
 def _keyed_copies(inbox: Inbox) -> DataFrame:
     """The staged rows with a full key, which is `game_end_time` together with `pairing`."""
     copies = inbox.copies().where(has_game_key())
-    return copies.withColumn("pairing", F.concat("white_username", "black_username"))
+    pairing = F.concat("white_username", "black_username")
+    month = F.trunc(F.to_date("game_end_time"), "month")
+    return copies.withColumns({"pairing": pairing, "month": month})
 
 
 def opening_counts(warehouse: Warehouse) -> LiveTable:
@@ -47,11 +73,9 @@ def keep_opening_counts(inbox: Inbox, warehouse: Warehouse) -> None:
     ledger = _ledger(warehouse, "openings", game_end_time=TIME, pairing=TEXT, opening=TEXT)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        with materialized(ledger.missing(batch.distinct())) as unseen:
+        with _unseen(batch, ledger, batch_id) as unseen:
             ones = unseen.selectExpr("opening", "1L AS game_count", "game_end_time AS last_played")
-            # Counts first: a batch replayed after a stop must still find its games unseen.
             opening_counts(warehouse).merge(ones, batch_id)
-            ledger.append(unseen)
 
     sightings = _keyed_copies(inbox).select(*ledger.key)
     catch_up(sightings.writeStream.foreachBatch(count), warehouse, "opening_counts")
@@ -84,18 +108,17 @@ def keep_daily_activity(inbox: Inbox, warehouse: Warehouse) -> None:
         loads = batch.selectExpr(
             *day, "0L AS games", "0L AS players", "loaded_at AS last_loaded_at"
         )
-        with materialized(ledger.missing(batch.select(*day, members).distinct())) as unseen:
+        with _unseen(batch.select("month", *day, members), ledger, batch_id) as unseen:
             ones = unseen.selectExpr(
                 *day,
                 "bigint(kind = 'game') AS games",
                 "bigint(kind = 'player') AS players",
                 "NULL AS last_loaded_at",
             )
-            # Counts first: a batch replayed after a stop must still find its members unseen.
             daily_activity(warehouse).merge(union_all([loads, ones]), batch_id)
-            ledger.append(unseen)
 
     copies = _keyed_copies(inbox).select(
+        "month",
         "platform",
         F.to_date("game_end_time").alias("game_date"),
         "game_end_time",

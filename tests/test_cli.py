@@ -26,16 +26,35 @@ def test_the_help_lists_every_job(capsys):
     assert JOBS.keys() <= set(capsys.readouterr().out.split())
 
 
-def test_from_downloaded_files_to_answers(run, tmp_path):
+@pytest.fixture
+def bank(run, tmp_path):
+    """A folder in which one made-up game of each site has landed."""
     downloads, bank = tmp_path / "downloads", tmp_path / "bank"
     (downloads / "ann/games/2021").mkdir(parents=True)
-    (downloads / "ann/games/2021/05.json").write_text(json.dumps({"games": [archived_game("c")]}))
+    game = archived_game("c", time_control="60", pgn="1. e4 {[%clk 0:00:59]}")
+    (downloads / "ann/games/2021/05.json").write_text(json.dumps({"games": [game]}))
     (downloads / "ann.ndjson").write_text(json.dumps(feed_game("l", "Cyd", "Ann")))
     (tmp_path / "players.csv").write_text("username,platform,person_id\nann,site_c,\nann,site_l,")
 
     run("load_player_list", "--csv", tmp_path / "players.csv", "--data-dir", bank)
     for platform in ("site_c", "site_l"):
         run("land_downloads", "--downloads", downloads, "--platform", platform, "--data-dir", bank)
+    return bank
+
+
+def test_each_step_reads_what_the_one_before_it_wrote(run, bank):
+    for step in ("ingest_c_archives", "ingest_l_feed", "stage_c_games", "stage_l_games"):
+        run(step, "--data-dir", bank, "--output-root", bank)
+    run("build_star_schema", "--data-dir", bank, "--output-root", bank)
+
+    assert "Cyd" in run("query_star", "--output-root", bank, "--sql", "SELECT * FROM player")
+    assert run("next_pull_plan", "--data-dir", bank).count("since") == 2
+    assert "white" in run("clock_usage", "--data-dir", bank)
+    run("stage_new_files", "--data-dir", bank, "--output-root", bank / "streamed")
+    assert "Cyd" in run("head_to_head", "--data-dir", bank / "streamed")
+
+
+def test_from_downloaded_files_to_answers(run, bank):
     run("landing_to_star", "--data-dir", bank, "--output-root", bank)
 
     sql = "SELECT concat(count(*), ' games') FROM games JOIN player ON white_id = player_id"

@@ -12,7 +12,7 @@ from tests.support import assert_matches_sql
 STATEMENTS = sorted(
     f"{path.parent.name}/{path.stem}"
     for path in Path(plybank.__file__).parent.glob("*/*.sql")
-    if path.stem != "shared_relations"
+    if path.stem in JOBS
 )
 
 

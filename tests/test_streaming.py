@@ -167,6 +167,13 @@ def test_feed_health_adds_up_an_hour_that_spans_batches(warehouse, deliver):
     ]
 
 
+def test_feed_health_counts_a_line_fetched_weeks_before_the_newest(warehouse, deliver):
+    for day in (20, 21, 1):
+        monitors.watch_feed_health(deliver(landing_l=[line(None, at=june(day))]), warehouse)
+    hours = monitors.hourly_feed_health(warehouse).read()
+    assert values(hours, "hour_start", "received") == [(june(day), 1) for day in (1, 20, 21)]
+
+
 def test_mirror_copies_pair_across_batches_within_a_week(warehouse, deliver):
     def copy(player, day, winner="white"):
         sides = {"players_white_user_id": "ann", "players_black_user_id": "bob"}
