@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from plybank.functions import moves
 from plybank.functions.names import opening_family
-from plybank.operators.matching import lookup
+from plybank.operators.columns import union_all
+from plybank.operators.lines import bands, lines_in_band
+from plybank.operators.matching import always_split_hot_keys
 from plybank.operators.normalise import end_time
 from plybank.operators.ranking import first_per_key
 from plybank.sources.inputs import read_input
@@ -13,34 +15,50 @@ from plybank.sources.schemas import SITE_L
 from plybank.sources.scratch import materialize
 
 
-def predict_families(raw_l: DataFrame, train_before: int, depth: int = 8) -> DataFrame:
+def predict_families(raw_l: DataFrame, train_before: int) -> DataFrame:
     """Train on the labelled standard games before a year, and label every later one.
 
-    An opening is defined by its first moves, so the model is a decision tree over plies: each
-    line of up to `depth` plies votes for its commonest family, and a game takes the vote of the
-    longest line that it follows. A vote needs two games, except at the root.
+    The model is a decision tree over plies, grown for as long as a line's training games disagree.
+    Each line votes for its commonest family, and a game takes the vote of the longest line that it
+    follows. A vote needs two games, except at the root.
     """
+    always_split_hot_keys(raw_l.sparkSession)
     usable = raw_l.where("variant = 'standard' AND moves <> '' AND lastmoveat IS NOT NULL")
     earliest = ["fetched_at", "lastmoveat", "moves", F.asc_nulls_last("opening_name")]
     games = materialize(
         first_per_key(usable, ["id"], earliest).select(
             "id",
             opening_family(F.col("opening_name")).alias("family"),
-            moves.opening_line(F.col("moves"), depth).alias("start"),
+            moves.bare_moves(F.col("moves")).alias("bare_moves"),
             (F.year(end_time(SITE_L)) < train_before).alias("is_training"),
         )
     )
-    start = F.col("start")
-    steps = games.withColumn("plies", F.explode(F.sequence(F.lit(0), moves.ply_count(start))))
-    lines = steps.withColumn("line", moves.first_plies(start, F.col("plies")))
-
-    training = lines.where("is_training AND family IS NOT NULL")
-    tallies = training.groupBy("line", F.col("family").alias("predicted_family")).count()
-    supported = tallies.where((F.col("count") > 1) | (F.col("line") == ""))
-    votes = first_per_key(supported, ["line"], [F.desc("count"), "predicted_family"])
-    matches = lookup(lines.where("NOT is_training"), votes, ["line"], "left")
-    longest = [F.isnull("predicted_family"), F.desc("plies")]
-    return first_per_key(matches, ["id"], longest).select("id", "family", "predicted_family")
+    guesses, undecided = [], games.where("NOT is_training OR family IS NOT NULL")
+    for first_ply, last_ply in bands(0):
+        steps = lines_in_band(undecided, first_ply, last_ply)
+        lines = materialize(_votes(steps.where("is_training")))
+        voted = steps.where("NOT is_training").join(lines.dropna(subset="vote"), ["line", "ply"])
+        guesses.append(voted.select("id", "ply", "vote"))
+        disputed = lines.where(F.col("disputed") & (F.col("ply") == last_ply))
+        if disputed.isEmpty():
+            break
+        band_ends = lines_in_band(undecided, last_ply, last_ply)
+        undecided = materialize(band_ends.join(disputed, "line", "left_semi").select(games.columns))
+
+    deepest = union_all(guesses).groupBy("id").agg(F.max_by("vote", "ply").alias("vote"))
+    labelled = games.where("NOT is_training").join(deepest, "id", "left")
+    return labelled.selectExpr("id", "family", "vote AS predicted_family")
+
+
+def _votes(training_steps: DataFrame) -> DataFrame:
+    """The lines that have a `vote`, or that are `disputed` between several families."""
+    tallies = training_steps.groupBy("line", "ply", "family").count()
+    supported = (F.col("count") > 1) | (F.col("ply") == 0)
+    commonest = F.min(F.when(supported, F.struct(-F.col("count"), "family")))
+    lines = tallies.groupBy("line", "ply").agg(
+        commonest["family"].alias("vote"), (F.count("*") > 1).alias("disputed")
+    )
+    return lines.where("vote IS NOT NULL OR disputed")
 
 
 def predict_opening_family(

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from plybank.models.traits import TRAITS, as_vector, describe_accounts, overlap, with_strength
 from plybank.operators.accounts import ACCOUNT, account_owners
-from plybank.operators.games import load_games
+from plybank.operators.games import load_games, platform_count
+from plybank.operators.matching import lookup
 from plybank.operators.neighbours import nearest_in_blocks
 from plybank.sources.inputs import read_input
 from plybank.sources.schemas import SITE_C, SITE_L
 from plybank.sources.scratch import materialize
 
 BLOCK_SIZE = 512
+RARE_TRIGRAMS = 2
 EVIDENCE = tuple(f"shared_{trait}" for trait in TRAITS)
 # Keeps a trait that never varies among few known persons from outweighing all others.
 MIN_VARIANCE = 0.02
@@ -37,11 +39,11 @@ def propose_links(games: DataFrame, tracked: DataFrame, min_probability: float =
     """
     described, owners = materialize(describe_accounts(games)), account_owners(tracked)
     known = materialize(_known_pairs(described, owners))
-    persons, offset = known.agg(F.count("*"), F.zeroifnull(F.avg("rating_gap"))).first()
+    n_known, offset = known.agg(F.count("*"), F.zeroifnull(F.avg("rating_gap"))).first()
     to_common_scale = F.when(F.col("platform") == SITE_C, offset).otherwise(0)
     accounts = with_strength(described, F.col("rating") + to_common_scale)
 
-    importance = _weigh_traits(known, persons, accounts) if persons > 1 else {"name": 1.0}
+    importance = _weigh_traits(known, n_known, accounts)
     matches = _with_evidence(_mutual_best_matches(accounts, importance), accounts)
     pairs = materialize(_with_labels(matches, owners.join(known, "person_id", "left_semi")))
     likely = F.isnull("label") & (F.col("probability") >= min_probability)
@@ -49,26 +51,30 @@ def propose_links(games: DataFrame, tracked: DataFrame, min_probability: float =
 
 
 def _known_pairs(accounts: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per person who has played on both sites, the busiest account on each."""
-    account = F.struct("games", "account", "rating")
-    busiest = (
-        F.max(F.when(F.col("platform") == site, account)).alias(suffix)
-        for site, suffix in _SUFFIXES.items()
+    """Every account of a person who has played on both sites, with their busiest on the other."""
+    owned = accounts.join(owners, ACCOUNT).select(
+        "person_id", "platform", F.struct("games", "account", "rating").alias("own")
     )
-    persons = accounts.join(owners, ACCOUNT).groupBy("person_id").agg(*busiest).dropna()
-    return persons.selectExpr(
+    on_site = {suffix: F.col("platform") == site for site, suffix in _SUFFIXES.items()}
+    own = {suffix: F.when(here, F.col("own")) for suffix, here in on_site.items()}
+    busiest = owned.groupBy("person_id").agg(*(F.max(own[suffix]).alias(suffix) for suffix in own))
+    pairs = lookup(owned, busiest.dropna(), ["person_id"])
+    pairs = pairs.withColumns({suffix: own[suffix].otherwise(F.col(suffix)) for suffix in own})
+    return pairs.selectExpr(
         "person_id",
         "c.account AS account_c",
         "l.account AS account_l",
         "l.rating - c.rating AS rating_gap",
-    )
+    ).distinct()
 
 
-def _weigh_traits(known: DataFrame, persons: int, accounts: DataFrame) -> dict[str, float]:
+def _weigh_traits(known: DataFrame, n_known: int, accounts: DataFrame) -> dict[str, float]:
     """How much more one person's accounts overlap than two persons', relative to the scatter."""
-    draw = F.xxhash64("person_id")
-    shuffled = Window.partitionBy(F.pmod(draw, F.lit(persons // BLOCK_SIZE + 1))).orderBy(draw)
-    pairs = known.withColumn("stranger", F.lag("account_l").over(shuffled)).selectExpr(
+    draw = F.xxhash64("person_id", *_PAIR)
+    shuffled = Window.partitionBy(F.pmod(draw, F.lit(n_known // BLOCK_SIZE + 1))).orderBy(draw)
+    other = F.lag(F.struct("person_id", "account_l")).over(shuffled)
+    stranger = F.when(other["person_id"] != F.col("person_id"), other["account_l"])
+    pairs = known.withColumn("stranger", stranger).selectExpr(
         "account_c", "stack(2, true, account_l, false, stranger) AS (same, account_l)"
     )
 
@@ -78,31 +84,48 @@ def _weigh_traits(known: DataFrame, persons: int, accounts: DataFrame) -> dict[s
         return f"greatest(avg({same}) - avg({different}), 0) / ({scatter})"
 
     factors = _with_evidence(pairs, accounts).selectExpr(*map(separation, EVIDENCE)).first()
-    return dict(zip(TRAITS, factors))
+    return dict(zip(TRAITS, factors)) if any(factors) else {"name": 1.0}
 
 
 def _mutual_best_matches(accounts: DataFrame, importance: dict[str, float]) -> DataFrame:
-    """Accounts meet if they sort near by name, by initials and rating, or by opening and rating."""
+    """Accounts meet if they sort near in any ordering.
+
+    The orderings go by name, main word, initials, favourite opening and rare trigrams. Each acts as
+    a join on its first key in which a hot key is split by the second, mostly the rating.
+    """
     favourite = "array_max(arrays_zip(map_values(openings), map_keys(openings)))['1']"
-    orderings = f"""stack(3,
-        1, main_word, hash(account),
-        2, left(main_word, 2), rating_step,
-        3, string({favourite}), rating_step
+    by_trigram = (f"5, string(get(rare, {n})), rating_step" for n in range(RARE_TRIGRAMS))
+    orderings = f"""stack({4 + RARE_TRIGRAMS},
+        1, account, 0,
+        2, main_word, rating_step,
+        3, left(main_word, 2), rating_step,
+        4, string({favourite}), rating_step,
+        {", ".join(by_trigram)}
     ) AS (ordering, first_key, second_key)"""
-    items = accounts.select(
+    items = accounts.join(_rare_trigrams(accounts), ACCOUNT, "left").select(
         F.lit("accounts").alias("pool"),
         F.concat_ws(":", *ACCOUNT).alias("item"),
         F.col("platform").alias("side"),
         F.expr(orderings),
         *as_vector(importance),
     )
-    best = nearest_in_blocks(items, ["first_key", "second_key"], 1, BLOCK_SIZE)
+    keyed = items.dropna(subset="first_key")
+    best = nearest_in_blocks(keyed, ["first_key", "second_key"], 1, BLOCK_SIZE)
     # Items start with their platform, and site C's sort first.
     ends = (F.least("item", "neighbour"), F.greatest("item", "neighbour"))
     choices = best.select(*(F.split(end, ":", 2)[1] for end in ends)).toDF(*_PAIR)
     return choices.groupBy(_PAIR).count().where(F.col("count") == 2).drop("count")
 
 
+def _rare_trigrams(accounts: DataFrame) -> DataFrame:
+    """Per account, the trigrams of its name that both sites have, in `rare`, rarest first."""
+    trigrams = accounts.select(*ACCOUNT, F.explode(F.map_keys("trigrams")).alias("trigram"))
+    uses = trigrams.groupBy("trigram").agg(F.count("*").alias("uses"), platform_count().alias("n"))
+    shared = lookup(trigrams, uses.where(F.col("n") == len(_SUFFIXES)), ["trigram"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "trigram")))["trigram"]
+    return materialize(shared.groupBy(ACCOUNT).agg(rarest_first.alias("rare")))
+
+
 def _on_site(rows: DataFrame, platform: str) -> DataFrame:
     """One site's rows, with that site's suffix on every column."""
     here = rows.where(F.col("platform") == platform).drop("platform")

@@ -13,9 +13,9 @@ from plybank.operators.games import load_games
 from plybank.sources.scratch import materialize
 
 OUTCOMES = (*COLOURS, "other")
-# White's lead in rating is taken in steps of this size, up to this many steps either way.
-LEAD_STEP = 20
-MAX_LEAD_STEPS = 40
+# White's lead in rating enters as tanh(lead / LEAD_SCALE): nearly linear for all usual leads, and
+# bounded, so that no absurd rating makes an outcome certain.
+LEAD_SCALE = 1600
 # A fraction of a game added for each outcome, so that none is ever thought impossible.
 PSEUDO_GAMES = 0.01
 
@@ -34,6 +34,7 @@ def predict_outcomes(games: DataFrame, train_before: int) -> DataFrame:
     tallies = [F.count_if(F.col("outcome") == outcome) + PSEUDO_GAMES for outcome in OUTCOMES]
     training = materialize(
         described.where(is_training)
+        .withColumns({name: F.round(name, 2) for name in ("lead", "imbalance")})
         .groupBy(*_SITUATION)
         .agg(F.array(tallies).alias("tallies"))
         .select(*_SITUATION, F.posexplode("tallies").alias("label", "weight"))
@@ -50,13 +51,12 @@ def predict_outcomes(games: DataFrame, train_before: int) -> DataFrame:
 
 def _with_situation(games: DataFrame) -> DataFrame:
     gap = F.col("white_rating").cast("double") - F.col("black_rating")
-    steps = F.rint(F.zeroifnull(gap) / LEAD_STEP)
-    imbalance = F.least(F.abs(steps) / MAX_LEAD_STEPS, F.lit(1.0))
+    lead = F.tanh(F.zeroifnull(gap) / LEAD_SCALE)
     return games.withColumns(
         {
             "outcome": F.when(F.col("winner").isin(*COLOURS), F.col("winner")).otherwise("other"),
-            "lead": F.signum(steps) * imbalance,
-            "imbalance": imbalance,
+            "lead": lead,
+            "imbalance": F.abs(lead),
             "unrated": gap.isNull(),
         }
     )

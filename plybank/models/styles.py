@@ -11,20 +11,22 @@ from pyspark.sql import functions as F
 
 from plybank.functions import moves
 from plybank.operators.games import games_with_bare_moves, load_copies, sides
-from plybank.operators.ranking import top
-from plybank.sources.scratch import materialize
+from plybank.sources.scratch import Rounds, materialize
 
-COMMON_STARTS = 128
+# One dimension of the random projection per bit of a start's hash.
+PROJECTED_DIMENSIONS = 64
 # The clustering is final once at most this share of players is nearer to another cluster's mean.
 MAX_MISPLACED_SHARE = 0.02
 SEED = 7
+_NEGLIGIBLE = 1e-12
 
 
 def cluster_styles(copies: DataFrame, styles: int = 8, min_games: int = 20) -> DataFrame:
     """Each regular player's `cluster`, and the squared distance to that cluster's mean vector.
 
-    k-means on the commonest starts proposes the clusters. Lloyd steps on the whole vectors then
-    measure the exact distances, and move players for as long as too many are misplaced.
+    k-means on a random projection of the whole vectors proposes the clusters. Exact Lloyd steps
+    then move players for as long as too many are misplaced, and give each empty cluster the player
+    who fits their own worst.
     """
     games = games_with_bare_moves(copies, depth=2).where(moves.ply_count(F.col("bare_moves")) == 2)
     start = F.col("bare_moves").alias("start")
@@ -36,26 +38,28 @@ def cluster_styles(copies: DataFrame, styles: int = 8, min_games: int = 20) -> D
         return shares.selectExpr("username", "games", "0 AS cluster", "0D AS distance")
 
     clusters = _propose_clusters(shares, styles)
-    while True:
-        measured = materialize(_measure(shares, clusters))
-        misplaced = F.avg((F.col("nearest") != F.col("cluster")).cast("int"))
-        if measured.agg(misplaced).first()[0] <= MAX_MISPLACED_SHARE:
-            return measured.drop("nearest")
-        clusters = measured.selectExpr("username", "nearest AS cluster")
+    misplaced = F.avg((F.col("nearest") != F.col("cluster")).cast("int"))
+    summary = [misplaced, F.collect_set("cluster"), F.max(F.struct("distance", "username"))]
+    with Rounds() as steps:
+        while True:
+            measured = steps.advance(_measure(shares, clusters))
+            share, used, outlier = measured.agg(*summary).first()
+            cluster = F.col("nearest")
+            if share <= MAX_MISPLACED_SHARE:
+                empty = set(range(styles)) - set(used)
+                if not empty or outlier.distance <= _NEGLIGIBLE:
+                    return materialize(measured.drop("nearest"))
+                is_outlier = F.col("username") == outlier.username
+                cluster = F.when(is_outlier, min(empty)).otherwise(cluster)
+            clusters = measured.select("username", cluster.alias("cluster"))
 
 
 def _propose_clusters(shares: DataFrame, styles: int) -> DataFrame:
-    weights = shares.groupBy("start").agg(F.sum("share").alias("weight"))
-    common = top(weights, [F.desc("weight"), "start"], COMMON_STARTS)
-    entry = F.when(F.isnotnull("place"), F.struct("place", "share"))
-    sparse = (
-        shares.join(F.broadcast(common), "start", "left")
-        .groupBy("username")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_place"))
-    )
-    places = F.sequence(F.lit(1), F.lit(COMMON_STARTS))
-    dense = F.transform(places, lambda place: F.zeroifnull(F.col("by_place")[place]))
-    vectors = materialize(sparse.select("username", array_to_vector(dense).alias("features")))
+    """Every start adds its share to every dimension under a hashed sign, which keeps distances."""
+    signed = (f"sum(share * (getbit(signs, {bit}) - 0.5D))" for bit in range(PROJECTED_DIMENSIONS))
+    projected = array_to_vector(F.array(*map(F.expr, signed))).alias("features")
+    hashed = shares.withColumn("signs", F.xxhash64("start"))
+    vectors = materialize(hashed.groupBy("username").agg(projected))
     if vectors.select("features").distinct().limit(2).count() < 2:
         return vectors.select("username", F.lit(0).alias("cluster"))
     model = KMeans(k=styles, seed=SEED, tol=1e-2, predictionCol="cluster").fit(vectors)
@@ -81,7 +85,8 @@ def _measure(shares: DataFrame, clusters: DataFrame) -> DataFrame:
     players = placed.join(means, "start").groupBy("username", "games", "cluster")
     own = F.filter("to_means", lambda mean: mean["cluster"] == F.col("cluster"))[0]["distance"]
     best = F.array_min("to_means")
-    nearest = F.when(best["distance"] < own - 1e-12, best["cluster"]).otherwise(F.col("cluster"))
+    nearer = best["distance"] < own - _NEGLIGIBLE
+    nearest = F.when(nearer, best["cluster"]).otherwise(F.col("cluster"))
     return players.agg(F.array(distances).alias("to_means")).select(
         "username",
         "games",

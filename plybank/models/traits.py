@@ -1,7 +1,8 @@
 """Accounts described in a way that can be compared across the two sites.
 
 A *trait* is a map from slots to shares that add up to 1, such as the share of an account's games
-in each hour of the day. The number of slots is bounded, however many games an account has.
+in each hour of the day. Slots are hours, months or names, so their number does not follow that of
+the games.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,6 @@ from plybank.operators.games import sides
 HABITS = ("openings", "hours", "months")
 TRAITS = ("name", "initials", "trigrams", "strength", *HABITS)
 
-OPENING_SLOTS = 4096
 # A rating covers its own step and this many on either side, so that near ratings overlap.
 RATING_STEP = 50
 RATING_REACH = 4
@@ -71,7 +71,7 @@ def as_vector(importance: dict[str, float]) -> list[Column]:
 
 
 def _habits(games: DataFrame) -> DataFrame:
-    opening = F.pmod(F.hash(plain_opening_name(F.col("opening"))), F.lit(OPENING_SLOTS))
+    opening = F.xxhash64(plain_opening_name(F.col("opening")))
     slots = F.array(
         F.when(F.isnotnull("opening"), opening),
         F.hour("game_end_time"),

@@ -1,11 +1,12 @@
 """Nearest neighbours without forming all pairs.
 
 Spark sorts the items in several *orderings* that bring similar ones close together, and each task
-compares consecutive blocks of fixed size by one matrix product. A popular token or a crowd of
-equal items only fills more blocks; it cannot make a block, or a task's memory, larger.
+compares blocks of fixed size by one matrix product. Blocks overlap by half, so items that sort
+within half a block of each other always meet. A popular token or a crowd of equal items only fills
+more blocks; it cannot make a block, or a task's memory, larger. The result depends on the
+parameters alone, not on the session.
 """
 
-import math
 from collections.abc import Callable
 
 import numpy as np
@@ -13,22 +14,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plybank.operators.ranking import Columns, top_per_key
+from plybank.operators.ranking import Columns, top_per_key, with_row_number
 from plybank.session import shuffle_partitions
 
-BLOCK_SIZE = 2048
+BLOCK_SIZE = 512
+ORDERINGS = 16
 _HASHES_PER_ORDERING = 5
 
 
-def nearest_sets(sets: DataFrame, count: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def nearest_sets(
+    sets: DataFrame, count: int, block_size: int = BLOCK_SIZE, orderings: int = ORDERINGS
+) -> DataFrame:
     """`nearest_in_blocks` for plain sets of `tokens`, whose similarity is then Jaccard's.
 
     The orderings are sequences of min-hashes, as in an LSH forest (Bawa, Condie and Ganesan,
-    2005). The choice of neighbours is exact if all sets fit one block; beyond that, more
-    orderings are used as the sets grow in number.
+    2005). Work per set, and the chance of finding its true neighbours, grow with both parameters.
     """
-    blocks = max(math.ceil(sets.count() / block_size), 1)
-    orderings = 1 + math.ceil(2 * math.log2(blocks))
 
     def min_hash(position: int) -> Column:
         hashes = F.transform("tokens", lambda token: F.xxhash64(token, "ordering", F.lit(position)))
@@ -46,24 +47,26 @@ def nearest_sets(sets: DataFrame, count: int, block_size: int = BLOCK_SIZE) -> D
 def nearest_in_blocks(items: DataFrame, sort_by: Columns, count: int, block_size: int) -> DataFrame:
     """Up to `count` neighbours per item: `pool`, `item`, `neighbour`, `similarity` and `place`.
 
-    `items` is read several times. It has a row per item and `ordering`, with the text columns
-    `pool`, `item` (unique in its pool) and `side`, and a sparse vector: `tokens`, an array of
-    distinct longs, and their `weights`. Neighbours come from the same pool and another side, and
-    share a token. The similarity is the vectors' exact Tanimoto coefficient.
+    `items` has a row for each place of an item in an `ordering`, with the text columns `pool`,
+    `item` (unique in its pool) and `side`, and a sparse vector: `tokens`, an array of distinct
+    longs, and their `weights`. Neighbours come from the same pool and another side, and share a
+    token. The similarity is the vectors' exact Tanimoto coefficient.
     """
-    order = ["pool", "ordering", *sort_by, F.xxhash64("item", "ordering")]
-    blocks = max(math.ceil(items.count() / block_size), 1)
+    order = ["pool", "ordering", *sort_by, F.xxhash64("item", "ordering"), "item"]
+    half = F.expr(f"position div {max(block_size // 2, 1)}")
+    block = ["pool", "ordering", "block"]
+    schema = "pool string, item string, neighbour string, similarity double"
     found = (
-        items.repartitionByRange(min(blocks, shuffle_partitions(items.sparkSession)), *order)
-        .sortWithinPartitions(*order)
-        .select("pool", "ordering", "item", "side", "tokens", "weights")
-        .mapInPandas(
-            _block_search(count, block_size),
-            "pool string, item string, neighbour string, similarity double",
-        )
+        with_row_number(items, order, "position")
+        .withColumn("block", F.explode(F.array(half, half + 1)))
+        .select(*block, "item", "side", "tokens", "weights")
+        .repartition(shuffle_partitions(items.sparkSession), *block)
+        .groupBy(block)
+        .applyInPandas(_block_search(count, block_size), schema)
+        .groupBy("pool", "item", "neighbour")
+        .agg(F.max("similarity").alias("similarity"))
     )
-    nearest_first = [F.desc("similarity"), "neighbour"]
-    return top_per_key(found.distinct(), ["pool", "item"], nearest_first, count)
+    return top_per_key(found, ["pool", "item"], [F.desc("similarity"), "neighbour"], count)
 
 
 def _block_search(count: int, block_size: int) -> Callable:
@@ -83,7 +86,7 @@ def _block_search(count: int, block_size: int) -> Callable:
         return shared / np.maximum(sizes[:, None] + sizes - shared, 1e-12)
 
     def best_within(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("item")
+        block = block.drop_duplicates("item").sort_values("item")
         similarity = tanimoto(block)
         side = pd.factorize(block["side"])[0]
         similarity[side[:, None] == side] = 0
@@ -99,15 +102,4 @@ def _block_search(count: int, block_size: int) -> Callable:
         pairs = pd.concat(found)
         return pairs[pairs["similarity"] > 0]
 
-    def search(batches):
-        unfinished = None
-        for batch in batches:
-            rows = pd.concat([unfinished, batch], ignore_index=True)
-            runs = rows.groupby(["pool", "ordering"], sort=False)
-            blocks = rows.groupby([runs.ngroup(), runs.cumcount() // block_size])
-            *finished, unfinished = (block for _, block in blocks)
-            yield from map(best_within, finished)
-        if unfinished is not None:
-            yield best_within(unfinished)
-
-    return search
+    return best_within

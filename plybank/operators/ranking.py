@@ -5,11 +5,13 @@ partition sends at most k rows of a hot key.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plybank.session import shuffle_partitions
+from plybank.sources.scratch import materialize
 
 Columns = Sequence[Column | str]
 
@@ -35,6 +37,17 @@ def top(rows: DataFrame, order: Columns, count: int) -> DataFrame:
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
+def with_row_number(rows: DataFrame, order: Columns, name: str) -> DataFrame:
+    """Number all rows from 0 along a total order, without bringing them into one task."""
+    ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    # Such an id holds the number of the partition, and in its lower 33 bits the place within that.
+    partition, place = F.shiftright(name, 33), F.col(name) % (1 << 33)
+    sizes = dict(ordered.groupBy(partition).count().collect())
+    each_size = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    rows_before = F.lit(list(accumulate(each_size, initial=0)))
+    return ordered.withColumn(name, rows_before[partition] + place)
+
+
 def with_shared_place(rows: DataFrame, keys: Sequence[str], scores: Sequence[str]) -> DataFrame:
     """Add `place`: 1 plus the number of the key's rows with greater `scores`, compared in turn.
 

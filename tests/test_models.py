@@ -92,22 +92,43 @@ def test_no_outcome_is_certain_and_later_results_do_not_leak(spark, training_gam
     assert all(0 < chance < 1 for chance in first)
 
 
+def test_huge_leads_are_still_told_apart(spark):
+    training = [staged(white_rating=1600), staged(white_rating=1400, winner="black")]
+    training += [staged(white_rating=1700, winner=None), staged(white_rating=1800)]
+    later = [staged(str(n), end="2021-01-01 00:00:00", white_rating=1500 + n) for n in (800, 2000)]
+    found = outcomes.predict_outcomes(games_of(spark, training + later), 2021)
+    lower, higher = values(found, "p_white")
+    assert 0 < lower < higher < 1
+
+
 def test_opening_families_of_later_games_are_mostly_right(spark, large_sample):
     found = families.predict_opening_family(spark, large_sample).dropna(subset="family").collect()
     assert mean(game.family == game.predicted_family for game in found) >= 0.8
 
 
-def test_a_family_follows_the_longest_known_line(spark):
-    def raw(game, moves, name, year):
-        return {
-            "id": game,
-            "fetched_at": june(1),
-            "variant": "standard",
-            "lastmoveat": epoch(f"{year}-01-01 00:00:00") * 1000,
-            "moves": moves,
-            "opening_name": name,
-        }
+def raw(game, moves, name, year):
+    return {
+        "id": game,
+        "fetched_at": june(1),
+        "variant": "standard",
+        "lastmoveat": epoch(f"{year}-01-01 00:00:00") * 1000,
+        "moves": moves,
+        "opening_name": name,
+    }
+
+
+def test_families_are_told_apart_however_late_they_part(spark):
+    lines = {f"Parts at {ply}": "Nf3 " * (ply - 1) + "e4 e5" for ply in (9, 16, 17, 20, 70, 71)}
+    rows = [
+        raw(f"{name} {number}", f"{moves} a{number}", name, year)
+        for name, moves in lines.items()
+        for number, year in enumerate([2020, 2020, 2021])
+    ]
+    found = families.predict_families(frame(spark, "raw_l", rows), 2021)
+    assert values(found, "family", "predicted_family") == [(name, name) for name in sorted(lines)]
 
+
+def test_a_family_follows_the_longest_known_line(spark):
     known = [("e4 e5", "Open: Main")] * 3 + [("e4 c5", "Half-open")] * 2
     training = [raw(f"t{n}", *game, 2020) for n, game in enumerate(known)]
     later = [raw(moves, moves, None, 2021) for moves in ("e4 c5 Nf3", "h4", "1-0")]
@@ -169,6 +190,24 @@ def test_style_clusters_are_tight_and_their_distances_exact(spark, large_sample)
     assert distances.sum() <= 0.75 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("proposal_fails", [False, True])
+def test_styles_that_differ_only_in_rare_starts_are_found(spark, monkeypatch, proposal_fails):
+    def one_cluster(shares, _):
+        return shares.selectExpr("username", "0 AS cluster").distinct()
+
+    if proposal_fails:
+        monkeypatch.setattr(styles, "_propose_clusters", one_cluster)
+    common = [f"e4 c{number}" for number in range(140)]
+    rows = [
+        staged(f"player{number}", f"player{number}", moves=start)
+        for number in range(12)
+        for start in [*common, *(f"r{number % 4} s{rare}" for rare in range(20))]
+    ]
+    found = styles.cluster_styles(copies_of(spark, rows), styles=4)
+    assert values(found, "cluster") == sorted([0, 1, 2, 3] * 3)
+    assert max(values(found, "distance")) == pytest.approx(0)
+
+
 def test_fewer_players_than_styles_still_get_a_cluster(spark):
     rows = [staged() for _ in range(20)] + [staged("cyd", "dee", moves="e4") for _ in range(20)]
     found = styles.cluster_styles(copies_of(spark, rows))

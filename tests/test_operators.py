@@ -9,7 +9,7 @@ from plybank.operators import ranking, sequences
 from plybank.operators.arrivals import load_conditions
 from plybank.operators.games import games_and_keyless_copies, one_per_game
 from plybank.operators.matching import with_match, without_match
-from plybank.operators.neighbours import nearest_sets
+from plybank.operators.neighbours import nearest_in_blocks, nearest_sets
 from plybank.operators.quality import KeyCheckFailed, require_valid_key
 from plybank.session import overridden
 from tests.support import copies_of, frame, staged, values
@@ -133,3 +133,27 @@ def test_nearest_sets_within_one_block_are_exact(spark):
     schema = "pool string, item string, side string, tokens array<bigint>"
     found = nearest_sets(frame(spark, schema, rows), count=3)
     assert values(found, "item", "place", "neighbour", "similarity") == expected
+
+
+def test_neighbours_do_not_depend_on_the_number_of_shuffle_partitions(spark):
+    chance = random.Random(4)
+    rows = [("pool", f"item{n}", f"item{n}", chance.sample(range(40), 6)) for n in range(150)]
+    sets = frame(spark, "pool string, item string, side string, tokens array<bigint>", rows)
+
+    def neighbours(partitions):
+        settings = {
+            "spark.sql.shuffle.partitions": partitions,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+        with overridden(spark, settings):
+            return values(nearest_sets(sets, count=2, block_size=16, orderings=2))
+
+    assert neighbours(2) == neighbours(5)
+
+
+def test_items_that_sort_side_by_side_meet_across_every_block_edge(spark):
+    # Item n shares a token with items n - 1 and n + 1 only.
+    rows = [("pool", 1, f"{n:02}", f"{n:02}", [n, n + 1], [1.0, 1.0]) for n in range(30)]
+    columns = "item string, side string, tokens array<bigint>, weights array<double>"
+    items = frame(spark, f"pool string, ordering int, {columns}", rows)
+    assert nearest_in_blocks(items, ["item"], count=2, block_size=4).count() == 2 * 29
