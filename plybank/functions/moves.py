@@ -32,6 +32,15 @@ def bare_moves(moves: Column) -> Column:
     return F.when(moves.rlike(_ALREADY_BARE), moves).otherwise(F.array_join(plies(moves), " "))
 
 
+def commented_plies(moves: Column) -> Column:
+    """The plies as an array, each with the comments that follow it; the first has any before it."""
+    apart = F.regexp_replace(F.regexp_replace(moves, _COMMENT, " $0 "), r"\s{2,}|[^\S ]", " ")
+    kept = F.array_join(F.regexp_extract_all(apart, F.lit(f"{_COMMENT}|{_PLY}"), 0), " ")
+    unit = rf"\G ?((?:{_COMMENT} )*+[A-Za-z]\S*(?: {_COMMENT})*+)"
+    commented = F.regexp_extract_all(kept, F.lit(unit), 1)
+    return F.when(moves.rlike(_ALREADY_BARE), F.split(moves, " ")).otherwise(commented)
+
+
 def opening_line(moves: Column, depth: int) -> Column:
     """The first `depth` plies as bare moves, however much commentary lies between them."""
     return bare_moves(F.regexp_extract(moves, rf"\A(?:{_THROUGH_NEXT_PLY}){{0,{depth}}}+", 0))

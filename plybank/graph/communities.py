@@ -1,45 +1,63 @@
 """Circles of players who mostly play among themselves, such as clubs."""
 
+import logging
+from itertools import count
+from math import inf
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plybank.graph.edges import EdgeJoin, as_opponent, meetings, pinned
 from plybank.operators.games import between_two_players, load_games
-from plybank.operators.matching import lookup
-from plybank.sources.scratch import materialize
+from plybank.operators.matching import always_split_hot_keys, lookup
+from plybank.sources.scratch import Rounds, materialize, materialized
+
+log = logging.getLogger(__name__)
 
 
 def find_communities(
-    games: DataFrame, resolution: float = 1.0, tolerance: float = 0.05, max_sweeps: int = 30
+    games: DataFrame, resolution: float = 1.0, min_gain: float = 1e-3, patience: int = 3
 ) -> DataFrame:
     """Each player's circle, named by its least username, with how closed that circle is.
 
     Players move to the circle that raises modularity most, as in the first phase of the Louvain
     method (Blondel et al., 2008). Modularity discounts the games that a busy circle would get
-    by chance, so an account that plays everyone does not pull all circles into one. Sweeps end
-    when less than a `tolerance` share of players want to move. A higher `resolution` gives
-    smaller circles.
+    by chance, so an account that plays everyone does not pull all circles into one. Sweeps go on
+    until nobody wants to move, or until `patience` sweeps together have raised modularity by less
+    than `min_gain`; the best division seen counts. A higher `resolution` gives smaller circles.
 
     `games_inside` counts the player's games within the circle, and `cohesion` is that share
     over all of the circle's players.
     """
     links = meetings(games).select("username", "opponent", "games")
     volumes = links.groupBy("username").agg(F.sum("games").alias("volume"))
-    players = materialize(volumes.withColumn("circle", F.col("username")))
-    player_count, all_sides = players.agg(F.count("*"), F.sum("volume")).first()
-    with pinned(links) as to_links:
-        for sweep in range(max_sweeps if player_count else 0):
-            players = materialize(_sweep(to_links, players, resolution / all_sides, seed=sweep))
-            if players.where("restless").count() < tolerance * player_count:
-                break
-        return _describe(to_links, players)
+    alone = dict.fromkeys(("circle", "best_circle"), F.col("username"))
+    players = materialize(volumes.withColumns(alone))
+    all_sides = players.agg(F.sum("volume")).first()[0] or 1
+    always_split_hot_keys(games.sparkSession)
+    best = [-inf] * patience
+    with pinned(links) as to_links, Rounds() as sweeps:
+        for sweep in count():
+            with materialized(players.groupBy("circle").sum("volume")) as circles:
+                swept = _sweep(to_links, players, circles, resolution / all_sides, seed=sweep)
+                players = sweeps.advance(swept)
+            surplus, restless = players.agg(F.sum("surplus"), F.count_if("restless")).first()
+            best.append(max(best[-1], (surplus or 0) / all_sides))
+            if best[-1] > best[-2]:
+                players = players.withColumn("best_circle", F.col("last_circle"))
+            if not restless or best[-1] - best[-1 - patience] < min_gain:
+                log.info("modularity has settled at %.4f after %d sweeps", best[-1], sweep + 1)
+                return _describe(to_links, players.selectExpr("username", "best_circle AS circle"))
 
 
-def _sweep(to_links: EdgeJoin, players: DataFrame, chance: float, seed: int) -> DataFrame:
+def _sweep(
+    to_links: EdgeJoin, players: DataFrame, circles: DataFrame, chance: float, seed: int
+) -> DataFrame:
     """Let all players pick their best circle at once.
 
     Two players who picked each other's circle would swap forever. So a move to a busier circle
-    is always made, and any other move only on a hashed one-in-three draw.
+    is always made, and any other move only on a hashed one-in-three draw. `surplus` is a player's
+    games inside their `last_circle` beyond chance; its share of all sides is the modularity.
     """
     ties = (
         to_links(as_opponent(players, "circle"))
@@ -48,15 +66,15 @@ def _sweep(to_links: EdgeJoin, players: DataFrame, chance: float, seed: int) ->
         .groupBy("username", "choice")
         .agg(F.sum("games").alias("games"))
     )
-    circles = players.groupBy("circle").sum("volume").toDF("choice", "choice_volume")
-    options = lookup(ties, circles, ["choice"]).join(players, "username")
+    options = ties.join(circles.toDF("choice", "choice_volume"), "choice").join(players, "username")
 
     staying = F.col("choice") == F.col("circle")
     others_volume = F.col("choice_volume") - F.when(staying, F.col("volume")).otherwise(0)
     gain = F.col("games") - F.lit(chance) * F.col("volume") * others_volume
-    picks = options.groupBy("username", "volume", "circle").agg(
+    picks = options.groupBy("username", "volume", "circle", "best_circle").agg(
         F.min(F.struct(-gain, ~staying, "choice", "choice_volume")).alias("best"),
         F.max(F.when(staying, F.col("choice_volume"))).alias("circle_volume"),
+        F.max(F.when(staying, F.col("games"))).alias("inside"),
     )
     drawn = F.xxhash64("username", F.lit(str(seed))) % 3 == 0
     moves = (F.col("best.choice_volume") > F.col("circle_volume")) | drawn
@@ -65,6 +83,9 @@ def _sweep(to_links: EdgeJoin, players: DataFrame, chance: float, seed: int) ->
         "volume",
         F.when(moves, F.col("best.choice")).otherwise(F.col("circle")).alias("circle"),
         (F.col("best.choice") != F.col("circle")).alias("restless"),
+        F.col("circle").alias("last_circle"),
+        (F.col("inside") - chance * F.col("volume") * F.col("circle_volume")).alias("surplus"),
+        "best_circle",
     )
 
 

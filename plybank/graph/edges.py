@@ -2,15 +2,17 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plybank.operators.games import sides
-from plybank.session import shuffle_partitions
+from plybank.session import overridden, shuffle_partitions
 from plybank.sources.scratch import materialize
 
 MIN_EDGES_PER_TASK = 50_000
+_CELLS_PER_TASK = 4
 
 # Joins a table with one row per `opponent` to every edge that has this opponent.
 EdgeJoin = Callable[[DataFrame], DataFrame]
@@ -42,17 +44,56 @@ def pinned(edges: DataFrame) -> Iterator[EdgeJoin]:
     There are fewer hubs than tasks. A cached partition that gets lost is read again.
     """
     edge_count = edges.count()
-    tasks = min(edge_count // MIN_EDGES_PER_TASK + 1, shuffle_partitions(edges.sparkSession))
+    tasks = _tasks_for(edges, edge_count)
     hubs = edges.groupBy("opponent").count().where(F.col("count") > edge_count / tasks).collect()
     salts = F.when(F.col("opponent").isin([hub.opponent for hub in hubs]), tasks).otherwise(1)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
 
     place = ["opponent", "salt"]
     salted = edges.withColumn("salt", F.pmod(F.hash("username"), salts))
-    placed = salted.repartition(tasks, *place).sortWithinPartitions(place).persist()
+    with _cached(salted.repartition(tasks, *place).sortWithinPartitions(place)) as placed:
+        yield lambda values: placed.join(values.withColumn("salt", every_salt), place)
+
+
+@contextmanager
+def pinned_on_grid(edges: DataFrame, value: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like `pinned`, for iterations that need a per-player `value` at both ends of each edge.
+
+    Edges lie in the cells of a square grid, by the hashes of their two players. A player's value is
+    sent to one row and one column of cells, which also spreads a hub over many tasks.
+    """
+    spark, tasks = edges.sparkSession, _tasks_for(edges, edges.count())
+    side = isqrt(_CELLS_PER_TASK * tasks)
+
+    def stripe(player: str) -> Column:
+        return F.pmod(F.xxhash64(player), F.lit(side))
+
+    def with_both_values(players: DataFrame) -> DataFrame:
+        copied = players.select("username", value, F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
+        own, across = stripe("username"), F.col("col")
+        rows = copied.select((own * side + across).alias("cell"), "username", value)
+        columns = copied.select(across * side + own, "username", value)
+        columns = columns.toDF("cell", "opponent", f"opponent_{value}")
+        with_own = placed.join(rows.hint("shuffle_hash"), ["cell", "username"])
+        return with_own.join(columns.hint("shuffle_hash"), ["cell", "opponent"])
+
+    in_cells = edges.withColumn("cell", stripe("username") * side + stripe("opponent"))
+    # Spark would otherwise shuffle the edges again, by all the keys of each join.
+    with overridden(spark, {"spark.sql.requireAllClusterKeysForCoPartition": False}):
+        with _cached(in_cells.repartition(max(tasks, 2), "cell")) as placed:
+            yield with_both_values
+
+
+def _tasks_for(edges: DataFrame, edge_count: int) -> int:
+    return min(edge_count // MIN_EDGES_PER_TASK + 1, shuffle_partitions(edges.sparkSession))
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    rows.persist()
     try:
         # The planner learns how a cached table is partitioned only once it has been filled.
-        placed.write.format("noop").mode("overwrite").save()
-        yield lambda values: placed.join(values.withColumn("salt", every_salt), place)
+        rows.write.format("noop").mode("overwrite").save()
+        yield rows
     finally:
-        placed.unpersist()
+        rows.unpersist()

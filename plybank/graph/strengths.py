@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plybank.functions.results import expected_score, white_score
-from plybank.graph.edges import EdgeJoin, as_opponent, meetings, pinned
+from plybank.graph.edges import as_opponent, meetings, pinned_on_grid
 from plybank.operators.games import between_two_players, load_games
-from plybank.sources.scratch import materialize
+from plybank.sources.scratch import Rounds, materialize
 
 INITIAL_RATING = 1500.0
 # With n games in a period, each point above expectation gains min(K_FACTOR, MAX_PERIOD_K / n).
@@ -31,9 +31,11 @@ def replay_elo(games: DataFrame) -> DataFrame:
         partition_by="quarter",
     )
     ratings = pairings.limit(0).selectExpr("username", "0D AS rating", "games", "0 AS periods")
-    for quarter in sorted(pairings.agg(F.collect_set("quarter")).first()[0]):
-        ratings = materialize(_after_period(ratings, pairings.where(F.col("quarter") == quarter)))
-    return ratings
+    with Rounds() as periods:
+        for quarter in sorted(pairings.agg(F.collect_set("quarter")).first()[0]):
+            played = pairings.where(F.col("quarter") == quarter)
+            ratings = periods.advance(_after_period(ratings, played))
+        return materialize(ratings)
 
 
 def _after_period(ratings: DataFrame, pairings: DataFrame) -> DataFrame:
@@ -75,20 +77,16 @@ def estimate_strengths(games: DataFrame, iterations: int = 20) -> DataFrame:
             F.sum("games").alias("games"),
         )
     )
-    with pinned(pairs) as to_pairs:
+    with pinned_on_grid(pairs, "strength") as with_strengths, Rounds() as rounds:
         for _ in range(iterations):
-            players = materialize(_improve_strengths(players, to_pairs))
-    return players
+            players = rounds.advance(_improve_strengths(players, with_strengths(players)))
+        return materialize(players)
 
 
-def _improve_strengths(players: DataFrame, to_pairs: EdgeJoin) -> DataFrame:
-    against_others = (
-        to_pairs(as_opponent(players, "strength"))
-        .join(players.select("username", "strength"), "username")
-        .selectExpr(
-            "explode(array(username, opponent)) AS username",
-            "games / (strength + opponent_strength) AS exposure",
-        )
+def _improve_strengths(players: DataFrame, pairs: DataFrame) -> DataFrame:
+    against_others = pairs.selectExpr(
+        "explode(array(username, opponent)) AS username",
+        "games / (strength + opponent_strength) AS exposure",
     )
     against_anchor = players.selectExpr("*", "2 / (strength + 1) AS exposure")
     return (

@@ -1,13 +1,12 @@
 """Who beat whom: a ranking by the quality of wins, and chains of wins to the top winner."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plybank.graph.edges import EdgeJoin, meetings, pinned
 from plybank.operators.columns import union_all
 from plybank.operators.games import between_two_players, load_games
-from plybank.session import run_together
-from plybank.sources.scratch import materialize
+from plybank.sources.scratch import Rounds, materialize
 
 # How often the search drops the edges of players whom it has already reached.
 _STEPS_PER_PRUNING = 4
@@ -28,22 +27,22 @@ def rank_by_wins(games: DataFrame, damping: float = 0.85, iterations: int = 20)
         .withColumn("received", F.lit(0.0))
     )
     base = even_share = 1 / max(players.count(), 1)
-    with pinned(beaten) as to_winners:
+    with pinned(beaten) as to_winners, Rounds() as rounds:
         for _ in range(iterations):
-            players, unbeaten_score = _pass_scores_on(players, base, to_winners, damping)
+            score = base + F.col("received")
+            (unbeaten_score,) = players.where("losses = 0").agg(F.zeroifnull(F.sum(score))).first()
+            players = rounds.advance(_pass_on(players, damping * score, to_winners))
             base = (1 - damping + damping * unbeaten_score) * even_share
-    return players.select("username", (base + F.col("received")).alias("score"), "wins")
+        score = (base + F.col("received")).alias("score")
+        return materialize(players.select("username", score, "wins"))
 
 
-def _pass_scores_on(
-    players: DataFrame, base: float, to_winners: EdgeJoin, damping: float
-) -> tuple[DataFrame, float]:
-    """The players with what they receive next, and the score of those who pass nothing on."""
-    score = f"({base}D + received)"
-    per_loss = players.where("losses > 0").selectExpr(
-        "username AS opponent", f"{damping}D * {score} / losses AS per_loss"
+def _pass_on(players: DataFrame, amount: Column, to_winners: EdgeJoin) -> DataFrame:
+    """The players with what they receive if everyone divides `amount` among their losses."""
+    per_loss = players.where("losses > 0").select(
+        F.col("username").alias("opponent"), (amount / F.col("losses")).alias("per_loss")
     )
-    updated = (
+    return (
         to_winners(per_loss)
         .selectExpr("username", "wins * per_loss AS passed")
         .unionByName(players, allowMissingColumns=True)
@@ -54,11 +53,6 @@ def _pass_scores_on(
             F.expr("zeroifnull(sum(passed)) AS received"),
         )
     )
-    unbeaten = players.where("losses = 0").selectExpr(f"zeroifnull(sum({score}))")
-    written, (kept,) = run_together(
-        players.sparkSession, lambda: materialize(updated), unbeaten.first
-    )
-    return written, kept
 
 
 def trace_win_chains(games: DataFrame) -> DataFrame:

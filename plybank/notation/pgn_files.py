@@ -8,12 +8,16 @@ from plybank.functions.keys import game_id
 from plybank.functions.results import white_score
 from plybank.functions.times import date_text, time_text
 from plybank.operators.columns import with_computed_once
-from plybank.operators.games import games_with_bare_moves, load_copies
+from plybank.operators.games import load_games
+from plybank.sources import files
 from plybank.sources.warehouse import Warehouse
 
 # Every game of a PGN file opens with this tag, so tasks can split a large file in front of it.
 _FIRST_TAG = '[Event "'
 _UNKNOWN = "?"
+# A line of move text has under 80 characters if it can be broken. None may begin with `[` or `%`,
+# which readers take for a tag or an escape even inside a comment.
+_LINE = r"(?s)(.{1,79}|.+?)(?: (?![\[%])|\z)"
 _ESCAPES = {"\\": "\\\\", '"': '\\"', "\r": " ", "\n": " "}
 _READ_BACK = {
     "game_id": "GameId",
@@ -25,9 +29,10 @@ _READ_BACK = {
 
 
 def write_pgn_files(games: DataFrame, warehouse: Warehouse) -> str:
-    """Replace the export `marts/pgn` by games that have `bare_moves`, and return its folder.
+    """Replace the export `marts/pgn` by `.pgn` files of these games, and return its folder.
 
-    A missing value is written as `?`, and a game without a decisive winner as a draw.
+    Comments, such as clock times, are kept. A missing value is written as `?`, and a game without
+    a decisive winner as a draw.
     """
     ended = F.col("game_end_time")
     result = F.when(white_score() == 1, "1-0").when(white_score() == 0, "0-1").otherwise("1/2-1/2")
@@ -48,19 +53,26 @@ def write_pgn_files(games: DataFrame, warehouse: Warehouse) -> str:
         "GameId": game_id(),
     }
     lines = [_tag_line(name, value) for name, value in tags.items()]
-    move_text = F.concat_ws(" ", _numbered_moves(F.col("bare_moves")), result)
-    texts = games.select(F.concat_ws("\n", *lines, F.lit(""), move_text, F.lit("")))
+    move_text = F.concat_ws(" ", _numbered(F.col("plies")), result)
+    text = F.concat_ws("\n", *lines, F.lit(""), F.regexp_replace(move_text, _LINE, "$1\n"))
+    texts = with_computed_once(games, "plies", moves.commented_plies(F.col("moves"))).select(text)
     folder = f"{warehouse.root}/marts/pgn"
     texts.write.mode("overwrite").text(folder)
+    files.change_suffix(warehouse.spark, folder, ".txt", ".pgn")
     return folder
 
 
 def read_pgn_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per game in the PGN files at `path`, with the game's text in `pgn`."""
+    """One row per game in the PGN files at `path`, with the game's text in `pgn`.
+
+    Text that does not open with a tag, such as a preamble, is returned too but is not `readable`.
+    """
     piece = F.col("value")
-    pieces = spark.read.text(path, lineSep=f"\n{_FIRST_TAG}").where(piece.contains('"]'))
-    lost_to_split = F.when(piece.startswith(_FIRST_TAG), "").otherwise(_FIRST_TAG)
-    return pieces.select(F.concat(lost_to_split, piece).alias("pgn"))
+    pieces = spark.read.text(path, lineSep=f"\n{_FIRST_TAG}").where(piece.rlike(r"\S"))
+    opens_with_tag = piece.rlike(r'\A\s*\[\w+ "[^\n]*"\]')
+    follows_split = ~opens_with_tag & piece.rlike(r'\A[^\n]*"\]')
+    whole = F.when(follows_split, F.concat(F.lit(_FIRST_TAG), piece)).otherwise(piece)
+    return pieces.select(whole.alias("pgn"), (opens_with_tag | follows_split).alias("readable"))
 
 
 def _tag_line(name: str, value: Column) -> Column:
@@ -73,17 +85,22 @@ def _unescaped(written: Column) -> Column:
     return F.nullif(F.regexp_replace(written, r'\\(["\\])', "$1"), F.lit(_UNKNOWN))
 
 
-def _numbered_moves(bare: Column) -> Column:
-    pairs = F.regexp_extract_all(bare, F.lit("[^ ]+(?: [^ ]+)?"), 0)
-    return F.transform(pairs, lambda pair, index: F.concat_ws(". ", index + 1, pair))
+def _numbered(plies: Column) -> Column:
+    """White's plies get the move's number, and so do black's that follow a comment."""
+
+    def with_number(ply: Column, index: Column) -> Column:
+        after_comment = F.get(plies, index - 1).endswith("}")
+        dots = F.when(index % 2 == 0, ".").when(after_comment, "...")
+        return F.concat_ws(" ", F.concat((F.shiftright(index, 1) + 1).cast("string"), dots), ply)
+
+    return F.transform(plies, with_number)
 
 
 def pgn_game_export(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Export every game to PGN files under `marts/pgn`, and return what a reader finds in them."""
-    games = games_with_bare_moves(load_copies(spark, data_dir))
-    folder = write_pgn_files(games, Warehouse.at(spark, output_root))
+    folder = write_pgn_files(load_games(spark, data_dir), Warehouse.at(spark, output_root))
     text = F.col("pgn")
     tags = F.struct(*(pgn.tag_verbatim(text, tag).alias(name) for name, tag in _READ_BACK.items()))
     return with_computed_once(read_pgn_files(spark, folder), "tags", tags).select(

@@ -1,48 +1,44 @@
-"""Where each game left all earlier games of the bank.
+"""Where each game left all earlier games of the bank."""
 
-When games are sorted by their moves, the earlier game that one follows longest is the nearest
-earlier game on its left or on its right. Spark sorts the games, and the tasks find those
-neighbours within blocks of fixed size. Only the few games that lack one in their block are then
-compared ply by ply, among themselves: the neighbour they lack is always such a game too.
-"""
-
-from collections.abc import Callable
-from os.path import commonprefix
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plybank.functions import moves
 from plybank.functions.keys import game_id
-from plybank.functions.times import epoch_seconds, from_epoch_seconds
+from plybank.operators.columns import union_all
 from plybank.operators.games import games_with_bare_moves, load_copies
+from plybank.operators.lines import bands, lines_in_band
 from plybank.operators.matching import lookup
-from plybank.sources.schemas import FLAG, INT, struct
 from plybank.sources.scratch import materialize
 
-_GAME = ["second", "white_username", "black_username"]
-
 
 def find_novelties(copies: DataFrame) -> DataFrame:
     """Each game's first ply that no strictly earlier game had played after the same plies.
 
     The columns are null for a game without plies, or one that an earlier game contains whole.
     """
-    bare = F.col("bare_moves")
-    second = epoch_seconds(F.col("game_end_time"))
-    games = games_with_bare_moves(copies).withColumn("second", second).select(*_GAME, bare)
-    # With a closing space, all games that start with the same whole plies sort side by side.
-    ordered = games.orderBy(F.concat(bare, F.lit(" ")), *_GAME)
-    with_findings = struct(games.schema, plies=INT, followed=INT, undecided=FLAG)
-    compared = materialize(ordered.mapInPandas(_block_comparison(), with_findings))
-
-    across_blocks = _follow_ply_by_ply(compared.where("undecided"))
-    first_new = F.greatest("followed", "followed_across_blocks") + 1
-    ply = F.when(first_new <= F.col("plies"), first_new)
-    decided = lookup(compared, across_blocks, _GAME, "left")
-    return decided.withColumn("game_end_time", from_epoch_seconds(F.col("second"))).select(
+    games = materialize(
+        games_with_bare_moves(copies).select(
+            F.monotonically_increasing_id().alias("game"),
+            "game_end_time",
+            "white_username",
+            "black_username",
+            "bare_moves",
+        )
+    )
+    findings, undecided = [], games
+    for first_ply, last_ply in bands(1):
+        findings.append(materialize(_compare(lines_in_band(undecided, first_ply, last_ply))))
+        # The first game of a line goes on too: later ones may follow it further.
+        accompanied = findings[-1].where(F.col("shared") == last_ply)
+        if accompanied.isEmpty():
+            break
+        undecided = materialize(undecided.join(accompanied, "game", "left_semi"))
+
+    followed = union_all(findings).groupBy("game").agg(F.max("followed").alias("followed"))
+    bare, first_new = F.col("bare_moves"), F.zeroifnull("followed") + 1
+    ply = F.when(first_new <= moves.ply_count(bare), first_new)
+    return games.join(followed, "game", "left").select(
         game_id().alias("game_id"),
         ply.alias("novelty_ply"),
         moves.last_ply(moves.first_plies(bare, ply)).alias("novelty_move"),
@@ -50,40 +46,14 @@ def find_novelties(copies: DataFrame) -> DataFrame:
     )
 
 
-def _block_comparison() -> Callable:
-    """The task function. It is nested so that executors need not have this package installed."""
-
-    def shared_with_nearest_earlier(games):
-        """Per game, the plies it shares with the nearest earlier one before it, or None."""
-        rising = []
-        for time, plies in games:
-            while rising and rising[-1][0] >= time:
-                rising.pop()
-            yield len(commonprefix([rising[-1][1], plies])) if rising else None
-            rising.append((time, plies))
-
-    def compare(blocks):
-        for block in blocks:
-            plies = [text.split(" ") if text else [] for text in block["bare_moves"]]
-            games = list(zip(block["second"], plies))
-            left = pd.Series(shared_with_nearest_earlier(games), dtype="Int32")
-            right = pd.Series([*shared_with_nearest_earlier(games[::-1])][::-1], dtype="Int32")
-            block["plies"] = [len(game) for game in plies]
-            block["followed"] = np.maximum(left.fillna(0), right.fillna(0))
-            block["undecided"] = (left.isna() | right.isna()) & (block["followed"] < block["plies"])
-            yield block
-
-    return compare
-
-
-def _follow_ply_by_ply(games: DataFrame) -> DataFrame:
-    """How many plies each game follows an earlier one of these games, if it follows any."""
-    steps = games.withColumn("ply", F.explode(F.sequence(F.lit(1), "plies"))).withColumn(
-        "line", F.sha1(moves.first_plies(F.col("bare_moves"), F.col("ply")))
-    )
-    lines = steps.groupBy("line").agg(F.min("second").alias("first_played"))
-    known = lookup(steps, lines, ["line"]).where(F.col("first_played") < F.col("second"))
-    return known.groupBy(_GAME).agg(F.max("ply").alias("followed_across_blocks"))
+def _compare(steps: DataFrame) -> DataFrame:
+    """Per game, the last ply `shared` with a game of another time, and `followed` after one."""
+    ended = F.col("game_end_time")
+    lines = steps.groupBy("line").agg(F.min(ended).alias("first"), F.max(ended).alias("last"))
+    repeated = lines.where("first < last").drop("last")
+    followed = F.max(F.when(F.col("first") < ended, F.col("ply"))).alias("followed")
+    on_repeated_lines = lookup(steps, repeated, ["line"])
+    return on_repeated_lines.groupBy("game").agg(F.max("ply").alias("shared"), followed)
 
 
 def opening_novelties(spark: SparkSession, data_dir: str) -> DataFrame:

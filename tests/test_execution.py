@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from plybank.catalog import JOBS
-from plybank.graph.edges import MIN_EDGES_PER_TASK, pinned
+from plybank.graph.edges import MIN_EDGES_PER_TASK, pinned, pinned_on_grid
 from plybank.operators.games import load_games
-from plybank.operators.matching import lookup
+from plybank.operators.matching import lookup, possible_matches
 from plybank.session import overridden
 from plybank.sources.scratch import materialize
+from tests.support import values
 
 # As on a cluster: no table is small enough to broadcast, and a hot partition counts as large.
 LARGE_DATA = {
@@ -61,6 +62,30 @@ def test_pinned_edges_are_not_shuffled_again(spark, executed_plan):
     assert "SortMergeJoin" in above_cache and "Exchange" not in above_cache
 
 
+def test_edges_on_a_grid_get_both_players_values_without_being_shuffled(spark, executed_plan):
+    several_tasks = spark.range(3 * MIN_EDGES_PER_TASK)
+    edges = materialize(several_tasks.selectExpr("id % 999 AS username", "id % 7 AS opponent"))
+    players = spark.range(999).selectExpr("id AS username", "id AS value")
+    with overridden(spark, LARGE_DATA), pinned_on_grid(edges, "value") as with_values:
+        right = with_values(players).where("value = username AND opponent_value = opponent")
+        assert right.count() == edges.count()
+        plan = executed_plan(with_values(players))
+    above_cache = plan.split("InMemoryRelation")[0]
+    assert above_cache.count("Join") == 2 and "Exchange" not in above_cache
+
+
+def test_stored_keys_are_filtered_before_they_are_shuffled(spark, warehouse, executed_plan):
+    table = warehouse.table("keys", spark.range(0).schema, key=("id",))
+    table.append(spark.range(100_000))
+    offer = materialize(spark.range(99_990, 100_005))
+    with overridden(spark, LARGE_DATA):
+        assert possible_matches(table.read(), offer, table.key).count() < 20
+        assert values(table.missing(offer), "id") == list(range(100_000, 100_005))
+        plan = executed_plan(table.missing(offer))
+    _, below_filter = plan.split("BroadcastHashJoin")
+    assert "Exchange" not in below_filter.split("FileScan")[0]
+
+
 def test_a_time_class_comparison_prunes_the_facts_partitions(spark, data_dir, executed_plan):
     with overridden(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = executed_plan(JOBS["time_class_comparison"](spark, data_dir))

@@ -5,22 +5,22 @@ import random
 import pytest
 
 from plybank.openings.novelties import find_novelties
-from plybank.session import overridden
 from tests.support import copies_of, staged, values
 
 
-def _games():
+def _games(longest):
     """Few moves and few times, so that games often tie, repeat or contain one another."""
     chance = random.Random(7)
     for number in range(600):
-        plies = chance.choices(["e4", "e4+", "e4\x01"], [8, 1, 1], k=chance.randrange(12))
+        length = chance.randrange(longest)
+        plies = chance.choices(["e4", "e4+", "e4\x01"], [longest, 1, 1], k=length)
         end = f"2020-01-01 10:00:{chance.randrange(40):02}"
         yield staged(f"white{number}", f"black{number}", end=end, moves=" ".join(plies) or None)
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 10_000])
-def test_novelties_do_not_depend_on_where_the_blocks_end(spark, block_size):
-    games = [(game, (game["moves"] or "").split()) for game in _games()]
+@pytest.mark.parametrize("longest", [12, 40, 150])
+def test_novelties_are_found_at_any_depth(spark, longest):
+    games = [(game, (game["moves"] or "").split()) for game in _games(longest)]
     expected = []
     for game, plies in games:
         earlier = [line for other, line in games if other["game_end_time"] < game["game_end_time"]]
@@ -30,7 +30,6 @@ def test_novelties_do_not_depend_on_where_the_blocks_end(spark, block_size):
                 expected.append((player, ply, move))
                 break
 
-    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": block_size}):
-        found = find_novelties(copies_of(spark, [game for game, _ in games]))
+    found = find_novelties(copies_of(spark, [game for game, _ in games]))
     assert found.count() == len(games)
     assert values(found.dropna(), "played_by", "novelty_ply", "novelty_move") == sorted(expected)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from plybank.operators.quality import KeyCheckFailed, require_valid_key
 from plybank.operators.ranking import first_per_key
-from plybank.sources import downloads, journal, landing, scratch
+from plybank.sources import downloads, journal, landing, scratch, upkeep
 from plybank.sources.drift import read_drifting
 from plybank.sources.inputs import read_input
 from plybank.sources.table import Table
@@ -44,7 +44,7 @@ def upsert(table, rows):
     def latest(versions):
         return first_per_key(versions, ["id"], [F.desc("version")])
 
-    journal.upsert(table, frame(table.spark, ITEM, rows), latest)
+    upkeep.upsert(table, frame(table.spark, ITEM, rows), latest)
 
 
 def test_each_unusable_line_gets_its_reason(spark):
@@ -56,6 +56,7 @@ def test_each_unusable_line_gets_its_reason(spark):
         '{"id": "a"} {"id": "b"}': "not_an_object",
         '{"id": "a"}, {"id": "b"}': "not_an_object",
         '{"id": "a"}]': "not_an_object",
+        '{"id": "a"},"end of text"] junk': "not_an_object",
         "{'id': 'a'}": "not_an_object",
         '[{"id": "a"}]': "not_an_object",
         '{"id": null}': "no_games",
@@ -76,9 +77,14 @@ def test_an_unconvertible_field_costs_nothing_else(spark):
     ]
 
 
-def test_files_with_other_columns_and_number_types_read_as_one(spark, tmp_path):
+@pytest.mark.parametrize(("paths_per_scan", "small_file_bytes"), [(1, 2**20), (9, 2**20), (9, 0)])
+def test_files_with_other_columns_and_number_types_read_as_one(
+    spark, tmp_path, monkeypatch, paths_per_scan, small_file_bytes
+):
+    monkeypatch.setattr("plybank.sources.drift._SMALL_FILE_BYTES", small_file_bytes)
     files = {
         "whole.parquet": {"id": ["a"], "rating": [1500], "winner": ["white"]},
+        "fewer.parquet": {"id": ["g"]},
         "a pull/fractions.parquet": {"ID": ["b", "c"], "rating": [1600.5, math.nan], "x": [1, 2]},
         "a pull/nulls.parquet": {"id": ["d"], "rating": [None], "winner": [None]},
         "texts[100%].parquet": {"id": ["e", "f"], "rating": ["1700", "?"]},
@@ -88,13 +94,14 @@ def test_files_with_other_columns_and_number_types_read_as_one(spark, tmp_path):
         pq.write_table(pa.table(columns), tmp_path / name)
 
     schema = StructType.fromDDL("id string, rating bigint, winner string")
-    assert values(read_drifting(spark, str(tmp_path), schema)) == [
+    assert values(read_drifting(spark, str(tmp_path), schema, paths_per_scan)) == [
         ("a", 1500, "white"),
         ("b", 1600, None),
         ("c", None, None),
         ("d", None, None),
         ("e", 1700, None),
         ("f", None, None),
+        ("g", None, None),
     ]
 
 
@@ -160,46 +167,85 @@ def test_an_append_ignores_what_a_killed_write_left_behind(spark, items):
     assert values(items.read()) == [*STOCK, (6, "new", 1)]
 
 
-def test_upsert_rewrites_only_partitions_with_updates(items):
-    calm_files = {path for path in data_files(items) if path.parent.name == "shelf=calm"}
-    upsert(items, [(1, "007", 2), (2, "007", 0), (6, "calm", 1)])
+def all_files(table):
+    return set(Path(table.path).parent.rglob("*.parquet"))
+
+
+def test_an_upsert_writes_only_the_rows_that_change_and_a_replay_nothing(items):
+    before, batch = all_files(items), [(1, "007", 2), (2, "007", 0), (6, "calm", 1)]
+    upsert(items, batch)
+    after = all_files(items)
     assert values(items.read()) == [(1, "007", 2), *STOCK[1:], (6, "calm", 1)]
-    assert calm_files and calm_files < set(data_files(items))
-    assert not list(Path(f"{items.path}.journal").iterdir())
+    assert before < after and sum(pq.read_metadata(f).num_rows for f in after - before) == 2
 
+    upsert(items, batch)
+    assert all_files(items) == after
 
-def test_upsert_leaves_nothing_in_a_partition_whose_rows_have_all_moved(items):
-    upsert(items, [(3, "calm", 2), (4, "new", 2)])
-    assert values(items.read()) == [*STOCK[:2], (3, "calm", 2), (4, "new", 2), STOCK[4]]
+
+def test_waiting_updates_are_compacted_in_time_even_if_they_empty_a_partition(items, monkeypatch):
+    monkeypatch.setattr(upkeep, "BATCHES_PER_COMPACTION", 2)
+    (untouched,) = (path for path in data_files(items) if path.parent.name == "shelf=007")
+    upsert(items, [(3, "passing", 2), (4, "new", 2)])
+    assert values(items.read_files()) == STOCK
+    upsert(items, [(3, "calm", 3)])
+
+    assert values(items.read_files()) == [*STOCK[:2], (3, "calm", 3), (4, "new", 2), STOCK[4]]
+    assert untouched.exists() and not items.waiting_changes()
+    assert not list(Path(f"{items.path}.journal").iterdir())
 
 
-def test_recovery_finishes_a_stopped_upsert_and_only_once(spark, items):
-    with stopping_at(Table, "replace_partitions"):
-        upsert(items, [(3, "calm", 2)])
+@pytest.mark.parametrize("stop_before", ["replace_partitions", "forget_changes"])
+def test_recovery_finishes_a_stopped_compaction_and_only_once(spark, items, stop_before):
+    upsert(items, [(3, "calm", 2)])
+    with stopping_at(Table, stop_before, is_table("bank/items")):
+        upkeep.compact(items)
     journal.recover(items)
-    assert values(items.read()) == [*STOCK[:2], (3, "calm", 2), *STOCK[3:]]
+    assert values(items.read_files()) == [*STOCK[:2], (3, "calm", 2), *STOCK[3:]]
 
     items.append(frame(spark, ITEM, [(6, "calm", 1)]))
     journal.recover(items)
     assert items.read().count() == len(STOCK) + 1
 
 
+def test_a_large_partition_gets_no_more_files_than_it_needs_and_is_then_left_alone(spark, items):
+    for first in (100, 200, 300):
+        items.append(frame(spark, ITEM, [(first + n, None, 1) for n in range(20)]))
+    rows = values(items.read())
+    upkeep.compact(items, rows_per_file=40)
+    compacted = data_files(items)
+    upkeep.compact(items, rows_per_file=40)
+
+    *small, large = values(upkeep.file_counts(items), "rows", "files")
+    assert small == [(1, 1), (1, 1), (2, 1)] and large in [(61, 1), (61, 2)]
+    assert values(items.read()) == rows and data_files(items) == compacted
+
+
 def test_a_rewrite_stopped_with_the_table_emptied_loses_nothing(spark, items):
-    with stopping_at(Table, "overwrite", is_table("/items")):
-        journal.rewrite(items, items.read().where("id > 1"), check=lambda rows: None)
+    with stopping_at(Table, "overwrite", is_table("bank/items")), journal.changing(items) as drafts:
+        drafts.replace(items, items.read().where("id > 1"))
     items.overwrite(frame(spark, ITEM, []))
     journal.recover(items)
     assert values(items.read()) == STOCK[1:]
 
 
 def test_a_rejected_rewrite_changes_nothing(items):
-    doubled = items.read().union(items.read())
-    with pytest.raises(KeyCheckFailed):
-        journal.rewrite(items, doubled, lambda rows: require_valid_key(rows, "id"))
+    with pytest.raises(KeyCheckFailed), journal.changing(items) as drafts:
+        require_valid_key(drafts.replace(items, items.read().union(items.read())), "id")
     journal.recover(items)
     assert values(items.read()) == STOCK
 
 
+def test_an_iteration_keeps_only_its_newest_state_on_disk(spark):
+    state, written = spark.range(3), []
+    with scratch.Rounds() as rounds:
+        for _ in range(3):
+            state = rounds.advance(state.selectExpr("id * 2 AS id"))
+            written.append(Path(state.inputFiles()[0].removeprefix("file://")))
+        assert values(state, "id") == [0, 8, 16]
+        assert [file.exists() for file in written] == [False, False, True]
+    assert not written[-1].exists()
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_block_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     with scratch.materialized(spark.range(3)) as rows:

@@ -6,18 +6,19 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from plybank.audits.star import check_star
 from plybank.notation.pgn_files import read_pgn_files, write_pgn_files
-from plybank.operators.games import games_with_bare_moves
 from plybank.operators.quality import KeyCheckFailed
 from plybank.plans import exports, rebuild
 from plybank.plans.refresh import append_new_games
-from plybank.plans.repair import compact_fact, repair_star
+from plybank.plans.repair import compact_fact, recover_star, repair_star
 from plybank.plans.revisions import merge_games, revised_games
-from plybank.plans.star import BuildReport, build_star, named_games
+from plybank.plans.star import BuildReport, build_star, dim_player, named_games
 from plybank.reports.star import most_wins, query_star
 from plybank.sources.table import Table
+from plybank.sources.warehouse import IncompleteStar
 from tests.support import (
     archived_game,
     copies_of,
@@ -80,6 +81,64 @@ def test_a_failed_key_check_comes_before_any_star_table(warehouse, monday):
         query_star(warehouse, "SELECT * FROM games")
 
 
+def rebuild_until_the_fact_is_emptied(copies, warehouse):
+    """Let the tasks that write the live fact fail, after Spark has cleared its folder."""
+    overwrite = Table.overwrite
+
+    def fail_in_the_fact(table, rows, **options):
+        if table.path == warehouse.fact.path:
+            rows = rows.withColumn("winner", F.raise_error("stopped by the test").cast("string"))
+        overwrite(table, rows, rebalance=False)
+
+    with mock.patch.object(Table, "overwrite", fail_in_the_fact):
+        with pytest.raises(Exception, match="stopped by the test"):
+            build_star(copies, warehouse)
+    assert warehouse.fact.exists() and not data_files(warehouse.fact)
+
+
+def test_no_report_reads_a_half_rebuilt_star(spark, warehouse, monday, tuesday):
+    build_star(tuesday, warehouse)
+    rebuild_until_the_fact_is_emptied(monday, warehouse)
+    with pytest.raises(IncompleteStar):
+        most_wins(spark, "no such folder", warehouse.root)
+    assert values(check_star(warehouse).where("NOT passed"), "table_name") == ["games"]
+
+    recover_star(warehouse)
+    assert values(most_wins(spark, "no such folder", warehouse.root), "username") == ["ann", "bob"]
+
+
+def test_a_rebuild_stopped_while_drafting_leaves_the_old_star(warehouse, monday, tuesday):
+    build_star(tuesday, warehouse)
+    with stopping_at(Table, "overwrite", is_table("/games")):
+        build_star(monday, warehouse)
+    assert values(query_star(warehouse, "SELECT * FROM opening"), "opening") == ["Corrected", None]
+
+
+def test_a_half_built_first_star_is_built_again_and_never_added_to(
+    spark, warehouse, monday, tmp_path
+):
+    rebuild_until_the_fact_is_emptied(monday, warehouse)
+    with pytest.raises(IncompleteStar):
+        query_star(warehouse, "SELECT * FROM games")
+    with pytest.raises(IncompleteStar):
+        append_new_games(monday, warehouse)
+    data_dir = write_data_folder(tmp_path / "data", {"staged_l": MONDAY})
+    assert values(most_wins(spark, data_dir, warehouse.root), "username") == ["ann", "bob"]
+
+
+def test_a_dimension_job_keeps_what_a_stored_fact_needs(spark, warehouse, monday, tmp_path):
+    append_new_games(monday, warehouse)
+    data_dir = write_data_folder(tmp_path / "data", {"staged_l": [staged("cyd", "ann")]})
+    assert values(dim_player(spark, data_dir, warehouse.root), "username") == ["ann", "bob", "cyd"]
+
+
+def test_keyless_rows_of_separately_numbered_days_are_all_kept_once(spark, warehouse):
+    for day, row_id in [(1, 0), (2, 0), (2, 7)]:
+        keyless = staged(None, end=NOON, loaded_at=june(day), row_id=row_id)
+        append_new_games(copies_of(spark, [keyless]), warehouse)
+    assert values(warehouse.keyless.read(), "loaded_at") == [june(1), june(2)]
+
+
 def test_reports_read_a_stored_star_without_rebuilding_it(spark, warehouse, monday, tuesday):
     build_star(monday.union(tuesday), warehouse)
     assert values(most_wins(spark, "no such folder", warehouse.root)) == [
@@ -122,8 +181,19 @@ def test_merging_does_not_depend_on_the_order_of_loads(warehouse, monday, tuesda
         merge_games(load, warehouse)
     assert_corrected(warehouse)
 
+    compact_fact(warehouse)
+    assert not warehouse.fact.waiting_changes()
+    assert_corrected(warehouse)
+
+
+def test_a_rebuild_discards_the_corrections_that_wait(warehouse, monday, tuesday):
+    merge_games(monday, warehouse)
+    merge_games(tuesday, warehouse)
+    build_star(monday, warehouse)
+    assert values(named_games(warehouse), "opening") == ["Open Game"] * 2
+
 
-@pytest.mark.parametrize("stop_before", ["replace_partitions", "append"])
+@pytest.mark.parametrize("stop_before", ["update", "append"])
 def test_a_stopped_merge_can_be_repeated(warehouse, monday, tuesday, stop_before):
     merge_games(monday, warehouse)
     with stopping_at(Table, stop_before, is_table("star/games")):
@@ -134,30 +204,33 @@ def test_a_stopped_merge_can_be_repeated(warehouse, monday, tuesday, stop_before
 
 def test_the_integrity_check_names_each_kind_of_damage(spark, warehouse, monday):
     build_star(monday, warehouse)
-    warehouse.fact.append(warehouse.fact.read())
+    forged = warehouse.fact.read().limit(1).withColumn("game_id", F.sha1(F.lit("another game")))
+    warehouse.fact.append(warehouse.fact.read().union(forged))
     mislabelled = frame(spark, "opening_id string, opening string", [("not a hash", "Open Game")])
     warehouse.dimension("opening").overwrite(mislabelled)
 
     columns = ("table_name", "repeated_rows", "wrong_keys", "dangling_uses", "unused_rows")
     assert values(check_star(warehouse).where("NOT passed"), *columns) == [
-        ("games", 2, 0, 0, 0),
-        ("opening", 0, 1, 4, 1),
+        ("games", 2, 1, 0, 0),
+        ("opening", 0, 1, 5, 1),
     ]
 
 
 def test_a_stopped_repair_keeps_each_games_earliest_row(warehouse, monday, tuesday):
-    with mock.patch.object(Table, "missing", lambda table, rows: rows):
+    with mock.patch.object(Table, "missing", lambda table, rows, *_: rows):
         append_new_games(tuesday, warehouse)
         append_new_games(monday, warehouse)
+    sizes = {name: table.read().count() for name, table in warehouse.star.items()}
+    assert sizes == {"games": 4, "opening": 3, "platform": 2, "player": 5, "time_class": 3}
     with stopping_at(Table, "overwrite", is_table("star/games")):
         repair_star(warehouse)
 
     assert values(repair_star(warehouse)) == [
         ("games", 3, 3),
-        ("opening", 3, 2),
-        ("platform", 2, 1),
-        ("player", 5, 3),
-        ("time_class", 3, 1),
+        ("opening", 2, 2),
+        ("platform", 1, 1),
+        ("player", 3, 3),
+        ("time_class", 1, 1),
     ]
     assert values(named_games(warehouse), "opening") == ["Open Game", "Open Game", None]
 
@@ -168,7 +241,7 @@ def test_compaction_merges_only_fragmented_partitions(spark, warehouse, monday,
     before = values(warehouse.traced_fact.read())
     single_file, *fragments = data_files(warehouse.fact)
 
-    compact_fact(warehouse, min_files=2)
+    compact_fact(warehouse)
 
     assert values(warehouse.traced_fact.read()) == before
     assert len(fragments) == len(data_files(warehouse.fact)) == 2 and single_file.exists()
@@ -241,9 +314,20 @@ def test_a_personal_bank_is_read_by_person(spark, warehouse, tmp_path):
 
 def test_exported_pgn_is_standard_and_splits_back_into_games(spark, warehouse):
     rows = [staged('a "b"', end=NOON, moves="1. e4 {fine} e5 Nf3"), staged(winner=None, moves=None)]
-    folder = write_pgn_files(games_with_bare_moves(copies_of(spark, rows)), warehouse)
+    folder = write_pgn_files(copies_of(spark, rows), warehouse)
     first, second = values(read_pgn_files(spark, folder), "pgn")
     assert first.startswith('[Event "blitz game"]\n[Site "site_l"]\n[Date "2020.05.05"]\n')
     assert '\n[White "a \\"b\\""]\n' in first
-    assert first.rstrip().endswith('"]\n\n1. e4 e5 2. Nf3 1-0')
+    assert first.rstrip().endswith('"]\n\n1. e4 {fine} 1... e5 2. Nf3 1-0')
     assert second.startswith("[Event ") and second.rstrip().endswith('"]\n\n1/2-1/2')
+
+
+def test_pgn_files_have_short_lines_and_keep_the_clocks(spark, warehouse):
+    timed = 'Nf3 {[%clk 0:02:59]} Nf6 {see\n[Event "x"]} ' * 50
+    folder = Path(write_pgn_files(copies_of(spark, [staged(moves=timed)]), warehouse))
+    (file,) = (path for path in folder.glob("part-*") if path.stat().st_size)
+    assert file.suffix == ".pgn" and max(map(len, file.read_text().splitlines())) < 80
+    assert " ".join(file.read_text().split()).count("Nf3 {[%clk 0:02:59]}") == 50
+
+    (folder / "notes.pgn").write_text('Some words first.\n[Event "y"]\n\n1. d4 *\n')
+    assert values(read_pgn_files(spark, str(folder)), "readable") == [False, True, True]
