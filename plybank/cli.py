@@ -3,17 +3,19 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import NoneType
 from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plybank.catalog import JOBS, TOPICS
+from plybank.catalog import TOPICS
 from plybank.session import build_session
 from plybank.sources.warehouse import Warehouse
 from plybank.streaming.runner import Inbox
 
+Topics = Mapping[str, Sequence[Callable]]
+
 # Parameters that are given as a folder: name -> (option, how to open the folder).
 _FOLDER_PARAMETERS = {"warehouse": ("output_root", Warehouse.at), "inbox": ("data_dir", Inbox)}
 _OPTION_HELP = {
@@ -22,13 +24,13 @@ _OPTION_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, topics: Topics = TOPICS) -> None:
     """Run one job. A failure is raised, so the process ends with a status other than 0."""
-    options = _parser().parse_args(arguments)
+    options = _parser(topics).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    spark, job = build_session(options.master), JOBS[options.job]
+    spark, job = build_session(options.master), options.function
     result = job(*(_argument(name, options, spark) for name in inspect.signature(job).parameters))
     if result is None:
         return
@@ -45,13 +47,14 @@ def _argument(name: str, options: argparse.Namespace, spark: SparkSession) -> An
     return spark if name == "spark" else getattr(options, name)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(topics: Topics) -> argparse.ArgumentParser:
     verbatim = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser("plybank", epilog=_overview(), formatter_class=verbatim)
+    parser = argparse.ArgumentParser("plybank", epilog=_overview(topics), formatter_class=verbatim)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True, help="see below")
-    for name, job in JOBS.items():
+    for job in (job for jobs in topics.values() for job in jobs):
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, description=about, formatter_class=verbatim)
+        command = commands.add_parser(job.__name__, description=about, formatter_class=verbatim)
+        command.set_defaults(function=job)
         signature = inspect.signature(job)
         for parameter in signature.parameters.values():
             if parameter.name != "spark":
@@ -88,9 +91,9 @@ def _type(annotation: Any) -> Callable[[str], Any]:
     return value
 
 
-def _overview() -> str:
+def _overview(topics: Topics) -> str:
     lines = []
-    for topic, jobs in TOPICS.items():
+    for topic, jobs in topics.items():
         summaries = (f"  {job.__name__:28}{inspect.getdoc(job).splitlines()[0]}" for job in jobs)
         lines += [f"{topic}:", *summaries, ""]
     return "\n".join(lines)
