@@ -77,7 +77,7 @@ def score_documents(
 
     - `n_tokens`, of which `n_known` occur among the corpus's `train_tokens`;
     - `base_score`, the log10 probability under whole-word counts with a half added to each;
-    - `score`, the log10 probability under the subword model, and its `perplexity` per token.
+    - `score`, the log10 probability under the subword model, and its mean, `token_score`.
 
     A null or blank text is just the end. Repeated rows each count in training. A null in
     `held_out` is false. Without training rows the weights stay as they are. At most `common_words`
@@ -101,7 +101,7 @@ def score_documents(
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("log_count") - n_tokens * log10(total + 0.5 * (kinds + 1))).alias("base_score"),
         "score",
-        F.pow(F.lit(10), -F.col("score") / n_tokens).alias("perplexity"),
+        (F.col("score") / n_tokens).alias("token_score"),
     )
 
 

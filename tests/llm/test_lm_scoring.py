@@ -88,7 +88,7 @@ def test_scores_are_exact_whichever_words_are_broadcast(spark, model, plain_scor
 
     docs = with_clashing_columns(documents(spark, rows), "score", "word", "row", "held_out")
     found = score_documents(docs, model, F.col("doc_id") % 2 == 1, 0, common_words)
-    assert values(found.drop("perplexity")) == [pytest.approx(row) for row in in_order(expected)]
+    assert values(found.drop("token_score")) == [pytest.approx(row) for row in in_order(expected)]
 
 
 def test_without_training_rows_the_vocabularys_own_scores_count(spark, model, plain_score):
