@@ -105,9 +105,11 @@ def train_language_id(
     room = F.greatest(F.length(data) - WINDOW_BYTES, F.lit(0))
     middles = (np.arange(WINDOWS_PER_EXAMPLE) + 0.5) / WINDOWS_PER_EXAMPLE
     excerpts = [F.substring(data, (room * at).cast("int") + 1, WINDOW_BYTES) for at in middles]
-    labelled = docs.select("doc_id", "text", named(label).cast("string").alias("label"))
-    sample = bounded_sample(labelled.where(F.col("text").rlike(_LETTER)), max_examples, True)
-    examples = sample.select("label", F.explode(F.array(*excerpts)).alias("excerpt")).toArrow()
+    labelled = docs.where(F.col("text").rlike(_LETTER)).select(
+        "doc_id", named(label).cast("string").alias("label"), F.array(*excerpts).alias("excerpts")
+    )
+    sample = bounded_sample(labelled, max_examples, balanced=True)
+    examples = sample.select("label", F.explode("excerpts").alias("excerpt")).toArrow()
     languages, labels = np.unique(examples["label"].to_numpy(), return_inverse=True)
     windows, _ = _windows(examples["excerpt"].combine_chunks())
 
