@@ -90,17 +90,24 @@ def scan_secrets(
 
 
 def redact_secrets(
-    docs: DataFrame, classifier: SecretClassifier, path: str | None = None, threshold: float = 0.5
+    docs: DataFrame,
+    classifier: SecretClassifier,
+    path: str | None = None,
+    threshold: float = 0.5,
+    length: str = "n_chars",
 ) -> DataFrame:
-    """All rows and columns of `docs`, with every secret in `text` replaced by `[SECRET]`."""
-    others = [named(name) for name in docs.columns if name != "text"]
-    packed = docs.select(
-        "text", (named(path) if path else F.lit("")).alias("path"), F.struct(*others).alias("rest")
-    )
-    scanned = scan_secrets(packed, classifier, "path", threshold, keep=["text", "rest"])
-    text = F.coalesce("redacted", "text")
-    columns = [(text if name == "text" else F.col("rest")[name]) for name in docs.columns]
-    return scanned.select(*columns).toDF(*docs.columns)
+    """All rows and columns of `docs`, with every secret in `text` replaced by `[SECRET]`.
+
+    Where a text changes, the column `length`, if there is one, is counted again.
+    """
+    origin = (named(path) if path else F.lit("")).alias("path")
+    packed = docs.select("text", origin, F.struct("*").alias("row"))
+    scanned = scan_secrets(packed, classifier, "path", threshold, keep=["row"])
+    columns = {name: F.col("row")[name] for name in docs.columns}
+    for name, new in {"text": F.col("redacted"), length: F.length("redacted")}.items():
+        if name in columns:
+            columns[name] = F.coalesce(new.cast(docs.schema[name].dataType), columns[name])
+    return scanned.select(*columns.values()).toDF(*columns)
 
 
 def _proposals(chunk: pa.RecordBatch) -> Iterator[tuple[int, int, str, Finding]]:

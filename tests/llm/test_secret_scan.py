@@ -51,8 +51,9 @@ def test_secrets_are_redacted_and_look_alikes_are_not(spark, classifier):
         "card 4012888888881881",
     ]
     texts = [around.format(secret) for around, secret in secrets.items()]
-    found = values(redact_secrets(documents(spark, texts + harmless), classifier), "doc_id", "text")
-    assert [text for _, text in found] == [text.format("[SECRET]") for text in secrets] + harmless
+    found = sorted(redact_secrets(documents(spark, texts + harmless), classifier).collect())
+    assert [row.text for row in found] == [text.format("[SECRET]") for text in secrets] + harmless
+    assert (found[0].n_chars, found[-1].n_chars) == (len(found[0].text), None)
 
     ((span,),) = values(scan_secrets(documents(spark, texts[:1]), classifier), "secrets")
     assert (span.start, span.end, span.kind) == (8, 28, "token")
