@@ -33,9 +33,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a marker, and count the characters again."""
-    masked = redact_secrets(docs, starter_classifier(spark), path="source")
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every credential by a marker."""
+    return redact_secrets(docs, starter_classifier(spark), path="source")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
