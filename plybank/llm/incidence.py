@@ -32,6 +32,7 @@ from plybank.session import shuffle_partitions
 
 TEXT_BYTES_PER_BUCKET = 6 << 20
 _MAX_BUCKETS = 1 << 24
+# A chunk has under 2**15 documents, which leaves the tag's top bit to mark a count.
 _TAG = np.uint64(0xFFFF)
 _SEVERAL = np.uint64(0x8000)
 _MESSAGES = (

@@ -66,13 +66,13 @@ def score_documents(
     docs: DataFrame,
     model: SubwordModel,
     held_out: Column,
-    rounds: int = 2,
+    iterations: int = 2,
     common_words: int = COMMON_WORDS,
 ) -> DataFrame:
     """Adapt the model's weights to the rows that are not `held_out`, then score every row.
 
     Words lie between ASCII white space, with A-Z in lower case; a text's tokens are its words and
-    one end. `rounds` of expectation maximisation run over all training words; with 0, the
+    one end. `iterations` of expectation maximisation run over all training words; with 0, the
     vocabulary's own scores are used. Per row it returns `doc_id`, `held_out`, and
 
     - `n_tokens`, of which `n_known` occur among the corpus's `train_tokens`;
@@ -85,7 +85,7 @@ def score_documents(
     """
     texts = docs.select("doc_id", "text", held_out.eqNullSafe(True).alias("held_out"))
     counts = materialize(_count_words(texts))
-    for _ in range(rounds):
+    for _ in range(iterations):
         model = _reweigh(model, counts.where("trained > 0"))
     words = materialize(_score_words(counts, model))
     total, kinds = words.agg(F.sum("trained"), F.count_if(F.col("trained") > 0)).first()
@@ -139,7 +139,7 @@ def _spelled(counts: DataFrame) -> DataFrame:
 
 
 def _reweigh(model: SubwordModel, counts: DataFrame) -> SubwordModel:
-    """One round of expectation maximisation; the old weights count as one use per piece."""
+    """One step of expectation maximisation; the old weights count as one use per piece."""
     shared = counts.sparkSession.sparkContext.broadcast(model)
 
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
