@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plybank.graph.edges import EdgeJoin, as_opponent, meetings, pinned
 from plybank.operators.games import between_two_players, load_games
 from plybank.operators.matching import always_split_hot_keys, lookup
-from plybank.sources.scratch import Rounds, materialize, materialized
+from plybank.sources.scratch import States, materialize, materialized
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def find_communities(
     all_sides = players.agg(F.sum("volume")).first()[0] or 1
     always_split_hot_keys(games.sparkSession)
     best = [-inf] * patience
-    with pinned(links) as to_links, Rounds() as sweeps:
+    with pinned(links) as to_links, States() as sweeps:
         for sweep in count():
             with materialized(players.groupBy("circle").sum("volume")) as circles:
                 swept = _sweep(to_links, players, circles, resolution / all_sides, seed=sweep)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plybank.graph.edges import meetings
 from plybank.operators.games import load_games
 from plybank.operators.matching import lookup
-from plybank.sources.scratch import Rounds, materialize
+from plybank.sources.scratch import States, materialize
 
 # Under an unchanged hash, a node that has absorbed others goes on attracting its new neighbours.
 _STEPS_PER_HASH = 4
@@ -21,7 +21,7 @@ def component_leaders(links: DataFrame) -> DataFrame:
     chain takes only logarithmically many steps.
     """
     mergers = []
-    with Rounds() as remaining:
+    with States() as remaining:
         while not mergers or not links.isEmpty():
             mergers.append(_choose_leaders(links, seed=len(mergers) // _STEPS_PER_HASH))
             links = remaining.advance(_contract(links, mergers[-1]))

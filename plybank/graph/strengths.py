@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plybank.functions.results import expected_score, white_score
 from plybank.graph.edges import as_opponent, meetings, pinned_on_grid
 from plybank.operators.games import between_two_players, load_games
-from plybank.sources.scratch import Rounds, materialize
+from plybank.sources.scratch import States, materialize
 
 INITIAL_RATING = 1500.0
 # With n games in a period, each point above expectation gains min(K_FACTOR, MAX_PERIOD_K / n).
@@ -31,7 +31,7 @@ def replay_elo(games: DataFrame) -> DataFrame:
         partition_by="quarter",
     )
     ratings = pairings.limit(0).selectExpr("username", "0D AS rating", "games", "0 AS periods")
-    with Rounds() as periods:
+    with States() as periods:
         for quarter in sorted(pairings.agg(F.collect_set("quarter")).first()[0]):
             played = pairings.where(F.col("quarter") == quarter)
             ratings = periods.advance(_after_period(ratings, played))
@@ -77,9 +77,9 @@ def estimate_strengths(games: DataFrame, iterations: int = 20) -> DataFrame:
             F.sum("games").alias("games"),
         )
     )
-    with pinned_on_grid(pairs, "strength") as with_strengths, Rounds() as rounds:
+    with pinned_on_grid(pairs, "strength") as with_strengths, States() as states:
         for _ in range(iterations):
-            players = rounds.advance(_improve_strengths(players, with_strengths(players)))
+            players = states.advance(_improve_strengths(players, with_strengths(players)))
         return materialize(players)
 
 

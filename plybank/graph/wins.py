@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plybank.graph.edges import EdgeJoin, meetings, pinned
 from plybank.operators.columns import union_all
 from plybank.operators.games import between_two_players, load_games
-from plybank.sources.scratch import Rounds, materialize
+from plybank.sources.scratch import States, materialize
 
 # How often the search drops the edges of players whom it has already reached.
 _STEPS_PER_PRUNING = 4
@@ -27,11 +27,11 @@ def rank_by_wins(games: DataFrame, damping: float = 0.85, iterations: int = 20)
         .withColumn("received", F.lit(0.0))
     )
     base = even_share = 1 / max(players.count(), 1)
-    with pinned(beaten) as to_winners, Rounds() as rounds:
+    with pinned(beaten) as to_winners, States() as states:
         for _ in range(iterations):
             score = base + F.col("received")
             (unbeaten_score,) = players.where("losses = 0").agg(F.zeroifnull(F.sum(score))).first()
-            players = rounds.advance(_pass_on(players, damping * score, to_winners))
+            players = states.advance(_pass_on(players, damping * score, to_winners))
             base = (1 - damping + damping * unbeaten_score) * even_share
         score = (base + F.col("received")).alias("score")
         return materialize(players.select("username", score, "wins"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plybank.functions import moves
 from plybank.operators.games import games_with_bare_moves, load_copies, sides
-from plybank.sources.scratch import Rounds, materialize
+from plybank.sources.scratch import States, materialize
 
 # One dimension of the random projection per bit of a start's hash.
 PROJECTED_DIMENSIONS = 64
@@ -40,7 +40,7 @@ def cluster_styles(copies: DataFrame, styles: int = 8, min_games: int = 20) -> D
     clusters = _propose_clusters(shares, styles)
     misplaced = F.avg((F.col("nearest") != F.col("cluster")).cast("int"))
     summary = [misplaced, F.collect_set("cluster"), F.max(F.struct("distance", "username"))]
-    with Rounds() as steps:
+    with States() as steps:
         while True:
             measured = steps.advance(_measure(shares, clusters))
             share, used, outlier = measured.agg(*summary).first()

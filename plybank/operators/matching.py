@@ -43,13 +43,25 @@ def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     The others' hashes are broadcast as a bitmap of at most a million 64-bit words. A million keys
     let 1.5% of the unrelated rows through; more keys only make the filter less sharp.
     """
+    return _filter_by_bitmap(rows, others, keys, "left_semi")
+
+
+def without_few(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`without_match` where few rows match: `rows` is read twice, but hardly any is shuffled."""
+    doubtful = without_match(possible_matches(rows, others, keys), others, keys)
+    return _filter_by_bitmap(rows, others, keys, "left_anti").unionByName(doubtful)
+
+
+def _filter_by_bitmap(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
     types = [rows.schema[key].dataType for key in keys]
     hashed = F.xxhash64(*(F.col(key).cast(kind) for key, kind in zip(keys, types)))
     word, bit = F.shiftrightunsigned(hashed, 44), F.pmod(hashed, F.lit(64)).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
     bitmap = others.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
     is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)
 
 
 def _filter_by(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

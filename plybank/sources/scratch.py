@@ -57,7 +57,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-class Rounds(ExitStack):
+class States(ExitStack):
     """The successive states of an iteration, of which only the newest takes up space.
 
     Leaving the block gives back the space of the last state too.

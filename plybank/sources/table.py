@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plybank.operators.matching import possible_matches, with_match, without_match
+from plybank.operators.matching import possible_matches, with_match, without_few, without_match
 from plybank.operators.ranking import first_per_key
 from plybank.sources import files
 from plybank.sources.schemas import INT, struct
@@ -43,7 +43,7 @@ class Table:
             return self.read_files()
         changes = self._changes.read()
         latest = first_per_key(changes, self.key, [F.desc("change")]).drop("change")
-        return without_match(self.read_files(), changes, self.key).unionByName(latest)
+        return without_few(self.read_files(), changes, self.key).unionByName(latest)
 
     def read_files(self) -> DataFrame:
         """The rows of the table's own folder, without the updates that wait."""

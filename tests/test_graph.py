@@ -149,7 +149,8 @@ def test_pairwise_strengths(spark, data_dir):
     ]
 
 
-def test_clubs_are_found_although_one_account_plays_everyone(spark, tmp_path):
+def test_clubs_are_found_although_one_account_plays_everyone(spark, tmp_path, caplog):
+    caplog.set_level("INFO", communities.__name__)
     clubs = [[f"club{club}-{member}" for member in range(7)] for club in range(5)]
     rows = [staged(*pair) for club in clubs for pair in [*combinations(club, 2)] * 2]
     rows += [staged("exhibition", member) for club in clubs for member in club]
@@ -161,6 +162,9 @@ def test_clubs_are_found_although_one_account_plays_everyone(spark, tmp_path):
         (member, club[0]) for club in clubs for member in club
     ]
     assert min(values(members, "cohesion")) > 0.75
+    # 217 of the 245 games stay inside a circle; four circles have 91 of the 490 sides, one has 126.
+    modularity = 217 / 245 - (4 * 91**2 + 126**2) / 490**2
+    assert f"modularity has settled at {modularity:.4f}" in caplog.text
 
 
 @pytest.mark.parametrize(

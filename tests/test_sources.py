@@ -237,9 +237,9 @@ def test_a_rejected_rewrite_changes_nothing(items):
 
 def test_an_iteration_keeps_only_its_newest_state_on_disk(spark):
     state, written = spark.range(3), []
-    with scratch.Rounds() as rounds:
+    with scratch.States() as states:
         for _ in range(3):
-            state = rounds.advance(state.selectExpr("id * 2 AS id"))
+            state = states.advance(state.selectExpr("id * 2 AS id"))
             written.append(Path(state.inputFiles()[0].removeprefix("file://")))
         assert values(state, "id") == [0, 8, 16]
         assert [file.exists() for file in written] == [False, False, True]
