@@ -14,7 +14,7 @@ from plybank.llm.piece_encoding import PieceCodec, encode_pieces
 from plybank.llm.quality_rules import drop_low_quality
 from plybank.llm.queries import PIECE_MODEL, starter_classifier
 from plybank.llm.secret_scan import redact_secrets
-from plybank.sources.scratch import Rounds, materialize
+from plybank.sources.scratch import States, materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     *filters, encode = (stage for _, stage in STAGES)
-    with Rounds() as kept:
+    with States() as kept:
         for stage in filters:
             docs = kept.advance(stage(spark, docs, sf_dir))
         return materialize(encode(spark, docs, sf_dir))
