@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plybank.llm.corpus import named, surviving, whole_text
 
-REPEAT_WINDOW = 8
+_WINDOW_WORDS = 8
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -126,31 +127,43 @@ def _verdict(text: Column, rules: Sequence[Rule], stop_words: frozenset[str]) ->
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_words: frozenset[str]) -> Column:
-    def lines_like(pattern: str) -> Column:
-        return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+    def is_cut_off(line: Column) -> Column:
+        trimmed = F.rtrim(line, F.lit(" \t\r"))
+        return trimmed.endswith("...") | trimmed.endswith("…")
 
+    # Listing the spellings is far cheaper than lower-casing every word of the text.
+    spellings = sorted({form for word in stop_words for form in (word, word.title(), word.upper())})
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _repeat_words(words)).otherwise(0),
-        "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(sorted(stop_words)))),
+        "n_repeat_words": F.when(F.size(words) > _WINDOW_WORDS, _repeat_words(words)).otherwise(0),
+        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_exclamations": F.regexp_count(text, F.lit("!")),
         "n_lines": F.size(lines),
-        "n_bullet_lines": lines_like(r"^\s*[-*•‣◦]\s"),
-        "n_ellipsis_lines": lines_like(r"[.…](?<=\.\.\.|…)\s*+$"),
+        "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*[-*•‣◦]\s"))),
+        "n_ellipsis_lines": F.size(F.filter(lines, is_cut_off)),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
+def _window_hashes(words: Column) -> Column:
+    """A 64-bit hash of every window, made by joining neighbouring runs of 1, 2 and then 4 words."""
+
+    def doubled(runs: Column, length: int) -> Column:
+        count = F.size(runs) - length
+        halves = F.slice(runs, 1, count), F.slice(runs, 1 + length, count)
+        return F.zip_with(*halves, lambda first, second: F.xxhash64(first, second))
+
+    for length in (1, 2, 4):
+        words = _let(words, partial(doubled, length=length))
+    return words
+
+
 def _repeat_words(words: Column) -> Column:
     """The words covered by repeated windows. Only a text that has any is sorted."""
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    windows = F.transform(
-        starts, lambda at: F.concat_ws(" ", *(words[at + k] for k in range(REPEAT_WINDOW)))
-    )
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -161,7 +174,7 @@ def _repeat_words(words: Column) -> Column:
 
     def covered(found: Column) -> Column:
         def new_words(start: Column, place: Column) -> Column:
-            return F.least(start - F.get(found, place - 1), F.lit(REPEAT_WINDOW))
+            return F.least(start - F.get(found, place - 1), F.lit(_WINDOW_WORDS))
 
         return F.aggregate(F.transform(found, new_words), F.lit(0), lambda sum_, new: sum_ + new)
 
@@ -173,4 +186,4 @@ def _repeat_words(words: Column) -> Column:
         found = _let(F.sort_array(numbered), repeated_starts)
         return F.when(repeats, _let(found, covered)).otherwise(0)
 
-    return _let(windows, count)
+    return _let(_window_hashes(words), count)
