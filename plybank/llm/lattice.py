@@ -46,44 +46,52 @@ class PieceTrie:
 class Lattice:
     """One state per byte boundary of every word, and one arc per occurrence of a piece.
 
-    Arcs are grouped into steps by their offset in the word and their length. The arcs of one step
-    belong to different words, so a recursion handles them all in one array operation.
+    Where no arc crosses a boundary, all paths pass through it, so the word falls into independent
+    *parts*; that keeps the recursion short even for a long text without spaces. Arcs are grouped
+    into steps by their offset in the part and their length. The arcs of one step belong to
+    different parts, so the recursion handles them all in one array operation.
     """
 
     def __init__(self, words: pa.Array, trie: PieceTrie):
-        data, bounds = arrays.from_binary(words)
-        word_at = arrays.owners(bounds)
-        starts, lengths, pieces = trie.occurrences(data, bounds[1:][word_at])
-        step = (starts - bounds[word_at[starts]]) * int(lengths.max()) + lengths
+        data, word_bounds = arrays.from_binary(words)
+        word_at = arrays.owners(word_bounds)
+        starts, lengths, pieces = trie.occurrences(data, word_bounds[1:][word_at])
+        reach = np.zeros(len(data) + 1, np.int32)
+        np.maximum.at(reach, starts + 1, starts + lengths)
+        bounds = np.flatnonzero(np.maximum.accumulate(reach) <= np.arange(len(reach)))
+        part_at, self._word_of_part = arrays.owners(bounds), word_at[bounds[:-1]]
+
+        step = (starts - bounds[part_at[starts]]) * int(lengths.max()) + lengths
         order = np.argsort(step.astype(np.min_scalar_type(step.max())), kind="stable")
-        starts, cuts = starts[order], arrays.run_bounds(step[order]).tolist()
-        self._steps = list(map(slice, cuts, cuts[1:]))
-        self._pieces, self._words = pieces[order], word_at[starts]
-        self._sources = starts + self._words
+        starts, self._step_bounds = starts[order], arrays.run_bounds(step[order])
+        self._pieces, self._parts = pieces[order], part_at[starts]
+        self._sources = starts + self._parts
         self._targets = self._sources + lengths[order]
         states = bounds + np.arange(len(bounds))
         self._first, self._last = states[:-1], states[1:] - 1
 
     def log_marginals(self, log_weights: np.ndarray) -> np.ndarray:
         """Per word, the log of the summed weight of all its segmentations."""
-        return self._forward(log_weights[self._pieces])[self._last]
+        return np.bincount(self._word_of_part, self._forward(log_weights[self._pieces])[self._last])
 
     def expected_counts(self, log_weights: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used, if every segmentation counts by its probability."""
         weights = log_weights[self._pieces]
         forward = self._forward(weights)
-        backward = self._sweep(self._last, self._targets, self._sources, weights, self._steps[::-1])
+        backward = self._sweep(self._last, self._targets, self._sources, weights, direction=-1)
         through = forward[self._sources] + weights + backward[self._targets]
-        uses = np.exp(through - forward[self._last][self._words]) * word_counts[self._words]
+        chances = np.exp(through - forward[self._last][self._parts])
+        uses = chances * word_counts[self._word_of_part][self._parts]
         return np.bincount(self._pieces, uses, len(log_weights))
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
-        return self._sweep(self._first, self._sources, self._targets, weights, self._steps)
+        return self._sweep(self._first, self._sources, self._targets, weights, direction=1)
 
-    def _sweep(self, origins, sources, targets, weights, steps: list[slice]) -> np.ndarray:
+    def _sweep(self, origins, sources, targets, weights, direction: int) -> np.ndarray:
         totals = np.full(self._last[-1] + 1, -np.inf)
         totals[origins] = 0
-        for step in steps:
+        firsts, ends = self._step_bounds[:-1][::direction], self._step_bounds[1:][::direction]
+        for step in map(slice, firsts, ends):
             reached = targets[step]
             totals[reached] = np.logaddexp(totals[reached], totals[sources[step]] + weights[step])
         return totals

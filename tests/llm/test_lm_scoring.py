@@ -53,7 +53,7 @@ def plain_score(model):
 
 def test_the_lattice_sums_over_every_segmentation():
     pieces = [b"a", b"b", b"ab", b"ba", b"aba", b"bbb"]
-    weights, words = np.array([0.3, 0.2, 0.2, 0.1, 0.15, 0.05]), [b"ababa", b"b", b"abbbbab"]
+    weights, words = np.array([0.3, 0.2, 0.2, 0.1, 0.15, 0.05]), [b"ababa", b"b", b"abbbbaab"]
 
     def segmentations(word):
         if not word:
@@ -73,6 +73,12 @@ def test_the_lattice_sums_over_every_segmentation():
     assert lattice.expected_counts(np.log(weights), np.array([2, 1, 5])) == pytest.approx(uses)
 
 
+def test_a_long_text_without_spaces_is_scored_exactly(model, plain_score):
+    word = "梦里花落知多少,the" * 2_000
+    marginals = Lattice(pa.array([f" {word}".encode(), b"\xff"]), model.trie).log_marginals
+    assert marginals(model.log_weights).sum() / math.log(10) == pytest.approx(plain_score(word))
+
+
 @pytest.mark.parametrize("common_words", [0, 3, 500_000])
 def test_scores_are_exact_whichever_words_are_broadcast(spark, model, plain_score, common_words):
     rows = odd_rows()
