@@ -7,10 +7,12 @@ match of the wording does not. Verbatim windows are joined as well, so that copi
 whatever their case and however many slots they have.
 
 A bitmap of fixed size tells executors which windows can match at all, so only those are shuffled.
+Items with equal texts enter the join as one, so their number does not multiply the matches.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,8 @@ from plybank.sources.scratch import materialize
 
 _BITMAP_BITS = 27
 
-# Given templates, a width, whether the hashes are verbatim, and the hashes: the windows to emit.
-_Selection = Callable[[Templates, int, bool, np.ndarray], np.ndarray]
+# Given templates, a width and the hashes of their windows: the windows to emit.
+_Selection = Callable[[Templates, int, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -47,12 +49,14 @@ class Matching:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """One row per document (`row_key`) and `item_id` that it holds, for their best alignment.
+    """One row per document (`row_key`) and benchmark text that it holds, for their best alignment.
 
-    It has `matched_tokens`, the item's `coverage`, the slots' `consistency`, and whether any slot
-    was `reparameterised`. `benchmark` has the columns `item_id` and `text`.
+    `n_items` items have that text, and `item_id` is the least of them. The alignment has the text's
+    `coverage`, its `matched_tokens`, the slots' `consistency`, and whether any slot was
+    `reparameterised`. `benchmark` has the columns `item_id` and `text`.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct().groupBy("text")
+    items = items.agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
     items = items.withColumn("item_key", F.xxhash64("text"))
     widths = range(min(matching.min_item_tokens, matching.window), matching.window + 1)
     item_windows = materialize(_windows(items, widths, _telling_windows(matching.window)))
@@ -64,9 +68,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     shift = (F.col("found_at") - F.col("position")).alias("shift")
     pairs = F.arrays_zip("slots", "found_slots")
+    leak = ["row_key", "item_key", "n_items", "item_id"]
     alignments = (
         found.join(item_windows, "hash")
-        .groupBy("row_key", "item_id", "item_key", "n_tokens", "width", "verbatim", shift)
+        .groupBy(*leak, "n_tokens", "width", "form", shift)
         .agg(
             F.sort_array(F.collect_set("position")).alias("positions"),
             F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
@@ -78,8 +83,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     consistency = F.coalesce(F.try_divide(F.least(*values), F.size("pairs")), F.lit(1.0))
     unchanged = F.forall("pairs", lambda pair: pair["slots"] == pair["found_slots"])
     measured = alignments.select(
-        "row_key",
-        "item_id",
+        *leak,
         matched.cast("long").alias("matched_tokens"),
         (matched / F.col("n_tokens")).alias("coverage"),
         consistency.alias("consistency"),
@@ -88,13 +92,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     long_enough = (F.col("matched_tokens") >= matching.min_tokens) | (
         F.col("coverage") >= matching.min_coverage
     )
-    best = F.max(F.struct("matched_tokens", "coverage", "consistency", "unchanged")).alias("best")
+    best = F.max(F.struct("coverage", "matched_tokens", "consistency", "unchanged")).alias("best")
     return (
         measured.where(long_enough & (F.col("consistency") >= matching.min_consistency))
-        .groupBy("row_key", "item_id")
+        .groupBy(*leak)
         .agg(best)
-        .selectExpr("row_key", "item_id", "best.*", "NOT best.unchanged AS reparameterised")
-        .drop("unchanged")
+        .selectExpr(*leak, "best.*", "NOT best.unchanged AS reparameterised")
+        .drop("item_key", "unchanged")
     )
 
 
@@ -108,9 +112,9 @@ def flag_contamination(
     documents clean. A repeated item counts once, and repeated documents get the same answer.
     """
     leaks = find_leaks(docs, benchmark, matching)
-    details = [name for name in leaks.columns if name != "row_key"]
+    details = [name for name in leaks.columns if name not in ("row_key", "n_items")]
     longest = F.min(F.struct((-F.col("matched_tokens")).alias("rank"), *details))
-    per_row = leaks.groupBy("row_key").agg(F.count("*").alias("n_items"), longest.alias("leak"))
+    per_row = leaks.groupBy("row_key").agg(F.sum("n_items").alias("n_items"), longest.alias("leak"))
     return (
         docs.select("doc_id", row_key())
         .join(materialize(per_row), "row_key", "left")
@@ -138,33 +142,31 @@ def _windows(texts: DataFrame, widths: Iterable[int], select: _Selection) -> Dat
 
     def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            templates = canonicaliser.value.templates(chunk["text"])
-            for width, verbatim in ((w, v) for w in widths for v in (True, False)):
-                hashes = templates.window_hashes(width, verbatim)
-                starts, rows = templates.locate(select(templates, width, verbatim, hashes), width)
+            for templates, width in product(canonicaliser.value.templates(chunk["text"]), widths):
+                hashes = templates.window_hashes(width)
+                starts, rows = templates.locate(select(templates, width, hashes), width)
                 described = {
                     "hash": hashes[starts],
                     "position": (starts - templates.bounds[rows]).astype(np.int32),
                     "width": np.full(len(starts), width, np.int32),
-                    "verbatim": np.full(len(starts), verbatim),
+                    "form": np.full(len(starts), templates.form, np.int32),
                     "n_tokens": np.diff(templates.bounds)[rows].astype(np.int32),
-                    "slots": templates.slots(starts, 0 if verbatim else width),
+                    "slots": templates.slots(starts, width),
                 }
                 yield pa.record_batch({k: chunk[k].take(rows) for k in keys.names} | described)
 
-    added = "hash long, position int, width int, verbatim boolean, n_tokens int, slots array<long>"
+    added = "hash long, position int, width int, form int, n_tokens int, slots array<long>"
     return map_batches(texts, emit, f"{keys.toDDL()}, {added}")
 
 
 def _telling_windows(full_width: int) -> _Selection:
     """An item's windows, but for template windows that are mostly slots and so fit any list."""
 
-    def select(templates: Templates, width: int, verbatim: bool, hashes: np.ndarray) -> np.ndarray:
+    def select(templates: Templates, width: int, hashes: np.ndarray) -> np.ndarray:
         lengths = np.diff(templates.bounds)
         wanted = np.repeat(np.minimum(lengths, full_width) == width, lengths)[: len(hashes)]
-        if not verbatim:
-            slots_before = arrays.bounds_of(templates.is_slot)
-            wanted &= 2 * (slots_before[width:] - slots_before[:-width]) <= width
+        slots_before = arrays.bounds_of(templates.is_slot)
+        wanted &= 2 * (slots_before[width:] - slots_before[:-width]) <= width
         return np.flatnonzero(wanted)
 
     return select
@@ -179,7 +181,7 @@ def _known_windows(item_windows: DataFrame) -> _Selection:
     bitmap[words["place"].to_numpy()] = words["word"].to_numpy()
     shared = item_windows.sparkSession.sparkContext.broadcast(bitmap)
 
-    def select(templates: Templates, width: int, verbatim: bool, hashes: np.ndarray) -> np.ndarray:
+    def select(templates: Templates, width: int, hashes: np.ndarray) -> np.ndarray:
         bit = (hashes.view(np.uint64) >> 64 - _BITMAP_BITS).view(np.int64)
         return np.flatnonzero(shared.value[bit >> 6] >> (bit & 63) & 1)
 

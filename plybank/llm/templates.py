@@ -2,10 +2,12 @@
 
 "Tom walks 12 km" and "Ana walks 3.5 miles" are both `NAME walks NUMBER UNIT`. Case and punctuation
 do not count otherwise. A name is a capitalised word that is not a function word, wherever it
-stands, so that a passage has the same template in any surroundings.
+stands, so that a passage has the same template in any surroundings. A value may also take several
+words, as in "Mary Jane walks twenty-five km", so every text is read in each `Form`.
 """
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import cached_property
@@ -60,7 +62,17 @@ class Slot(IntEnum):
     UNIT = 3
 
 
+class Form(IntEnum):
+    """A way to read a text: as it is, with a slot per token, or with a slot per run of one type."""
+
+    VERBATIM = 0
+    TOKEN_SLOTS = 1
+    PHRASE_SLOTS = 2
+
+
 _TYPE_BITS = 3
+# The next bit marks a token that punctuation follows, which ends a run of names or numbers.
+_ENDS_PHRASE = 4
 _PLACEHOLDERS = np.array([xxh3_64_intdigest(f"<{s.name}>".encode()) for s in Slot], np.uint64)
 
 
@@ -74,13 +86,17 @@ def _token(spelling: str) -> int:
         slot = Slot.NONE if folded in STOP_WORDS or folded in _OPENERS else Slot.NAME
     else:
         slot = Slot.NONE
-    return xxh3_64_intdigest(folded.encode()) & ~_TYPE_BITS | slot
+    return xxh3_64_intdigest(folded.encode()) & ~(_TYPE_BITS | _ENDS_PHRASE) | slot
 
 
 def _word_tokens(word: str) -> list[int]:
     if word.isascii() and (bare := word.rstrip(".,")).isalpha():
-        return [_token(bare)]
-    return [_token(part) for part in _TOKEN.findall(unicodedata.normalize("NFKC", word))]
+        tokens = [_token(bare)]
+    else:
+        tokens = [_token(part) for part in _TOKEN.findall(unicodedata.normalize("NFKC", word))]
+    if tokens and not word[-1].isalnum():
+        tokens[-1] |= _ENDS_PHRASE
+    return tokens
 
 
 @dataclass(frozen=True)
@@ -89,19 +105,18 @@ class Templates:
 
     tokens: np.ndarray
     bounds: np.ndarray
+    form: Form
 
     @cached_property
     def is_slot(self) -> np.ndarray:
-        """For every token, whether it is a number, a name or a unit."""
+        """For every token, whether it is a number, a name or a unit. Verbatim, none is."""
         return self.tokens & _TYPE_BITS > 0
 
-    def window_hashes(self, width: int, verbatim: bool) -> np.ndarray:
-        """The hash of the window at each token, with values or with placeholders in its slots."""
-        if verbatim:
-            symbols = self.tokens | _TYPE_BITS
-        else:
-            symbols = np.where(self.is_slot, _PLACEHOLDERS[self.tokens & _TYPE_BITS], self.tokens)
-        return arrays.window_hashes(symbols, width).view(np.int64)
+    def window_hashes(self, width: int) -> np.ndarray:
+        """The hash of the window at each token, with placeholders in its slots, and of the form."""
+        symbols = self.tokens.copy()
+        symbols[self.is_slot] = _PLACEHOLDERS[self.tokens[self.is_slot] & _TYPE_BITS]
+        return arrays.window_hashes(symbols, width).view(np.int64) ^ int(self.form)
 
     def locate(self, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Of these windows, those that lie within one text, and the number of that text."""
@@ -120,9 +135,19 @@ class Templates:
 class Canonicaliser:
     """Turns texts into templates, remembering the tokens of the words it has met."""
 
-    def templates(self, texts: pa.Array) -> Templates:
-        """The templates of whole texts."""
-        return Templates(*self._cache.expand(Words.split(texts)))
+    def templates(self, texts: pa.Array) -> Iterator[Templates]:
+        """The templates of whole texts, in one form after another."""
+        marked, bounds = self._cache.expand(Words.split(texts))
+        types, values = marked & _TYPE_BITS, marked & ~np.uint64(_TYPE_BITS | _ENDS_PHRASE)
+        yield Templates(values, bounds, Form.VERBATIM)
+        yield Templates(values | types, bounds, Form.TOKEN_SLOTS)
+
+        is_cut = np.append(arrays.changes(types) | (types == 0), True)
+        is_cut[1:] |= marked & _ENDS_PHRASE > 0
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        phrases = arrays.group_sums(values, cuts) | types[cuts[:-1]]
+        yield Templates(phrases, np.searchsorted(cuts, bounds), Form.PHRASE_SLOTS)
 
     @cached_property
     def _cache(self) -> WordCache:

@@ -3,7 +3,7 @@
 import re
 
 from plybank.llm.corpus import TABLE_SCHEMAS
-from plybank.llm.decontamination import drop_contaminated, flag_contamination
+from plybank.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
 from plybank.llm.queries import benchmark_leaks
 from tests.llm.support import (
     LONG_TEXT,
@@ -51,6 +51,33 @@ def test_copies_and_consistent_rewrites_are_found_but_mixed_up_slots_are_not(spa
     ]
 
 
+def test_a_value_of_several_words_fills_one_slot(spark):
+    template = "{} gave {} of the apples to {} and kept {} of them, so how many did {} start with?"
+    short = template.format("Tom", "3", "Ann", "8", "Tom")
+    long = template.format("Mary Jane", "twenty-five", "Li Wei", "one hundred", "Mary Jane")
+    mixed_up = template.format("Mary Jane", "twenty-five", "Mary Jane", "twenty-five", "Li Wei")
+    docs = documents(spark, [f"Question: {short}", f"Question: {long} Answer: 125", mixed_up])
+    leaks = find_leaks(docs, benchmark(spark, [(1, short), (2, long)]))
+    leaks = leaks.selectExpr("int(split(row_key, ':')[0]) AS doc_id", "*")
+    assert values(leaks, "doc_id", "item_id", "coverage", "reparameterised") == [
+        (0, 1, 1.0, False),
+        (0, 2, 1.0, True),
+        (1, 1, 1.0, True),
+        (1, 2, 1.0, False),
+    ]
+
+
+def test_equal_items_are_matched_once_and_all_counted(spark):
+    items = benchmark(spark, [(item_id, QUESTION) for item_id in range(5, 505)])
+    leaks = find_leaks(documents(spark, [QUESTION] * 3), items)
+    assert values(leaks, "item_id", "n_items") == [(5, 500)] * 3
+
+
+def test_texts_without_any_token_match_nothing(spark):
+    rows = list(enumerate([None, "", "?!"]))
+    assert find_leaks(documents(spark, rows), benchmark(spark, rows)).isEmpty()
+
+
 def test_a_question_split_over_two_documents_is_in_neither(spark):
     halves = ["which planet has", "the tallest volcano"]
     docs = documents(spark, halves).coalesce(1)
