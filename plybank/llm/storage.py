@@ -10,6 +10,7 @@ import re
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,12 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return files.withColumn("path", F.concat(F.lit(f"{folder}/"), "file"))
 
 
+def manifest_table(folder: str) -> pa.Table:
+    """The rows of a folder's manifest, for a reader without a Spark session."""
+    file_system, path = _locate(f"{folder}/manifest")
+    return pq.read_table(path, filesystem=file_system)
+
+
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The `path` of every file below a folder whose name matches a glob. No file is opened."""
     reader = spark.read.format("binaryFile")

@@ -11,7 +11,7 @@ and read without a copy. A row has
 """
 
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -199,6 +199,33 @@ class Shard:
                 waiting, parts = waiting[ended:], [rest]
 
 
+class Sequences:
+    """Random access to the sequences of all shards in a folder, as a trainer's data set.
+
+    It needs no Spark session. The `open_shards` that were used last stay mapped.
+    """
+
+    def __init__(self, folder: str, open_shards: int = 256):
+        shards = storage.manifest_table(folder).sort_by("shard")
+        self._paths = [f"{folder}/{name}" for name in shards["file"].to_pylist()]
+        self._bounds = arrays.bounds_of(shards["n_sequences"].to_numpy())
+        self._open = lru_cache(open_shards)(Shard)
+        self._arguments = folder, open_shards
+
+    def __reduce__(self) -> tuple:
+        """A copy sent to a data loader's worker maps the files anew."""
+        return Sequences, self._arguments
+
+    def __len__(self) -> int:
+        return int(self._bounds[-1])
+
+    def __getitem__(self, number: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """A sequence's ids and mask, as `Shard` gives them."""
+        number = range(len(self))[number]
+        shard = np.searchsorted(self._bounds, number, side="right") - 1
+        return self._open(self._paths[shard])[number - self._bounds[shard]]
+
+
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored document: `doc_id`, `start` (the ids of all before it), `n_tokens` and `ids`.
 

@@ -1,3 +1,4 @@
+import pickle
 import zlib
 from itertools import accumulate
 
@@ -9,7 +10,13 @@ from tokenizers import Tokenizer
 
 from plybank.llm.corpus import tokenizer_file
 from plybank.llm.queries import WORD_TOKENIZER, token_file_index
-from plybank.llm.token_files import Shard, TextEncoder, read_token_files, write_token_files
+from plybank.llm.token_files import (
+    Sequences,
+    Shard,
+    TextEncoder,
+    read_token_files,
+    write_token_files,
+)
 from plybank.llm.words import WordCache, Words
 from tests.llm.support import documents, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import values
@@ -49,11 +56,24 @@ def test_any_sequence_is_read_without_a_copy(spark, tmp_path):
     assert [id_ for ids, mask in sequences for id_ in ids[mask.to_pylist()]] == expected
 
 
+def test_sequences_are_numbered_across_shards(spark, tmp_path):
+    texts, encoder = list(map(prose, range(20))), TextEncoder(tokenizer_file(WORD_TOKENIZER))
+    assert write_token_files(documents(spark, texts), str(tmp_path), encoder, 2, 16).count() > 2
+
+    data_set = pickle.loads(pickle.dumps(Sequences(str(tmp_path), open_shards=2)))
+    sequences = [data_set[-number] for number in range(1, len(data_set) + 1)][::-1]
+    found = [id_ for ids, mask in sequences for id_ in ids[mask.to_pylist()]]
+    assert found == [id_ for ids in library_ids(WORD_TOKENIZER, texts) for id_ in ids]
+    with pytest.raises(IndexError):
+        data_set[len(data_set)]
+
+
 def test_leftovers_of_lost_tasks_are_not_read_and_a_folder_is_written_once(spark, tmp_path):
     (tmp_path / "tokens-000000-lost.arrow").write_bytes(b"half a file")
     encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER))
     assert write_token_files(documents(spark, []), str(tmp_path), encoder, 2).count() == 0
     assert read_token_files(spark, str(tmp_path)).collect() == []
+    assert len(Sequences(str(tmp_path))) == 0
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_token_files(documents(spark, ["late"]), str(tmp_path), encoder, 2)
 
