@@ -5,15 +5,16 @@ record opens the file and names the version, which decides what the later header
 """
 
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from gzip import BadGzipFile
 from typing import BinaryIO
 
-# The header fields of each version. Old crawlers left spaces in addresses and content types.
-_COMMON = rb"(?P<url>[A-Za-z][\w+.-]*:.*?) (?P<ip>\S+) (?P<date>\d{14}) (?P<content_type>.*?) "
+from plybank.llm.gzip_members import CorruptMember
+
+# The header fields of each version. Old crawlers left spaces in addresses and content types, and
+# some wrote dates without seconds or with fractions of them.
+_COMMON = rb"(?P<url>[A-Za-z][\w+.-]*:.*?) (?P<ip>\S+) (?P<date>\d{12,18}) (?P<content_type>.*?) "
 _ADDED = rb"(?P<status>\d+|-) (?P<checksum>\S+) (?P<location>\S+) (?:\d+|-) \S+ "
 _LENGTH = rb"(?P<length>\d{1,18})\r?\n"
 _HEADERS = {1: re.compile(_COMMON + _LENGTH), 2: re.compile(_COMMON + _ADDED + _LENGTH)}
@@ -44,34 +45,40 @@ class ArcReader:
     """The records of a stream, one at a time.
 
     Whatever stands where a header line should is skipped and counted in `skipped_bytes`. A stream
-    that ends early or whose compression is corrupt gives the records before that, and is `damaged`.
+    that ends early or has a corrupt gzip member gives all its other records, and is `damaged`.
     """
 
     def __init__(self, stream: BinaryIO):
         self._stream = stream
-        self._version = 1
+        self._version = None
         self.skipped_bytes = 0
         self.damaged = False
 
     def __iter__(self) -> Iterator[ArcRecord]:
-        try:
-            while line := self._stream.readline(_BLOCK_BYTES):
-                if fields := self._header(line):
-                    yield self._record(fields)
-                elif line.strip():
-                    self.skipped_bytes += len(line)
-        except (EOFError, BadGzipFile, zlib.error):
-            self.damaged = True
+        while True:
+            try:
+                yield from self._records()
+                return
+            except CorruptMember:
+                self.damaged = True
+
+    def _records(self) -> Iterator[ArcRecord]:
+        while line := self._stream.readline(_BLOCK_BYTES):
+            if fields := self._header(line):
+                yield self._record(fields)
+            elif line.strip():
+                self.skipped_bytes += len(line)
 
     def _header(self, line: bytes) -> dict | None:
         # The version is named only inside the block that a file's first header line announces.
-        versions = (2, 1) if line.startswith(b"filedesc://") else (self._version,)
+        known = self._version and not line.startswith(b"filedesc://")
+        versions = (self._version,) if known else (2, 1)
         match = next(filter(None, (_HEADERS[v].fullmatch(line) for v in versions)), None)
         if not match:
             return None
         fields = {name: value.decode(errors="replace") for name, value in match.groupdict().items()}
         try:
-            date = datetime(*map(int, re.findall("^....|..", fields["date"])))
+            date = datetime(*map(int, re.findall("^....|..", fields["date"][:14])))
         except ValueError:
             return None
         return fields | {"date": date}

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from plybank.llm import storage
 from plybank.llm.arc import ArcReader
 from plybank.llm.batches import CHUNK_BYTES, CHUNK_ROWS, each_row, map_batches
+from plybank.llm.gzip_members import MAGIC, GzipMembers
 from plybank.llm.warc import WarcRecord, parse_warc
 from plybank.operators.matching import lookup
 from plybank.operators.ranking import first_per_key
@@ -105,7 +106,8 @@ def convert_folder(spark: SparkSession, arc_folder: str, warc_folder: str) -> Da
 @contextmanager
 def _opened(path: str) -> Iterator[BinaryIO]:
     with io.BufferedReader(storage.open_file(path), 1 << 16) as stream:
-        yield gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream
+        is_gzipped = stream.peek(len(MAGIC)).startswith(MAGIC)
+        yield io.BufferedReader(GzipMembers(stream), 1 << 16) if is_gzipped else stream
 
 
 def _converted_records(stream: BinaryIO, path: str) -> Iterator[WarcRecord]:

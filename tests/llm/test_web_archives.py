@@ -3,12 +3,14 @@
 import gzip
 from base64 import b32encode
 from hashlib import sha1
-from io import BytesIO
+from io import BufferedReader, BytesIO
 from pathlib import Path
+from random import Random
 
 import pytest
 
 from plybank.llm.arc import ArcReader
+from plybank.llm.gzip_members import GzipMembers
 from plybank.llm.warc import WarcRecord, parse_warc
 from plybank.llm.web_archives import convert_archives, convert_folder, read_archives
 from tests.support import frame, values
@@ -28,6 +30,10 @@ def archive(version, *captures):
     return [block, *(capture(version, *fields) for fields in captures)]
 
 
+def gzipped_reader(*members):
+    return ArcReader(BufferedReader(GzipMembers(BytesIO(b"".join(members)))))
+
+
 @pytest.mark.parametrize(("version", "checksum"), [(1, None), (2, "fac069")])
 def test_the_version_block_decides_how_header_lines_are_read(version, checksum):
     fields = ("http://a.example/a b", HEAD + TRICKY, "20010203040506", "text/html; charset=x")
@@ -57,10 +63,32 @@ def test_damage_is_reported_and_costs_only_the_damaged_records():
     assert found == [(b"kept", False), (b"cut", True)]
     assert reader.damaged and reader.skipped_bytes == len(junk)
 
-    reader = ArcReader(gzip.open(BytesIO(gzip.compress(block + first) + gzip.compress(last)[:20])))
+    reader = gzipped_reader(gzip.compress(block + first), gzip.compress(last)[:20])
     assert len(list(reader)) == 2 and reader.damaged
 
 
+@pytest.mark.parametrize("version", [1, 2])
+@pytest.mark.parametrize("lost", range(5))
+def test_the_records_after_a_corrupt_gzip_member_are_recovered(version, lost):
+    contents = [Random(size).randbytes(size) for size in (0, 100_000, 50, 20_000)]
+    members = list(map(gzip.compress, archive(version, *[("http://a/", c) for c in contents])))
+    sound = gzipped_reader(*members)
+    records = list(sound)
+    assert [record.content for record in records[1:]] == contents and not sound.damaged
+
+    member, middle = members[lost], len(members[lost]) // 2
+    flipped = member[:middle] + bytes([member[middle] ^ 0xFF]) + member[middle + 1 :]
+    for corrupt in (flipped, member[:middle], bytes(len(member))):
+        reader = gzipped_reader(*members[:lost], corrupt, *members[lost + 1 :])
+        assert list(reader) == records[:lost] + records[lost + 1 :] and reader.damaged
+
+
+@pytest.mark.parametrize(("date", "second"), [("199611041421", 0), ("19961104142103250", 3)])
+def test_dates_may_lack_seconds_or_have_fractions_of_them(date, second):
+    _, record = ArcReader(BytesIO(b"".join(archive(1, ("http://a/", b"page", date)))))
+    assert record.date.timetuple()[:6] == (1996, 11, 4, 14, 21, second)
+
+
 def test_equal_payloads_are_stored_once_across_files(spark, tmp_path):
     large = bytes(range(256)) * 20_000
     newer = archive(1, ("http://late/", HEAD + TRICKY, "20050101000000"), ("dns:a", b"10.0.0.1"))
