@@ -55,6 +55,7 @@ DEFAULT_RULES = (
     Rule("exclamations", "n_exclamations", per="n_words", at_most=0.3),
     Rule("capitals", "n_capitals", per="word_chars", at_most=0.5),
     Rule("stop_words", "n_stop_words", per="n_words", at_least=0.02),
+    Rule("stuttering", "n_stutter_words", per="n_words", at_most=0.5),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=0.5),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", at_most=0.9),
     Rule("cut_off_lines", "n_ellipsis_lines", per="n_lines", at_most=0.5),
@@ -66,6 +67,7 @@ OUTPUTS = (
     "n_dup_lines",
     "n_repeat_words",
     "n_stop_words",
+    "n_stutter_words",
     "n_capitals",
     "n_exclamations",
     "n_lines",
@@ -87,7 +89,9 @@ def judge_quality(
     """Each document's counts (see `OUTPUTS`), the names of its `broken_rules`, and `kept`.
 
     Words lie between ASCII white space, and only lines with a word count. `n_dup_lines` are equal
-    to an earlier line; `n_repeat_words` lie in an 8-word window that the text has more than once.
+    to an earlier line, and `n_stutter_words` to the word before them; `n_repeat_words` lie in an
+    8-word window that the text has more than once.
+
     A null or blank text has only zeros, so the default rules reject it as too short. Rows are
     judged one by one, in time n log n for n words, without a shuffle or a Python worker.
     """
@@ -140,6 +144,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: frozenset[st
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": F.when(F.size(words) > _WINDOW_WORDS, _repeat_words(words)).otherwise(0),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+        "n_stutter_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_exclamations": F.regexp_count(text, F.lit("!")),
         "n_lines": F.size(lines),

@@ -54,6 +54,7 @@ def test_each_rule_names_its_own_kind_of_junk(spark):
         text.replace(" the ", " the !!!!!! "): ["exclamations"],
         text.upper(): ["capitals"],
         re.sub(r"\b(the|of|and)\b", "", text): ["stop_words"],
+        " ".join(word for word in text.split() for _ in range(3)): ["stuttering"],
         text + "\nmenu" * 8: ["repeated_lines"],
         "\n".join(f"- {line}" for line in lines): ["bullet_lines"],
         "\n".join(f"{line}... " for line in lines): ["cut_off_lines"],
@@ -63,6 +64,12 @@ def test_each_rule_names_its_own_kind_of_junk(spark):
     assert values(drop_low_quality(docs), "doc_id") == [0, 1]
 
 
+def test_a_word_stutters_only_right_after_itself(spark):
+    docs = documents(spark, ["a b a", "a a\na b b", "a A", "a", "", None])
+    found = values(judge_quality(docs), "doc_id", "n_stutter_words")
+    assert found == list(enumerate([0, 3, 0, 0, 0, 0]))
+
+
 def test_limits_are_inclusive_and_a_zero_divisor_passes(spark):
     rules = [Rule("symbols", "n_symbols", per="n_words", at_most=0.3)]
     docs = documents(spark, ["# " * 3 + "a " * 7, "# " * 4 + "a " * 9, ""])
