@@ -16,6 +16,8 @@ CONTEXT_CHARS = 40
 KEY_PREFIXES = tuple(
     "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- xoxb- xoxp- sk_live_ sk- npm_ eyJ".split()
 )
+# How public SSH keys and the hashes of subresource integrity begin.
+PUBLIC_PREFIXES = tuple("AAAAB3Nza AAAAC3Nza AAAAE2Vj sha1- sha256- sha384- sha512-".split())
 # Words that announce a credential, a harmless identifier, and a mere illustration.
 SECRET_WORDS = tuple(
     "password passwd pwd passphrase secret token key apikey auth credential bearer".split()
@@ -28,16 +30,22 @@ SAMPLE_PATHS = tuple("test example fixture docs readme .lock vendor".split())
 
 _BASE64 = "[A-Za-z0-9+/=]"
 _VALUE = r"""[^\s"'`,;&<>()\[\]{}]"""
+_BLOCK_LABEL = "[A-Z ]{1,40}-----"
+# Inside a string literal, a block's line breaks are escaped.
+_BREAK = r"(?:\s|\\[nr])+"
+_NESTED = rf"-----BEGIN |[\w+:]{{1,24}}://|[\w.-]{{0,40}}(?i:{'|'.join(SECRET_WORDS)})=(?=\S{{6}})"
 _CANDIDATE = re.compile(
-    rf"(?P<private_key>-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----(?:\s+[\w-]+: \S+)*"
-    rf"(?:\s+{_BASE64}{{40,}})*(?:\s+{_BASE64}*\s?-----END [A-Z ]{{0,20}}PRIVATE KEY-----)?)"
-    r"|://[^\s/:@]+:(?P<url_password>[^\s/@]+)(?=@)"
-    rf"""|[=:][ \t]{{0,8}}["'`]?(?P<assignment>(?![/=]){_VALUE}{{6,}}(?<!\.))"""
+    rf"(?P<key_block>-----BEGIN {_BLOCK_LABEL}"
+    rf"(?:{_BREAK}[\w-]+: (?>[^\n\\]{{1,80}}(?=\n)|[^\s\\]+))*(?:{_BREAK}{_BASE64}{{40,}})*"
+    rf"(?:(?:{_BREAK}{_BASE64}+){{0,2}}(?:{_BREAK})?-----END {_BLOCK_LABEL})?)"
+    r"|://[^\s/:@]*:(?P<url_password>[^\s/@]+)(?=@)"
+    rf"""|(?:=>?|:)[ \t]{{0,8}}["'`]?(?![/=]|{_NESTED})(?P<assignment>{_VALUE}{{6,}}(?<!\.))"""
+    rf"|>(?P<element>{_VALUE}{{6,}})(?=</)"
     r"|(?<![\w+/-])(?P<token>(?![A-Z]?[a-z]+(?![A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]{16,}"
-    r"(?:\.[A-Za-z0-9_-]{10,})*(?:={1,2}(?![\w\"'`]))?)"
+    rf"""(?:\.[A-Za-z0-9_-]{{10,}})*(?:={{1,2}}(?![>"'`]?{_VALUE}))?)"""
 )
 # Every candidate's line matches this cheaper pattern, which runs in linear time.
-HINT = r"[=:]|-----BEGIN|[\w+/-]{16}"
+HINT = r"[=:]|</|-----BEGIN|[\w+/-]{16}"
 
 _CLASS_OF = {
     **dict.fromkeys(range(128), "s"),
@@ -46,7 +54,8 @@ _CLASS_OF = {
     **dict.fromkeys(range(ord("A"), ord("Z") + 1), "u"),
 }
 _NEIGHBOUR = re.compile(r"[A-Z]?[a-z]+5?|[A-Z]+(?![a-z])")
-_ASSIGNED = re.compile(r"""[=:]\s*["'`]?$""")
+_ASSIGNED = re.compile(r"""[=:>]\s*["'`]?$""")
+_IN_ADDRESS = re.compile(r"""(?:://|www\.|[?&]\w+=)[^\s"'<>]*$""")
 
 
 class Finding(NamedTuple):
@@ -61,8 +70,9 @@ class Finding(NamedTuple):
 def candidates(text: str, path: str) -> Iterator[tuple[int, str, Finding]]:
     """The offset, kind and description of every candidate. They do not overlap.
 
-    The kinds are private key blocks, passwords in URLs, assigned values of six characters or more,
-    and tokens of 16 or more that are not plain words.
+    The kinds are PEM and PGP blocks, passwords in URLs, assigned values and XML elements of six
+    characters or more, and tokens of 16 or more that are not plain words. An assigned URL, or a value
+    that itself assigns a credential, gives way to the candidates inside it.
     """
     for match in _CANDIDATE.finditer(text):
         start, end = match.span(match.lastgroup)
@@ -93,7 +103,7 @@ class Describer:
             *_characters(value),
             *_transitions(value),
             *self._coverage(value.lower()),
-            value.startswith((*KEY_PREFIXES, "-----BEGIN")),
+            *_formats(finding),
             any(word in value.lower() for word in SAMPLE_WORDS),
             any(part in path for part in CONFIG_PATHS),
             any(part in path for part in SAMPLE_PATHS),
@@ -132,6 +142,20 @@ def _transitions(value: str) -> list[float]:
     return [share / len(value) for share in shares]
 
 
+def _formats(finding: Finding) -> list[float]:
+    """Whether the value is laid out as a credential, as public material, or as part of a URL."""
+    is_block = finding.value.startswith("-----BEGIN")
+    is_private = is_block and "PRIVATE KEY" in finding.value
+    is_public = finding.value.startswith(PUBLIC_PREFIXES) or finding.before.endswith(";base64,")
+    address = _IN_ADDRESS.search(finding.before)
+    return [
+        is_private or finding.value.startswith(KEY_PREFIXES),
+        is_public or (is_block and not is_private),
+        bool(address),
+        bool(address) and "hooks" in address[0] + finding.value,
+    ]
+
+
 def _neighbours(finding: Finding) -> list[float]:
     """How near the telling words stand on the same line, and whether the value is assigned."""
     before = _NEIGHBOUR.findall(finding.before.rpartition("\n")[2])[::-1][:3]

@@ -1,7 +1,8 @@
 """Labelled findings made by rule, to start the secret scan before any have been reviewed by hand.
 
 Every value is random. Secrets follow the public formats of common credentials; the false alarms
-are what scanners usually trip over: hashes, identifiers, placeholders, paths and long words.
+are what scanners usually trip over: hashes, identifiers, placeholders, paths, long words, links,
+certificates, public keys and embedded images.
 """
 
 import string
@@ -18,7 +19,16 @@ _ALPHANUMERIC = string.ascii_letters + string.digits
 _BASE32 = string.ascii_uppercase + "234567"
 _BASE64 = _ALPHANUMERIC + "+/"
 _HEX = "0123456789abcdef"
-_ASSIGNMENTS = ("{}={}", "{} = {}", '{} = "{}"', "{}='{}'", "{}: {}", '"{}": "{}",')
+_ASSIGNMENTS = (
+    "{}={}",
+    "{} = {}",
+    '{} = "{}"',
+    "{}='{}'",
+    "{}: {}",
+    '"{}": "{}",',
+    "'{}' => '{}',",
+    "<{0}>{1}</{0}>",
+)
 
 
 class _Writer:
@@ -45,6 +55,20 @@ class _Writer:
         name = self.name([*self.words(0, 1), self.either(*telling)])
         return self.either(*_ASSIGNMENTS).format(name, value)
 
+    def address(self) -> str:
+        return "https://{}.{}/".format(*self.words(2, 2)) + "/".join(self.words(1, 2))
+
+    def login(self, password: str) -> str:
+        return "{}://{}:{}@{}.{}/".format(*self.words(2, 2), password, *self.words(2, 2))
+
+    def parameter(self, name: str, value: str) -> str:
+        return f"{self.address()}{self.either('?', '?page=2&')}{name}={value}"
+
+    def block(self, label: str) -> str:
+        body = [self.chars(_BASE64, 64) for _ in range(self.either(1, 3, 8))]
+        lines = [f"-----BEGIN {label}-----", *body, f"-----END {label}-----"]
+        return self.either("\n", "\n", "\\n").join(lines)
+
     def path(self, likely: Sequence[str]) -> str:
         part = self.either(*likely, *likely, *known.CONFIG_PATHS, *known.SAMPLE_PATHS)
         return self.either("", "/".join(self.words(1, 3)), "/".join([*self.words(0, 2), part]))
@@ -57,28 +81,51 @@ class _Writer:
             value = ".".join(prefix + self.chars(_ALPHANUMERIC + "-_", 20, 60) for _ in range(3))
         else:
             value = prefix + self.chars(_ALPHANUMERIC, 20, 48)
-        return self.either(value, value, self.assigned(known.SECRET_WORDS, value)), value
+        in_url = self.parameter(*self.words(1, 1), value)
+        line = self.assigned(known.SECRET_WORDS, value)
+        return self.either(value, value, value, line, in_url), value
 
     def assigned_key(self) -> tuple[str, str]:
         value = self.chars(self.either(_HEX, _HEX, _ALPHANUMERIC, _BASE64), 12, 64)
         line = self.assigned(known.SECRET_WORDS, value)
-        return self.either(line, line, line, f"Authorization: Bearer {value}"), value
+        in_url = self.parameter(self.either("key", "api_key", "access_token", "secret"), value)
+        header = f"Authorization: {self.either('Bearer', 'Basic')} {value}"
+        return self.either(line, line, line, line, in_url, header), value
 
     def password(self) -> tuple[str, str]:
         chosen = "".join(self.words(1, 2)).title() + self.chars(string.digits + "!#", 2, 5)
         value = self.either(chosen, self.chars(_ALPHANUMERIC + "!#%*", 8, 20))
-        in_url = "{}://{}:{}@{}.example/".format(*self.words(2, 2), value, *self.words(1, 1))
-        return self.either(in_url, self.assigned(known.SECRET_WORDS[:5], value)), value
+        return self.either(self.login(value), self.assigned(known.SECRET_WORDS[:5], value)), value
 
     def private_key(self) -> tuple[str, str]:
-        kind = self.either("", "RSA ", "EC ", "OPENSSH ") + "PRIVATE KEY"
-        body = [self.chars(_BASE64, 64) for _ in range(self.either(1, 3, 8))]
-        value = "\n".join([f"-----BEGIN {kind}-----", *body, f"-----END {kind}-----"])
+        label = self.either("{}", "RSA {}", "EC {}", "OPENSSH {}", "PGP {} BLOCK")
+        value = self.block(label.format("PRIVATE KEY"))
+        return self.either(value, self.assigned(known.SECRET_WORDS, value)), value
+
+    def webhook(self) -> tuple[str, str]:
+        service = self.either("hooks.{}.{}/services", "{}.{}/api/webhooks")
+        channel, token = self.chars(_BASE32, 9, 18), self.chars(_ALPHANUMERIC, 24, 68)
+        value = f"https://{service.format(*self.words(2, 2))}/{channel}/{token}"
         return value, value
 
+    def public_material(self) -> tuple[str, str]:
+        label = self.either("CERTIFICATE", "PUBLIC KEY", "PGP SIGNATURE", "PGP PUBLIC KEY BLOCK")
+        encoded = self.chars(_BASE64, 27, self.either(64, 400)) + self.either("", "=", "==")
+        value = self.either(
+            self.block(label),
+            self.either(*known.PUBLIC_PREFIXES) + encoded,
+            f"data:image/{self.either('png', 'gif', 'jpeg')};base64,{encoded}",
+        )
+        return self.either(value, self.assigned(["key", *self.words(2, 2)], value)), value
+
+    def link(self) -> tuple[str, str]:
+        value = self.chars(self.either(_ALPHANUMERIC, _ALPHANUMERIC + "-_", _HEX), 8, 44)
+        name = self.either("v", "id", "ref", *self.words(2, 2))
+        return self.either(f"{self.address()}/{value}", self.parameter(name, value)), value
+
     def identifier(self) -> tuple[str, str]:
         value = self.either(
-            self.chars(_HEX, self.either(8, 16, 32, 40, 64)),
+            self.chars(_HEX, 8, 64),
             self.chars(_HEX, self.either(32, 40, 64)),
             str(UUID(int=self._random.getrandbits(128))),
             self.chars(string.digits, 6, 20),
@@ -96,9 +143,8 @@ class _Writer:
             self.either(*known.KEY_PREFIXES) + self.either("x", "X") * 16,
             self.name(self.words(1, 2)),
         )
-        in_url = "{}://{}:{}@host/".format(*self.words(2, 2), value)
         line = self.assigned(known.SECRET_WORDS, value)
-        return self.either(line, line, line, in_url), value
+        return self.either(line, line, line, self.login(value)), value
 
     def long_word(self) -> tuple[str, str]:
         syllables = [word[: self.either(2, 3, 4)] for word in self.words(5, 9)]
@@ -125,8 +171,10 @@ class _Writer:
 
 def _examples(dictionary: Sequence[str], count: int, seed: int) -> Iterator[dict]:
     writer = _Writer(dictionary, seed)
-    secrets = [writer.issued_key, writer.assigned_key, writer.password] * 4 + [writer.private_key]
+    secrets = [writer.issued_key, writer.assigned_key, writer.password] * 4
+    secrets += [writer.private_key, writer.webhook]
     alarms = [writer.identifier, writer.placeholder, writer.long_word, writer.setting]
+    alarms += [writer.public_material, writer.link]
     for number in range(count):
         is_secret = number % 2 == 0
         line, value = writer.either(*(secrets if is_secret else alarms))()
@@ -137,7 +185,7 @@ def _examples(dictionary: Sequence[str], count: int, seed: int) -> Iterator[dict
 
 
 def starter_findings(
-    spark: SparkSession, dictionary: Sequence[str], count: int = 6_000, seed: int = 0
+    spark: SparkSession, dictionary: Sequence[str], count: int = 12_000, seed: int = 0
 ) -> DataFrame:
     """The labelled candidates of `count` made-up lines, half of which hold a secret."""
     return spark.createDataFrame(pa.Table.from_pylist(list(_examples(dictionary, count, seed))))

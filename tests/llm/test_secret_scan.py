@@ -59,6 +59,43 @@ def test_secrets_are_redacted_and_look_alikes_are_not(spark, classifier):
     assert (span.start, span.end, span.kind) == (8, 28, "token")
 
 
+def block(label, line_break="\n"):
+    lines = [f"-----BEGIN {label}-----", made_up(64), made_up(9), f"-----END {label}-----"]
+    return line_break.join(lines)
+
+
+def test_secrets_inside_urls_markup_and_string_literals_are_cut_out_exactly(spark, classifier):
+    secrets = {
+        "see: https://api.example/v1?api_key={}&page=2": HEX,
+        "DATABASE_URL=postgres://app:{}@db.example/shop": made_up(12),
+        "redis://:{}@cache.example:6379": made_up(13),
+        "//registry.example/:_authToken={}": made_up(36),
+        "<password>{}</password>": made_up(14),
+        "'password' => '{}',": made_up(10),
+        "SERVICE_SECRET_ACCESS_KEY={}": "+" + made_up(11),
+        '"private_key": "{}\\n"': block("PRIVATE KEY", "\\n"),
+        "mine is\n{}\nbye": block("PGP PRIVATE KEY BLOCK").replace("\n", "\nComment: a b\n\n", 1),
+    }
+    docs = documents(spark, [around.format(secret) for around, secret in secrets.items()])
+    found = values(redact_secrets(docs, classifier), "doc_id", "text")
+    assert found == list(enumerate(around.format("[SECRET]") for around in secrets))
+
+
+def test_public_material_and_links_are_proposed_but_dismissed(spark, classifier):
+    harmless = [
+        block("CERTIFICATE"),
+        block("PUBLIC KEY"),
+        f"ssh-rsa AAAAB3NzaC1yc2E{made_up(300)} me@host",
+        f'<img src="data:image/png;base64,{made_up(402)}==">',
+        f'"integrity": "sha512-{made_up(86)}=="',
+        f"https://docs.example/document/d/{made_up(44)}/edit",
+        f"https://video.example/watch?v={made_up(11)}",
+        "<title>Introduction</title>",
+    ]
+    found = scan_secrets(documents(spark, harmless), classifier).where("n_candidates > 0")
+    assert values(found, "doc_id", "n_secrets") == [(row, 0) for row in range(len(harmless))]
+
+
 def test_findings_that_the_forest_has_not_seen_are_mostly_right(spark, classifier):
     dictionary = dictionary_words(tokenizer_file(WORD_TOKENIZER))
     unseen = starter_findings(spark, dictionary, count=1_000, seed=99).collect()
@@ -77,6 +114,7 @@ def test_ones_own_labels_can_teach_it_to_trust_a_path(spark):
 
 def test_odd_rows_pass_unchanged(spark, classifier):
     rows = [*odd_rows(), (1, "a:" * 20_000), (2, "://" * 20_000), (3, "=" * 20_000)]
+    rows += [(4, ">abcdef" * 20_000), (5, "-----BEGIN CERTIFICATE-----" + "\na: b" * 20_000)]
     docs = with_clashing_columns(documents(spark, rows), "path", "redacted", "rest")
     redacted = redact_secrets(docs, classifier, "source")
     assert redacted.columns == docs.columns and redacted.collect() == docs.collect()
