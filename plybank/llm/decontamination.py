@@ -7,7 +7,9 @@ match of the wording does not. Verbatim windows are joined as well, so that copi
 whatever their case and however many slots they have.
 
 A bitmap of fixed size tells executors which windows can match at all, so only those are shuffled.
-Items with equal texts enter the join as one, so their number does not multiply the matches.
+The windows that a document shares with the benchmark are its *excerpt*. Documents with equal
+excerpts enter the join as one, and so do items with equal texts: an instruction that opens a
+thousand items and stands in a third of the corpus is aligned a thousand times, not once per pair.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -16,13 +18,14 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plybank.llm import arrays
 from plybank.llm.batches import chunks, map_batches
 from plybank.llm.corpus import keyed_rows, row_key, whole_text
 from plybank.llm.templates import Canonicaliser, Templates
+from plybank.operators.matching import lookup
 from plybank.sources.scratch import materialize
 
 _BITMAP_BITS = 27
@@ -53,24 +56,89 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     `n_items` items have that text, and `item_id` is the least of them. The alignment has the text's
     `coverage`, its `matched_tokens`, the slots' `consistency`, and whether any slot was
-    `reparameterised`. `benchmark` has the columns `item_id` and `text`.
+    `reparameterised`. `benchmark` has the columns `item_id` and `text`. This lists every pair;
+    `flag_contamination` and `drop_contaminated` get by without them.
     """
+    holders, leaks = _match(docs, benchmark, matching)
+    return lookup(holders, leaks, ["excerpt"]).drop("excerpt")
+
+
+def flag_contamination(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """Per row of `docs`: `doc_id`, whether it is `contaminated`, `n_items`, and its longest leak.
+
+    The leak's columns are those of `find_leaks`, null for a clean document; a tie goes to the least
+    `item_id`. Null and empty texts match nothing on either side, so an empty benchmark leaves all
+    documents clean. A repeated item counts once, and repeated documents get the same answer.
+    """
+    holders, leaks = _match(docs, benchmark, matching)
+    details = [name for name in leaks.columns if name not in ("excerpt", "n_items")]
+    longest = F.min(F.struct((-F.col("matched_tokens")).alias("rank"), *details))
+    summary = leaks.groupBy("excerpt").agg(F.sum("n_items").alias("n_items"), longest.alias("leak"))
+    per_row = lookup(holders, summary, ["excerpt"])
+    return (
+        docs.select("doc_id", row_key())
+        .join(materialize(per_row), "row_key", "left")
+        .select(
+            "doc_id",
+            F.col("n_items").isNotNull().alias("contaminated"),
+            F.coalesce("n_items", F.lit(0)).alias("n_items"),
+            *(F.col("leak")[name].alias(name) for name in details),
+        )
+    )
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """The rows that hold no benchmark item, unchanged."""
+    holders, leaks = _match(docs, benchmark, matching)
+    leaking = materialize(lookup(holders, leaks.select("excerpt").distinct(), ["excerpt"]))
+    return keyed_rows(docs).join(leaking, "row_key", "left_anti").select("row.*")
+
+
+def _match(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching
+) -> tuple[DataFrame, DataFrame]:
+    """The `excerpt` of every `row_key` that has one, and the leaks of each distinct excerpt."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text()).distinct().groupBy("text")
     items = items.agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
     items = items.withColumn("item_key", F.xxhash64("text"))
     widths = range(min(matching.min_item_tokens, matching.window), matching.window + 1)
     item_windows = materialize(_windows(items, widths, _telling_windows(matching.window)))
-    used_widths = [row.width for row in item_windows.select("width").distinct().collect()]
-    texts = docs.select(row_key(), whole_text())
-    found = _windows(texts, used_widths, _known_windows(item_windows)).selectExpr(
-        "row_key", "hash", "position AS found_at", "slots AS found_slots"
+    found = materialize(_excerpt_windows(docs, item_windows))
+    holders = found.select("row_key", "excerpt").distinct()
+    return holders, _best_alignments(found.drop("row_key").distinct(), item_windows, matching)
+
+
+def _excerpt_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Each document's windows that some item has too, and `excerpt`, a hash of them all.
+
+    Positions count from the first of them, so an excerpt is the same in any surroundings.
+    """
+    widths = [row.width for row in item_windows.select("width").distinct().collect()]
+    likely = _windows(docs.select(row_key(), whole_text()), widths, _known_windows(item_windows))
+    first = F.min("position").over(Window.partitionBy("row_key", "form"))
+    excerpt = F.bit_xor(F.xxhash64("hash", "found_at", "slots")).over(Window.partitionBy("row_key"))
+    return (
+        lookup(likely, item_windows.select("hash").distinct(), ["hash"], "left_semi")
+        .select("row_key", "form", "hash", "position", "slots")
+        .distinct()
+        .repartition("row_key")
+        .withColumn("found_at", F.col("position") - first)
+        .withColumn("excerpt", excerpt)
+        .selectExpr("row_key", "excerpt", "hash", "found_at", "slots AS found_slots")
     )
 
+
+def _best_alignments(excerpts: DataFrame, item_windows: DataFrame, matching: Matching) -> DataFrame:
+    """Per excerpt and benchmark text, the best alignment that is long and consistent enough."""
     shift = (F.col("found_at") - F.col("position")).alias("shift")
     pairs = F.arrays_zip("slots", "found_slots")
-    leak = ["row_key", "item_key", "n_items", "item_id"]
+    leak = ["excerpt", "item_key", "n_items", "item_id"]
     alignments = (
-        found.join(item_windows, "hash")
+        excerpts.join(item_windows, "hash")
         .groupBy(*leak, "n_tokens", "width", "form", shift)
         .agg(
             F.sort_array(F.collect_set("position")).alias("positions"),
@@ -102,39 +170,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     )
 
 
-def flag_contamination(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
-) -> DataFrame:
-    """Per row of `docs`: `doc_id`, whether it is `contaminated`, `n_items`, and its longest leak.
-
-    The leak's columns are those of `find_leaks`, null for a clean document; a tie goes to the least
-    `item_id`. Null and empty texts match nothing on either side, so an empty benchmark leaves all
-    documents clean. A repeated item counts once, and repeated documents get the same answer.
-    """
-    leaks = find_leaks(docs, benchmark, matching)
-    details = [name for name in leaks.columns if name not in ("row_key", "n_items")]
-    longest = F.min(F.struct((-F.col("matched_tokens")).alias("rank"), *details))
-    per_row = leaks.groupBy("row_key").agg(F.sum("n_items").alias("n_items"), longest.alias("leak"))
-    return (
-        docs.select("doc_id", row_key())
-        .join(materialize(per_row), "row_key", "left")
-        .select(
-            "doc_id",
-            F.col("n_items").isNotNull().alias("contaminated"),
-            F.coalesce("n_items", F.lit(0)).alias("n_items"),
-            *(F.col("leak")[name].alias(name) for name in details),
-        )
-    )
-
-
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
-) -> DataFrame:
-    """The rows that hold no benchmark item, unchanged."""
-    leaking = materialize(find_leaks(docs, benchmark, matching).select("row_key").distinct())
-    return keyed_rows(docs).join(leaking, "row_key", "left_anti").select("row.*")
-
-
 def _windows(texts: DataFrame, widths: Iterable[int], select: _Selection) -> DataFrame:
     """The selected windows of every `text`, each beside the other columns of its row."""
     canonicaliser = texts.sparkSession.sparkContext.broadcast(Canonicaliser())

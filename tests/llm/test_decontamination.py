@@ -1,7 +1,9 @@
 """The questions and documents here are made up for the tests."""
 
 import re
+from unittest.mock import patch
 
+from plybank.llm import decontamination
 from plybank.llm.corpus import TABLE_SCHEMAS
 from plybank.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
 from plybank.llm.queries import benchmark_leaks
@@ -73,6 +75,30 @@ def test_equal_items_are_matched_once_and_all_counted(spark):
     assert values(leaks, "item_id", "n_items") == [(5, 500)] * 3
 
 
+def test_a_passage_in_many_items_and_documents_is_aligned_once(spark):
+    instruction = prose("instruction", 20)
+    items = [(number, f"{instruction} {prose(number)}") for number in range(40)]
+    texts = [f"{prose('before', length)} {instruction} {prose('after')}" for length in range(200)]
+    docs = documents(spark, [*texts, items[7][1], prose("clean")])
+    align = decontamination._best_alignments
+    with patch.object(decontamination, "_best_alignments", wraps=align) as aligned:
+        found = flag_contamination(docs, benchmark(spark, items))
+    assert values(found, "doc_id", "n_items", "item_id", "matched_tokens") == [
+        *((doc_id, 40, 0, 20) for doc_id in range(200)),
+        (200, 40, 7, 80),
+        (201, 0, None, None),
+    ]
+    assert aligned.call_args.args[0].select("excerpt").distinct().count() == 2
+
+
+def test_the_same_windows_at_another_distance_are_another_excerpt(spark):
+    head, tail = prose("head", 9), prose("tail", 9)
+    item = f"{head} original {tail}"
+    docs = documents(spark, [f"{head} changed {tail}", f"{head} far too long {tail}"])
+    found = flag_contamination(docs.union(docs), benchmark(spark, [(1, item)]))
+    assert values(found, "doc_id", "matched_tokens") == [(0, 18), (0, 18), (1, None), (1, None)]
+
+
 def test_texts_without_any_token_match_nothing(spark):
     rows = list(enumerate([None, "", "?!"]))
     assert find_leaks(documents(spark, rows), benchmark(spark, rows)).isEmpty()
