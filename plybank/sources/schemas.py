@@ -155,7 +155,7 @@ PULL = {
     SITE_L: struct(account=TEXT, fetched_at=TIME),
 }
 # What a ledger notes about a pull that has been handled.
-PULL_NOTE = struct(readable=FLAG, max_games=INT, noted_at=T.TimestampType())
+PULL_NOTE = struct(records=LONG, readable=FLAG, max_games=INT, noted_at=T.TimestampType())
 
 # Staging: common columns, one table per site, copies not yet merged.
 
