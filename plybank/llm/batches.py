@@ -48,9 +48,20 @@ def map_batches(
     apply: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: StructType | str,
 ) -> DataFrame:
-    """`mapInArrow` for functions of this library, which executors need not have installed."""
+    """`mapInArrow` for functions of this library, which executors need not have installed.
+
+    Arrow's allocator would keep freed memory from numpy and from the executor's other processes,
+    so it is made to give it back after every batch.
+    """
+
+    def thrifty(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in apply(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
+
     _ship_library(rows.sparkSession)
-    return rows.mapInArrow(apply, schema)
+    return rows.mapInArrow(thrifty, schema)
 
 
 def _ship_library(spark: SparkSession) -> None:

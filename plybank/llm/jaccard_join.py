@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from plybank.graph.components import component_leaders
 from plybank.llm import arrays
-from plybank.llm.batches import map_batches
+from plybank.llm.batches import CHUNK_BYTES, map_batches
 from plybank.llm.corpus import keyed_rows
 from plybank.llm.incidence import shared_shingles
 from plybank.operators.matching import lookup
@@ -35,8 +35,12 @@ from plybank.sources.scratch import materialize
 BLOCK_ROWS = 256
 _PANEL_COLUMNS = 4096
 _RESULTS_PER_BATCH = 10_000
-# Once a step's result is stored, no lost executor can make its shuffle files necessary again.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Once a step's result is stored, no lost executor can make its shuffle files necessary again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Workers take a chunk at a time; more would only wait in buffers on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": CHUNK_BYTES,
+}
 
 
 def jaccard_groups(
@@ -59,7 +63,7 @@ def jaccard_groups(
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
-    with overridden(docs.sparkSession, _FREE_SHUFFLE_FILES):
+    with overridden(docs.sparkSession, _SETTINGS):
         rows = materialize(shared_shingles(docs, width, share))
         viable = rows.where(F.col("pattern").isNotNull())
         nodes = materialize(_distinct_rows(viable))
