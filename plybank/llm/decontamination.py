@@ -4,7 +4,8 @@ Windows of template tokens (see `templates`) are hashed on both sides and joined
 same shift between document and item form an *alignment*, whose slots are then compared: a
 re-parameterised question replaces each value by one other value throughout, whereas a chance
 match of the wording does not. Verbatim windows are joined as well, so that copies are found
-whatever their case and however many slots they have.
+whatever their case and however many slots they have. A window of nothing but slots fits any list,
+so it is joined only where the document and the item also share a window with a plain word.
 
 A bitmap of fixed size tells executors which windows can match at all, so only those are shuffled.
 The windows that a document shares with the benchmark are its *excerpt*. Documents with equal
@@ -29,6 +30,8 @@ from plybank.operators.matching import lookup
 from plybank.sources.scratch import materialize
 
 _BITMAP_BITS = 27
+# Aligned tokens: the place in the item, and the slot's value there and in the document.
+_TOKENS = "array<struct<place: int, slot: long, found: long>>"
 
 # Given templates, a width and the hashes of their windows: the windows to emit.
 _Selection = Callable[[Templates, int, np.ndarray], np.ndarray]
@@ -42,6 +45,9 @@ class Matching:
     must be `min_consistency` consistent: that is the number of different values, on the side that
     has fewer, divided by the number of different pairs of values. An item shorter than `window` is
     matched as a whole, and one shorter than `min_item_tokens` not at all.
+
+    Slots alone do not tell a question from a list. An alignment therefore needs as many plain words
+    as fill half a window, wherever they stand; one is enough if it covers the whole item.
     """
 
     window: int = 8
@@ -106,7 +112,7 @@ def _match(
     items = items.agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
     items = items.withColumn("item_key", F.xxhash64("text"))
     widths = range(min(matching.min_item_tokens, matching.window), matching.window + 1)
-    item_windows = materialize(_windows(items, widths, _telling_windows(matching.window)))
+    item_windows = materialize(_windows(items, widths, _item_windows(matching.window)))
     found = materialize(_excerpt_windows(docs, item_windows))
     holders = found.select("row_key", "excerpt").distinct()
     return holders, _best_alignments(found.drop("row_key").distinct(), item_windows, matching)
@@ -132,24 +138,35 @@ def _excerpt_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
     )
 
 
+def _shared_windows(excerpts: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """All pairs of equal windows, for each excerpt and item that share one with a plain word."""
+    has_word = F.array_contains("slots", 0)
+    seeds = excerpts.join(item_windows.where(has_word), "hash")
+    seeded = seeds.select("excerpt", "item_key", "form").distinct()
+    lists = seeded.join(item_windows.where(~has_word), ["item_key", "form"])
+    return seeds.unionByName(lists.join(excerpts, ["excerpt", "hash"]))
+
+
 def _best_alignments(excerpts: DataFrame, item_windows: DataFrame, matching: Matching) -> DataFrame:
     """Per excerpt and benchmark text, the best alignment that is long and consistent enough."""
     shift = (F.col("found_at") - F.col("position")).alias("shift")
-    pairs = F.arrays_zip("slots", "found_slots")
+    places = F.sequence("position", F.col("position") + F.col("width") - 1)
+    tokens = F.arrays_zip(places, "slots", "found_slots").cast(_TOKENS)
     leak = ["excerpt", "item_key", "n_items", "item_id"]
     alignments = (
-        excerpts.join(item_windows, "hash")
+        _shared_windows(excerpts, item_windows)
         .groupBy(*leak, "n_tokens", "width", "form", shift)
-        .agg(
-            F.sort_array(F.collect_set("position")).alias("positions"),
-            F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
-        )
+        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list(tokens)))).alias("tokens"))
     )
-    covered = F.transform("positions", lambda at: F.sequence(at, at + F.col("width") - 1))
-    matched = F.size(F.array_distinct(F.flatten(covered)))
-    values = [F.size(F.array_distinct(F.col("pairs")[side])) for side in ("slots", "found_slots")]
+    matched = F.size("tokens")
+    slots = F.filter("tokens", lambda token: token["slot"] != 0)
+    words = matched - F.size(slots)
+    worded = (2 * words >= F.col("width")) | ((words > 0) & (matched == F.col("n_tokens")))
+    pairs = F.array_distinct(F.transform(slots, lambda token: token.dropFields("place")))
+    alignments = alignments.where(worded).withColumn("pairs", pairs)
+    values = [F.size(F.array_distinct(F.col("pairs")[side])) for side in ("slot", "found")]
     consistency = F.coalesce(F.try_divide(F.least(*values), F.size("pairs")), F.lit(1.0))
-    unchanged = F.forall("pairs", lambda pair: pair["slots"] == pair["found_slots"])
+    unchanged = F.forall("pairs", lambda pair: pair["slot"] == pair["found"])
     measured = alignments.select(
         *leak,
         matched.cast("long").alias("matched_tokens"),
@@ -194,15 +211,14 @@ def _windows(texts: DataFrame, widths: Iterable[int], select: _Selection) -> Dat
     return map_batches(texts, emit, f"{keys.toDDL()}, {added}")
 
 
-def _telling_windows(full_width: int) -> _Selection:
-    """An item's windows, but for template windows that are mostly slots and so fit any list."""
+def _item_windows(full_width: int) -> _Selection:
+    """All windows of an item, in each form that leaves it a plain word."""
 
     def select(templates: Templates, width: int, hashes: np.ndarray) -> np.ndarray:
         lengths = np.diff(templates.bounds)
-        wanted = np.repeat(np.minimum(lengths, full_width) == width, lengths)[: len(hashes)]
-        slots_before = arrays.bounds_of(templates.is_slot)
-        wanted &= 2 * (slots_before[width:] - slots_before[:-width]) <= width
-        return np.flatnonzero(wanted)
+        n_slots = np.diff(arrays.bounds_of(templates.is_slot)[templates.bounds])
+        wanted = (np.minimum(lengths, full_width) == width) & (n_slots < lengths)
+        return np.flatnonzero(np.repeat(wanted, lengths)[: len(hashes)])
 
     return select
 

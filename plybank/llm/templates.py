@@ -125,11 +125,10 @@ class Templates:
         return starts[inside], texts[inside]
 
     def slots(self, starts: np.ndarray, width: int) -> pa.ListArray:
-        """For each window, the hashed values in its slots."""
-        places = starts[:, None] + np.arange(width)
-        filled = self.is_slot[places]
-        values = self.tokens[places[filled]].view(np.int64)
-        return arrays.to_lists(values, arrays.bounds_of(filled.sum(1)))
+        """For each token of each window, the hashed value in its slot, or 0 for a plain word."""
+        places = (starts[:, None] + np.arange(width)).ravel()
+        values = self.tokens[places].view(np.int64) * self.is_slot[places]
+        return arrays.to_lists(values, np.arange(len(starts) + 1) * width)
 
 
 class Canonicaliser:

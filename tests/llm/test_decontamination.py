@@ -69,6 +69,34 @@ def test_a_value_of_several_words_fills_one_slot(spark):
     ]
 
 
+def test_questions_full_of_values_are_measured_over_all_their_tokens(spark):
+    race = "{} runs {} km in {} minutes. {} runs {} km in {} minutes."
+    mean = "What is the mean of {}?"
+    items = [
+        (1, race.format("Tom", 5, 20, "Ann", 3, 15) + " Who is faster?"),
+        (2, "Convert 5 km 300 m to miles and 2 kg to pounds."),
+        (3, mean.format(list(range(15)))),
+        (4, f"Which is the least of {list(range(14))} and 14?"),
+    ]
+    texts = [
+        race.format("Raj", 7, 30, "Eve", 4, 25) + " Who is faster?",
+        race.format("Raj", 7, 30, "Eve", 4, 25),
+        race.format("Raj", 7, 7, "Raj", 7, 7) + " Who is faster?",
+        "Convert 8 ft 4 inches to cm and 9 lbs to grams.",
+        mean.format(list(range(50, 65))),
+        f"pages {list(range(50, 64))} and 64",
+    ]
+    found = flag_contamination(documents(spark, texts), benchmark(spark, items))
+    assert values(found, "doc_id", "item_id", "matched_tokens", "coverage", "reparameterised") == [
+        (0, 1, 17, 1.0, True),
+        (1, 1, 14, 14 / 17, True),
+        (2, None, None, None, None),
+        (3, 2, 12, 1.0, True),
+        (4, 3, 20, 1.0, True),
+        (5, None, None, None, None),
+    ]
+
+
 def test_equal_items_are_matched_once_and_all_counted(spark):
     items = benchmark(spark, [(item_id, QUESTION) for item_id in range(5, 505)])
     leaks = find_leaks(documents(spark, [QUESTION] * 3), items)
