@@ -6,6 +6,7 @@ re-parameterised question replaces each value by one other value throughout, whe
 match of the wording does not. Verbatim windows are joined as well, so that copies are found
 whatever their case and however many slots they have. A window of nothing but slots fits any list,
 so it is joined only where the document and the item also share a window with a plain word.
+Inserted or missing words change the shift; the pieces around them are chained into one alignment.
 
 A bitmap of fixed size tells executors which windows can match at all, so only those are shuffled.
 The windows that a document shares with the benchmark are its *excerpt*. Documents with equal
@@ -15,21 +16,24 @@ thousand items and stands in a third of the corpus is aligned a thousand times,
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import product
+from itertools import islice, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from plybank.llm import arrays
-from plybank.llm.batches import chunks, map_batches
+from plybank.llm.batches import chunks, each_row, map_batches
+from plybank.llm.chaining import chains
 from plybank.llm.corpus import keyed_rows, row_key, whole_text
 from plybank.llm.templates import Canonicaliser, Templates
 from plybank.operators.matching import lookup
 from plybank.sources.scratch import materialize
 
 _BITMAP_BITS = 27
+_CHAINS_PER_BATCH = 1_000
 # Aligned tokens: the place in the item, and the slot's value there and in the document.
 _TOKENS = "array<struct<place: int, slot: long, found: long>>"
 
@@ -48,6 +52,7 @@ class Matching:
 
     Slots alone do not tell a question from a list. An alignment therefore needs as many plain words
     as fill half a window, wherever they stand; one is enough if it covers the whole item.
+    It runs on across any number of edits that each add or remove up to `max_drift` tokens.
     """
 
     window: int = 8
@@ -55,6 +60,7 @@ class Matching:
     min_coverage: float = 0.7
     min_consistency: float = 0.8
     min_item_tokens: int = 5
+    max_drift: int = 8
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -158,6 +164,8 @@ def _best_alignments(excerpts: DataFrame, item_windows: DataFrame, matching: Mat
         .groupBy(*leak, "n_tokens", "width", "form", shift)
         .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list(tokens)))).alias("tokens"))
     )
+    alignments = materialize(alignments)
+    alignments = alignments.drop("shift").unionByName(_chained(alignments, matching))
     matched = F.size("tokens")
     slots = F.filter("tokens", lambda token: token["slot"] != 0)
     words = matched - F.size(slots)
@@ -174,9 +182,7 @@ def _best_alignments(excerpts: DataFrame, item_windows: DataFrame, matching: Mat
         consistency.alias("consistency"),
         unchanged.alias("unchanged"),
     )
-    long_enough = (F.col("matched_tokens") >= matching.min_tokens) | (
-        F.col("coverage") >= matching.min_coverage
-    )
+    long_enough = _long_enough(F.col("matched_tokens"), F.col("coverage"), matching)
     best = F.max(F.struct("coverage", "matched_tokens", "consistency", "unchanged")).alias("best")
     return (
         measured.where(long_enough & (F.col("consistency") >= matching.min_consistency))
@@ -187,6 +193,35 @@ def _best_alignments(excerpts: DataFrame, item_windows: DataFrame, matching: Mat
     )
 
 
+def _long_enough(matched: Column, coverage: Column, matching: Matching) -> Column:
+    return (matched >= matching.min_tokens) | (coverage >= matching.min_coverage)
+
+
+def _chained(alignments: DataFrame, matching: Matching) -> DataFrame:
+    """The chains across shifts, wherever an excerpt has enough of an item for one to count."""
+    schema = alignments.drop("shift").schema
+    keys, layout = alignments.drop("shift", "tokens").columns, to_arrow_schema(schema)
+    places = F.flatten(F.transform("parts", lambda part: part["tokens"]["place"]))
+    reach = F.size(F.array_distinct(places))
+    broken = (
+        alignments.groupBy(*keys)
+        .agg(F.collect_list(F.struct("shift", "tokens")).alias("parts"))
+        .where((F.size("parts") > 1) & _long_enough(reach, reach / F.col("n_tokens"), matching))
+        .withColumn("parts", F.sort_array("parts"))
+    )
+
+    def emit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chained = (
+            row | {"tokens": tokens}
+            for row in each_row(batches)
+            for tokens in chains(row.pop("parts"), matching.max_drift)
+        )
+        while rows := list(islice(chained, _CHAINS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(rows, layout)
+
+    return map_batches(broken, emit, schema)
+
+
 def _windows(texts: DataFrame, widths: Iterable[int], select: _Selection) -> DataFrame:
     """The selected windows of every `text`, each beside the other columns of its row."""
     canonicaliser = texts.sparkSession.sparkContext.broadcast(Canonicaliser())

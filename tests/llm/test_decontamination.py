@@ -122,9 +122,38 @@ def test_a_passage_in_many_items_and_documents_is_aligned_once(spark):
 def test_the_same_windows_at_another_distance_are_another_excerpt(spark):
     head, tail = prose("head", 9), prose("tail", 9)
     item = f"{head} original {tail}"
-    docs = documents(spark, [f"{head} changed {tail}", f"{head} far too long {tail}"])
+    middles = ["changed", "far too long", prose("unrelated", 40)]
+    docs = documents(spark, [f"{head} {middle} {tail}" for middle in middles])
     found = flag_contamination(docs.union(docs), benchmark(spark, [(1, item)]))
-    assert values(found, "doc_id", "matched_tokens") == [(0, 18), (0, 18), (1, None), (1, None)]
+    assert values(found, "doc_id", "matched_tokens") == [
+        *[(0, 18)] * 2,
+        *[(1, 18)] * 2,
+        *[(2, None)] * 2,
+    ]
+
+
+def test_a_copy_is_followed_across_inserted_and_missing_words(spark):
+    head, tail = prose("head", 10), prose("tail", 10)
+    parts = [prose(part, 8) for part in range(4)]
+    race = "{} runs {} km in {} minutes. {} runs {} km in {} minutes. Who is faster?"
+    items = [f"{head} {tail}", " ".join(parts), race.format("Tom", 5, 20, "Ann", 3, 15)]
+    texts = [
+        f"{head} inserted {tail}",
+        f"{head} {tail.split(maxsplit=1)[1]}",
+        " with five more words here ".join(parts),
+        race.format("Raj", 7, 30, "Eve also", 4, 25),
+        race.format("Raj", 7, 7, "Raj also", 7, 7),
+        f"{tail} {head}",
+        f"{head} {head}",
+    ]
+    found = flag_contamination(documents(spark, texts), benchmark(spark, list(enumerate(items))))
+    assert values(found, "doc_id", "item_id", "matched_tokens", "reparameterised") == [
+        (0, 0, 20, False),
+        (1, 0, 19, False),
+        (2, 1, 32, False),
+        (3, 2, 17, True),
+        *((doc_id, None, None, None) for doc_id in (4, 5, 6)),
+    ]
 
 
 def test_texts_without_any_token_match_nothing(spark):
