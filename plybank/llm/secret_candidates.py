@@ -4,6 +4,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from math import log2
 from pathlib import Path
 from typing import NamedTuple
@@ -44,6 +45,13 @@ _CANDIDATE = re.compile(
     r"|(?<![\w+/-])(?P<token>(?![A-Z]?[a-z]+(?![A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]{16,}"
     rf"""(?:\.[A-Za-z0-9_-]{{10,}})*(?:={{1,2}}(?![>"'`]?{_VALUE}))?)"""
 )
+# Only looks ahead at the value, in which another may be quoted. Escaped quotes do not close it.
+_QUOTED = re.compile(
+    r"""(?:=>?|:)[ \t]*(?P<quote>"{3}|'{3}|["'`])"""
+    rf"(?!{_NESTED})"
+    r"(?=(?P<assignment>(?>(?:\\.|(?P=quote){2}|(?!(?P=quote)).){6,})"
+    r"|(?>(?:(?!(?P=quote)).){6,}))(?P=quote))"
+)
 # Every candidate's line matches this cheaper pattern, which runs in linear time.
 HINT = r"[=:]|</|-----BEGIN|[\w+/-]{16}"
 
@@ -54,7 +62,7 @@ _CLASS_OF = {
     **dict.fromkeys(range(ord("A"), ord("Z") + 1), "u"),
 }
 _NEIGHBOUR = re.compile(r"[A-Z]?[a-z]+5?|[A-Z]+(?![a-z])")
-_ASSIGNED = re.compile(r"""[=:>]\s*["'`]?$""")
+_ASSIGNED = re.compile(r"""[=:>]\s*["'`]{0,3}$""")
 _IN_ADDRESS = re.compile(r"""(?:://|www\.|[?&]\w+=)[^\s"'<>]*$""")
 
 
@@ -68,17 +76,21 @@ class Finding(NamedTuple):
 
 
 def candidates(text: str, path: str) -> Iterator[tuple[int, str, Finding]]:
-    """The offset, kind and description of every candidate. They do not overlap.
+    """The offset, kind and description of every candidate, by offset and the longest first.
 
     The kinds are PEM and PGP blocks, passwords in URLs, assigned values and XML elements of six
     characters or more, and tokens of 16 or more that are not plain words. An assigned URL, or a value
     that itself assigns a credential, gives way to the candidates inside it.
+
+    A value in quotes runs to the closing quote on its line. It may be a password, or a sentence
+    with a key in it, so the candidates within it are proposed too. No others overlap.
     """
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span(match.lastgroup)
+    matches = chain(_QUOTED.finditer(text), _CANDIDATE.finditer(text))
+    kinds = {match.span(match.lastgroup): match.lastgroup for match in matches}
+    for start, end in sorted(kinds, key=lambda span: (span[0], -span[1])):
         before = text[max(start - CONTEXT_CHARS, 0) : start]
         after = text[end : end + CONTEXT_CHARS]
-        yield start, match.lastgroup, Finding(path, before, text[start:end], after)
+        yield start, kinds[start, end], Finding(path, before, text[start:end], after)
 
 
 def dictionary_words(tokenizer_path: str) -> list[str]:

@@ -2,7 +2,7 @@
 
 Every value is random. Secrets follow the public formats of common credentials; the false alarms
 are what scanners usually trip over: hashes, identifiers, placeholders, paths, long words, links,
-certificates, public keys and embedded images.
+certificates, public keys, embedded images and quoted text.
 """
 
 import string
@@ -19,6 +19,7 @@ _ALPHANUMERIC = string.ascii_letters + string.digits
 _BASE32 = string.ascii_uppercase + "234567"
 _BASE64 = _ALPHANUMERIC + "+/"
 _HEX = "0123456789abcdef"
+_SEPARATORS = " ,;&<>()[]{}"
 _ASSIGNMENTS = (
     "{}={}",
     "{} = {}",
@@ -55,6 +56,12 @@ class _Writer:
         name = self.name([*self.words(0, 1), self.either(*telling)])
         return self.either(*_ASSIGNMENTS).format(name, value)
 
+    def quoted(self, telling: Sequence[str], value: str) -> tuple[str, str]:
+        name, quote = self.name([*self.words(0, 1), self.either(*telling)]), self.either(*"\"\"'`")
+        value = value.replace("\\", "\\\\").replace(quote, "\\" + quote)
+        form = self.either("{}={}", "{} = {}", "{}: {}", '"{}": {},', "'{}' => {},")
+        return form.format(name, quote + value + quote), value
+
     def address(self) -> str:
         return "https://{}.{}/".format(*self.words(2, 2)) + "/".join(self.words(1, 2))
 
@@ -66,7 +73,8 @@ class _Writer:
 
     def block(self, label: str) -> str:
         body = [self.chars(_BASE64, 64) for _ in range(self.either(1, 3, 8))]
-        lines = [f"-----BEGIN {label}-----", *body, f"-----END {label}-----"]
+        headers = ["{}: {}".format(*self.words(2, 2)) for _ in range(self.either(0, 0, 2, 8))]
+        lines = [f"-----BEGIN {label}-----", *headers, *body, f"-----END {label}-----"]
         return self.either("\n", "\n", "\\n").join(lines)
 
     def path(self, likely: Sequence[str]) -> str:
@@ -89,7 +97,8 @@ class _Writer:
         value = self.chars(self.either(_HEX, _HEX, _ALPHANUMERIC, _BASE64), 12, 64)
         line = self.assigned(known.SECRET_WORDS, value)
         in_url = self.parameter(self.either("key", "api_key", "access_token", "secret"), value)
-        header = f"Authorization: {self.either('Bearer', 'Basic')} {value}"
+        header = self.either("Authorization: {} {}", '"Authorization": "{} {}"')
+        header = header.format(self.either("Bearer", "Basic"), value)
         return self.either(line, line, line, line, in_url, header), value
 
     def password(self) -> tuple[str, str]:
@@ -97,6 +106,13 @@ class _Writer:
         value = self.either(chosen, self.chars(_ALPHANUMERIC + "!#%*", 8, 20))
         return self.either(self.login(value), self.assigned(known.SECRET_WORDS[:5], value)), value
 
+    def quoted_password(self) -> tuple[str, str]:
+        symbols = self.either(_SEPARATORS, " " + string.punctuation)
+        chosen = self.either(*symbols).join(self.words(1, 3)).title()
+        chosen += self.chars(string.digits, 1, 4) + self.chars(symbols, 1, 2)
+        drawn = self.chars(_ALPHANUMERIC + symbols, 8, self.either(16, 40))
+        return self.quoted(known.SECRET_WORDS[:5], self.either(chosen, drawn, drawn))
+
     def private_key(self) -> tuple[str, str]:
         label = self.either("{}", "RSA {}", "EC {}", "OPENSSH {}", "PGP {} BLOCK")
         value = self.block(label.format("PRIVATE KEY"))
@@ -146,6 +162,18 @@ class _Writer:
         line = self.assigned(known.SECRET_WORDS, value)
         return self.either(line, line, line, self.login(value)), value
 
+    def quoted_text(self) -> tuple[str, str]:
+        secret, sample = self.either(*known.SECRET_WORDS), self.either(*known.SAMPLE_WORDS)
+        variable = self.name([*self.words(1, 1), secret])
+        value = self.either(
+            self.either(" ", " ", ", ", " & ").join(self.words(2, 9)).capitalize(),
+            self.either("${{{}}}", "{{{{ {} }}}}", "%({})s", "$({})").format(variable),
+            self.either("<{} {}>", "[{} {}]").format(sample, secret),
+            self.either(" ", ", ", ": ", " - ").join(self.chars(string.ascii_lowercase, 4, 60)),
+            self.either(" + {}({}) + ", ", {}, {}, ", "); {}.{}(").format(*self.words(2, 2)),
+        )
+        return self.quoted([secret, *self.words(1, 1)], value)
+
     def long_word(self) -> tuple[str, str]:
         syllables = [word[: self.either(2, 3, 4)] for word in self.words(5, 9)]
         run = "".join(self.either(syllables, self.words(3, 4)))
@@ -172,15 +200,19 @@ class _Writer:
 def _examples(dictionary: Sequence[str], count: int, seed: int) -> Iterator[dict]:
     writer = _Writer(dictionary, seed)
     secrets = [writer.issued_key, writer.assigned_key, writer.password] * 4
-    secrets += [writer.private_key, writer.webhook]
+    secrets += [writer.private_key, writer.webhook, *[writer.quoted_password] * 3]
     alarms = [writer.identifier, writer.placeholder, writer.long_word, writer.setting]
-    alarms += [writer.public_material, writer.link]
+    alarms += [writer.public_material, writer.link, writer.quoted_text]
     for number in range(count):
         is_secret = number % 2 == 0
         line, value = writer.either(*(secrets if is_secret else alarms))()
         path = writer.path(known.CONFIG_PATHS if is_secret else known.SAMPLE_PATHS)
         text = writer.either(" ", "\n").join([*writer.words(0, 4), line, *writer.words(0, 4)])
-        for _, _, finding in known.candidates(text, path):
+        findings = [finding for *_, finding in known.candidates(text, path)]
+        if is_secret and any(finding.value == value for finding in findings):
+            # A part of a password may be any word, which must not be learnt as a secret.
+            findings = [one for one in findings if one.value == value or one.value not in value]
+        for finding in findings:
             yield finding._asdict() | {"is_secret": is_secret and finding.value in value}
 
 

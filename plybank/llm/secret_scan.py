@@ -67,6 +67,7 @@ def scan_secrets(
     `secrets` gives their kinds, scores and character spans, never their values. `redacted` is the
     text with each replaced by `[SECRET]`, and null if there is none. `path` names a column that
     says where a document comes from; null is empty. A null or empty text has no candidates.
+    Secrets that overlap count as one, which spans them all.
     """
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
@@ -78,7 +79,7 @@ def scan_secrets(
             for (row, start, kind, finding), score in zip(step, scores):
                 n_candidates[row] += 1
                 if score >= threshold:
-                    secrets[row].append((start, start + len(finding.value), kind, score))
+                    _add_span(secrets[row], start, start + len(finding.value), kind, score)
         redacted = [
             _redact(text.as_py(), spans) if spans else None
             for text, spans in zip(chunk["text"], secrets)
@@ -116,6 +117,13 @@ def _proposals(chunk: pa.RecordBatch) -> Iterator[tuple[int, int, str, Finding]]
             yield row, *candidate
 
 
+def _add_span(spans: list[tuple], start: int, end: int, kind: str, score: float) -> None:
+    if spans and start < spans[-1][1]:
+        start, earlier_end, kind, score = spans.pop()
+        end = max(end, earlier_end)
+    spans.append((start, end, kind, score))
+
+
 def _redact(text: str, spans: Sequence[tuple]) -> str:
     starts, ends = [span[0] for span in spans], [span[1] for span in spans]
     return REDACTED.join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))

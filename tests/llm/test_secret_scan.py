@@ -81,6 +81,33 @@ def test_secrets_inside_urls_markup_and_string_literals_are_cut_out_exactly(spar
     assert found == list(enumerate(around.format("[SECRET]") for around in secrets))
 
 
+def test_a_quoted_value_is_redacted_up_to_its_closing_quote(spark, classifier):
+    # These passwords are made up for the test.
+    secrets = [
+        ('password = "{}"', "Xk9&pQ2z;Lm4w"),
+        ('password = "{}"', "Zq81xT7b&9fLm2pW"),
+        ("pwd='{}', user='someone'", 'a7(Q)x"[9]{Lm},<Z>'),
+        ('{{"password": "{}", "port": 5432}}', r"Rt5\"uV8 &k2Lp"),
+        ("secret: `{}`", "/Hq7 wB3;zN9"),
+        ("PASSWORD = '{}';", "Jm4''x&T9qLw"),
+        ('password = """{}"""', 'Vb6"k;P2 mQz'),
+        ('note = "we log in with {} for now"', "ghp_" + made_up(36)),
+        ('dsn = "Server=db;Password={};Pooling=true"', made_up(14)),
+        ('"Authorization": "Bearer {}"', made_up(32)),
+        ('password = "{}\nand a stray " later', made_up(15)),
+    ]
+    harmless = [
+        'title = "Salt & pepper (a short history)"',
+        'password = "${DB_PASSWORD}"',
+        'password: "<your password here>"',
+        '"password": "Please enter your password"',
+        'print("password: " + hidden(value) + "!")',
+    ]
+    docs = documents(spark, [around.format(secret) for around, secret in secrets] + harmless)
+    expected = [around.format("[SECRET]") for around, _ in secrets] + harmless
+    assert values(redact_secrets(docs, classifier), "doc_id", "text") == list(enumerate(expected))
+
+
 def test_public_material_and_links_are_proposed_but_dismissed(spark, classifier):
     harmless = [
         block("CERTIFICATE"),
