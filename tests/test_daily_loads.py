@@ -63,6 +63,26 @@ def test_a_stopped_daily_load_can_be_repeated(warehouse, stop_before):
     assert warehouse.keyless.read().count() == warehouse.rejects("site_l").read().count() == 1
 
 
+def test_a_daily_load_overwrites_only_the_refetched_folders(warehouse, monkeypatch):
+    overwritten, replace_partitions = [], Table.replace_partitions
+
+    def note_and_replace(table, rows):
+        overwritten.extend(values(rows, *table.partition_by))
+        replace_partitions(table, rows)
+
+    monkeypatch.setattr(Table, "replace_partitions", note_and_replace)
+    fetches = [fetch([archived_game("april")], month="2021/04"), fetch([archived_game("old")])]
+    load(warehouse, fetches, [])
+    fetches.append(fetch([archived_game("may")], at=june(2)))
+    fetches.append(fetch([archived_game("june")], month="2021/06", at=june(2)))
+    load(warehouse, fetches, [line(feed_game("first"), at=june(2))])
+
+    assert overwritten == [("ann", 2021, 5)]
+    raw_games = values(read_raw(warehouse, "site_c"), "archive_month", "url")
+    assert raw_games == [(4, "april"), (5, "may"), (6, "june")]
+    assert values(read_raw(warehouse, "site_l"), "id", "fetched_at") == [("first", june(2))]
+
+
 def test_a_daily_load_takes_a_cap_and_the_old_clock(warehouse):
     lines = [line(feed_game(f"g{hour}", end=f"2021-05-03 {hour}:00:00")) for hour in (14, 15, 13)]
     assert load(warehouse, [], lines, max_games=1, twelve_hour_clock=True) == 1
