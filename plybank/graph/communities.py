@@ -66,7 +66,9 @@ def _sweep(
         .groupBy("username", "choice")
         .agg(F.sum("games").alias("games"))
     )
-    options = ties.join(circles.toDF("choice", "choice_volume"), "choice").join(players, "username")
+    # Left to itself, Spark would broadcast both tables through the driver in every sweep.
+    choices = circles.toDF("choice", "choice_volume").hint("merge")
+    options = ties.join(choices, "choice").join(players.hint("merge"), "username")
 
     staying = F.col("choice") == F.col("circle")
     others_volume = F.col("choice_volume") - F.when(staying, F.col("volume")).otherwise(0)
@@ -93,7 +95,7 @@ def _describe(to_links: EdgeJoin, players: DataFrame) -> DataFrame:
     inside = F.when(F.col("circle") == F.col("opponent_circle"), F.col("games")).otherwise(0)
     members = materialize(
         to_links(as_opponent(players, "circle"))
-        .join(players, "username")
+        .join(players.hint("merge"), "username")
         .groupBy("username", "circle")
         .agg(F.sum("games").alias("games"), F.sum(inside).alias("games_inside"))
     )
@@ -102,7 +104,7 @@ def _describe(to_links: EdgeJoin, players: DataFrame) -> DataFrame:
         F.count("*").alias("community_size"),
         (F.sum("games_inside") / F.sum("games")).alias("cohesion"),
     )
-    return lookup(members, circles, ["circle"]).select(
+    return lookup(members.hint("merge"), circles, ["circle"]).select(
         "username", "community", "community_size", "games", "games_inside", "cohesion"
     )
 

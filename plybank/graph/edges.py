@@ -41,7 +41,8 @@ def pinned(edges: DataFrame) -> Iterator[EdgeJoin]:
     """Partition written edges once, so that each iteration's join moves only per-player values.
 
     A *hub*, an opponent with more than one task's share of the edges, is salted over all tasks.
-    There are fewer hubs than tasks. A cached partition that gets lost is read again.
+    There are fewer hubs than tasks. A cached partition that gets lost is read again. The values
+    are shuffled to the edges, since a broadcast would take them through the driver each time.
     """
     edge_count = edges.count()
     tasks = _tasks_for(edges, edge_count)
@@ -52,7 +53,7 @@ def pinned(edges: DataFrame) -> Iterator[EdgeJoin]:
     place = ["opponent", "salt"]
     salted = edges.withColumn("salt", F.pmod(F.hash("username"), salts))
     with _cached(salted.repartition(tasks, *place).sortWithinPartitions(place)) as placed:
-        yield lambda values: placed.join(values.withColumn("salt", every_salt), place)
+        yield lambda values: placed.join(values.withColumn("salt", every_salt).hint("merge"), place)
 
 
 @contextmanager

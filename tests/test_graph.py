@@ -7,6 +7,7 @@ from itertools import combinations, groupby
 import pytest
 
 from plybank.graph import communities, components, edges, strengths, wins
+from plybank.sources import scratch
 from tests.support import frame, games_of, staged, values, write_data_folder
 
 
@@ -167,6 +168,21 @@ def test_clubs_are_found_although_one_account_plays_everyone(spark, tmp_path, ca
     assert f"modularity has settled at {modularity:.4f}" in caplog.text
 
 
+def test_finding_circles_broadcasts_nothing(spark, monkeypatch, capsys):
+    write = scratch._written
+
+    def explain_and_write(rows, *place):
+        rows.explain()
+        return write(rows, *place)
+
+    monkeypatch.setattr(scratch, "_written", explain_and_write)
+    found = communities.find_communities(games_of(spark, [staged(), staged("cyd")]))
+    found.explain()
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
+    assert values(found, "community") == ["ann"] * 3
+
+
 @pytest.mark.parametrize(
     "algorithm",
     [
