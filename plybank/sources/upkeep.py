@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from plybank.operators.matching import without_match
+from plybank.operators.matching import possible_matches, with_match, without_few
 from plybank.session import run_together, shuffle_partitions
 from plybank.sources import journal
 from plybank.sources.scratch import materialized
@@ -23,20 +23,22 @@ def upsert(table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFra
 
     No stored file is rewritten, and a batch that changes nothing writes nothing, except that the
     table is compacted when many batches of updates wait. `rows` holds one row per key and is read
-    several times. `combine` reduces a key's stored and offered row to one.
+    several times. `combine` reduces a key's stored and offered row to one. Rows with new keys
+    are neither combined nor compared, so they are shuffled only to be written.
     """
     if not table.exists():
         table.append(rows)
         return
     offered = rows.selectExpr(table.schema.names)
     with materialized(table.matching(offered)) as known:
-        combined = combine(known.unionByName(offered)).selectExpr(table.schema.names)
+        inserts = without_few(offered, known, table.key)
+        again = with_match(possible_matches(offered, known, table.key), known, table.key)
+        combined = combine(known.unionByName(again)).selectExpr(table.schema.names)
         with materialized(combined.subtract(known)) as changed:
-            inserts = without_match(changed, known, table.key)
-            n_changed, n_inserts = run_together(table.spark, changed.count, inserts.count)
-            if n_changed > n_inserts:
-                table.update(without_match(changed, inserts, table.key))
-            if n_inserts:
+            no_changes, no_inserts = run_together(table.spark, changed.isEmpty, inserts.isEmpty)
+            if not no_changes:
+                table.update(changed)
+            if not no_inserts:
                 table.append(inserts)
     if table.waiting_changes() >= BATCHES_PER_COMPACTION:
         compact(table)

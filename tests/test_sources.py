@@ -182,6 +182,19 @@ def test_an_upsert_writes_only_the_rows_that_change_and_a_replay_nothing(items):
     assert all_files(items) == after
 
 
+def test_an_upsert_combines_only_the_rows_of_stored_keys(spark, items):
+    combined = []
+
+    def latest(versions):
+        combined.extend(values(versions, "id"))
+        return first_per_key(versions, ["id"], [F.desc("version")])
+
+    new = [(6, "calm", 1), (None, "calm", 1)]
+    upkeep.upsert(items, frame(spark, ITEM, [(1, "007", 2), *new]), latest)
+    assert combined == [1, 1]
+    assert values(items.read()) == [(1, "007", 2), *STOCK[1:], *new]
+
+
 def test_waiting_updates_are_compacted_in_time_even_if_they_empty_a_partition(items, monkeypatch):
     monkeypatch.setattr(upkeep, "BATCHES_PER_COMPACTION", 2)
     (untouched,) = (path for path in data_files(items) if path.parent.name == "shelf=007")
