@@ -16,6 +16,7 @@ from plybank.plans.other_banks import merge_star
 from plybank.plans.pruning import prune_star
 from plybank.plans.star import build_star, named_games
 from plybank.players.profiles import current_profiles, merge_snapshots
+from plybank.sources.scratch import materialize
 from plybank.sources.table import Table
 from plybank.sources.warehouse import Warehouse
 from tests.support import (
@@ -137,6 +138,26 @@ def test_merging_a_bank_adds_its_sound_games_once(spark, warehouse):
     assert pq.read_table(Path(warehouse.root, "quarantine/merged_games")).num_rows == 3
 
 
+def test_another_banks_games_are_judged_without_moves_and_added_whole(
+    spark, warehouse, monkeypatch
+):
+    second = Warehouse.at(spark)
+    build_star(copies_of(spark, [staged(moves="d4 d5"), staged("cyd", opening=None)]), second)
+    other = {name: table.read() for name, table in second.star.items()}
+    same_row_id = {"row_id": F.lit(1).cast("long"), "loaded_at": F.col("game_end_time")}
+    other["games"] = other["games"].union(other["games"]).withColumns(same_row_id)
+    carried = set()
+
+    def note_and_materialize(rows):
+        carried.update(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr("plybank.plans.other_banks.materialize", note_and_materialize)
+    merge_star(other, warehouse)
+    assert "reason" in carried and "moves" not in carried
+    assert values(warehouse.fact.read()) == values(second.fact.read())
+
+
 def test_a_stopped_pruning_ends_with_only_the_listed_players_games(spark, warehouse):
     rows = [staged("bob", "Ann"), staged("bob", "cyd", opening="Rare", time_class="daily")]
     build_star(copies_of(spark, rows), warehouse)
